@@ -51,7 +51,7 @@ class BoostedModel:
         predicted = self.trees.transform(
             _with_vector(rows, self.scaling), {self.trees.predictionCol: ""}
         )
-        chance = vector_to_array(F.col("_probabilities"))[1].alias(output)
+        chance = vector_to_array(F.col("_probabilities"))[1]
         return predicted.withColumn(output, chance).drop("_vector", "_raw", "_probabilities")
 
     def to_pmml(self, spark: SparkSession) -> str:
@@ -65,7 +65,7 @@ class BoostedModel:
         agrees = f"abs({from_file} - _trained) <= {literal(EXPORT_TOLERANCE)}"
         count, agreeing = aggregate(both, [], n="count(*)", agreeing=f"count_if({agrees})").first()
         if agreeing < count:
-            raise ValueError(f"the model file scores {count - agreeing} of {count} rows differently")
+            raise ValueError(f"the file scores {count - agreeing} of {count} rows differently")
         return count
 
     def _ensemble(self, spark: SparkSession) -> Ensemble:
@@ -80,7 +80,10 @@ class BoostedModel:
                 return Node(node.id, node.prediction * weights[node.treeID])
             field = fields[node.split.featureIndex]
             [threshold] = node.split.leftCategoriesOrThreshold
-            return Node(node.id, None, node.leftChild, node.rightChild, *field, threshold, True, True)
+            children = node.leftChild, node.rightChild
+            return Node(
+                node.id, None, *children, *field, threshold, inclusive=True, missing_left=True
+            )
 
         trees = defaultdict(list)
         for node in sorted(saved, key=lambda node: (node.treeID, node.id)):

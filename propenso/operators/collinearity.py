@@ -63,7 +63,8 @@ class Collinearity:
             return []
         lengths = np.sqrt(np.diag(self.products))
         values, vectors = np.linalg.eigh(self.products / np.outer(lengths, lengths))
-        values, vectors = np.maximum(values, _SMALLEST_EIGENVALUE * values[-1])[::-1], vectors[:, ::-1]
+        values, vectors = values[::-1], vectors[:, ::-1]
+        values = np.maximum(values, _SMALLEST_EIGENVALUE * values[0])
         variances = vectors**2 / values
         proportions = variances / variances.sum(axis=1, keepdims=True)
         return [

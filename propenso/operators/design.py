@@ -8,9 +8,11 @@ and what is collected depends only on the number of terms and models.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from propenso.functions.sql import all_present, quoted
@@ -21,6 +23,12 @@ from propenso.runtime import aggregate
 MAX_PARTS = 1024
 # Up to this many partial sums are added where they are collected; more are added by Spark first.
 MAX_COLLECTED_SUMS = 1_000_000
+# A task holds back up to this many bytes of blocks until it has read its rows. Its connection to
+# the JVM can stall when large batches cross it in both directions at once.
+_HELD_BYTES = 256 << 20
+
+_MOMENT_FIELDS = "part string, moments array<double>"
+_BLOCK_FIELDS = f"{_MOMENT_FIELDS}, block binary"
 
 Part = str | None
 
@@ -65,7 +73,7 @@ class Design:
     def __init__(self, rows: DataFrame, inputs: Sequence[str], label: str, part: str | None = None):
         self.terms = [INTERCEPT, *inputs]
         self.parts: dict[Part, Moments] = {}
-        self._blocks = _blocks(rows, inputs, label, part)
+        self._blocks = _columns(rows, inputs, label, part).mapInArrow(_pack, _BLOCK_FIELDS)
         self._tasks = 0
 
     def __enter__(self) -> "Design":
@@ -97,8 +105,7 @@ class Design:
             totals = np.zeros(size)
             for batch in batches:
                 for part, packed in zip(batch["part"].to_pylist(), batch["block"]):
-                    block = np.frombuffer(packed.as_buffer()).reshape(width, -1)
-                    add(part, block, totals)
+                    add(part, _from_bytes(packed.as_buffer(), width), totals)
             used = np.flatnonzero(totals)
             yield pa.record_batch({"at": used, "total": totals[used]})
 
@@ -110,34 +117,66 @@ class Design:
 
 
 def design_moments(rows: DataFrame, inputs: Sequence[str], label: str) -> Moments:
-    """The moments of a design in a single pass, without caching it."""
+    """The moments of a design in a single pass, without keeping its rows."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, block in _blocks(batches):
+            yield pa.record_batch(_moment_fields(part, block))
+
     width = len(inputs) + 2
-    return _combined(_moments_by_part(_blocks(rows, inputs, label, None), width).values(), width)
+    measured = _columns(rows, inputs, label, None).mapInArrow(measure, _MOMENT_FIELDS)
+    return _combined(_moments_by_part(measured, width).values(), width)
 
 
-def _blocks(rows: DataFrame, inputs: Sequence[str], label: str, part: str | None) -> DataFrame:
+def _columns(rows: DataFrame, inputs: Sequence[str], label: str, part: str | None) -> DataFrame:
     usable = rows.where(f"{quoted(label)} IN (0, 1) AND {all_present(inputs)}")
     columns = usable.selectExpr(f"string({part or 'NULL'}) AS _part", *as_doubles([*inputs, label]))
-    if part:
-        columns = columns.sortWithinPartitions("_part")
-    return columns.mapInArrow(_pack, "part string, block binary, moments array<double>")
+    return columns.sortWithinPartitions("_part") if part else columns
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Part, np.ndarray]]:
     for batch in batches:
-        parts = batch.column(0).dictionary_encode(null_encoding="encode")
-        codes = parts.indices.to_numpy()
         matrix = np.stack([np.ones(len(batch)), *(c.to_numpy() for c in batch.columns[1:])])
-        for code, part in enumerate(parts.dictionary.to_pylist()):
-            block = matrix if len(parts.dictionary) == 1 else matrix[:, codes == code]
-            moments = np.concatenate([(block @ block.T).ravel(), block.min(1), block.max(1)])
-            yield pa.record_batch(
-                {
-                    "part": pa.array([part], pa.string()),
-                    "block": [block.tobytes()],
-                    "moments": [moments],
-                }
-            )
+        runs = pc.run_end_encode(batch.column(0))
+        spans = pairwise([0, *runs.run_ends.to_pylist()])
+        for part, (start, end) in zip(runs.values.to_pylist(), spans):
+            yield part, matrix[:, start:end]
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for part, block in _blocks(batches):
+        packed = pa.array([_to_bytes(block)], pa.binary())
+        held.append(pa.record_batch(_moment_fields(part, block) | {"block": packed}))
+        size += packed.nbytes
+        if size > _HELD_BYTES:
+            yield from held
+            held, size = [], 0
+    yield from held
+
+
+def _moment_fields(part: Part, block: np.ndarray) -> dict[str, pa.Array]:
+    moments = np.concatenate([(block @ block.T).ravel(), block.min(1), block.max(1)])
+    return {"part": pa.array([part], pa.string()), "moments": pa.array([moments])}
+
+
+def _to_bytes(block: np.ndarray) -> bytes:
+    """Flags and counts take two bytes, not eight, which shrinks the cache to about a third."""
+    with np.errstate(invalid="ignore"):
+        shorts = block.astype(np.int16)
+    fits = (shorts == block).all(axis=1)
+    return b"".join([block[~fits], shorts[fits], fits])
+
+
+def _from_bytes(packed: pa.Buffer, width: int) -> np.ndarray:
+    fits = np.frombuffer(packed, bool, offset=len(packed) - width)
+    shorts = int(fits.sum())
+    doubles = width - shorts
+    rows = (len(packed) - width) // (8 * doubles + 2 * shorts)
+    block = np.empty((width, rows))
+    block[~fits] = np.ndarray((doubles, rows), np.float64, packed)
+    block[fits] = np.ndarray((shorts, rows), np.int16, packed, offset=8 * doubles * rows)
+    return block
 
 
 def _moments_by_part(blocks: DataFrame, width: int) -> dict[Part, Moments]:

@@ -32,24 +32,23 @@ def as_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.selectExpr(*map(quoted, by), f"inline({cells})")
 
 
-def confusion_by_model(rows: DataFrame, actual: str, classes: Mapping[str, str]) -> DataFrame:
+def confusion_by_model(rows: DataFrame, actual: str, classes: Sequence[str]) -> DataFrame:
     """Count `unscored` rows and the confusion cells for several models in one scan.
 
-    `classes` maps each `model_version` to the expression for its predicted class.
+    `classes` holds the expression for each model's predicted class; its position is the `slot`.
     """
-    cells = _predictions(rows, actual, classes)
     measures = {"unscored": "count_if(value IS NULL)", **confusion_cells("actual", "value")}
-    return _per_model(cells, classes, measures)
+    return _per_model(rows, actual, classes, measures)
 
 
 def compare_with_champion(
-    rows: DataFrame, actual: str, champion: str, classes: Mapping[str, str]
+    rows: DataFrame, actual: str, champion: str, classes: Sequence[str]
 ) -> DataFrame:
     """Divide the rows that both a challenger and the champion predict by who is right.
 
-    `champion` and the values of `classes` are expressions for predicted classes.
+    `champion` and `classes` are expressions for predicted classes; a challenger's position in
+    `classes` is its `slot`.
     """
-    cells = _predictions(rows, actual, classes, f"{champion} AS champion")
     measures = {
         "n": "count(value + champion)",
         "both_right": "count_if(value = actual AND champion = actual)",
@@ -57,8 +56,8 @@ def compare_with_champion(
         "only_champion": "count_if(value != actual AND champion = actual)",
         "both_wrong": "count_if(value != actual AND champion != actual)",
     }
-    gain = "try_divide(only_challenger - only_champion, n) AS accuracy_gain"
-    return _per_model(cells, classes, measures).selectExpr("*", gain)
+    counts = _per_model(rows, actual, classes, measures, f"{champion} AS champion")
+    return counts.selectExpr("*", "try_divide(only_challenger - only_champion, n) AS accuracy_gain")
 
 
 def threshold_table(rows: DataFrame, actual: str, probability: str, steps: int = 20) -> DataFrame:
@@ -67,7 +66,8 @@ def threshold_table(rows: DataFrame, actual: str, probability: str, steps: int =
     thresholds = [step / steps for step in range(steps)]
 
     def reaching(wanted: int) -> str:
-        return array(f"count_if({label} = {wanted} AND {value} >= {literal(t)})" for t in thresholds)
+        cuts = map(literal, thresholds)
+        return array(f"count_if({label} = {wanted} AND {value} >= {cut})" for cut in cuts)
 
     counts = aggregate(rows, [], positives=reaching(1), negatives=reaching(0))
     cuts = counts.selectExpr("*", f"posexplode({literal(thresholds)}) AS (step, threshold)")
@@ -124,22 +124,19 @@ def lift_table(rows: DataFrame, actual: str, probability: str, key: str) -> Data
     table = []
     for row, captured in zip(deciles, accumulate(row.positives for row in deciles)):
         rate = row.positives / row.customers
-        gains = (rate / (positives / ranked.total), captured / positives) if positives else (None,) * 2
-        table.append((*row, rate, *gains))
+        lift = rate / (positives / ranked.total) if positives else None
+        table.append((*row, rate, lift, captured / positives if positives else None))
     schema = """decile int, customers bigint, positives bigint, mean_probability double,
         actual_rate double, lift double, cumulative_capture double"""
     return local_frame(rows.sparkSession, table, schema)
 
 
-def _predictions(rows: DataFrame, actual: str, classes: Mapping[str, str], *more: str) -> DataFrame:
+def _per_model(
+    rows: DataFrame, actual: str, classes: Sequence[str], measures: Mapping[str, str], *keep: str
+) -> DataFrame:
     labelled = rows.where(f"{quoted(actual)} IN (0, 1)")
-    values = classes.values() or ["int(NULL)"]
-    return fan_out(labelled, values, [f"{quoted(actual)} AS actual", *more])
-
-
-def _per_model(cells: DataFrame, classes: Mapping[str, str], measures: dict[str, str]) -> DataFrame:
-    counts = with_every_slot(aggregate(cells, ["slot"], **measures), len(classes), list(measures))
-    return counts.selectExpr(f"string({of_slot(classes)}) AS model_version", *measures)
+    cells = fan_out(labelled, classes or ["int(NULL)"], [f"{quoted(actual)} AS actual", *keep])
+    return with_every_slot(aggregate(cells, ["slot"], **measures), len(classes), list(measures))
 
 
 def _curve(rows: DataFrame, actual: str, probability: str, by: Sequence[str]) -> DataFrame:

@@ -94,12 +94,14 @@ class Buckets:
 
     def histograms(self, rows: DataFrame) -> DataFrame:
         """Every bin, also an empty one, with its `row_count`."""
-        counts = Buckets(self.edges).count(rows)
-        numbered = counts.selectExpr("column_name", "try_cast(bucket AS int) AS bin", "row_count")
-        # There are at most MAX_BINS + 3 counts per column.
-        numbered = numbered.hint("broadcast")
-        joined = self.bins(rows.sparkSession).join(numbered, ["column_name", "bin"], "left")
-        return joined.fillna(0, ["row_count"])
+        bins = self.bins(rows.sparkSession).selectExpr("*", "string(bin) AS bucket").coalesce(1)
+        # A join here would make Spark infer a filter that works out every value's bin once more.
+        both = Buckets(self.edges).count(rows).unionByName(bins, allowMissingColumns=True)
+        described = {name: f"max({name})" for name in ("bin", "lower_edge", "upper_edge")}
+        counts = aggregate(
+            both, ["column_name", "bucket"], **described, row_count="coalesce(sum(row_count), 0)"
+        )
+        return counts.where("bin IS NOT NULL").drop("bucket")
 
     def _bin_of(self, value: str) -> str:
         """The bin of a slot's value: 0 below the edges, -1 above them and -2 without a value."""

@@ -53,18 +53,16 @@ class LinearModel:
         if not keep_unscored:
             rows = rows.where(self.scorable)
         scored = rows.selectExpr(*map(quoted, keep), f"{self.probability} AS probability")
-        return scored.selectExpr("*", *named({prediction: predicted_class("probability", threshold)}))
+        predicted = predicted_class("probability", threshold)
+        return scored.selectExpr("*", f"{predicted} AS {quoted(prediction)}")
 
     def explain_unscored(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The rows that `score` leaves out, with the number and the names of their null inputs."""
         gaps = (f"if({quoted(name)} IS NULL, {literal(name)}, NULL)" for name in self.coefficients)
         missing = f"array_compact({array(['string(NULL)', *gaps])}) AS missing"
-        return (
-            rows.where(f"NOT ({self.scorable})")
-            .selectExpr(*map(quoted, keep), missing)
-            .selectExpr("*", "size(missing) AS null_count", "array_join(missing, ',') AS null_inputs")
-            .drop("missing")
-        )
+        unscored = rows.where(f"NOT ({self.scorable})").selectExpr("*", missing)
+        explained = {"null_count": "size(missing)", "null_inputs": "array_join(missing, ',')"}
+        return unscored.selectExpr(*map(quoted, keep), *named(explained))
 
 
 def short_name(version: str) -> str:

@@ -175,12 +175,12 @@ def fit_all(design: Design, problems: Sequence[Problem]) -> list[Fit]:
 
 def held_out_quality(design: Design, fits: dict[Part, Fit]) -> dict[Part, tuple[float, float]]:
     """The log loss and accuracy of each part under the model given for it, in one pass."""
-    models = {part: (2 * at, fit.problem, fit.weights) for at, (part, fit) in enumerate(fits.items())}
+    offsets = {part: 2 * at for at, part in enumerate(fits)}
     worst = -math.log(SMALLEST_PROBABILITY)
 
     def add(part: Part, block: np.ndarray, totals: np.ndarray) -> None:
-        at, problem, weights = models[part]
-        log_odds, label = weights @ problem.scaled(block), block[-1]
+        at, fit = offsets[part], fits[part]
+        log_odds, label = fit.weights @ fit.problem.scaled(block), block[-1]
         totals[at] += np.minimum(np.logaddexp(0, (1 - 2 * label) * log_odds), worst).sum()
         totals[at + 1] += np.count_nonzero((log_odds >= 0) == label)
 

@@ -66,11 +66,12 @@ def fetch_model(files: DataFrame, model_id: str, version: str, inputs: Collectio
 
 
 def for_each_portion(
-    files: DataFrame, inputs: Collection[str], work: Callable[[list[Model]], DataFrame]
+    files: DataFrame, inputs: Collection[str], work: Callable[[list[Model], bool], DataFrame]
 ) -> DataFrame:
     """Apply `work` to all models, as many at a time as one pass may carry, and stack the results.
 
-    Sizes are checked before any file is fetched.
+    Sizes are checked before any file is fetched. `work` is also told whether its portion is the
+    first; there always is a first one, even without any models.
     """
     sizes = files.selectExpr("model_version", "octet_length(model)").collect()
     portions, load = [[]], 0
@@ -81,7 +82,9 @@ def for_each_portion(
             load = 0
         portions[-1].append(version)
         load += size
-    return in_portions(portions, lambda versions: work(_load(files, versions, inputs)))
+    return in_portions(
+        range(len(portions)), lambda at: work(_load(files, portions[at], inputs), at == 0)
+    )
 
 
 def inspect_models(files: DataFrame, inputs: Collection[str]) -> DataFrame:

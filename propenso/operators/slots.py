@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propenso.functions.sql import array, literal, quoted
+from propenso.functions.sql import array, literal, named, quoted
 
 
 def fan_out(rows: DataFrame, values: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -29,6 +29,12 @@ def of_slot(values: Iterable[Any]) -> str:
     return f"{literal(list(values))}[slot]"
 
 
+def name_slots(rows: DataFrame, **names: Sequence[str]) -> DataFrame:
+    """Replace `slot` by leading text columns, each given as the list of its values by slot."""
+    columns = {column: f"string({of_slot(values)})" for column, values in names.items()}
+    return rows.selectExpr(*named(columns), "* EXCEPT (slot)")
+
+
 def with_every_slot(results: DataFrame, slots: int, counts: Sequence[str]) -> DataFrame:
     """Complete one-row-per-slot results: a slot without cells gets nulls, and 0 in `counts`."""
     every = results.sparkSession.range(0, slots, numPartitions=1).selectExpr("int(id) AS slot")

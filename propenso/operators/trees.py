@@ -22,7 +22,7 @@ class Node(NamedTuple):
     """A leaf with its value, or a test that sends a row to the left or the right child.
 
     A row goes left if `feature * scale + shift` is below the threshold, or equal to it where the
-    test is `inclusive`. A null goes as `missing_left` says; if that is None, there is no prediction.
+    test is `inclusive`. A null goes as `missing_left` says; with None there is no prediction.
     """
 
     node_id: int

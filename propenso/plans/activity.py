@@ -93,7 +93,8 @@ def roll_up(customers: DataFrame, accounts: DataFrame, account_sums: DataFrame)
 
 def describe_accounts(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each account's transaction count, amounts, last business date and counts per quarter."""
-    sums = sum_by_account(transactions, max_tran_amt="max(tran_amt)", max_tran_date="max(tran_date)")
+    maxima = {"max_tran_amt": "max(tran_amt)", "max_tran_date": "max(tran_date)"}
+    sums = sum_by_account(transactions, **maxima)
     return accounts.join(sums, "acct_nbr", "left").selectExpr(
         "acct_nbr",
         KEY,

@@ -8,6 +8,7 @@ from propenso.functions.metrics import CELLS, PUBLISHED_NAMES, QUALITY_AS_TEXT,
 from propenso.functions.sql import named
 from propenso.operators.evaluation import confusion, confusion_by_model, with_quality
 from propenso.operators.linear import LinearModel, load_model, load_versions
+from propenso.operators.slots import name_slots
 from propenso.plans.profiling import record_run_profile
 from propenso.plans.training import MODEL_TABLE
 from propenso.runtime import cached, concurrently, local_frame
@@ -78,7 +79,8 @@ def compare_versions(rows: DataFrame, models: DataFrame) -> DataFrame:
 
     def measure(start: int) -> DataFrame:
         portion = load_versions(models, versions[start : start + MAX_VERSIONS_PER_PASS])
-        classes = {model.version: predicted_class(model.probability) for model in portion}
-        return with_quality(confusion_by_model(rows, TARGET, classes))
+        classes = [predicted_class(model.probability) for model in portion]
+        results = with_quality(confusion_by_model(rows, TARGET, classes))
+        return name_slots(results, model_version=[model.version for model in portion])
 
     return in_portions(range(0, max(len(versions), 1), MAX_VERSIONS_PER_PASS), measure)

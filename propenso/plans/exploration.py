@@ -67,7 +67,9 @@ def estimate_distinct_values(warehouse: Warehouse) -> DataFrame:
     return _per_table(warehouse, MEASURES, lambda rows, _: approximate_distinct(rows, rows.columns))
 
 
-def check_integrity(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def check_integrity(
+    customers: DataFrame, accounts: DataFrame, transactions: DataFrame
+) -> DataFrame:
     """Count the broken links, gaps and repeats that explain null labels and lost rows.
 
     The counts travel up from transactions to accounts to owners and are summed before each join,

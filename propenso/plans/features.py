@@ -107,7 +107,7 @@ def detail_rows(customers: DataFrame, accounts: DataFrame, transactions: DataFra
     owned = left_join(
         customers.select(KEY), accounts.select(KEY, "acct_nbr", "acct_type"), KEY, ("cust", "acct")
     )
-    entries = transactions.select("acct_nbr", "tran_id", "tran_date", "principal_amt", "interest_amt")
+    entries = transactions.drop("posted_at", "memo")
     amounts = {
         f"{kind}_tran_amt": routed("principal_amt + interest_amt", "acct_type", code)
         for kind, code in ACCOUNT_TYPES.items()

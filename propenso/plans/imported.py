@@ -4,7 +4,7 @@ import logging
 import re
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from propenso import banking
@@ -21,7 +21,7 @@ from propenso.operators.registry import (
     newest_deployment,
     read_model_file,
 )
-from propenso.operators.slots import fan_out, of_slot
+from propenso.operators.slots import fan_out, name_slots
 from propenso.operators.trees import with_probabilities
 from propenso.plans.evaluation import (
     CELL_FIELDS,
@@ -37,6 +37,8 @@ from propenso.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 STAGED_MODELS = "staged_models"
+_VERDICT_FIELDS = f"""model_version string, model_id string, usable boolean, dropped bigint,
+    {CELL_FIELDS}, {METRIC_FIELDS}"""
 
 
 def champion(warehouse: Warehouse, registry: str = banking.REGISTRY) -> Model:
@@ -53,39 +55,54 @@ def predict(rows: DataFrame, model: Model) -> DataFrame:
     return _legal_predictions(scored, probability, rows.columns)
 
 
+def score_with_champion(
+    warehouse: Warehouse, features: str = banking.TEST_VIEW, schema: str | None = None
+) -> DataFrame:
+    """The newest deployed model's legal class `y_pred` for each row, beside the label `y_test`."""
+    warehouse = warehouse.in_schema(schema)
+    model = champion(warehouse)
+    return predict(warehouse.read(features), model).selectExpr(
+        KEY,
+        f"{literal(model.version)} AS model_version",
+        f"{TARGET} AS y_test",
+        f"{PREDICTED} AS y_pred",
+    )
+
+
 def score_with_all(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Score every row with every model, giving the key, the label and the answer, also as JSON."""
 
-    def score_portion(models: list[Model]) -> DataFrame:
+    def score_portion(models: list[Model], _: bool) -> DataFrame:
         scored, probabilities = with_probabilities(rows, [model.usable() for model in models])
         cells = fan_out(scored, probabilities, [KEY, TARGET])
-        return cells.selectExpr(
-            f"string({of_slot(model.version for model in models)}) AS model_version",
-            KEY,
-            TARGET,
-            "double(value) AS probability",
-            f"{predicted_class('value')} AS prediction",
-        )
-
-    result = f"{answer(TARGET, 'probability', 'prediction')} AS score_result"
-    return for_each_portion(files, INPUTS, score_portion).selectExpr("*", result)
+        return name_slots(cells, model_version=[model.version for model in models])
+
+    probability, prediction = "double(value)", predicted_class("value")
+    return for_each_portion(files, INPUTS, score_portion).selectExpr(
+        "* EXCEPT (value)",
+        f"{probability} AS probability",
+        f"{prediction} AS prediction",
+        f"{answer(TARGET, probability, prediction)} AS score_result",
+    )
 
 
 def stage(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Hold model files in the session table `staged_models`, apart from the deployed ones."""
-    return warehouse.keep_for_session(STAGED_MODELS, files.select("model_version", "model_id", "model"))
+    staged = files.select("model_version", "model_id", "model")
+    return warehouse.keep_for_session(STAGED_MODELS, staged)
 
 
 def describe_staged(staged: DataFrame, registry: DataFrame) -> DataFrame:
     """Each staged file's size and digest, and whether it is usable and already deployed."""
-    deployed = registry.selectExpr("model_version", "true AS deployed")
-    return inspect_models(staged, INPUTS).selectExpr(
+    described = inspect_models(staged, INPUTS).selectExpr(
         "model_version",
         "model_id",
         "bigint(octet_length(model)) AS size_bytes",
         "sha2(model, 256) AS sha256",
         "problem IS NULL AS usable",
-    ).join(deployed, "model_version", "left").fillna(False, ["deployed"])
+    )
+    deployed = registry.selectExpr("model_version", "true AS deployed")
+    return described.join(deployed, "model_version", "left").fillna(False, ["deployed"])
 
 
 def take_inventory(registry: DataFrame) -> DataFrame:
@@ -114,7 +131,7 @@ def evaluate_file(
     features: str = banking.TEST_VIEW,
     schema: str | None = None,
 ) -> DataFrame:
-    """Stage one model file and evaluate it, as `evaluate_uploads` does."""
+    """Stage one model file and evaluate it, without deploying it."""
     upload = read_model_file(warehouse.spark, path, model_id, model_version)
     return evaluate_uploads(warehouse.in_schema(schema), upload, features)
 
@@ -130,32 +147,21 @@ def evaluate_uploads(
     """
     rows = warehouse.read(features).selectExpr(KEY, TARGET, *INPUTS)
 
-    def evaluate_one(scored: DataFrame, model: Model, probability: str) -> dict:
+    def evaluate_one(scored: DataFrame, model: Model, probability: str) -> tuple[str, Row]:
         predicted = _legal_predictions(scored, probability, rows.columns)
-        result = publish_evaluation(warehouse, predicted, model.version)
         kept = predicted.selectExpr(KEY, f"{PREDICTED} AS {TARGET}")
         warehouse.keep_for_session(session_predictions(model.version), kept)
-        return result.asDict()
+        return model.version, publish_evaluation(warehouse, predicted, model.version)
 
-    def evaluate_portion(models: list[Model]) -> DataFrame:
+    def evaluate_portion(models: list[Model], _: bool) -> DataFrame:
         usable = [model for model in models if model.ensemble]
         scored, probabilities = with_probabilities(rows, [model.ensemble for model in usable])
         with cached(scored):
-            jobs = [partial(evaluate_one, scored, *pair) for pair in zip(usable, probabilities)]
-            count_labelled = scored.where(banking.LABELLED).count
-            labelled, *results = concurrently(warehouse.spark, count_labelled, *jobs)
-        table = []
-        for model, result in zip(usable, results):
-            cells, metrics = [result[cell] for cell in CELLS], [result[name] for name in QUALITY]
-            table.append((model.version, model.model_id, True, labelled - sum(cells), *cells, *metrics))
-        for model in models:
-            if model.problem:
-                log.warning("model %s is not usable: %s", model.version, model.problem)
-                blanks = [None] * (1 + len(CELLS) + len(QUALITY))
-                table.append((model.version, model.model_id, False, *blanks))
-        schema = f"""model_version string, model_id string, usable boolean, dropped bigint,
-            {CELL_FIELDS}, {METRIC_FIELDS}"""
-        return local_frame(warehouse.spark, table, schema)
+            labelled = scored.where(banking.LABELLED).count()
+            jobs = (partial(evaluate_one, scored, *pair) for pair in zip(usable, probabilities))
+            results = dict(concurrently(warehouse.spark, *jobs))
+        verdicts = [_verdict(model, results.get(model.version), labelled) for model in models]
+        return local_frame(warehouse.spark, verdicts, _VERDICT_FIELDS)
 
     return for_each_portion(stage(warehouse, files), INPUTS, evaluate_portion)
 
@@ -166,43 +172,39 @@ def session_predictions(version: str) -> str:
 
 
 def challenge_champion(warehouse: Warehouse, rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Compare the usable files, and the newest logistic model, with the champion on the same rows."""
+    """Compare each usable file, and the newest logistic model, with the deployed champion.
+
+    All of them score the rows in the same scan, so their predictions never have to be joined.
+    """
     reigning, linear = concurrently(
         warehouse.spark, lambda: champion(warehouse), lambda: newest_linear_model(warehouse)
     )
-    waiting = {("linear", linear.version): linear.probability}
+    labelled = rows.where(banking.LABELLED)
 
-    def compare_portion(models: list[Model]) -> DataFrame:
+    def compare_portion(models: list[Model], is_first: bool) -> DataFrame:
         usable = [model for model in models if model.ensemble]
         ensembles = [model.usable() for model in (reigning, *usable)]
-        scored, [to_beat, *probabilities] = with_probabilities(rows.where(banking.LABELLED), ensembles)
-        challengers = {("uploaded", m.version): p for m, p in zip(usable, probabilities)} | waiting
-        waiting.clear()
-        classes = {f"{kind} {version}": predicted_class(p) for (kind, version), p in challengers.items()}
+        scored, [to_beat, *probabilities] = with_probabilities(labelled, ensembles)
+        kinds, versions = ["uploaded"] * len(usable), [model.version for model in usable]
+        if is_first:
+            kinds.append("linear")
+            versions.append(linear.version)
+            probabilities.append(linear.probability)
+        classes = [predicted_class(probability) for probability in probabilities]
         compared = compare_with_champion(scored, TARGET, predicted_class(to_beat), classes)
-        return compared.selectExpr(
-            "split(model_version, ' ', 2)[0] AS kind",
-            "split(model_version, ' ', 2)[1] AS model_version",
-            *compared.columns[1:],
-        )
+        return name_slots(compared, kind=kinds, model_version=versions)
 
     return for_each_portion(files, INPUTS, compare_portion)
 
 
-def score_with_champion(
-    warehouse: Warehouse, features: str = banking.TEST_VIEW, schema: str | None = None
-) -> DataFrame:
-    """The newest deployed model's legal class `y_pred` for each row, beside the label `y_test`."""
-    warehouse = warehouse.in_schema(schema)
-    model = champion(warehouse)
-    return predict(warehouse.read(features), model).selectExpr(
-        KEY,
-        f"{literal(model.version)} AS model_version",
-        f"{TARGET} AS y_test",
-        f"{PREDICTED} AS y_pred",
-    )
-
-
 def _legal_predictions(scored: DataFrame, probability: str, keep: list[str]) -> DataFrame:
     classified = scored.selectExpr(*keep, f"{predicted_class(probability)} AS {PREDICTED}")
     return classified.where(f"{PREDICTED} IN (0, 1)")
+
+
+def _verdict(model: Model, result: Row | None, labelled: int) -> tuple:
+    if result is None:
+        log.warning("model %s is not usable: %s", model.version, model.problem)
+        return model.version, model.model_id, False, None, *(None for _ in (*CELLS, *QUALITY))
+    cells, metrics = [result[cell] for cell in CELLS], [result[name] for name in QUALITY]
+    return model.version, model.model_id, True, labelled - sum(cells), *cells, *metrics

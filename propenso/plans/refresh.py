@@ -30,9 +30,9 @@ HISTORY_TABLE = "bank_features_history"
 class RunningFeatures:
     """A stored feature table that takes in transactions one numbered load at a time.
 
-    Beside the features, each row keeps `last_load`, `last_posted_at` and the `running_sums` that the
-    features derive from. A load is reduced to sums, which are added to those of the customers it
-    touches, so earlier loads are never read again and only changed customers are written.
+    Each row also keeps `last_load`, `last_posted_at` and the `running_sums` that its features
+    derive from. A load is reduced to sums, which are added to those of the customers it touches,
+    so earlier loads are never read again and only changed customers are written.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):

@@ -16,6 +16,15 @@ def train_boosted(spark: SparkSession, sources: str) -> DataFrame:
     return delivery.predict(snapshot_side(bank, TEST))
 
 
+def boosted_fit(spark: SparkSession, sources: str) -> DataFrame:
+    """Train a boosted model and show each input's fitted range and its weight in the trees."""
+    bank = open_bank(spark, sources)
+    model = boosted.train_boosted(bank, snapshot_view(bank, TRAIN)).model
+    weighted = zip(model.scaling.ranges.items(), model.trees.featureImportances.toArray())
+    rows = [(name, low, high, importance) for (name, (low, high)), importance in weighted]
+    return local_frame(spark, rows, "input string, min double, max double, importance double")
+
+
 def boosted_tune_no_leak(spark: SparkSession, sources: str) -> DataFrame:
     """Choose depth and learning rate without the leaking input, and predict the test rows."""
     bank = open_bank(spark, sources)

@@ -70,8 +70,9 @@ def _customers(fitting: str) -> str:
 TRANSFORMED_CUSTOMERS = _customers("bank_customer")
 CUSTOMERS_FITTED_ON_ESTABLISHED = _customers("(FROM bank_customer WHERE years_with_bank >= 5)")
 
+_BALANCE = "if({0}_acct_ind = 1, starting_balance + ending_balance, 0) AS {0}_bal"
 TRANSFORMED_ACCOUNTS = f"""
-    SELECT *, {each("if({0}_acct_ind = 1, starting_balance + ending_balance, 0) AS {0}_bal", _TYPES)}
+    SELECT *, {each(_BALANCE, _TYPES)}
     FROM (
         SELECT acct_nbr, cust_id, {each("if(acct_type = '{1}', 1, 0) AS {0}_acct_ind", _TYPES)},
             {_money("starting_balance", "bank_accounts")} AS starting_balance,

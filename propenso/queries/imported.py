@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from propenso.banking import INPUTS, REGISTRY, SNAPSHOT, TEST, UPLOADS, open_bank
-from propenso.operators.registry import unpack_nodes
+from propenso.functions.sql import literal, named
+from propenso.operators.registry import fetch_model, newest_deployment, unpack_nodes
 from propenso.plans import imported
+from propenso.plans.evaluation import PREDICTED
 from propenso.plans.split import snapshot_side, snapshot_view
 
 
@@ -20,6 +22,19 @@ def evaluate_imported(spark: SparkSession, sources: str) -> DataFrame:
     return imported.evaluate_uploads(bank, bank.read(UPLOADS), snapshot_view(bank, TEST))
 
 
+def model_latest(spark: SparkSession, sources: str) -> DataFrame:
+    """The newest deployment, with how many customers it predicts and how many as card holders."""
+    bank = open_bank(spark, sources)
+    registry = bank.read(REGISTRY)
+    newest = newest_deployment(registry)
+    model = fetch_model(registry, newest.model_id, newest.model_version, INPUTS)
+    return imported.predict(bank.read(SNAPSHOT), model).selectExpr(
+        *named({name: literal(value) for name, value in newest.asDict().items()}),
+        "count(*) AS predicted",
+        f"count_if({PREDICTED} = 1) AS predicted_holders",
+    )
+
+
 def model_stage(spark: SparkSession, sources: str) -> DataFrame:
     """Stage the uploaded files for the session and validate them."""
     bank = open_bank(spark, sources)

@@ -33,7 +33,8 @@ LEGAL_CLASSES = f"""
 ROWS_WITH_LEGAL_CLASS = f"""
     SELECT * EXCLUDE (prediction, probability, outcome) FROM {ANSWERS} WHERE outcome = 'kept'"""
 
-EXTRACTED_FIELDS = f"SELECT cust_id, model_version, prediction AS y_pred, probability FROM {ANSWERS}"
+EXTRACTED_FIELDS = f"""
+    SELECT cust_id, model_version, prediction AS y_pred, probability FROM {ANSWERS}"""
 
 OUTCOME_COUNTS = f"""
     SELECT model_version, outcome, count(*) AS row_count,

@@ -1,8 +1,9 @@
-"""Scoring with the newest delivered logistic model."""
+"""Scoring with the delivered logistic models, the newest unless stated."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propenso.banking import KEY, SNAPSHOT, TARGET, TEST, open_bank
+from propenso.banking import KEY, LINEAR_MODELS, SNAPSHOT, TARGET, TEST, open_bank
+from propenso.operators.linear import short_name
 from propenso.plans import scoring
 from propenso.plans.evaluation import PREDICTED
 from propenso.plans.features import build_features, read_raw
@@ -22,6 +23,14 @@ def logistic_score(spark: SparkSession, sources: str) -> DataFrame:
     return newest_linear_model(bank).score(bank.read(SNAPSHOT), [KEY])
 
 
+def model_by_version(spark: SparkSession, sources: str) -> DataFrame:
+    """Score the snapshot as the first model did, finding that model by its short name alone."""
+    bank = open_bank(spark, sources)
+    first = bank.read(LINEAR_MODELS).orderBy("trained_at", "model_version").first()
+    model = scoring.stored_model(bank, short_name(first.model_version))
+    return model.score(bank.read(SNAPSHOT), [KEY])
+
+
 def logistic_score_labelled(spark: SparkSession, sources: str) -> DataFrame:
     """The test rows' probabilities and classes beside their true labels."""
     bank = open_bank(spark, sources)

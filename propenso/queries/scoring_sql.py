@@ -2,13 +2,18 @@
 
 from propenso.banking import INPUTS
 from propenso.queries.features_sql import CUSTOMER_FEATURES
-from propenso.queries.shared_sql import NEWEST_MODEL, TEST_ROWS, scored, stacked
+from propenso.queries.shared_sql import ALL_MODELS, NEWEST_MODEL, TEST_ROWS, scored, stacked
 
 _SCORED = f"(FROM {scored('feature_snapshot')} WHERE probability IS NOT NULL)"
 
 PREDICTIONS = f"SELECT cust_id, probability, prediction FROM {_SCORED}"
 STORED_PREDICTIONS = f"SELECT cust_id, probability, prediction AS cc_acct_ind FROM {_SCORED}"
 
+_FIRST_MODEL = f"(FROM {ALL_MODELS} ORDER BY trained_at, model_version LIMIT 1)"
+PREDICTIONS_OF_FIRST_MODEL = f"""
+    SELECT cust_id, probability, prediction
+    FROM {scored("feature_snapshot", _FIRST_MODEL)} WHERE probability IS NOT NULL"""
+
 LABELLED_PREDICTIONS = f"""
     SELECT cust_id, cc_acct_ind, probability, prediction AS pred_cc_acct_ind
     FROM {scored(TEST_ROWS)} WHERE probability IS NOT NULL"""

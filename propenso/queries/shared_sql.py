@@ -39,7 +39,7 @@ NEWEST_MODEL = f"(SELECT * FROM {ALL_MODELS} ORDER BY trained_at DESC, model_ver
 
 
 def scored(rows: str, models: str = NEWEST_MODEL) -> str:
-    """The rows with each model's version, probability and prediction, which are null if unscored."""
+    """The rows with each model's version, probability and prediction (null if unscored)."""
     products = each("if(m.{0} IS NULL, 0, m.{0} * r.{0})", sorted(INPUTS), " + ")
     return f"""(SELECT *, CAST(probability >= 0.5 AS INT) AS prediction FROM (
         SELECT r.*, m.model_version, 1 / (1 + exp(-(m.intercept + {products}))) AS probability

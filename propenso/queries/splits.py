@@ -39,7 +39,8 @@ def count_view_rows(spark: SparkSession, sources: str) -> DataFrame:
     """The number of rows in the train and in the test view."""
     views = split.define_views(open_bank(spark, sources), SNAPSHOT, SNAPSHOT_SPLIT)
     return union_all(
-        view.selectExpr(f"{side} AS split_id", "count(*) AS row_count") for side, view in views.items()
+        view.selectExpr(f"{side} AS split_id", "count(*) AS row_count")
+        for side, view in views.items()
     )
 
 

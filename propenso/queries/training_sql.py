@@ -4,8 +4,8 @@ from propenso.banking import NUMERIC_FEATURES
 from propenso.queries.shared_sql import TRAINING_ROWS, stacked
 
 _PER_COLUMN = """SELECT '{0}' AS column_name, count(*) AS cnt,
-        if(min({0}) < max({0}) AND min(cc_acct_ind) < max(cc_acct_ind), corr({0}, cc_acct_ind), NULL)
-            AS correlation,
+        if(min({0}) < max({0}) AND min(cc_acct_ind) < max(cc_acct_ind),
+            corr({0}, cc_acct_ind), NULL) AS correlation,
         count(*) FILTER ({0} <> 0 AND cc_acct_ind = 1) AS nonzero_positives,
         count(*) FILTER ({0} <> 0 AND cc_acct_ind = 0) AS nonzero_negatives
     FROM labelled WHERE {0} IS NOT NULL"""

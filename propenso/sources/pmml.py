@@ -53,7 +53,9 @@ def write_model(ensemble: Ensemble, scaling: Sequence[Field], target: str) -> st
     dictionary = SubElement(root, "DataDictionary", numberOfFields=str(len(inputs) + 1))
     for name in inputs:
         SubElement(dictionary, "DataField", name=name, optype="continuous", dataType="double")
-    label = SubElement(dictionary, "DataField", name=target, optype="categorical", dataType="integer")
+    label = SubElement(
+        dictionary, "DataField", name=target, optype="categorical", dataType="integer"
+    )
     for value in "01":
         SubElement(label, "Value", value=value)
     derived = SubElement(root, "TransformationDictionary")
@@ -74,8 +76,9 @@ def write_model(ensemble: Ensemble, scaling: Sequence[Field], target: str) -> st
     for value in "01":
         _output(outputs, f"probability_{value}", "double", "probability").set("value", value)
     _output(outputs, f"predicted_{target}", "integer", "predictedValue")
-    odds = SubElement(link, "RegressionTable", intercept=repr(ensemble.intercept), targetCategory="1")
-    SubElement(odds, "NumericPredictor", name="tree_sum", coefficient=repr(ensemble.coefficient))
+    intercept, coefficient = repr(ensemble.intercept), repr(ensemble.coefficient)
+    odds = SubElement(link, "RegressionTable", intercept=intercept, targetCategory="1")
+    SubElement(odds, "NumericPredictor", name="tree_sum", coefficient=coefficient)
     SubElement(link, "RegressionTable", intercept="0", targetCategory="0")
 
     ElementTree.indent(root, " ")
@@ -132,8 +135,8 @@ def _read_node(node: Element, fields: Mapping[str, Field]) -> Node:
         default = _number(node.get("defaultChild"), int)
         _require(default in (left_id, right_id), f"node {node_id} defaults to another node's child")
         missing_left = default == left_id
-    inclusive = operators == _OPERATORS[True]
-    return Node(node_id, None, left_id, right_id, *fields[field], threshold, inclusive, missing_left)
+    test = (*fields[field], threshold, operators == _OPERATORS[True], missing_left)
+    return Node(node_id, None, left_id, right_id, *test)
 
 
 def _scaled_name(column: str) -> str:

@@ -95,7 +95,7 @@ class StoredTable:
         self, rows: DataFrame, batch: int | None = None, file_format: str = "parquet"
     ) -> DataFrame:
         """Make these rows the whole table."""
-        return self._write(rows, Layout(rows.schema.json(), file_format), True, batch)
+        return self._write(rows, Layout(rows.schema.json(), file_format), whole=True, batch=batch)
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Store the rows unless the table exists, and return what the table holds."""
@@ -105,7 +105,8 @@ class StoredTable:
         self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Add rows. All appends to a table must have the same columns and partitioning."""
-        return self._write(rows, Layout(rows.schema.json(), partition_by=partition_by), False, batch)
+        layout = Layout(rows.schema.json(), partition_by=partition_by)
+        return self._write(rows, layout, whole=False, batch=batch)
 
     def upsert(
         self,
@@ -122,7 +123,7 @@ class StoredTable:
         if len(self._live()) > MAX_PENDING_UPSERTS:
             self.replace(self.read())
         layout = Layout(rows.schema.json(), key=key, newest_by=newest_by)
-        return self._write(rows, layout, False, batch)
+        return self._write(rows, layout, whole=False, batch=batch)
 
     def superseded(self) -> list[str]:
         """The folders whose data files are no longer read, for a retention job to clear."""

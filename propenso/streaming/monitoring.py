@@ -36,7 +36,7 @@ def track_monthly_profiles(
 ) -> StreamingQuery:
     """Keep monthly counts of the arriving feature rows on a training profile's bins.
 
-    A micro-batch first lands the updates not seen before, and then adds exactly those to the counts.
+    A micro-batch first lands the updates not seen before, then adds exactly those to the counts.
     """
     landed, profiles = warehouse.table(PROFILED_UPDATES), warehouse.table(MONTHLY_PROFILES)
     buckets = baseline.buckets(["features"])

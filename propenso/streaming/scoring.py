@@ -29,9 +29,8 @@ def keep_latest_predictions(warehouse: Warehouse, interval: str | None = None) -
     An update that cannot be scored still replaces an older score, with nulls.
     """
     table = warehouse.table(LATEST_PREDICTIONS)
-    scored = newest_linear_model(warehouse).score(
-        warehouse.read_stream(banking.UPDATES), [KEY, "update_id", "computed_at"], keep_unscored=True
-    )
+    feed, model = warehouse.read_stream(banking.UPDATES), newest_linear_model(warehouse)
+    scored = model.score(feed, [KEY, "update_id", "computed_at"], keep_unscored=True)
 
     def merge(batch: DataFrame, number: int) -> None:
         table.upsert(newest_updates(batch), [KEY], newest_by=UPDATE_ORDER, batch=number)
@@ -47,7 +46,8 @@ def record_prediction_history(warehouse: Warehouse, interval: str | None = None)
         updates = first_deliveries(batch, "update_id", history)
         history.append(score_as_deployed(updates, warehouse.read(banking.REGISTRY)), number)
 
-    feed = warehouse.read_stream(banking.UPDATES).selectExpr("update_id", KEY, "computed_at", *INPUTS)
+    feed = warehouse.read_stream(banking.UPDATES)
+    feed = feed.selectExpr("update_id", KEY, "computed_at", *INPUTS)
     return start(warehouse, PREDICTION_HISTORY, feed, record, interval)
 
 
@@ -61,15 +61,14 @@ def score_as_deployed(updates: DataFrame, registry: DataFrame) -> DataFrame:
     spans = pairwise([None, *(since for since, _ in timeline), None])
     before_any, *periods = (_computed_between(*span) for span in spans)
     reigns = {version: period for (_, version), period in zip(timeline, periods)}
-    unclaimed = [before_any]
 
-    def score_portion(models: list[Model]) -> DataFrame:
-        claimed = [reigns[model.version] for model in models]
-        branches = "".join(f" WHEN {period} THEN {slot}" for slot, period in enumerate(claimed))
+    def score_portion(models: list[Model], is_first: bool) -> DataFrame:
+        covered = [reigns[model.version] for model in models]
+        branches = "".join(f" WHEN {period} THEN {slot}" for slot, period in enumerate(covered))
         slot = f"CASE WHEN {before_any} THEN int(NULL){branches} END AS slot"
-        rows = updates.where(" OR ".join(claimed + unclaimed)).selectExpr("*", slot)
-        unclaimed.clear()
-        scored = with_chosen_probability(rows, [model.usable() for model in models], "slot")
+        rows = updates.where(" OR ".join([*covered, before_any] if is_first else covered))
+        ensembles = [model.usable() for model in models]
+        scored = with_chosen_probability(rows.selectExpr("*", slot), ensembles, "slot")
         version = f"string({of_slot(model.version for model in models)})"
         return scored.selectExpr(
             "update_id",

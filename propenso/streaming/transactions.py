@@ -30,7 +30,8 @@ def ingest_transactions(warehouse: Warehouse, interval: str | None = None) -> St
         owners = warehouse.read(banking.ACCOUNTS).select("acct_nbr", KEY)
         entries = first_deliveries(batch, "tran_id", ledger)
         owned = left_join(entries, owners, "acct_nbr", ("", "known"), many="left", like=batch)
-        ledger.append(owned.selectExpr(*batch.columns, KEY, status), number, partition_by=["status"])
+        classified = owned.selectExpr(*batch.columns, KEY, status)
+        ledger.append(classified, number, partition_by=["status"])
         if number == 0:
             for view, test in ((ACCEPTED_VIEW, "="), (QUARANTINE_VIEW, "!=")):
                 query = f"SELECT * FROM {{ledger}} WHERE status {test} 'accepted'"

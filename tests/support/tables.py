@@ -129,9 +129,10 @@ def awkward_tables() -> dict[str, list]:
         | feature_row(2)
         for number in draw.sample(range(10_000), 300)
     ]
+    scorers = ["big", "big", "a/b"]
     answers = [
-        (draw.randrange(50), draw.choice(["big", "big", "a/b"]), draw.choice(moments), pick(0, 1), p)
-        for p in PAYLOADS * 12
+        (draw.randrange(50), draw.choice(scorers), draw.choice(moments), pick(0, 1), payload)
+        for payload in PAYLOADS * 12
     ]
     answers += [(1, "silent", moments[0], 1, None), (1, "one class", moments[0], 1, PAYLOADS[0])]
     return {

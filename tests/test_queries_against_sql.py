@@ -57,6 +57,7 @@ STATED_IN_SQL = {
     scoring.score: scoring_sql.STORED_PREDICTIONS,
     scoring.logistic_score: scoring_sql.PREDICTIONS,
     scoring.logistic_score_labelled: scoring_sql.LABELLED_PREDICTIONS,
+    scoring.model_by_version: scoring_sql.PREDICTIONS_OF_FIRST_MODEL,
     scoring.score_from_raw: scoring_sql.PREDICTIONS_FROM_RAW,
     scoring.unscored_rows: scoring_sql.UNSCORED_CUSTOMERS,
     scoring.top_prospects: scoring_sql.TOP_PROSPECTS,
