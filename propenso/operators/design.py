@@ -79,8 +79,7 @@ class Design:
     def __enter__(self) -> "Design":
         self._blocks.persist()
         try:
-            self.parts = _moments_by_part(self._blocks, len(self.terms) + 1)
-            self._tasks = self._blocks.select("part").rdd.getNumPartitions()
+            self.parts, self._tasks = _summarise(self._blocks, len(self.terms) + 1)
         except BaseException:
             self._blocks.unpersist()
             raise
@@ -125,7 +124,8 @@ def design_moments(rows: DataFrame, inputs: Sequence[str], label: str) -> Moment
 
     width = len(inputs) + 2
     measured = _columns(rows, inputs, label, None).mapInArrow(measure, _MOMENT_FIELDS)
-    return _combined(_moments_by_part(measured, width).values(), width)
+    parts, _ = _summarise(measured, width)
+    return _combined(parts.values(), width)
 
 
 def _columns(rows: DataFrame, inputs: Sequence[str], label: str, part: str | None) -> DataFrame:
@@ -179,20 +179,24 @@ def _from_bytes(packed: pa.Buffer, width: int) -> np.ndarray:
     return block
 
 
-def _moments_by_part(blocks: DataFrame, width: int) -> dict[Part, Moments]:
+def _summarise(blocks: DataFrame, width: int) -> tuple[dict[Part, Moments], int]:
+    """Each part's moments, and the number of tasks that the blocks are spread over."""
     lows, highs, size = width * width, width * (width + 1), width * (width + 2)
+    cells = blocks.selectExpr("part", "moments", "spark_partition_id() AS task").selectExpr(
+        "part", "task", "posexplode(moments) AS (at, x)"
+    )
     merge = f"CASE WHEN at < {lows} THEN sum(x) WHEN at < {highs} THEN min(x) ELSE max(x) END"
-    cells = blocks.selectExpr("part", "posexplode(moments) AS (at, x)")
-    merged = aggregate(cells, ["part", "at"], x=merge).limit(MAX_PARTS * size + 1).toArrow()
-    if len(merged) > MAX_PARTS * size:
+    merged = aggregate(cells, ["part", "at"], x=merge, tasks="max(task) + 1")
+    found = merged.limit(MAX_PARTS * size + 1).toArrow()
+    if len(found) > MAX_PARTS * size:
         raise TooManyParts(f"the rows have more than {MAX_PARTS} parts")
-    merged = merged.sort_by([("part", "ascending"), ("at", "ascending")])
-    return {
+    found = found.sort_by([("part", "ascending"), ("at", "ascending")])
+    names, values = found["part"][::size].to_pylist(), found["x"].to_numpy().reshape(-1, size)
+    parts = {
         part: Moments(flat[:lows].reshape(width, width), flat[lows:highs], flat[highs:])
-        for part, flat in zip(
-            merged["part"][::size].to_pylist(), merged["x"].to_numpy().reshape(-1, size)
-        )
+        for part, flat in zip(names, values)
     }
+    return parts, pc.max(found["tasks"]).as_py() or 0
 
 
 def _combined(moments: Iterable[Moments], width: int) -> Moments:

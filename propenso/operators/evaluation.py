@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from propenso.functions.metrics import CELLS, QUALITY, confusion_cells, share
 from propenso.functions.sql import array, literal, named, quoted, struct
 from propenso.operators.ordering import number_rows, running_totals
-from propenso.operators.slots import fan_out, of_slot, with_every_slot
+from propenso.operators.slots import fan_out, with_every_slot
 from propenso.runtime import aggregate, local_frame
 
 

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ByteType, IntegerType, IntegralType, ShortType
 
-from propenso.functions.sql import array, quoted, struct
-from propenso.operators.slots import of_slot
+from propenso.functions.sql import quoted
+from propenso.operators.slots import fan_out, of_slot
 from propenso.operators.statistics import ranges
 from propenso.runtime import aggregate, local_frame
 
@@ -64,23 +64,25 @@ class Buckets:
 
         A bucket is a bin's number or a categorical value as text, or BELOW, ABOVE or MISSING.
         """
-        values = [(f"double({quoted(name)})", "string(NULL)") for name in self.edges]
-        values += [("double(NULL)", f"string({quoted(name)})") for name in self.categorical]
-        entries = array(struct({"number": number, "level": level}) for number, level in values)
-        keys = list(map(quoted, by))
-        cells = rows.selectExpr(*keys, f"posexplode({entries}) AS (slot, cell)").selectExpr(
+        columns = [*self.edges, *self.categorical]
+        # Cells are grouped by numbers where they can be, which is several times faster than text.
+        small = (ByteType, ShortType, IntegerType)
+        texts = [c for c in self.categorical if not isinstance(rows.schema[c].dataType, small)]
+        values = ["double(NULL)" if c in texts else f"double({quoted(c)})" for c in columns]
+        levels = "".join(f" WHEN {columns.index(c)} THEN string({quoted(c)})" for c in texts)
+        keys, binned = list(map(quoted, by)), f"slot < {len(self.edges)}"
+        cells = fan_out(rows, values, [*keys, *(quoted(c) for c in texts if c not in by)])
+        coded = cells.selectExpr(
             *keys,
             "slot",
-            f"{self._bin_of('cell.number')} AS bin",
-            f"coalesce(cell.level, '{MISSING}') AS level",
-        )
-        bucket = f"CASE bin WHEN 0 THEN '{BELOW}' WHEN -1 THEN '{ABOVE}' ELSE string(bin) END"
-        return aggregate(cells, [*by, "slot", "bin", "level"], row_count="count(*)").selectExpr(
-            *keys,
-            f"{of_slot([*self.edges, *self.categorical])} AS column_name",
-            f"if(bin = -2, level, {bucket}) AS bucket",
-            "row_count",
+            f"if({binned} AND value IS NOT NULL, {self._bin_of('value')}, int(value)) AS code",
+            f"CASE slot{levels} END AS level" if texts else "int(NULL) AS level",
         )
+        bucket = f"""CASE WHEN {binned} AND code = 0 THEN '{BELOW}'
+            WHEN {binned} AND code = -1 THEN '{ABOVE}'
+            ELSE coalesce(string(code), string(level), '{MISSING}') END AS bucket"""
+        counts = aggregate(coded, [*by, "slot", "code", "level"], row_count="count(*)")
+        return counts.selectExpr(*keys, f"{of_slot(columns)} AS column_name", bucket, "row_count")
 
     def bins(self, spark: SparkSession) -> DataFrame:
         """Every bin with its number, from 1, and its edges."""
@@ -104,15 +106,13 @@ class Buckets:
         return counts.where("bin IS NOT NULL").drop("bucket")
 
     def _bin_of(self, value: str) -> str:
-        """The bin of a slot's value: 0 below the edges, -1 above them and -2 without a value."""
-        if not self.edges:
-            return "-2"
-        spans = [edges or [-math.inf] * 2 for edges in self.edges.values()]
-        passed = [
-            f"int({value} >= {of_slot(e[at] if at < len(e) - 1 else math.inf for e in spans)})"
-            for at in range(1, max(map(len, spans)) - 1)
-        ]
-        return f"""CASE WHEN {value} IS NULL THEN -2
-            WHEN {value} < {of_slot(edges[0] for edges in spans)} THEN 0
+        """The bin of a continuous slot's value, or 0 below the edges and -1 above them."""
+        spans = [edges or [-math.inf] * 2 for edges in self.edges.values()] or [[0.0, 0.0]]
+        inner = (
+            f"WHEN {value} < {of_slot(e[at] if at < len(e) - 1 else math.inf for e in spans)} "
+            f"THEN {at}"
+            for at in range(1, max(map(len, spans)))
+        )
+        return f"""CASE WHEN {value} < {of_slot(edges[0] for edges in spans)} THEN 0
             WHEN {value} > {of_slot(edges[-1] for edges in spans)} THEN -1
-            ELSE {" + ".join(["1", *passed])} END"""
+            {" ".join(inner)} END"""

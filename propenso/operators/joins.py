@@ -16,6 +16,8 @@ from propenso.functions.sql import is_in, named, quoted
 _SAMPLE_SHARE = 0.01
 # Keys with fewer rows than this are no burden for one task.
 MIN_HEAVY_ROWS = 100_000
+# Salts are hashed onto partitions, so it takes many more salts than partitions to fill them evenly.
+_MIN_LANES = 256
 
 
 def left_join(
@@ -32,8 +34,10 @@ def left_join(
     prefix keeps that side's names. If the left side is the many and costly to compute, `like` may
     give cheaper rows with about the same keys, in which the heavy ones are then looked for.
     """
-    lanes = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heavy = heavy_keys(right if many == "right" else left if like is None else like, key, lanes)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = max(2 * partitions, _MIN_LANES)
+    sampled = right if many == "right" else left if like is None else like
+    heavy = heavy_keys(sampled, key, partitions)
     clashes = set(left.columns) & set(right.columns)
 
     def prepared(rows: DataFrame, side: str, prefix: str) -> tuple[DataFrame, str]:
@@ -59,13 +63,13 @@ def left_join(
     return joined.drop("_left_salt", "_right_salt")
 
 
-def heavy_keys(rows: DataFrame, key: str, lanes: int) -> list[Any]:
-    """The keys that alone would fill half of one of `lanes` equal partitions, or more.
+def heavy_keys(rows: DataFrame, key: str, partitions: int) -> list[Any]:
+    """The keys that alone would fill half of one of some equal partitions, or more.
 
-    There can be no more than twice `lanes` of them.
+    There can be no more than twice as many of them as partitions.
     """
     sample = rows.select(F.col(key).alias("value")).dropna().sample(_SAMPLE_SHARE, seed=0)
     counts = sample.rollup("value").count().orderBy(F.desc("count"))
-    sizes = dict(counts.limit(2 * lanes + 1).collect())
-    enough = max(sizes.pop(None, 0) / (2 * lanes), MIN_HEAVY_ROWS * _SAMPLE_SHARE)
+    sizes = dict(counts.limit(2 * partitions + 1).collect())
+    enough = max(sizes.pop(None, 0) / (2 * partitions), MIN_HEAVY_ROWS * _SAMPLE_SHARE)
     return sorted(value for value, size in sizes.items() if size >= enough)

@@ -1,4 +1,4 @@
-"""Picking the newest rows."""
+"""Picking one row out of many: the newest, or one of several copies."""
 
 from collections.abc import Sequence
 
@@ -21,6 +21,16 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]
     )
 
 
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One of each key's rows, which must be exact copies.
+
+    Spark keeps only the first row per key in each task before the shuffle, so any number of copies
+    is harmless. For wide rows that seldom repeat this is cheaper than hashing them whole.
+    """
+    copy = f"row_number() OVER (PARTITION BY {quoted(key)} ORDER BY {quoted(key)}) AS _copy"
+    return rows.selectExpr("*", copy).where("_copy = 1").drop("_copy")
+
+
 def newest_row(rows: DataFrame, newest_by: Sequence[str]) -> Row:
     """The one row that is greatest in the `newest_by` columns."""
     row = rows.orderBy(*newest_by, ascending=False).first()

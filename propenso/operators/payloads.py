@@ -1,13 +1,19 @@
 """The JSON answers of scorers: writing them, and reading those of outside systems."""
 
+import re
+
 from pyspark.sql import DataFrame
 
-from propenso.functions.sql import literal, named, quoted, struct
+from propenso.functions.sql import literal, quoted, struct
 
 KEPT = "kept"
 
-# Plain decimal spellings of the two classes, with optional outer spaces.
-_CLASS_PATTERNS = {0: r"\A *[+-]?(0+\.?0*|\.0+) *\z", 1: r"\A *\+?0*1(\.0*)? *\z"}
+# Plain decimal spellings of the two classes.
+_SPELLINGS = {0: r"[+-]?(0+\.?0*|\.0+)", 1: r"\+?0*1(\.0*)?"}
+
+_SPACE = r"[ \t\n\r]*+"
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_VALUE = rf"-?(?:0|[1-9]\d*+)(?:\.\d++)?+|{_PLAIN_TEXT}|true|false|null"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END = "__end_of_payload"
 
@@ -22,42 +28,63 @@ def answer(target: str, probability: str, prediction: str) -> str:
     return f"to_json({struct(fields)})"
 
 
-def read_answers(rows: DataFrame, payload: str, target: str) -> DataFrame:
-    """Add each answer's `outcome`, its class `y_pred` and its `probability`, parsing it once.
+def with_class(rows: DataFrame, payload: str, target: str) -> DataFrame:
+    """Add each answer's class `y_pred` and its `outcome`.
 
     A class is legal if the top-level key `predicted_<target>` holds 0 or 1, as a number or spelled
-    in plain decimals; otherwise `y_pred` is null and `outcome` says why: no_payload, malformed,
-    no_class or illegal_class. `probability` is `probability_1` if that is a number in [0, 1].
+    in plain decimals. Otherwise `y_pred` is null and `outcome` says why: no_payload, malformed,
+    no_class or illegal_class.
+    """
+    usual, spelled = [], []
+    for value, spelling in _SPELLINGS.items():
+        pattern = rf'\A({spelling}|" *{spelling} *")\z'
+        usual.append(f"""WHEN _json IN ('{value}', '{value}.0', '"{value}"') THEN {value}""")
+        spelled.append(f"WHEN _json RLIKE {literal(pattern)} THEN {value}")
+    outcome = f"""CASE WHEN y_pred IS NOT NULL THEN '{KEPT}'
+        WHEN coalesce({quoted(payload)}, '') = '' THEN 'no_payload'
+        WHEN _json IS NULL THEN 'malformed'
+        WHEN _json = 'null' THEN 'no_class'
+        ELSE 'illegal_class' END AS outcome"""
+    return (
+        _with_member(rows, payload, f"predicted_{target}")
+        .selectExpr("*", f"CASE {' '.join(usual + spelled)} END AS y_pred")
+        .selectExpr("* EXCEPT (_json)", outcome)
+    )
+
+
+def with_probability(rows: DataFrame, payload: str) -> DataFrame:
+    """Add each answer's `probability`: its top-level `probability_1`, if a number in [0, 1]."""
+    # As JSON, text keeps its quotes and so does not pass for a number.
+    return (
+        _with_member(rows, payload, "probability_1")
+        .selectExpr("* EXCEPT (_json)", "try_cast(_json AS double) AS _number")
+        .selectExpr(
+            "* EXCEPT (_number)", "if(_number BETWEEN 0 AND 1, abs(_number), NULL) AS probability"
+        )
+    )
+
+
+def _with_member(rows: DataFrame, payload: str, key: str) -> DataFrame:
+    """Add `_json`: a top-level value as JSON text, 'null' if absent, or null if there is no object.
+
+    Nearly every answer is a flat object without escapes. One pattern both validates those and
+    picks the value, at a fraction of the cost of a parser. All other payloads go to the parser.
     """
-    text, key = quoted(payload), quoted(f"predicted_{target}")
+    text, colon = quoted(payload), f"{_SPACE}:{_SPACE}"
+    member = f'"{re.escape(key)}"{colon}({_PLAIN_VALUE})|{_PLAIN_TEXT}{colon}(?:{_PLAIN_VALUE})'
+    flat = rf'\A\{{{_SPACE}(?:(?:{member}){_SPACE}(?:,{_SPACE}(?=")|(?=\}})))++\}}\z'
+
     # Spark's parsers stop after the first value and ignore what follows. Inside a list, with an
     # end mark behind it, the payload parses as two elements only if it is exactly one value.
     listed = f"""concat('[', {text}, ',{{"{_END}":true}}]')"""
-    fields = f"array<struct<{key}: variant, probability_1: variant, {_END}: boolean>>"
-    # Going through a generator keeps later filters from each repeating the parse.
-    parsed = f"explode(array(from_json({listed}, {literal(fields)}, {_STRICT_JSON}))) AS _parsed"
-    whole = f"size(_parsed) = 2 AND _parsed[1].{_END}"
-    answers = rows.selectExpr("*", parsed).selectExpr(
-        "*", f"if({whole}, _parsed[0], NULL) AS _answer"
+    fields = literal(f"array<struct<{quoted(key)}: variant, {_END}: boolean>>")
+    parsed = f"if(_picked = '', from_json({listed}, {fields}, {_STRICT_JSON}), NULL)"
+    value = f"""CASE WHEN _picked != '' THEN _picked
+        WHEN size(_parsed) = 2 AND _parsed[1].{_END} AND _parsed[0] IS NOT NULL
+        THEN coalesce(to_json(_parsed[0].{quoted(key)}), 'null') END"""
+    return (
+        rows.selectExpr("*", f"regexp_extract({text}, {literal(flat)}) AS _picked")
+        .selectExpr("*", f"{parsed} AS _parsed")
+        # Passing through a generator keeps later filters from each repeating the work.
+        .selectExpr("* EXCEPT (_picked, _parsed)", f"explode(array({value})) AS _json")
     )
-    values = answers.selectExpr(
-        "*",
-        f"try_cast(_answer.{key} AS string) AS _class",
-        # As JSON, text keeps its quotes and so does not pass for a number.
-        "try_cast(to_json(_answer.probability_1) AS double) AS _number",
-    )
-    spellings = " ".join(
-        f"WHEN _class RLIKE {literal(pattern)} THEN {value}"
-        for value, pattern in _CLASS_PATTERNS.items()
-    )
-    y_pred = f"CASE WHEN _class = '0' THEN 0 WHEN _class = '1' THEN 1 {spellings} END AS y_pred"
-    results = {
-        "outcome": f"""CASE WHEN y_pred IS NOT NULL THEN '{KEPT}'
-            WHEN coalesce({text}, '') = '' THEN 'no_payload'
-            WHEN _answer IS NULL THEN 'malformed'
-            WHEN _class IS NULL THEN 'no_class'
-            ELSE 'illegal_class' END""",
-        "y_pred": "y_pred",
-        "probability": "if(_number >= 0 AND _number <= 1, _number + 0D, NULL)",
-    }
-    return values.selectExpr("*", y_pred).selectExpr(*map(quoted, rows.columns), *named(results))

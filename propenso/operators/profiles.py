@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -59,7 +59,8 @@ class Profile:
             return {row.column_name: {name: row[name] for name in STATISTICS} for row in found}
 
         if baseline:
-            buckets = Buckets(baseline.buckets().edges, categorical)
+            known = baseline.buckets().edges
+            buckets = Buckets({column: known[column] for column in roles.continuous}, categorical)
             measured, counts = concurrently(
                 rows.sparkSession, statistics, lambda: _collect_counts(rows, buckets)
             )
@@ -83,6 +84,18 @@ class Profile:
             }
         )
 
+    @classmethod
+    def of_run(
+        cls, features: DataFrame, predictions: DataFrame, roles: Roles, baseline: "Profile | None"
+    ) -> "Profile":
+        """Profile features and their predictions. Each is counted alone, so they need no join."""
+        inputs, outputs = concurrently(
+            features.sparkSession,
+            lambda: cls.of(features, replace(roles, predictors=[]), baseline),
+            lambda: cls.of(predictions, replace(roles, features=[]), baseline),
+        )
+        return cls(inputs.document | {"predictors": outputs.document["predictors"]})
+
     @property
     def num_rows(self) -> int:
         return self.document["num_rows"]

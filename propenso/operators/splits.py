@@ -57,8 +57,12 @@ def assign_exact_split(
 
 
 def members(rows: DataFrame, split: DataFrame, key: str, number: int) -> DataFrame:
-    """The rows whose key a stored split puts in one sample."""
-    return rows.join(split.where(f"split_id = {number}").select(key), key, "left_semi")
+    """The rows whose key a stored split, which lists each key once, puts in one sample.
+
+    Reduce wide rows first, for instance to their scores, so that less is shuffled. Spark would undo
+    that for a semi join by moving it below the projection, so this is an inner join.
+    """
+    return rows.join(split.where(f"split_id = {number}").select(key), key)
 
 
 def _draw(key: str, seed: int) -> str:

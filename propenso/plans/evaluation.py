@@ -7,8 +7,9 @@ from propenso.banking import KEY, TARGET
 from propenso.functions.metrics import CELLS, PUBLISHED_NAMES, QUALITY_AS_TEXT, predicted_class
 from propenso.functions.sql import named
 from propenso.operators.evaluation import confusion, confusion_by_model, with_quality
-from propenso.operators.linear import LinearModel, load_model, load_versions
+from propenso.operators.linear import load_model, load_versions
 from propenso.operators.slots import name_slots
+from propenso.operators.splits import members
 from propenso.plans.profiling import record_run_profile
 from propenso.plans.training import MODEL_TABLE
 from propenso.runtime import cached, concurrently, local_frame
@@ -36,24 +37,28 @@ def evaluate(
     """
     warehouse = warehouse.in_schema(schema)
     model = load_model(warehouse.read(model_table))
-    scored = model.score(warehouse.read(features), [KEY, TARGET, *banking.INPUTS], PREDICTED)
-    with cached(scored):
-        result = publish_evaluation(warehouse, scored, model_table)
-    warehouse.keep_for_session(SESSION_PREDICTIONS, scored.drop(*banking.INPUTS))
+    rows = warehouse.read(features).where(model.scorable)
+    columns = dict.fromkeys([KEY, TARGET, *banking.INPUTS, *model.coefficients])
+    with cached(rows.selectExpr(*columns)) as scored:
+        predictions = model.score(scored, [KEY, TARGET], PREDICTED)
+        predictions = warehouse.keep_for_session(SESSION_PREDICTIONS, predictions)
+        result = publish_evaluation(warehouse, scored, predictions, model_table)
     return local_frame(warehouse.spark, [result], f"{METRIC_FIELDS}, {CELL_FIELDS}")
 
 
-def publish_evaluation(warehouse: Warehouse, scored: DataFrame, model: str) -> Row:
+def publish_evaluation(
+    warehouse: Warehouse, features: DataFrame, predictions: DataFrame, model: str
+) -> Row:
     """Write a model's metrics, confusion matrix and evaluation profile; return metrics and cells.
 
-    `scored` holds the inputs, the label and the PREDICTED class of the rows that got a prediction.
+    `predictions` hold the label and the PREDICTED class of each of the `features` rows.
     """
-    counts = confusion(scored, TARGET, PREDICTED).selectExpr(*named(QUALITY_AS_TEXT), *CELLS)
-    predicted = scored.selectExpr(*banking.INPUTS, f"{PREDICTED} AS {TARGET}")
+    counts = confusion(predictions, TARGET, PREDICTED).selectExpr(*named(QUALITY_AS_TEXT), *CELLS)
+    classes = predictions.selectExpr(f"{PREDICTED} AS {TARGET}")
     result, _ = concurrently(
         warehouse.spark,
         counts.first,
-        lambda: record_run_profile(warehouse, predicted, model, "evaluation"),
+        lambda: record_run_profile(warehouse, features, classes, model, "evaluation"),
     )
     reports = warehouse.reports(model)
     reports.write_json("metrics.json", {key: result[name] for name, key in PUBLISHED_NAMES.items()})
@@ -67,20 +72,24 @@ def publish_evaluation(warehouse: Warehouse, scored: DataFrame, model: str) -> R
     return result
 
 
-def quality_by_state(rows: DataFrame, model: LinearModel) -> DataFrame:
-    """A model's confusion counts and metrics in each state."""
-    scored = model.score(rows.where(banking.LABELLED), ["state_code", TARGET])
-    return with_quality(confusion(scored, TARGET, "prediction", by=["state_code"]))
+def quality_by_state(scored: DataFrame) -> DataFrame:
+    """The confusion counts and metrics of scored rows in each state that has labelled ones."""
+    labelled = scored.where(banking.LABELLED)
+    return with_quality(confusion(labelled, TARGET, PREDICTED, by=["state_code"]))
 
 
-def compare_versions(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Every stored version's confusion counts and metrics, with many versions sharing each scan."""
+def compare_versions(features: DataFrame, split: DataFrame, models: DataFrame) -> DataFrame:
+    """Every stored version's confusion counts and metrics on the test side of a split.
+
+    Many versions share each scan, and only their classes are shuffled to meet the split.
+    """
     versions = sorted(version for (version,) in models.select("model_version").distinct().collect())
 
     def measure(start: int) -> DataFrame:
         portion = load_versions(models, versions[start : start + MAX_VERSIONS_PER_PASS])
-        classes = [predicted_class(model.probability) for model in portion]
-        results = with_quality(confusion_by_model(rows, TARGET, classes))
+        classes = {f"class_{at}": predicted_class(m.probability) for at, m in enumerate(portion)}
+        rows = members(features.selectExpr(KEY, TARGET, *named(classes)), split, KEY, banking.TEST)
+        results = with_quality(confusion_by_model(rows, TARGET, list(classes)))
         return name_slots(results, model_version=[model.version for model in portion])
 
     return in_portions(range(0, max(len(versions), 1), MAX_VERSIONS_PER_PASS), measure)

@@ -151,7 +151,7 @@ def evaluate_uploads(
         predicted = _legal_predictions(scored, probability, rows.columns)
         kept = predicted.selectExpr(KEY, f"{PREDICTED} AS {TARGET}")
         warehouse.keep_for_session(session_predictions(model.version), kept)
-        return model.version, publish_evaluation(warehouse, predicted, model.version)
+        return model.version, publish_evaluation(warehouse, predicted, predicted, model.version)
 
     def evaluate_portion(models: list[Model], _: bool) -> DataFrame:
         usable = [model for model in models if model.ensemble]

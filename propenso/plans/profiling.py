@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from propenso import banking
 from propenso.banking import TARGET
+from propenso.operators.latest import one_per_key
 from propenso.operators.profiles import Profile, Roles, stability_index
+from propenso.runtime import cached
 from propenso.sources.warehouse import Warehouse
 
 ROLES = Roles(
@@ -21,7 +23,8 @@ def record_training_profile(
     warehouse: Warehouse, rows: DataFrame, model: str, roles: Roles = ROLES
 ) -> Profile:
     """Profile a model's training rows and store the document that later runs are compared with."""
-    profile = Profile.of(rows, roles)
+    with cached(rows.selectExpr(*roles.columns)) as profiled:
+        profile = Profile.of(profiled, roles)
     warehouse.reports(model).write_json("training_profile.json", profile.document)
     return profile
 
@@ -32,21 +35,24 @@ def stored_profile(warehouse: Warehouse, model: str, run: str = "training") -> P
     return Profile(document) if document else None
 
 
-def record_run_profile(warehouse: Warehouse, predicted: DataFrame, model: str, run: str) -> Profile:
+def record_run_profile(
+    warehouse: Warehouse, features: DataFrame, predictions: DataFrame, model: str, run: str
+) -> Profile:
     """Store the profile of an evaluation or scoring run.
 
-    `predicted` holds the inputs of the rows that got a prediction, with the predicted class in the
+    `features` are the rows that got a prediction, and `predictions` hold the predicted class in the
     target's column. Roles and edges come from the model's training profile. A model that was
     trained elsewhere has none, and then the run's own ranges give the edges.
     """
     baseline = stored_profile(warehouse, model)
-    profile = Profile.of(predicted, baseline.roles() if baseline else ROLES, baseline)
+    roles = baseline.roles() if baseline else ROLES
+    profile = Profile.of_run(features, predictions, roles, baseline)
     warehouse.reports(model).write_json(f"{run}_profile.json", profile.document)
     return profile
 
 
 def monthly_drift(updates: DataFrame, baseline: Profile) -> DataFrame:
     """Each input's stability index per month of updates, with repeated deliveries counted once."""
-    once = updates.selectExpr("update_id", MONTH_START, *baseline.roles().features).distinct()
-    drift = stability_index(once, baseline, ["month_start"])
+    dated = updates.selectExpr("update_id", MONTH_START, *baseline.roles().features)
+    drift = stability_index(one_per_key(dated, "update_id"), baseline, ["month_start"])
     return drift.withColumnRenamed("row_count", "updates")

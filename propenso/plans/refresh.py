@@ -25,6 +25,8 @@ from propenso.sources.warehouse import Warehouse
 
 UPDATE_ORDER = ("computed_at", "update_id")
 HISTORY_TABLE = "bank_features_history"
+# A load that touches more than this share of the accounts is merged in by rewriting the table.
+SWEEPING_SHARE = 0.5
 
 
 class RunningFeatures:
@@ -32,7 +34,7 @@ class RunningFeatures:
 
     Each row also keeps `last_load`, `last_posted_at` and the `running_sums` that its features
     derive from. A load is reduced to sums, which are added to those of the customers it touches,
-    so earlier loads are never read again and only changed customers are written.
+    so earlier loads are never read again.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -70,10 +72,10 @@ class RunningFeatures:
         """Take in one load. Each write is tied to the load's number, so none happens twice."""
         if load in self.applied_loads():
             return
-        activity = self._record_activity(transactions, load)
+        accounts, activity = self._accounts.read(), self._record_activity(transactions, load)
         # An idle account already stands for one detail row, which its first transaction takes over.
         gains = sum_by_customer(
-            self._accounts.read().join(activity, "acct_nbr"),
+            accounts.join(activity, "acct_nbr"),
             weight="tran_cnt - int(was_idle)",
             last_posted_at="max(last_posted_at)",
         ).selectExpr(KEY, "struct(*) AS gain")
@@ -85,13 +87,19 @@ class RunningFeatures:
             name: f"coalesce(running_sums.{name} + gain.{name}, running_sums.{name}, gain.{name})"
             for name in CUSTOMER_SUMS
         }
-        changed = current.join(gains, KEY).selectExpr(
+        # When most rows change anyway, merging in the rest now spares every reader that work.
+        touched, known = concurrently(current.sparkSession, activity.count, accounts.count)
+        sweeping = touched > SWEEPING_SHARE * known
+        updated = current.join(gains, KEY, "left" if sweeping else "inner").selectExpr(
             *carried,
             *named(sums),
-            f"greatest(last_load, int({load})) AS last_load",
+            f"greatest(last_load, if(gain IS NULL, NULL, int({load}))) AS last_load",
             "greatest(last_posted_at, gain.last_posted_at) AS last_posted_at",
         )
-        self._features.upsert(_with_features(changed, carried), [KEY], batch=load)
+        if sweeping:
+            self._features.replace(_with_features(updated, carried), batch=load)
+        else:
+            self._features.upsert(_with_features(updated, carried), [KEY], batch=load)
 
     def read(self) -> DataFrame:
         """The current features."""

@@ -6,7 +6,7 @@ from propenso.banking import KEY, TARGET
 from propenso.functions.metrics import PUBLISHED_NAMES, QUALITY, QUALITY_AS_TEXT, confusion_cells
 from propenso.functions.sql import named
 from propenso.operators.evaluation import confusion
-from propenso.operators.payloads import KEPT, read_answers
+from propenso.operators.payloads import KEPT, with_class, with_probability
 from propenso.runtime import aggregate
 from propenso.sources.warehouse import Warehouse
 
@@ -15,8 +15,13 @@ METRICS_TABLE = "scorer_metrics"
 
 
 def answers(scorer_log: DataFrame) -> DataFrame:
-    """The log with each answer's `outcome`, class `y_pred` and `probability`."""
-    return read_answers(scorer_log, "score_result", TARGET)
+    """The log with each answer's class `y_pred` and its `outcome`."""
+    return with_class(scorer_log, "score_result", TARGET)
+
+
+def probabilities(scorer_log: DataFrame) -> DataFrame:
+    """The log with each answer's `probability` of a card, where it holds a valid one."""
+    return with_probability(scorer_log, "score_result")
 
 
 def legal_answers(scorer_log: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ def set_rejects_aside(
 
     Payloads are parsed only once: the kept answers are counted as all answers less the stored ones.
     """
-    dropped = answers(scorer_log).where("y_pred IS NULL").drop("y_pred", "probability")
+    dropped = answers(scorer_log).where("y_pred IS NULL").drop("y_pred")
     stored = warehouse.table(rejects).replace(dropped)
     moves = f"stack(2, outcome, 1L, '{KEPT}', -1L) AS (outcome, change)"
     everything = scorer_log.selectExpr("model_version", f"'{KEPT}' AS outcome", "1L AS change")

@@ -9,7 +9,6 @@ from propenso.operators.linear import LinearModel, find_model, load_model
 from propenso.operators.ordering import rank_descending, top_per_group
 from propenso.plans.profiling import record_run_profile
 from propenso.plans.training import DEFAULT_VERSION, model_table_for
-from propenso.runtime import concurrently
 from propenso.sources.warehouse import Warehouse
 
 
@@ -36,17 +35,13 @@ def score(
     """Score a feature table, replace the predictions table and record the scoring profile.
 
     In the predictions the target's column holds the predicted class. Customers who lack one of the
-    model's inputs get no row and are not profiled. Scoring is a repeatable projection, so the
-    profile takes the predictions from beside their inputs and needs no join with the stored table.
+    model's inputs get no row and are not profiled.
     """
     warehouse = warehouse.in_schema(schema)
-    model = stored_model(warehouse, model_version)
-    scored = model.score(warehouse.read(features), [KEY, *banking.INPUTS], prediction=TARGET)
-    stored, _ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.table(predictions).replace(scored.select(KEY, "probability", TARGET)),
-        lambda: record_run_profile(warehouse, scored, model_table_for(model_version), "scoring"),
-    )
+    model, rows = stored_model(warehouse, model_version), warehouse.read(features)
+    stored = warehouse.table(predictions).replace(model.score(rows, [KEY], prediction=TARGET))
+    scored = rows.where(model.scorable)
+    record_run_profile(warehouse, scored, stored, model_table_for(model_version), "scoring")
     return stored
 
 

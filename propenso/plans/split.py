@@ -73,10 +73,14 @@ def snapshot_view(warehouse: Warehouse, side: int) -> str:
     return VIEWS[side]
 
 
+def on_side(warehouse: Warehouse, rows: DataFrame, side: int) -> DataFrame:
+    """Those of the snapshot customers' rows that the delivered split puts on one side."""
+    return members(rows, warehouse.read(banking.SNAPSHOT_SPLIT), KEY, side)
+
+
 def snapshot_side(warehouse: Warehouse, side: int) -> DataFrame:
-    """The feature snapshot's training or test rows, by the split that was delivered with it."""
-    split = warehouse.read(banking.SNAPSHOT_SPLIT)
-    return members(warehouse.read(banking.SNAPSHOT), split, KEY, side)
+    """The feature snapshot's training or test rows."""
+    return on_side(warehouse, warehouse.read(banking.SNAPSHOT), side)
 
 
 def extend_split(

@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propenso.banking import KEY, LINEAR_MODELS, TARGET, TEST, TRAIN, open_bank
+from propenso.banking import (
+    KEY,
+    LINEAR_MODELS,
+    SNAPSHOT,
+    SNAPSHOT_SPLIT,
+    TARGET,
+    TEST,
+    TRAIN,
+    open_bank,
+)
 from propenso.operators import evaluation as measures
 from propenso.plans import evaluation
-from propenso.plans.scoring import newest_linear_model
-from propenso.plans.split import snapshot_side, snapshot_view
+from propenso.plans.split import snapshot_view
+from propenso.queries.scoring import scored_side
 
 
 def evaluate(spark: SparkSession, sources: str) -> DataFrame:
@@ -18,24 +27,19 @@ def evaluate(spark: SparkSession, sources: str) -> DataFrame:
 def evaluate_linear_versions(spark: SparkSession, sources: str) -> DataFrame:
     """Every version's confusion counts and metrics on the test rows."""
     bank = open_bank(spark, sources)
-    return evaluation.compare_versions(snapshot_side(bank, TEST), bank.read(LINEAR_MODELS))
+    return evaluation.compare_versions(*map(bank.read, (SNAPSHOT, SNAPSHOT_SPLIT, LINEAR_MODELS)))
 
 
 def metrics_by_state(spark: SparkSession, sources: str) -> DataFrame:
     """The newest model's test metrics in each state."""
-    bank = open_bank(spark, sources)
-    return evaluation.quality_by_state(snapshot_side(bank, TEST), newest_linear_model(bank))
+    return evaluation.quality_by_state(scored_side(spark, sources, TEST))
 
 
 def threshold_table(spark: SparkSession, sources: str) -> DataFrame:
     """The newest model's outcomes on the training rows at twenty cut-offs."""
-    bank = open_bank(spark, sources)
-    scored = newest_linear_model(bank).score(snapshot_side(bank, TRAIN), [TARGET])
-    return measures.threshold_table(scored, TARGET, "probability")
+    return measures.threshold_table(scored_side(spark, sources, TRAIN), TARGET, "probability")
 
 
 def lift_deciles(spark: SparkSession, sources: str) -> DataFrame:
     """How many card holders each tenth of the newest model's test ranking captures."""
-    bank = open_bank(spark, sources)
-    scored = newest_linear_model(bank).score(snapshot_side(bank, TEST), [KEY, TARGET])
-    return measures.lift_table(scored, TARGET, "probability", KEY)
+    return measures.lift_table(scored_side(spark, sources, TEST), TARGET, "probability", KEY)

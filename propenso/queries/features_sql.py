@@ -91,7 +91,8 @@ _FLAGGED = f"""(SELECT *, CAST(month(tran_date) AS INT) AS tran_month, {_QUARTER
     CAST(principal_amt AS DECIMAL(19, 2)) + interest_amt AS tran_amt FROM bank_transactions)"""
 
 FLAGGED_TRANSACTIONS = f"""
-    SELECT tran_id, acct_nbr, tran_month, {each("q{0}_trans", QUARTERS)}, tran_amt FROM {_FLAGGED}"""
+    SELECT tran_id, acct_nbr, tran_month, {each("q{0}_trans", QUARTERS)}, tran_amt
+    FROM {_FLAGGED}"""
 
 FILLED_AMOUNTS = f"""
     SELECT tran_id, {_money("principal_amt", "bank_transactions")} AS principal_amt,

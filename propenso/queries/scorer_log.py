@@ -23,7 +23,8 @@ def filter_valid_class(spark: SparkSession, sources: str) -> DataFrame:
 
 def json_extract(spark: SparkSession, sources: str) -> DataFrame:
     """Every answer's class and probability, each null where the payload holds no valid one."""
-    return scorer_log.answers(_log(spark, sources)).select(KEY, *_MODEL, "y_pred", "probability")
+    answers = scorer_log.probabilities(scorer_log.answers(_log(spark, sources)))
+    return answers.select(KEY, *_MODEL, "y_pred", "probability")
 
 
 def score_payload_rejects(spark: SparkSession, sources: str) -> DataFrame:
@@ -70,13 +71,13 @@ def metric_f1(spark: SparkSession, sources: str) -> DataFrame:
 
 def threshold_curve(spark: SparkSession, sources: str) -> DataFrame:
     """Each model's full ROC and precision-recall curves."""
-    answers = scorer_log.answers(_log(spark, sources).where(LABELLED))
+    answers = scorer_log.probabilities(_log(spark, sources).where(LABELLED))
     return evaluation.threshold_curve(answers, TARGET, "probability", _MODEL)
 
 
 def roc_auc(spark: SparkSession, sources: str) -> DataFrame:
     """How well each model's probabilities separate card holders from others, over all cut-offs."""
-    answers = scorer_log.answers(_log(spark, sources).where(LABELLED))
+    answers = scorer_log.probabilities(_log(spark, sources).where(LABELLED))
     return evaluation.separation(answers, TARGET, "probability", _MODEL)
 
 

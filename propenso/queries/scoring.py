@@ -8,7 +8,7 @@ from propenso.plans import scoring
 from propenso.plans.evaluation import PREDICTED
 from propenso.plans.features import build_features, read_raw
 from propenso.plans.scoring import newest_linear_model
-from propenso.plans.split import snapshot_side
+from propenso.plans.split import on_side
 
 
 def score(spark: SparkSession, sources: str) -> DataFrame:
@@ -33,8 +33,7 @@ def model_by_version(spark: SparkSession, sources: str) -> DataFrame:
 
 def logistic_score_labelled(spark: SparkSession, sources: str) -> DataFrame:
     """The test rows' probabilities and classes beside their true labels."""
-    bank = open_bank(spark, sources)
-    return newest_linear_model(bank).score(snapshot_side(bank, TEST), [KEY, TARGET], PREDICTED)
+    return scored_side(spark, sources, TEST).drop("state_code")
 
 
 def score_from_raw(spark: SparkSession, sources: str) -> DataFrame:
@@ -61,3 +60,11 @@ def propensity_ranking(spark: SparkSession, sources: str) -> DataFrame:
     """Every scored customer's rank and percentile, for choosing a campaign's audience."""
     bank = open_bank(spark, sources)
     return scoring.rank_customers(bank.read(SNAPSHOT), newest_linear_model(bank))
+
+
+def scored_side(spark: SparkSession, sources: str, side: int) -> DataFrame:
+    """The scored training or test rows with their key, state and label."""
+    bank = open_bank(spark, sources)
+    keep = [KEY, "state_code", TARGET]
+    scored = newest_linear_model(bank).score(bank.read(SNAPSHOT), keep, PREDICTED)
+    return on_side(bank, scored, side)

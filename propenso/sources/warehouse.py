@@ -3,13 +3,14 @@
 import re
 from collections.abc import Mapping
 from functools import cached_property
+from threading import Lock
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from propenso.sources.files import Folder, escape_glob
-from propenso.sources.scratch import scratch_folder
+from propenso.sources.scratch import checkpoint_root, scratch_folder
 from propenso.sources.tables import StoredTable
 
 _NAME = re.compile(r"\w[\w.=-]*(/\w[\w.=-]*)*")
@@ -33,7 +34,8 @@ class Warehouse:
         schema: str | None = None,
     ):
         self.spark = spark
-        self._root = root
+        self._folder = Folder(spark, root) if root else None
+        self._folder_lock = Lock()
         self._sources = sources
         self._declared = declared or {}
         self._schema = schema
@@ -41,10 +43,12 @@ class Warehouse:
         self._session_tables: dict[str, DataFrame] = {}
         self._view_inputs: dict[str, set[str]] = {}
 
-    @cached_property
+    @property
     def folder(self) -> Folder:
-        """Where everything is stored."""
-        return Folder(self.spark, self._root or scratch_folder(self.spark))
+        """Where everything is stored. Scratch space is claimed only when it is first needed."""
+        with self._folder_lock:
+            self._folder = self._folder or Folder(self.spark, scratch_folder(self.spark))
+            return self._folder
 
     def in_schema(self, schema: str | None) -> "Warehouse":
         """The part that holds one schema: a subfolder, and that schema of Spark's catalog.
@@ -63,7 +67,7 @@ class Warehouse:
         """The current rows of a table or view."""
         if name in self._session_tables:
             return self._session_tables[name]
-        if self._root or "folder" in vars(self):
+        if self._folder:
             if self.has_table(name):
                 return self.table(name).read()
             if view := self.folder.read_json(f"{name}/view.json"):
@@ -105,9 +109,10 @@ class Warehouse:
         return self._publish(name, self.sql(query, **tables))
 
     def keep_for_session(self, name: str, rows: DataFrame) -> DataFrame:
-        """Name rows for this session only. They are cached on first use and never stored."""
-        self._session_tables[name] = self._publish(name, rows).persist()
-        return rows
+        """Fix rows as they are now under a name that only this session knows, and return them."""
+        checkpoint_root(self.spark)
+        kept = self._session_tables[name] = rows.checkpoint()
+        return self._publish(name, kept)
 
     def reports(self, subject: str) -> Folder:
         """The folder for the documents and files about one model or table."""

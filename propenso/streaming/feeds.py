@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from propenso.functions.sql import literal, quoted
+from propenso.operators.latest import one_per_key
 from propenso.runtime import aggregate, union_all
 from propenso.sources.tables import StoredTable
 from propenso.sources.warehouse import Warehouse
@@ -45,7 +46,7 @@ def first_deliveries(batch: DataFrame, key: str, *landed: StoredTable) -> DataFr
     serve as the memory of what was seen, and the stream has no state that grows for ever. Only
     their key column is read, and only the row groups within the batch's range of keys.
     """
-    fresh = batch.distinct()
+    fresh = one_per_key(batch, key)
     stored = [table.read().select(key) for table in landed if table.exists()]
     if not stored:
         return fresh

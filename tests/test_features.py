@@ -7,6 +7,7 @@ import pytest
 
 from propenso import banking
 from propenso.banking import FEATURE_TABLE, KEY, TRANSACTIONS, UPDATES, open_bank
+from propenso.plans import refresh
 from propenso.plans.features import build_features, read_raw, store_features
 from propenso.plans.refresh import (
     HISTORY_TABLE,
@@ -62,7 +63,9 @@ def test_transactions_are_scanned_once_and_narrowly(bank, like_a_cluster):
     assert "memo" not in plan and "posted_at" not in plan
 
 
-def test_loads_in_any_order_and_repeated_give_the_full_build(spark, awkward):
+@pytest.mark.parametrize("sweeping_share", [0, 9], ids=["rewritten", "upserted"])
+def test_loads_in_any_order_give_the_full_build(spark, awkward, sweeping_share, monkeypatch):
+    monkeypatch.setattr(refresh, "SWEEPING_SHARE", sweeping_share)
     bank = open_bank(spark, awkward)
     table = RunningFeatures(bank, FEATURE_TABLE)
     table.start()

@@ -18,7 +18,9 @@ from propenso.sources.pmml import UnusableModel, read_model, write_model
 from tests.support.brute_force import ModelFile
 from tests.support.compare import assert_rows, connect, plan_of, records
 
-on_real_and_odd_rows = pytest.mark.parametrize("folder", ["tiny", "awkward", "empty"], indirect=True)
+on_real_and_odd_rows = pytest.mark.parametrize(
+    "folder", ["tiny", "awkward", "empty"], indirect=True
+)
 
 STUMP = Ensemble(
     [[Node(1, None, 2, 3, "age_bins", 0.5, -0.5, 1.5, False, True), Node(2, -1.0), Node(3, 0.25)]],
@@ -186,7 +188,8 @@ def test_champion_predicts_and_profiles_the_test_rows(spark, folder):
 
 def test_newest_deployment_with_its_reach(spark, awkward):
     newest = deployed(awkward)[-1]
-    classes = Counter(newest["file"].answer(r)[1] for r in records(awkward, "FROM feature_snapshot"))
+    rows = records(awkward, "FROM feature_snapshot")
+    classes = Counter(newest["file"].answer(row)[1] for row in rows)
     identity = newest["model_id"], newest["model_version"], newest["deployed_at"]
     expected = (*identity, classes[0] + classes[1], classes[1])
     assert_rows(imported.model_latest(spark, awkward), [expected])

@@ -90,7 +90,8 @@ def test_the_whole_chain_fits_its_training_side(spark, folder):
         assert label == features[key][TARGET]
         assert side in ((None,) if label is None else (1, 2))
         assert scored == all(features[key][name] is not None for name in INPUTS)
-        assert prediction == int(probability >= 0.5) if scored else probability is prediction is None
+        assert (probability is not None) == scored
+        assert prediction == (int(probability >= 0.5) if scored else None)
 
     fitted = [row for row in outcomes if row.scored and row.split_id == TRAIN]
     x = brute.matrix([features[row.cust_id] for row in fitted], INPUTS)

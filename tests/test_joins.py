@@ -28,8 +28,8 @@ def owners(frame):
 
 
 def test_only_the_dominant_key_is_heavy(entries):
-    assert heavy_keys(entries, "k", lanes=8) == [7]
-    assert heavy_keys(entries.where("false"), "k", lanes=8) == []
+    assert heavy_keys(entries, "k", partitions=8) == [7]
+    assert heavy_keys(entries.where("false"), "k", partitions=8) == []
 
 
 @pytest.mark.parametrize("many", ["left", "right"])
@@ -39,4 +39,4 @@ def test_same_rows_as_a_plain_join_in_balanced_tasks(owners, entries, many):
     assert joined.columns == ["a_k", "a_note", "b_k", "b_note"]
     assert_rows(joined, left.join(right, left.k == right.k, "left").collect())
     tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert max(size for _, size in tasks) < 0.4 * sum(size for _, size in tasks)
+    assert max(size for _, size in tasks) < 0.25 * sum(size for _, size in tasks)

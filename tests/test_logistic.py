@@ -199,7 +199,7 @@ def test_backward_selection_equals_refitting_after_each_drop(spark, folder, fore
 def near_dependencies(rows, inputs):
     strong = [r for r in brute.variance_decomposition(rows, inputs) if r[3] > 25 and r[4] > 0.5]
     components = [component for component, *_ in strong]
-    return [(k, term, index, share) for k, term, _, index, share in strong if components.count(k) > 1]
+    return [(k, term, *rest) for k, term, _, *rest in strong if components.count(k) > 1]
 
 
 @on_real_and_odd_rows

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from propenso.operators.latest import newest_per_key
+from propenso.operators.latest import newest_per_key, one_per_key
 from propenso.operators.ordering import number_rows, rank_descending, running_totals, top_per_group
 from tests.support.compare import assert_rows, plan_of
 
@@ -48,7 +48,8 @@ def test_running_totals_of_a_dominant_a_small_and_a_null_group(frame):
 
 def test_top_rows_are_cut_before_the_shuffle(frame):
     rows = [(group, n) for group, size in (("a", 200), ("b", 2), (None, 9)) for n in range(size)]
-    top = top_per_group(frame("g string, n int", rows).repartition(5), ["g"], [F.desc("n")], 3, "at")
+    scattered = frame("g string, n int", rows).repartition(5)
+    top = top_per_group(scattered, ["g"], [F.desc("n")], 3, "at")
     best = {"a": (199, 198, 197), "b": (1, 0), None: (8, 7, 6)}
     assert_rows(top, [(g, n, at) for g, values in best.items() for at, n in enumerate(values, 1)])
     assert "row_number(), 3, Partial" in plan_of(top)
@@ -58,3 +59,9 @@ def test_the_newest_row_wins_whole_with_its_nulls(frame):
     rows = [(1, 5, 1, "old"), (1, 6, 2, "tied"), (1, 6, 3, None), (1, 6, 3, None), (2, 1, 0, "x")]
     newest = newest_per_key(frame("k int, at int, id int, v string", rows), ["k"], ["at", "id"])
     assert_rows(newest, [(1, 6, 3, None), (2, 1, 0, "x")])
+
+
+def test_copies_are_reduced_before_the_shuffle(frame):
+    single = one_per_key(frame("k int, v string", [(1, None)] * 50 + [(2, "x")]), "k")
+    assert_rows(single, [(1, None), (2, "x")])
+    assert "row_number(), 1, Partial" in plan_of(single)

@@ -5,7 +5,7 @@ import random
 import re
 from decimal import Decimal
 
-from propenso.operators.payloads import read_answers
+from propenso.operators.payloads import with_class, with_probability
 from tests.support.compare import assert_rows
 from tests.support.tables import PAYLOADS
 
@@ -43,7 +43,8 @@ def strict_reading(payload):
 def check(frame, payloads):
     rows = frame("payload string", zip(payloads)).repartition(2)
     expected = [(payload, *strict_reading(payload)) for payload in payloads]
-    assert_rows(read_answers(rows, "payload", "cc_acct_ind"), expected, tolerance=0)
+    read = with_probability(with_class(rows, "payload", "cc_acct_ind"), "payload")
+    assert_rows(read.select("payload", "outcome", "y_pred", "probability"), expected, tolerance=0)
 
 
 def test_odd_payloads(frame):

@@ -28,7 +28,9 @@ def assert_fair(sides, labels):
 
 
 @pytest.mark.parametrize("folder", ["regular", "awkward"], indirect=True)
-@pytest.mark.parametrize("query", [splits.store_split, splits.split_assign, splits.split_exact_sizes])
+@pytest.mark.parametrize(
+    "query", [splits.store_split, splits.split_assign, splits.split_exact_sizes]
+)
 def test_every_labelled_customer_is_drawn_fairly(spark, folder, query):
     rows, labels = query(spark, folder).collect(), labels_of(folder)
     assert sorted(key for key, _ in rows) == sorted(labels)
@@ -73,7 +75,8 @@ def test_a_stored_split_outlasts_changed_features(spark, bank):
 
 
 def test_extending_adds_only_the_new_customers(spark, regular):
-    earlier, labels = dict(map(dict.values, records(regular, "FROM feature_split"))), labels_of(regular)
+    earlier = dict(map(dict.values, records(regular, "FROM feature_split")))
+    labels = labels_of(regular)
     rows = splits.split_extend(spark, regular).collect()
     assert sorted(row.cust_id for row in rows) == sorted(earlier | labels)
     assert all(previous == earlier.get(key) for key, previous, _ in rows)
