@@ -14,36 +14,66 @@ SPLIT_SHARES = (0.8, 0.2)
 
 # Checking, savings and credit card: the prefix of their feature columns, and their code.
 ACCOUNT_TYPES = {"ck": "CK", "sv": "SV", "cc": "CC"}
-# The states with a feature of their own.
-STATES = ("CA", "NY", "TX", "IL", "AZ", "OH")
+# The states that have a flag of their own.
+RESIDENT_FLAGS = {
+    "CA": "ca_resident_ind",
+    "NY": "ny_resident_ind",
+    "TX": "tx_resident_ind",
+    "IL": "il_resident_ind",
+    "AZ": "az_resident_ind",
+    "OH": "oh_resident_ind",
+}
+STATES = tuple(RESIDENT_FLAGS)
 QUARTERS = (1, 2, 3, 4)
 
-RESIDENT_FLAGS = {state: f"{state.lower()}_resident_ind" for state in STATES}
-PERSONAL_FLAGS = ("female_ind", "single_ind", "married_ind", "separated_ind")
-
 # The columns of the feature table after its key, in order, with their types.
 PERSONAL_FEATURES = {
-    **dict.fromkeys(("income_bins", "age_bins", "tot_cust_years", "tot_children"), "int"),
-    **dict.fromkeys(PERSONAL_FLAGS, "int"),
+    "income_bins": "int",
+    "age_bins": "int",
+    "tot_cust_years": "int",
+    "tot_children": "int",
+    "female_ind": "int",
+    "single_ind": "int",
+    "married_ind": "int",
+    "separated_ind": "int",
     "state_code": "string",
     **dict.fromkeys(RESIDENT_FLAGS.values(), "int"),
 }
-HOLDING_FEATURES = {f"{kind}_acct_ind": "int" for kind in ACCOUNT_TYPES}
+HOLDING_FEATURES = {"ck_acct_ind": "int", "sv_acct_ind": "int", "cc_acct_ind": "int"}
 ACTIVITY_FEATURES = {
-    **{f"{kind}_avg_bal": "double" for kind in ACCOUNT_TYPES},
-    **{f"{kind}_avg_tran_amt": "double" for kind in ACCOUNT_TYPES},
-    **{f"q{quarter}_trans_cnt": "bigint" for quarter in QUARTERS},
+    "ck_avg_bal": "double",
+    "sv_avg_bal": "double",
+    "cc_avg_bal": "double",
+    "ck_avg_tran_amt": "double",
+    "sv_avg_tran_amt": "double",
+    "cc_avg_tran_amt": "double",
+    "q1_trans_cnt": "bigint",
+    "q2_trans_cnt": "bigint",
+    "q3_trans_cnt": "bigint",
+    "q4_trans_cnt": "bigint",
 }
 FEATURES = PERSONAL_FEATURES | HOLDING_FEATURES | ACTIVITY_FEATURES
-
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in ("state_code", TARGET))
-_NOT_MODELLED = ("ck_acct_ind", "cc_avg_bal", "sv_avg_tran_amt")
-INPUTS = tuple(name for name in NUMERIC_FEATURES if name not in _NOT_MODELLED)
+
+# The model's 23 inputs are the numeric features other than these three.
+NOT_MODELLED = ("ck_acct_ind", "cc_avg_bal", "sv_avg_tran_amt")
+INPUTS = tuple(name for name in NUMERIC_FEATURES if name not in NOT_MODELLED)
 # Only card holders have card transactions, so their average amount gives the label away.
 LEAK_FREE_INPUTS = tuple(name for name in INPUTS if name != "cc_avg_tran_amt")
-CATEGORICAL_INPUTS = (*PERSONAL_FLAGS, "ca_resident_ind", "ny_resident_ind", "tx_resident_ind")
+
+# The inputs that profiles count by value. The others get statistics and a histogram.
+CATEGORICAL_INPUTS = (
+    "female_ind",
+    "single_ind",
+    "married_ind",
+    "separated_ind",
+    "ca_resident_ind",
+    "ny_resident_ind",
+    "tx_resident_ind",
+)
 CONTINUOUS_INPUTS = tuple(name for name in INPUTS if name not in CATEGORICAL_INPUTS)
 
+# The tables that are delivered.
 CUSTOMERS = "bank_customer"
 ACCOUNTS = "bank_accounts"
 TRANSACTIONS = "bank_transactions"
@@ -55,6 +85,7 @@ LINEAR_MODELS = "linear_models"
 REGISTRY = "model_registry"
 UPLOADS = "model_files"
 
+# The tables and views that the jobs make, by default.
 FEATURE_TABLE = "bank_features"
 SPLIT_TABLE = "bank_features_split"
 TRAIN_VIEW = "bank_features_train_v"

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from propenso.banking import UPDATES, open_bank
+from propenso.banking import SCORER_LOG, UPDATES, open_bank
 from propenso.operators.profiles import Profile
 from propenso.plans import (
     boosted,
@@ -19,6 +19,7 @@ from propenso.plans import (
     imported,
     profiling,
     refresh,
+    scorer_log,
     scoring,
     split,
     training,
@@ -39,6 +40,18 @@ def check_raw(warehouse: Warehouse) -> DataFrame:
     return exploration.check_integrity(*features.read_raw(warehouse))
 
 
+def merge_updates(warehouse: Warehouse, table: str = refresh.CURRENT_TABLE) -> DataFrame:
+    """Upsert the delivered updates into a stored copy of the feature snapshot."""
+    return refresh.merge_updates(warehouse, warehouse.read(UPDATES), table)
+
+
+def judge_scorers(warehouse: Warehouse) -> DataFrame:
+    """Set outside scorers' unusable answers aside and publish each model's metrics."""
+    answers = warehouse.read(SCORER_LOG)
+    scorer_log.set_rejects_aside(warehouse, answers)
+    return scorer_log.publish_metrics(warehouse, answers)
+
+
 def drift(warehouse: Warehouse, model_table: str = training.MODEL_TABLE) -> DataFrame:
     """Compare each month's updates with a model's training profile, worst drift first."""
     monthly = profiling.monthly_drift(warehouse.read(UPDATES), _baseline(warehouse, model_table))
@@ -58,7 +71,9 @@ JOBS: dict[str, Callable] = {
     "features": features.store_features,
     "refresh": refresh.refresh_by_year,
     "backfill": refresh.backfill_year_ends,
+    "merge-updates": merge_updates,
     "split": split.store_split,
+    "extend-split": split.extend_split,
     "train": training.train,
     "evaluate": evaluation.evaluate,
     "score": scoring.score,
@@ -67,6 +82,7 @@ JOBS: dict[str, Callable] = {
     "tune-boosted": boosted.tune_boosted,
     "evaluate-file": imported.evaluate_file,
     "score-imported": imported.score_with_champion,
+    "judge-scorers": judge_scorers,
     "drift": drift,
     "stream-transactions": transactions.ingest_transactions,
     "stream-activity": transactions.track_activity,
@@ -94,6 +110,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="propenso", description="Card propensity jobs on Spark.")
     parser.add_argument("--warehouse", required=True, help="folder for tables, views and reports")
     parser.add_argument("--sources", help="folder of input tables; by default Spark's catalog")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
@@ -114,7 +133,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("propenso").setLevel(logging.INFO)
-    warehouse = open_bank(build_session(), options.pop("sources"), options.pop("warehouse"))
+    settings = dict(pair.partition("=")[::2] for pair in options.pop("conf"))
+    spark = build_session(settings=settings)
+    warehouse = open_bank(spark, options.pop("sources"), options.pop("warehouse"))
     match JOBS[options.pop("job")](warehouse, **options):
         case StreamingQuery() as stream:
             stream.awaitTermination()

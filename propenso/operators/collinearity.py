@@ -17,6 +17,8 @@ from propenso.runtime import local_frame
 
 # Smaller eigenvalues are raised to this share of the largest, so an exact dependency still shows.
 _SMALLEST_EIGENVALUE = 1e-12
+# Proportions this close differ only by arithmetic noise, as those of two identical inputs do.
+_TIE = 1e-14
 
 
 @dataclass(frozen=True)
@@ -91,8 +93,9 @@ class Collinearity:
         remaining, dropped = self, []
         while dependencies := remaining.dependencies(thresholds):
             worst = dependencies[-1]
-            inputs = sorted(term for term in worst.proportions if term != INTERCEPT)
-            term = max(inputs, key=worst.proportions.get)
+            shares = {term: share for term, share in worst.proportions.items() if term != INTERCEPT}
+            greatest = max(shares.values())
+            term = min(name for name, share in shares.items() if share > greatest - _TIE)
             dropped.append((term, len(dropped) + 1, worst.condition_index))
             remaining = remaining.without(term)
         table = [(term, 0, None) for term in self.constant] + dropped

@@ -6,6 +6,7 @@ and what is collected depends only on the number of terms and models.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -15,10 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from propenso.functions.sql import all_present, quoted
+from propenso.functions.sql import all_present, array, quoted
 from propenso.operators.linear import INTERCEPT
 from propenso.operators.slots import as_doubles
-from propenso.runtime import aggregate
+from propenso.runtime import aggregate, cached
 
 MAX_PARTS = 1024
 # Up to this many partial sums are added where they are collected; more are added by Spark first.
@@ -75,18 +76,17 @@ class Design:
         self.parts: dict[Part, Moments] = {}
         self._blocks = _columns(rows, inputs, label, part).mapInArrow(_pack, _BLOCK_FIELDS)
         self._tasks = 0
+        self._cache = ExitStack()
 
     def __enter__(self) -> "Design":
-        self._blocks.persist()
-        try:
+        with ExitStack() as stack:
+            stack.enter_context(cached(self._blocks))
             self.parts, self._tasks = _summarise(self._blocks, len(self.terms) + 1)
-        except BaseException:
-            self._blocks.unpersist()
-            raise
+            self._cache = stack.pop_all()
         return self
 
     def __exit__(self, *error) -> None:
-        self._blocks.unpersist()
+        self._cache.close()
 
     def moments(self, parts: Iterable[Part] | None = None) -> Moments:
         """The moments of some parts together, by default of all."""
@@ -130,14 +130,16 @@ def design_moments(rows: DataFrame, inputs: Sequence[str], label: str) -> Moment
 
 def _columns(rows: DataFrame, inputs: Sequence[str], label: str, part: str | None) -> DataFrame:
     usable = rows.where(f"{quoted(label)} IN (0, 1) AND {all_present(inputs)}")
-    columns = usable.selectExpr(f"string({part or 'NULL'}) AS _part", *as_doubles([*inputs, label]))
+    # One array column converts to Arrow much faster than a column for each input.
+    values = array(["1D", *as_doubles([*inputs, label])])
+    columns = usable.selectExpr(f"string({part or 'NULL'}) AS _part", f"{values} AS _values")
     return columns.sortWithinPartitions("_part") if part else columns
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Part, np.ndarray]]:
     for batch in batches:
-        matrix = np.stack([np.ones(len(batch)), *(c.to_numpy() for c in batch.columns[1:])])
-        runs = pc.run_end_encode(batch.column(0))
+        matrix = batch["_values"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
+        runs = pc.run_end_encode(batch["_part"])
         spans = pairwise([0, *runs.run_ends.to_pylist()])
         for part, (start, end) in zip(runs.values.to_pylist(), spans):
             yield part, matrix[:, start:end]

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ByteType, IntegerType, IntegralType, ShortType
@@ -108,11 +109,9 @@ class Buckets:
     def _bin_of(self, value: str) -> str:
         """The bin of a continuous slot's value, or 0 below the edges and -1 above them."""
         spans = [edges or [-math.inf] * 2 for edges in self.edges.values()] or [[0.0, 0.0]]
-        inner = (
-            f"WHEN {value} < {of_slot(e[at] if at < len(e) - 1 else math.inf for e in spans)} "
-            f"THEN {at}"
-            for at in range(1, max(map(len, spans)))
-        )
+        # Inner edges are padded with infinity, so a column's last bin takes all that is left.
+        ends = zip_longest(*([*edges[1:-1], math.inf] for edges in spans), fillvalue=math.inf)
+        inside = (f"WHEN {value} < {of_slot(end)} THEN {at}" for at, end in enumerate(ends, 1))
         return f"""CASE WHEN {value} < {of_slot(edges[0] for edges in spans)} THEN 0
             WHEN {value} > {of_slot(edges[-1] for edges in spans)} THEN -1
-            {" ".join(inner)} END"""
+            {" ".join(inside)} END"""

@@ -5,71 +5,99 @@ transactions are. So the keys that would overload a task are found first and sal
 dealt out over all partitions, and their partners on the other side are copied to each.
 """
 
-from typing import Any, Literal
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propenso.functions.sql import is_in, named, quoted
+from propenso.functions.sql import is_in, quoted
 
 # Heavy keys are spotted in a sample. It only steers the salting; every row is joined.
 _SAMPLE_SHARE = 0.01
 # Keys with fewer rows than this are no burden for one task.
 MIN_HEAVY_ROWS = 100_000
 # Salts are hashed onto partitions, so it takes many more salts than partitions to fill them evenly.
-_MIN_LANES = 256
+_MIN_SALTS = 256
 
 
 def left_join(
-    left: DataFrame,
-    right: DataFrame,
+    one: DataFrame, many: DataFrame, key: str, prefixes: tuple[str, str] = ("", "right")
+) -> DataFrame:
+    """Every row of `one` with each of its partners in `many`, or once with nulls if it has none.
+
+    Columns found on both sides, the key among them, are renamed to `<prefix>_<name>`. An empty
+    prefix keeps that side's names.
+    """
+    heavy = heavy_keys(many, key)
+    partners = _dealt(many.where(f"{quoted(key)} IS NOT NULL"), key, heavy)
+    joined = _join_salted(_copied(one, key, heavy), partners, key, prefixes)
+    # A heavy key is known to have partners, so a copy that met none is only a spare copy.
+    left_key, right_key = (quoted(_prefixed(prefix, key)) for prefix in prefixes)
+    return joined.where(f"{right_key} IS NOT NULL OR NOT {is_in(left_key, heavy)}")
+
+
+def look_up(
+    many: DataFrame,
+    one: DataFrame,
     key: str,
+    heavy: Sequence[Any],
     prefixes: tuple[str, str] = ("", "right"),
-    many: Literal["left", "right"] = "right",
-    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Left join on a key, where the side named by `many` may repeat a key very often.
+    """The left join the other way about: every row of `many` with its partner in `one`, if any.
 
-    Columns found on both sides, the key among them, are renamed to `<prefix>_<name>`. An empty
-    prefix keeps that side's names. If the left side is the many and costly to compute, `like` may
-    give cheaper rows with about the same keys, in which the heavy ones are then looked for.
+    `heavy` only balances the work, so it may come from any rows with about the same keys.
     """
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = max(2 * partitions, _MIN_LANES)
-    sampled = right if many == "right" else left if like is None else like
-    heavy = heavy_keys(sampled, key, partitions)
-    clashes = set(left.columns) & set(right.columns)
+    return _join_salted(_dealt(many, key, heavy), _copied(one, key, heavy), key, prefixes)
+
 
-    def prepared(rows: DataFrame, side: str, prefix: str) -> tuple[DataFrame, str]:
-        names = {n: f"{prefix}_{n}" if prefix and n in clashes else n for n in rows.columns}
-        columns = {new: quoted(old) for old, new in names.items()}
-        # Rows without a key match nothing, and are dealt out only so that they do not pile up.
-        lane = f"pmod(hash(spark_partition_id(), {', '.join(columns.values())}), {lanes})"
-        is_heavy = is_in(quoted(key), heavy)
-        dealt = f"{quoted(key)} IS NULL OR {is_heavy if side == many else 'false'}"
-        rows = rows.withColumn(f"_{side}_salt", F.expr(f"if({dealt}, {lane}, 0)"))
-        salt = f"_{side}_salt"
-        if heavy and side != many:
-            salt = f"explode(if({is_heavy}, sequence(0, {lanes - 1}), array({salt}))) AS {salt}"
-        return rows.selectExpr(*named(columns), salt), quoted(names[key])
-
-    left, left_key = prepared(left, "left", prefixes[0])
-    right, right_key = prepared(right.where(f"{quoted(key)} IS NOT NULL"), "right", prefixes[1])
-    matching = F.expr(f"{left_key} = {right_key} AND _left_salt = _right_salt")
-    joined = left.join(right, matching, "left")
-    if heavy and many == "right":
-        # A heavy key is known to have partners, so a copy that met none is only a spare copy.
-        joined = joined.where(f"{right_key} IS NOT NULL OR NOT {is_in(left_key, heavy)}")
-    return joined.drop("_left_salt", "_right_salt")
-
-
-def heavy_keys(rows: DataFrame, key: str, partitions: int) -> list[Any]:
-    """The keys that alone would fill half of one of some equal partitions, or more.
+def heavy_keys(rows: DataFrame, key: str) -> list[Any]:
+    """The keys that alone would fill half of a shuffle partition, or more.
 
     There can be no more than twice as many of them as partitions.
     """
+    most = 2 * _partitions(rows)
     sample = rows.select(F.col(key).alias("value")).dropna().sample(_SAMPLE_SHARE, seed=0)
     counts = sample.rollup("value").count().orderBy(F.desc("count"))
-    sizes = dict(counts.limit(2 * partitions + 1).collect())
-    enough = max(sizes.pop(None, 0) / (2 * partitions), MIN_HEAVY_ROWS * _SAMPLE_SHARE)
+    sizes = dict(counts.limit(most + 1).collect())
+    enough = max(sizes.pop(None, 0) / most, MIN_HEAVY_ROWS * _SAMPLE_SHARE)
     return sorted(value for value, size in sizes.items() if size >= enough)
+
+
+def _dealt(rows: DataFrame, key: str, heavy: Sequence[Any]) -> DataFrame:
+    """Spread heavy keys over all salts, and null keys too, which match nothing but would pile up.
+
+    A salt depends on a row's values and its input partition, which a retried task sees unchanged.
+    The partition is what spreads out a mass of exact copies.
+    """
+    draw = f"hash(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
+    spread = f"{quoted(key)} IS NULL OR {is_in(quoted(key), heavy)}"
+    return rows.selectExpr("*", f"if({spread}, pmod({draw}, {_salts(rows)}), 0) AS _salt")
+
+
+def _copied(rows: DataFrame, key: str, heavy: Sequence[Any]) -> DataFrame:
+    """Repeat the rows of heavy keys once for every salt."""
+    salts = f"if({is_in(quoted(key), heavy)}, sequence(0, {_salts(rows) - 1}), array(_salt))"
+    return _dealt(rows, key, []).selectExpr("* EXCEPT (_salt)", f"explode({salts}) AS _salt")
+
+
+def _join_salted(
+    left: DataFrame, right: DataFrame, key: str, prefixes: tuple[str, str]
+) -> DataFrame:
+    clashes = set(left.columns) & set(right.columns)
+    ours, theirs = ({name: _prefixed(prefix, name) for name in clashes} for prefix in prefixes)
+    matching = " AND ".join(f"{quoted(ours[n])} = {quoted(theirs[n])}" for n in (key, "_salt"))
+    left, right = left.withColumnsRenamed(ours), right.withColumnsRenamed(theirs)
+    return left.join(right, F.expr(matching), "left").drop(ours["_salt"], theirs["_salt"])
+
+
+def _prefixed(prefix: str, name: str) -> str:
+    return f"{prefix}_{name}" if prefix else name
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts(rows: DataFrame) -> int:
+    return max(2 * _partitions(rows), _MIN_SALTS)

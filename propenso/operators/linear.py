@@ -65,6 +65,23 @@ class LinearModel:
         return unscored.selectExpr(*map(quoted, keep), *named(explained))
 
 
+def classify_with_all(
+    rows: DataFrame, models: Mapping[str, LinearModel], keep: Sequence[str]
+) -> DataFrame:
+    """The kept columns and, under its given name, each model's class or null.
+
+    Nulls are passed through the sums as NaN. Checking every term of every model for null instead
+    makes the generated code too long for the JVM to compile.
+    """
+    inputs = sorted({name for model in models.values() for name in model.coefficients})
+    filled = {name: f"coalesce(double({quoted(name)}), double('NaN'))" for name in inputs}
+    classes = {
+        name: predicted_class(f"nanvl({model.probability}, NULL)") for name, model in models.items()
+    }
+    kept = list(map(quoted, keep))
+    return rows.selectExpr(*kept, *named(filled)).selectExpr(*kept, *named(classes))
+
+
 def short_name(version: str) -> str:
     """A version's text before its first hyphen."""
     return version.partition("-")[0]

@@ -4,6 +4,8 @@ Spark ML fits one model at a time and cannot penalise the intercept. Folds, stat
 subsets of inputs all share their scans here, and an ordinary fit needs about five of them.
 """
 
+from __future__ import annotations
+
 import logging
 import math
 from collections import defaultdict
@@ -48,7 +50,7 @@ class Problem:
     start: np.ndarray | None = None
 
     @classmethod
-    def plain(cls, design: Design, parts: Sequence[Part] | None = None) -> "Problem":
+    def plain(cls, design: Design, parts: Sequence[Part] | None = None) -> Problem:
         """The unpenalised fit, on some parts or all, of the inputs that vary there."""
         parts = list(design.parts) if parts is None else parts
         moments = design.moments(parts)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propenso.functions.metrics import sigmoid
-from propenso.functions.sql import quoted, struct
+from propenso.functions.sql import array, quoted
 
 
 class Node(NamedTuple):
@@ -123,15 +123,16 @@ def with_probabilities(
     """
     if not ensembles:
         return rows, []
+    names = _inputs_of(ensembles)
     outputs = [f"model_{at}" for at in range(len(ensembles))]
 
     def score(inputs: pa.Array) -> pa.Array:
-        columns = _columns(inputs)
+        columns = _unpacked(inputs, names)
         results = [ensemble.log_odds(columns, len(inputs)) for ensemble in ensembles]
         return pa.StructArray.from_arrays([pa.array(r, from_pandas=True) for r in results], outputs)
 
     udf = _once(score, ", ".join(f"{name} double" for name in outputs))
-    scored = rows.withColumn("_log_odds", udf(_inputs(ensembles)))
+    scored = rows.withColumn("_log_odds", udf(_packed(names)))
     return scored, [sigmoid(f"_log_odds.{name}") for name in outputs]
 
 
@@ -139,9 +140,10 @@ def with_chosen_probability(
     rows: DataFrame, ensembles: Sequence[Ensemble], choice: str
 ) -> DataFrame:
     """Add each row's `probability` under the one ensemble whose position is in column `choice`."""
+    names = _inputs_of(ensembles)
 
     def score(inputs: pa.Array, choices: pa.Array) -> pa.Array:
-        columns, chosen = _columns(inputs), choices.to_numpy(zero_copy_only=False)
+        columns, chosen = _unpacked(inputs, names), choices.to_numpy(zero_copy_only=False)
         result = np.full(len(inputs), np.nan)
         for at, ensemble in enumerate(ensembles):
             if len(own := np.flatnonzero(chosen == at)):
@@ -149,7 +151,7 @@ def with_chosen_probability(
                 result[own] = ensemble.log_odds(subset, len(own))
         return pa.array(result, from_pandas=True)
 
-    scored = rows.withColumn("probability", _once(score, "double")(_inputs(ensembles), choice))
+    scored = rows.withColumn("probability", _once(score, "double")(_packed(names), choice))
     return scored.withColumn("probability", F.expr(sigmoid("probability")))
 
 
@@ -158,13 +160,15 @@ def _once(function: Callable, result_type: str) -> Callable[..., Column]:
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
-def _inputs(ensembles: Sequence[Ensemble]) -> Column:
-    names = sorted(set().union(*(ensemble.inputs for ensemble in ensembles)))
-    return F.expr(struct({name: f"double({quoted(name)})" for name in names} or {"nothing": "0D"}))
+def _inputs_of(ensembles: Sequence[Ensemble]) -> list[str]:
+    return sorted(set().union(*(ensemble.inputs for ensemble in ensembles)))
 
 
-def _columns(inputs: pa.StructArray) -> dict[str, np.ndarray]:
-    return {
-        field.name: values.to_numpy(zero_copy_only=False)
-        for field, values in zip(inputs.type, inputs.flatten())
-    }
+def _packed(names: Sequence[str]) -> Column:
+    """One array column converts to Arrow much faster than a column for each input."""
+    values = array(f"coalesce(double({quoted(name)}), double('NaN'))" for name in names)
+    return F.expr(f"CAST({values} AS array<double>)")
+
+
+def _unpacked(inputs: pa.ListArray, names: Sequence[str]) -> dict[str, np.ndarray]:
+    return dict(zip(names, inputs.flatten().to_numpy().reshape(len(inputs), len(names)).T.copy()))

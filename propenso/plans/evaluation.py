@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Row
 
 from propenso import banking
 from propenso.banking import KEY, TARGET
-from propenso.functions.metrics import CELLS, PUBLISHED_NAMES, QUALITY_AS_TEXT, predicted_class
+from propenso.functions.metrics import CELLS, PUBLISHED_NAMES, QUALITY_AS_TEXT
 from propenso.functions.sql import named
 from propenso.operators.evaluation import confusion, confusion_by_model, with_quality
-from propenso.operators.linear import load_model, load_versions
+from propenso.operators.linear import classify_with_all, load_model, load_versions
 from propenso.operators.slots import name_slots
 from propenso.operators.splits import members
 from propenso.plans.profiling import record_run_profile
@@ -18,7 +18,7 @@ from propenso.sources.warehouse import Warehouse
 
 PREDICTED = f"pred_{TARGET}"
 SESSION_PREDICTIONS = "evaluated_predictions"
-MAX_VERSIONS_PER_PASS = 16
+MAX_VERSIONS_PER_PASS = 8
 
 METRIC_FIELDS = ", ".join(f"{name} string" for name in QUALITY_AS_TEXT)
 CELL_FIELDS = ", ".join(f"{name} bigint" for name in CELLS)
@@ -87,9 +87,10 @@ def compare_versions(features: DataFrame, split: DataFrame, models: DataFrame) -
 
     def measure(start: int) -> DataFrame:
         portion = load_versions(models, versions[start : start + MAX_VERSIONS_PER_PASS])
-        classes = {f"class_{at}": predicted_class(m.probability) for at, m in enumerate(portion)}
-        rows = members(features.selectExpr(KEY, TARGET, *named(classes)), split, KEY, banking.TEST)
-        results = with_quality(confusion_by_model(rows, TARGET, list(classes)))
+        by_column = {f"class_{at}": model for at, model in enumerate(portion)}
+        classes = classify_with_all(features, by_column, [KEY, TARGET])
+        tested = members(classes, split, KEY, banking.TEST)
+        results = with_quality(confusion_by_model(tested, TARGET, list(by_column)))
         return name_slots(results, model_version=[model.version for model in portion])
 
     return in_portions(range(0, max(len(versions), 1), MAX_VERSIONS_PER_PASS), measure)

@@ -24,10 +24,13 @@ from propenso.sources.scratch import materialize
 from propenso.sources.warehouse import Warehouse
 
 UPDATE_ORDER = ("computed_at", "update_id")
+CURRENT_TABLE = "current_features"
 HISTORY_TABLE = "bank_features_history"
 # A load that touches more than this share of the accounts is merged in by rewriting the table.
 SWEEPING_SHARE = 0.5
 
+_LATEST = ("last_load", "last_posted_at")
+
 
 class RunningFeatures:
     """A stored feature table that takes in transactions one numbered load at a time.
@@ -49,6 +52,8 @@ class RunningFeatures:
         `describe` turns the customer table into the key and any columns to carry along.
         """
         if self._features.exists():
+            if "running_sums" not in self._features.read().columns:
+                raise ValueError(f"{self._features.name} was built in one go and cannot take loads")
             return
         warehouse = self._warehouse
         raw_accounts = warehouse.read(banking.ACCOUNTS)
@@ -77,29 +82,16 @@ class RunningFeatures:
         gains = sum_by_customer(
             accounts.join(activity, "acct_nbr"),
             weight="tran_cnt - int(was_idle)",
+            last_load=f"max(int({load}))",
             last_posted_at="max(last_posted_at)",
-        ).selectExpr(KEY, "struct(*) AS gain")
-
+        )
         current = self._features.read()
-        derived = {*features_from_sums(), "last_load", "last_posted_at", "running_sums"}
-        carried = [name for name in current.columns if name not in derived]
-        sums = {
-            name: f"coalesce(running_sums.{name} + gain.{name}, running_sums.{name}, gain.{name})"
-            for name in CUSTOMER_SUMS
-        }
-        # When most rows change anyway, merging in the rest now spares every reader that work.
         touched, known = concurrently(current.sparkSession, activity.count, accounts.count)
-        sweeping = touched > SWEEPING_SHARE * known
-        updated = current.join(gains, KEY, "left" if sweeping else "inner").selectExpr(
-            *carried,
-            *named(sums),
-            f"greatest(last_load, if(gain IS NULL, NULL, int({load}))) AS last_load",
-            "greatest(last_posted_at, gain.last_posted_at) AS last_posted_at",
-        )
-        if sweeping:
-            self._features.replace(_with_features(updated, carried), batch=load)
+        if touched > SWEEPING_SHARE * known:
+            # Most rows change anyway, and merging in the rest now spares every reader that work.
+            self._features.replace(_with_gains(current, gains, "left"), batch=load)
         else:
-            self._features.upsert(_with_features(updated, carried), [KEY], batch=load)
+            self._features.upsert(_with_gains(current, gains, "inner"), [KEY], batch=load)
 
     def read(self) -> DataFrame:
         """The current features."""
@@ -173,7 +165,7 @@ def current_features(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
 def merge_updates(
     warehouse: Warehouse,
     updates: DataFrame,
-    features: str = banking.FEATURE_TABLE,
+    features: str = CURRENT_TABLE,
     snapshot: str = banking.SNAPSHOT,
 ) -> DataFrame:
     """Upsert recomputed rows into a stored feature table, which starts as a copy of the snapshot.
@@ -189,14 +181,20 @@ def merge_updates(
     return table.read()
 
 
+def _with_gains(current: DataFrame, gains: DataFrame, join: str) -> DataFrame:
+    """Stored feature rows after adding a load's sums to their running sums."""
+    derived = {*features_from_sums(), *_LATEST, "running_sums"}
+    carried = [name for name in current.columns if name not in derived]
+    gained = gains.withColumnsRenamed({name: f"new_{name}" for name in (*CUSTOMER_SUMS, *_LATEST)})
+    both = current.selectExpr(*carried, *_LATEST, "running_sums.*").join(gained, KEY, join)
+    sums = {name: f"coalesce({name} + new_{name}, {name}, new_{name})" for name in CUSTOMER_SUMS}
+    latest = {name: f"greatest({name}, new_{name})" for name in _LATEST}
+    return _with_features(both.selectExpr(*carried, *named(sums | latest)), carried)
+
+
 def _with_features(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(
-        *carried,
-        *named(features_from_sums()),
-        "last_load",
-        "last_posted_at",
-        f"{struct({name: name for name in CUSTOMER_SUMS})} AS running_sums",
-    )
+    sums = f"{struct({name: name for name in CUSTOMER_SUMS})} AS running_sums"
+    return rows.selectExpr(*carried, *named(features_from_sums()), *_LATEST, sums)
 
 
 def _years(rows: DataFrame) -> list[int]:

@@ -43,11 +43,9 @@ def scan_query(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def sink_replace(spark: SparkSession, sources: str) -> DataFrame:
-    """Store the accounts, then replace the table by its own rows that have an owner."""
+    """Store the accounts that have an owner, in place of any earlier table."""
     bank = open_bank(spark, sources)
-    table = bank.table("owned_accounts")
-    table.replace(table.replace(bank.read(ACCOUNTS)).where(f"{KEY} IS NOT NULL"))
-    return table.read()
+    return bank.table("owned_accounts").replace(bank.read(ACCOUNTS).where(f"{KEY} IS NOT NULL"))
 
 
 def sink_create_as(spark: SparkSession, sources: str) -> DataFrame:

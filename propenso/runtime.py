@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +18,9 @@ from propenso.functions.sql import named
 
 MAX_CONCURRENT_JOBS = 8
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = Lock()
+
 
 def build_session(name: str = "propenso", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts come from the deployment."""
@@ -33,6 +37,18 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for one short call that copies it, such as starting a stream."""
+    with _SETTINGS_LOCK:
+        earlier = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, earlier)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage is kept, so lost partitions are recomputed."""
@@ -40,7 +56,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield rows
         return
-    rows.persist()
+    # Without this, a cache keeps every shuffle partition, however small, for all later passes.
+    with setting(rows.sparkSession, _COALESCE_CACHES, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

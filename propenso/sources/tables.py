@@ -9,6 +9,7 @@ import json
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -21,7 +22,6 @@ from propenso.sources.files import Folder, escape_glob
 MAX_PENDING_UPSERTS = 16
 
 _VERSION = "table_version"
-_NUMBER = re.compile(rf"{_VERSION}=(\d+)$")
 _MARKER = re.compile(rf"{_VERSION}=(\d+)/_DONE_(whole|added)(?:_(-?\d+))?$")
 
 
@@ -33,6 +33,11 @@ class Version:
     whole: bool
     batch: int | None
 
+    @classmethod
+    def from_marker(cls, path: str) -> "Version":
+        number, kind, batch = _MARKER.search(path).groups()
+        return cls(int(number), kind == "whole", None if batch is None else int(batch))
+
     @property
     def folder(self) -> str:
         return f"{_VERSION}={self.number}"
@@ -65,6 +70,7 @@ class StoredTable:
         self.name = name
         self._root = root
         self._on_change = on_change
+        self._finished: list[Version] = []
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -135,8 +141,8 @@ class StoredTable:
             for version in self._versions():
                 if version.batch == batch:
                     return self._scan([version], self._layout(version))
-        taken = [int(_NUMBER.search(path)[1]) for path in self._glob(f"{_VERSION}=*")]
-        version = Version(max(taken, default=0) + 1, whole, batch)
+        last = max((version.number for version in self._versions()), default=0)
+        version = Version(max(self._begun_after(last), default=last) + 1, whole, batch)
         rows.write.partitionBy(*layout.partition_by).save(self._locate(version), layout.file_format)
         self._root.write_json(f"{self.name}/{version.marker}", asdict(layout))
         self._on_change()
@@ -151,11 +157,17 @@ class StoredTable:
         return rows.selectExpr(*columns)
 
     def _versions(self) -> list[Version]:
-        markers = filter(None, map(_MARKER.search, self._glob(f"{_VERSION}=*/_DONE_*")))
-        return sorted(
-            Version(int(number), kind == "whole", None if batch is None else int(batch))
-            for number, kind, batch in (marker.groups() for marker in markers)
-        )
+        """The finished versions. A long-lived handle lists them once, then looks only for newer."""
+        numbers = self._begun_after(self._finished[-1].number) if self._finished else ["*"]
+        for number in numbers:
+            paths = self._root.glob(f"{escape_glob(self.name)}/{_VERSION}={number}/_DONE_*")
+            self._finished = self._finished + sorted(map(Version.from_marker, paths))
+        return self._finished
+
+    def _begun_after(self, last: int) -> list[int]:
+        """The numbers of later writes, whether they finished or were stopped."""
+        prefix = f"{self.name}/{_VERSION}="
+        return list(takewhile(lambda n: self._root.exists(f"{prefix}{n}"), count(last + 1)))
 
     def _live(self) -> list[Version]:
         versions = self._versions()
@@ -167,6 +179,3 @@ class StoredTable:
 
     def _locate(self, version: Version) -> str:
         return self._root.locate(f"{self.name}/{version.folder}")
-
-    def _glob(self, pattern: str) -> list[str]:
-        return self._root.glob(f"{escape_glob(self.name)}/{pattern}")

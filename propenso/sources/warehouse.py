@@ -81,6 +81,8 @@ class Warehouse:
 
     def read_stream(self, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
         """A declared input as a stream of its files, about `batch_bytes` at a time."""
+        if not self._sources:
+            raise ValueError(f"streaming {name} needs a folder of sources")
         # A pattern, unlike a plain path, may name a single file as well as a folder.
         pattern = f"{escape_glob(self._inputs.path)}/{{{_checked(name)}.parquet}}"
         reader = self.spark.readStream.schema(self._declared[name])

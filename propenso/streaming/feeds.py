@@ -7,11 +7,12 @@ micro-batch after a stop, so every write is either tied to the batch's number or
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from propenso.functions.sql import literal, quoted
+from propenso.functions.sql import quoted
 from propenso.operators.latest import one_per_key
-from propenso.runtime import aggregate, union_all
+from propenso.runtime import aggregate
 from propenso.sources.tables import StoredTable
 from propenso.sources.warehouse import Warehouse
 
@@ -39,20 +40,19 @@ def start(
     )
 
 
-def first_deliveries(batch: DataFrame, key: str, *landed: StoredTable) -> DataFrame:
-    """One copy of each of a batch's rows whose key is in none of the `landed` tables.
+def first_deliveries(batch: DataFrame, key: str, landed: StoredTable) -> DataFrame:
+    """One copy of each of a batch's rows whose key is not yet in the `landed` table.
 
-    Rows with one key must be exact copies. As copies may arrive any time apart, the stored tables
-    serve as the memory of what was seen, and the stream has no state that grows for ever. Only
-    their key column is read, and only the row groups within the batch's range of keys.
+    Rows with one key must be exact copies. As copies may arrive any time apart, the stored table
+    serves as the memory of what was seen, and the stream has no state that grows for ever. Only
+    its key column is read, and only the row groups within the batch's range of keys.
     """
     fresh = one_per_key(batch, key)
-    stored = [table.read().select(key) for table in landed if table.exists()]
-    if not stored:
+    if not landed.exists():
         return fresh
     column = quoted(key)
     low, high = aggregate(batch, [], low=f"min({column})", high=f"max({column})").first()
-    nearby = union_all(stored).where(f"{column} >= {literal(low)} AND {column} <= {literal(high)}")
+    nearby = landed.read().select(key).where(F.col(key).between(low, high))
     # Narrowing to the batch's keys first spares shuffling the history when the batch is small.
     repeats = nearby.join(batch.select(key).distinct(), key, "left_semi")
     return fresh.join(repeats, key, "left_anti")

@@ -7,13 +7,15 @@ from propenso import banking
 from propenso.operators.profiles import Profile
 from propenso.plans.profiling import MONTH_START
 from propenso.plans.scorer_log import daily_quality
-from propenso.runtime import aggregate
+from propenso.runtime import aggregate, setting
 from propenso.sources.warehouse import Warehouse
 from propenso.streaming.feeds import first_deliveries, start
 
 DAILY_QUALITY = "daily_model_quality"
 MONTHLY_PROFILES = "monthly_profiles"
 PROFILED_UPDATES = "profiled_updates"
+# Only counts per model and day reach the state, and each partition of it is a file per micro-batch.
+STATE_PARTITIONS = 8
 
 
 def track_daily_quality(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -28,7 +30,8 @@ def track_daily_quality(warehouse: Warehouse, interval: str | None = None) -> St
     def merge(changed: DataFrame, number: int) -> None:
         table.upsert(changed, ["model_version", "score_date"])
 
-    return start(warehouse, DAILY_QUALITY, days, merge, interval, output_mode="update")
+    with setting(warehouse.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return start(warehouse, DAILY_QUALITY, days, merge, interval, output_mode="update")
 
 
 def track_monthly_profiles(
@@ -36,18 +39,19 @@ def track_monthly_profiles(
 ) -> StreamingQuery:
     """Keep monthly counts of the arriving feature rows on a training profile's bins.
 
-    A micro-batch first lands the updates not seen before, then adds exactly those to the counts.
+    A micro-batch adds the updates not seen before to the counts, and only then notes their ids, so
+    a replay finds either the same new updates or the counts already written.
     """
-    landed, profiles = warehouse.table(PROFILED_UPDATES), warehouse.table(MONTHLY_PROFILES)
+    seen, profiles = warehouse.table(PROFILED_UPDATES), warehouse.table(MONTHLY_PROFILES)
     buckets = baseline.buckets(["features"])
     key = ["month_start", "column_name", "bucket"]
 
     def add(batch: DataFrame, number: int) -> None:
-        updates = landed.append(first_deliveries(batch, "update_id", landed), number)
-        counts = buckets.count(updates, by=["month_start"])
+        counts = buckets.count(first_deliveries(batch, "update_id", seen), by=["month_start"])
         if profiles.exists():
             counts = aggregate(counts.unionByName(profiles.read()), key, row_count="sum(row_count)")
         profiles.replace(counts, batch=number)
+        seen.append(batch.select("update_id").distinct(), batch=number)
 
     feed = warehouse.read_stream(banking.UPDATES)
     feed = feed.selectExpr("update_id", MONTH_START, *baseline.roles().features)

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from propenso import banking
 from propenso.banking import KEY
-from propenso.operators.joins import left_join
+from propenso.operators.joins import heavy_keys, look_up
 from propenso.plans.refresh import RunningFeatures
 from propenso.sources.warehouse import Warehouse
 from propenso.streaming.feeds import first_deliveries, start
@@ -29,7 +29,7 @@ def ingest_transactions(warehouse: Warehouse, interval: str | None = None) -> St
     def land(batch: DataFrame, number: int) -> None:
         owners = warehouse.read(banking.ACCOUNTS).select("acct_nbr", KEY)
         entries = first_deliveries(batch, "tran_id", ledger)
-        owned = left_join(entries, owners, "acct_nbr", ("", "known"), many="left", like=batch)
+        owned = look_up(entries, owners, "acct_nbr", heavy_keys(batch, "acct_nbr"), ("", "known"))
         classified = owned.selectExpr(*batch.columns, KEY, status)
         ledger.append(classified, number, partition_by=["status"])
         if number == 0:

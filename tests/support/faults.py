@@ -1,9 +1,11 @@
-"""Stopping a job at the worst moment."""
+"""Stopping a job at the worst moment, and taking away what its executors hold."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from propenso.sources.files import Folder
 
 
@@ -25,6 +27,16 @@ def stop_after_marking(table: str) -> Iterator[None]:
         yield
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop every cached block and shuffle output, as if all executors had been replaced."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for cached in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    host = environment.blockManager().blockManagerId().host()
+    environment.mapOutputTracker().removeOutputsOnHost(host)
+
+
 def _stopping(table: str, batch: int | None, after: bool):
     write = Folder.write_json
 

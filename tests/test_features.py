@@ -10,6 +10,7 @@ from propenso.banking import FEATURE_TABLE, KEY, TRANSACTIONS, UPDATES, open_ban
 from propenso.plans import refresh
 from propenso.plans.features import build_features, read_raw, store_features
 from propenso.plans.refresh import (
+    CURRENT_TABLE,
     HISTORY_TABLE,
     RunningFeatures,
     backfill_year_ends,
@@ -85,6 +86,12 @@ def test_a_refresh_stopped_within_a_load_resumes(spark, bank, tiny):
     assert_matches_sql(features, tiny, features_sql.FEATURES_AFTER_ALL_LOADS)
 
 
+def test_a_table_built_in_one_go_takes_no_loads(bank):
+    bank.table(FEATURE_TABLE).replace(bank.read(banking.SNAPSHOT))
+    with pytest.raises(ValueError, match="cannot take loads"):
+        refresh_by_year(bank)
+
+
 def test_one_year_is_rebuilt_alone(bank):
     every_year = backfill_year_ends(bank)
     assert_rows(backfill_year_ends(bank, [2023]), every_year.where("as_of_year = 2023").collect())
@@ -96,8 +103,8 @@ def test_updates_merge_alike_in_any_order_and_survive_a_stop(spark, awkward):
     bank = open_bank(spark, awkward)
     updates = bank.read(UPDATES)
     earlier = merge_updates(bank, updates.where("month(computed_at) > 2")).collect()
-    with stop_before_marking(FEATURE_TABLE), pytest.raises(Stopped):
+    with stop_before_marking(CURRENT_TABLE), pytest.raises(Stopped):
         merge_updates(bank, updates)
-    assert_rows(bank.read(FEATURE_TABLE), earlier)
+    assert_rows(bank.read(CURRENT_TABLE), earlier)
     for batch in (updates.where("month(computed_at) <= 2"), updates):
         assert_matches_sql(merge_updates(bank, batch), awkward, features_sql.MERGED_FEATURES)

@@ -3,7 +3,7 @@
 import pytest
 
 from propenso.operators import joins
-from propenso.operators.joins import heavy_keys, left_join
+from propenso.operators.joins import heavy_keys, left_join, look_up
 from tests.support.compare import assert_rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -28,15 +28,21 @@ def owners(frame):
 
 
 def test_only_the_dominant_key_is_heavy(entries):
-    assert heavy_keys(entries, "k", partitions=8) == [7]
-    assert heavy_keys(entries.where("false"), "k", partitions=8) == []
+    assert heavy_keys(entries, "k") == [7]
+    assert heavy_keys(entries.where("false"), "k") == []
 
 
-@pytest.mark.parametrize("many", ["left", "right"])
-def test_same_rows_as_a_plain_join_in_balanced_tasks(owners, entries, many):
-    left, right = (entries, owners) if many == "left" else (owners, entries)
-    joined = left_join(left, right, "k", ("a", "b"), many)
+def assert_plain_and_balanced(joined, left, right):
     assert joined.columns == ["a_k", "a_note", "b_k", "b_note"]
     assert_rows(joined, left.join(right, left.k == right.k, "left").collect())
     tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(size for _, size in tasks) < 0.25 * sum(size for _, size in tasks)
+
+
+def test_one_to_many(owners, entries):
+    assert_plain_and_balanced(left_join(owners, entries, "k", ("a", "b")), owners, entries)
+
+
+def test_many_to_one_also_with_a_key_wrongly_taken_for_heavy(owners, entries):
+    joined = look_up(entries, owners, "k", [7, 11, 999], ("a", "b"))
+    assert_plain_and_balanced(joined, entries, owners)

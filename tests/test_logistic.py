@@ -17,6 +17,7 @@ from propenso.queries.features_sql import MERGED_FEATURES
 from propenso.queries.shared_sql import TRAINING_ROWS
 from tests.support import brute_force as brute
 from tests.support.compare import assert_rows, records
+from tests.support.faults import lose_executor_data
 
 on_real_and_odd_rows = pytest.mark.parametrize("folder", ["regular", "awkward"], indirect=True)
 TOLERANCE = 1e-7
@@ -109,6 +110,20 @@ def test_partial_sums_may_be_added_by_spark(fit, monkeypatch):
     assert fit(rows).coefficients == pytest.approx(collected.coefficients, rel=1e-12)
 
 
+def test_a_fit_survives_losing_its_blocks_before_every_pass(
+    spark, tiny, like_a_cluster, monkeypatch
+):
+    undisturbed = training.logistic_fit(spark, tiny).collect()
+    add_up = design.Design.add_up
+
+    def after_a_loss(*arguments):
+        lose_executor_data(spark)
+        return add_up(*arguments)
+
+    monkeypatch.setattr(design.Design, "add_up", after_a_loss)
+    assert_rows(training.logistic_fit(spark, tiny), undisturbed, TOLERANCE)
+
+
 def test_fitting_leaves_nothing_cached(spark, fit):
     spark.catalog.clearCache()
     fit(noisy_rows(50))

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives that result, on ordinary and on odd tables."""
 
+from functools import partial
+
 import pytest
 
 from propenso.queries import (
@@ -24,6 +26,7 @@ from propenso.queries import (
     training,
     training_sql,
 )
+from propenso.runtime import concurrently
 from tests.support.compare import assert_matches_sql
 
 STATED_IN_SQL = {
@@ -121,7 +124,9 @@ STATED_IN_SQL = {
 }
 
 
-@pytest.mark.parametrize("folder", ["regular", "awkward", "hollow", "empty"], indirect=True)
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query, folder):
-    assert_matches_sql(query(spark, folder), folder, STATED_IN_SQL[query])
+def test_query_matches_its_sql(spark, query, regular, awkward, hollow, empty):
+    def check(folder):
+        assert_matches_sql(query(spark, folder), folder, STATED_IN_SQL[query])
+
+    concurrently(spark, *(partial(check, folder) for folder in (regular, awkward, hollow, empty)))
