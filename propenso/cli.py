@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -136,7 +137,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings = dict(pair.partition("=")[::2] for pair in options.pop("conf"))
     spark = build_session(settings=settings)
     warehouse = open_bank(spark, options.pop("sources"), options.pop("warehouse"))
-    match JOBS[options.pop("job")](warehouse, **options):
+    try:
+        result = JOBS[options.pop("job")](warehouse, **options)
+    except (LookupError, ValueError, AnalysisException) as problem:
+        raise SystemExit(f"propenso: {problem}") from problem
+    match result:
         case StreamingQuery() as stream:
             stream.awaitTermination()
         case DataFrame() as rows:

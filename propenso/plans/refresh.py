@@ -53,7 +53,10 @@ class RunningFeatures:
         """
         if self._features.exists():
             if "running_sums" not in self._features.read().columns:
-                raise ValueError(f"{self._features.name} was built in one go and cannot take loads")
+                raise ValueError(
+                    f"{self._features.name} was built in one go and cannot take loads; "
+                    "choose another table name"
+                )
             return
         warehouse = self._warehouse
         raw_accounts = warehouse.read(banking.ACCOUNTS)

@@ -15,15 +15,16 @@ from propenso.plans.evaluation import PREDICTED
 from propenso.plans.refresh import newest_updates
 from propenso.plans.scoring import newest_linear_model
 from propenso.plans.split import snapshot_side
-from propenso.runtime import concurrently, local_frame
+from propenso.runtime import cached, concurrently, local_frame
 from propenso.sources.warehouse import Warehouse
 
 
 def snapshot_baseline(bank: Warehouse) -> Profile:
     """The stored profile of the snapshot's training rows, which is recorded on first use."""
-    stored = profiling.stored_profile(bank, banking.SNAPSHOT)
-    rows = snapshot_side(bank, TRAIN)
-    return stored or profiling.record_training_profile(bank, rows, banking.SNAPSHOT)
+    if stored := profiling.stored_profile(bank, banking.SNAPSHOT):
+        return stored
+    with cached(snapshot_side(bank, TRAIN).selectExpr(*profiling.ROLES.columns)) as rows:
+        return profiling.record_training_profile(bank, rows, banking.SNAPSHOT)
 
 
 def profile_statistics(spark: SparkSession, sources: str) -> DataFrame:

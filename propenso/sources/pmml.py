@@ -100,12 +100,12 @@ def _number(text: str | None, kind: type = float):
 
 
 def _read_field(field: Element) -> Field:
-    columns = [column.get("field") for column in field.iter("FieldRef")]
-    constants = [_number(constant.text) for constant in field.iter("Constant")]
-    functions = [step.get("function") for step in field.iter("Apply")]
-    linear = len(columns) == 1 and len(constants) == 2 and functions == ["+", "*"]
-    _require(linear, f"field {field.get('name')} is not a linear scaling of one column")
-    return columns[0], *constants
+    plus, times = "Apply[@function='+']", "Apply[@function='+']/Apply[@function='*']"
+    parts = list(map(field.find, [f"{times}/FieldRef", f"{times}/Constant", f"{plus}/Constant"]))
+    size = sum(element.tag in ("Apply", "FieldRef", "Constant") for element in field.iter())
+    _require(None not in parts and size == 5, f"{field.get('name')} does not scale one column")
+    column, scale, shift = parts
+    return column.get("field"), _number(scale.text), _number(shift.text)
 
 
 def _read_tree(tree: Element, fields: Mapping[str, Field]) -> list[Node]:

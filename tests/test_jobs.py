@@ -121,6 +121,8 @@ def test_commands_build_on_each_other(spark, tiny, tmp_path, capsys):
     assert "f1_score" in run("evaluate")
     assert "psi" in run("drift")
     assert "mcfadden_r2" in run("show", "--table", f"{MODEL_TABLE}_rpt")
+    with pytest.raises(SystemExit, match="model version unknown is not stored"):
+        run("score", "--model-version", "unknown")
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
