@@ -1,13 +1,13 @@
 """Min-max scaling and gradient-boosted trees, trained by Spark ML and exportable as one file."""
 
-from collections import defaultdict
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propenso.functions.metrics import log_loss
@@ -16,14 +16,18 @@ from propenso.operators.scaling import MinMaxScaling
 from propenso.operators.splits import split_id
 from propenso.operators.trees import Ensemble, Node, with_probabilities
 from propenso.runtime import aggregate, concurrently
-from propenso.sources.pmml import read_model, write_model
-from propenso.sources.scratch import checkpoint_root, scratch_folder
+from propenso.sources.pmml import Field, read_model, write_model
+from propenso.sources.scratch import checkpoint
 
 # Scaled training values lie in [0, 1]. Nulls are put below them, so every test sends them left and
 # a tree can still split them off from the rest.
 _MISSING = -1.0
 # Spark's trees add up to half the log odds.
 _LINK_COEFFICIENT = 2.0
+# A test or a leaf in Spark's listing of an ensemble, which gives every number in full.
+_LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+# The hold-out hashes the same key as the split that chose the rows, so it needs a seed of its own.
+_HOLD_OUT_SEED = -1
 EXPORT_TOLERANCE = 1e-6
 
 
@@ -48,15 +52,16 @@ class BoostedModel:
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add each row's probability of class 1, which is never null."""
-        predicted = self.trees.transform(
-            _with_vector(rows, self.scaling), {self.trees.predictionCol: ""}
-        )
+        vectors = _with_vector(rows, self.scaling)
+        predicted = self.trees.transform(vectors, {self.trees.predictionCol: ""})
         chance = vector_to_array(F.col("_probabilities"))[1]
         return predicted.withColumn(output, chance).drop("_vector", "_raw", "_probabilities")
 
-    def to_pmml(self, spark: SparkSession) -> str:
+    def to_pmml(self) -> str:
         """The text of a model file that holds the scaling and the trees."""
-        return write_model(self._ensemble(spark), self.scaling.factors(), self.label)
+        fields, listed = self.scaling.factors(), _LISTED_NODE.finditer(self.trees.toDebugString)
+        trees = [_next_subtree(listed, fields, weight) for weight in self.trees.treeWeights]
+        return write_model(Ensemble(trees, 0.0, _LINK_COEFFICIENT), fields, self.label)
 
     def verify_export(self, text: str, rows: DataFrame) -> int:
         """Check that a model file scores all the rows as this model does, and count them."""
@@ -68,50 +73,28 @@ class BoostedModel:
             raise ValueError(f"the file scores {count - agreeing} of {count} rows differently")
         return count
 
-    def _ensemble(self, spark: SparkSession) -> Ensemble:
-        """Spark ML exposes the nodes of its trees only as the table in a saved model."""
-        path = scratch_folder(spark)
-        self.trees.save(path)
-        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
-        weights, fields = self.trees.treeWeights, self.scaling.factors()
-
-        def converted(node: Row) -> Node:
-            if node.leftChild < 0:
-                return Node(node.id, node.prediction * weights[node.treeID])
-            field = fields[node.split.featureIndex]
-            [threshold] = node.split.leftCategoriesOrThreshold
-            children = node.leftChild, node.rightChild
-            return Node(
-                node.id, None, *children, *field, threshold, inclusive=True, missing_left=True
-            )
-
-        trees = defaultdict(list)
-        for node in sorted(saved, key=lambda node: (node.treeID, node.id)):
-            trees[node.treeID].append(converted(node))
-        return Ensemble(list(trees.values()), 0.0, _LINK_COEFFICIENT)
-
 
 def fit_boosted(
-    rows: DataFrame,
-    inputs: Sequence[str],
-    label: str,
-    settings: BoostingSettings = BoostingSettings(),
-    scaling: MinMaxScaling | None = None,
-) -> BoostedModel:
-    """Train on rows with a 0/1 label, null inputs included. Cache the rows: they are read often."""
-    checkpoint_root(rows.sparkSession)
-    scaling = scaling or MinMaxScaling.fit(rows, inputs)
-    learner = GBTClassifier(
-        featuresCol="_vector",
-        labelCol=label,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        maxIter=settings.trees,
-        seed=settings.seed,
-    )
-    learner.setRawPredictionCol("_raw").setProbabilityCol("_probabilities")
-    trees = learner.fit(_with_vector(rows, scaling).select("_vector", label))
-    return BoostedModel(scaling, trees, label, settings)
+    rows: DataFrame, inputs: Sequence[str], label: str, candidates: Sequence[BoostingSettings]
+) -> list[BoostedModel]:
+    """Train one model per candidate, side by side, on rows with a 0/1 label; inputs may be null."""
+    scaling = MinMaxScaling.fit(rows, inputs)
+    # Training runs a job per tree level. Each would carry, and might repeat, the rows' whole plan.
+    examples = checkpoint(_with_vector(rows, scaling).select("_vector", label))
+
+    def fit(settings: BoostingSettings) -> BoostedModel:
+        learner = GBTClassifier(
+            featuresCol="_vector",
+            labelCol=label,
+            maxDepth=settings.max_depth,
+            stepSize=settings.learning_rate,
+            maxIter=settings.trees,
+            seed=settings.seed,
+        )
+        learner.setRawPredictionCol("_raw").setProbabilityCol("_probabilities")
+        return BoostedModel(scaling, learner.fit(examples), label, settings)
+
+    return concurrently(rows.sparkSession, *(partial(fit, settings) for settings in candidates))
 
 
 def held_out_losses(
@@ -121,18 +104,11 @@ def held_out_losses(
     key: str,
     candidates: Sequence[BoostingSettings],
     held_share: float = 0.2,
-    seed: int = 1,
 ) -> dict[BoostingSettings, float]:
-    """Fit all candidates side by side on most of the rows and give their log loss on the rest.
-
-    The seed must differ from that of any split which selected the rows, as it hashes the same key.
-    """
-    held = f"{split_id(key, [held_share], seed)} IS NOT NULL"
-    fitting = rows.where(f"NOT ({held})")
-    fit = partial(fit_boosted, fitting, inputs, label, scaling=MinMaxScaling.fit(fitting, inputs))
-    models = concurrently(rows.sparkSession, *(partial(fit, each) for each in candidates))
+    """Fit all candidates on most of the rows and give their log loss on the rest."""
+    held = f"{split_id(key, [held_share], _HOLD_OUT_SEED)} IS NOT NULL"
     scored, losses = rows.where(held), {}
-    for at, model in enumerate(models):
+    for at, model in enumerate(fit_boosted(rows.where(f"NOT ({held})"), inputs, label, candidates)):
         scored = model.score(scored, f"_chance_{at}")
         losses[f"loss_{at}"] = log_loss(quoted(label), f"_chance_{at}")
     return dict(zip(candidates, aggregate(scored, [], **losses).first()))
@@ -146,3 +122,16 @@ def _with_vector(rows: DataFrame, scaling: MinMaxScaling) -> DataFrame:
     )
     size = {"ml_attr": {"num_attrs": len(scaling.ranges)}}
     return rows.select("*", array_to_vector(F.expr(values)).alias("_vector", metadata=size))
+
+
+def _next_subtree(
+    listed: Iterator[re.Match], fields: Sequence[Field], weight: float, node_id: int = 1
+) -> list[Node]:
+    """Take one subtree off a listing that has every test before its left and its right side."""
+    feature, threshold, value = next(listed).groups()
+    if value is not None:
+        return [Node(node_id, float(value) * weight)]
+    children = 2 * node_id, 2 * node_id + 1
+    test = (*fields[int(feature)], float(threshold))
+    left, right = (_next_subtree(listed, fields, weight, child) for child in children)
+    return [Node(node_id, None, *children, *test, inclusive=True, missing_left=True), *left, *right]

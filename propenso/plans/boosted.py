@@ -44,12 +44,15 @@ def train_boosted(
     name: str = MODEL_NAME,
     schema: str | None = None,
     inputs: Sequence[str] = banking.INPUTS,
-    settings: BoostingSettings = BoostingSettings(),
+    max_depth: int = BoostingSettings.max_depth,
+    learning_rate: float = BoostingSettings.learning_rate,
+    trees: int = BoostingSettings.trees,
 ) -> Delivery:
     """Train on all labelled rows and write the model file to the reports of `name`."""
     warehouse = warehouse.in_schema(schema)
     with cached(_training_rows(warehouse, features, inputs)) as rows:
-        return _deliver(warehouse, fit_boosted(rows, inputs, TARGET, settings), rows, name)
+        settings = BoostingSettings(max_depth, learning_rate, trees)
+        return _deliver(warehouse, rows, inputs, settings, name)
 
 
 def tune_boosted(
@@ -70,16 +73,23 @@ def tune_boosted(
         trials = [asdict(settings) | {"log_loss": loss} for settings, loss in losses.items()]
         warehouse.reports(name).write_json("tuning.json", trials)
         best = min(candidates, key=lambda each: math.inf if losses[each] is None else losses[each])
-        return _deliver(warehouse, fit_boosted(rows, inputs, TARGET, best), rows, name)
+        return _deliver(warehouse, rows, inputs, best, name)
 
 
 def _training_rows(warehouse: Warehouse, features: str, inputs: Sequence[str]) -> DataFrame:
     return warehouse.read(features).where(banking.LABELLED).selectExpr(KEY, TARGET, *inputs)
 
 
-def _deliver(warehouse: Warehouse, model: BoostedModel, rows: DataFrame, name: str) -> Delivery:
-    """A file is written only once it has scored every training row as the model does."""
-    text = model.to_pmml(warehouse.spark)
+def _deliver(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    inputs: Sequence[str],
+    settings: BoostingSettings,
+    name: str,
+) -> Delivery:
+    """Train, and write the file only once it has scored every training row as the model does."""
+    [model] = fit_boosted(rows, inputs, TARGET, [settings])
+    text = model.to_pmml()
     count = model.verify_export(text, rows)
     reports = warehouse.reports(name)
     reports.write_text(MODEL_FILE, text)

@@ -1,6 +1,7 @@
 """Keeping stored features current, and rebuilding them as they were in the past."""
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from propenso import banking
 from propenso.banking import KEY
-from propenso.functions.sql import named, struct
+from propenso.functions.sql import literal, named, struct
 from propenso.operators.latest import newest_per_key
 from propenso.plans.activity import (
     ACCOUNT_SUMS,
@@ -117,7 +118,8 @@ def refresh_by_year(warehouse: Warehouse, features: str = banking.FEATURE_TABLE)
     posted = transactions.selectExpr("year(posted_at) AS posted_year")
     years, _ = concurrently(warehouse.spark, lambda: _years(posted), table.start)
     for year in years:
-        table.apply(transactions.where(f"year(posted_at) = {year}"), year)
+        first, last = (literal(end.replace(year=year)) for end in (datetime.min, datetime.max))
+        table.apply(transactions.where(f"posted_at >= {first} AND posted_at <= {last}"), year)
     return table.read()
 
 

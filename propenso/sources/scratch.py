@@ -13,7 +13,7 @@ Portion = TypeVar("Portion")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`, which Spark ML is made to use as well.
+    """The shared folder named by `spark.checkpoint.dir`, where checkpoints are made to go.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
@@ -34,8 +34,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/propenso-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Fix rows for this session, and cut their lineage, in the shared scratch space."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch space and read them back, which fixes them and cuts their lineage."""
+    """Like `checkpoint`, but as Parquet, for rows of which later steps read only some columns."""
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path)

@@ -10,7 +10,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from propenso.sources.files import Folder, escape_glob
-from propenso.sources.scratch import checkpoint_root, scratch_folder
+from propenso.sources.scratch import checkpoint, scratch_folder
 from propenso.sources.tables import StoredTable
 
 _NAME = re.compile(r"\w[\w.=-]*(/\w[\w.=-]*)*")
@@ -112,8 +112,7 @@ class Warehouse:
 
     def keep_for_session(self, name: str, rows: DataFrame) -> DataFrame:
         """Fix rows as they are now under a name that only this session knows, and return them."""
-        checkpoint_root(self.spark)
-        kept = self._session_tables[name] = rows.checkpoint()
+        kept = self._session_tables[name] = checkpoint(rows)
         return self._publish(name, kept)
 
     def reports(self, subject: str) -> Folder:

@@ -62,7 +62,7 @@ def test_the_leaking_input_carries_the_most_weight(spark, tiny):
 
 def test_file_and_model_agree_on_nulls_and_constant_inputs(spark, awkward):
     bank = open_bank(spark, awkward)
-    delivery = train_boosted(bank, snapshot_view(bank, TRAIN), settings=SMALL)
+    delivery = train_boosted(bank, snapshot_view(bank, TRAIN), trees=SMALL.trees)
     assert delivery.train_rows == len(labelled_training_rows(awkward))
     file = ModelFile(bank.reports(MODEL_NAME).read_text("model.pmml").encode())
     assert file.fields["scaled(oh_resident_ind)"] == ("oh_resident_ind", 0, 0)
@@ -79,10 +79,17 @@ def test_tuning_records_every_loss_and_keeps_the_lowest(bank):
     assert delivery.model.settings.max_depth == best["max_depth"]
 
 
-def test_a_file_that_scores_differently_is_refused(spark, frame):
+def test_a_file_that_scores_differently_is_refused(frame):
     rows = frame("x double, y int", [(x, int(x > 5)) for x in range(12)] + [(None, 1)])
-    model = fit_boosted(rows.coalesce(1), ["x"], "y", SMALL)
-    text = model.to_pmml(spark)
+    [model] = fit_boosted(rows.coalesce(1), ["x"], "y", [SMALL])
+    text = model.to_pmml()
     assert model.verify_export(text, rows) == 13
     with pytest.raises(ValueError, match="13 of 13 rows differently"):
         model.verify_export(text.replace('coefficient="2.0"', 'coefficient="1.0"'), rows)
+
+
+@pytest.mark.parametrize("rows", [[(1, 1), (2, 1)], [(5, 0), (5, 1)], [(None, 0)]])
+def test_one_class_or_no_signal_still_gives_a_usable_file(frame, rows):
+    examples = frame("x double, y int", rows).coalesce(1)
+    [model] = fit_boosted(examples, ["x"], "y", [SMALL])
+    assert model.verify_export(model.to_pmml(), examples) == len(rows)
