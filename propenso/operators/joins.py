@@ -19,6 +19,8 @@ _SAMPLE_SHARE = 0.01
 MIN_HEAVY_ROWS = 100_000
 # Salts are hashed onto partitions, so it takes many more salts than partitions to fill them evenly.
 _MIN_SALTS = 256
+# A task's hash table of this many narrow rows takes about 200 MB.
+MAX_HASHED_ROWS = 2_000_000
 
 
 def left_join(
@@ -51,6 +53,14 @@ def look_up(
     return _join_salted(_dealt(many, key, heavy), _copied(one, key, heavy), key, prefixes)
 
 
+def hashed_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """Have a join hash these narrow rows, and sort neither side, if they are few enough.
+
+    `at_most` bounds their number. Beyond the limit the join sorts, which can spill to disk.
+    """
+    return rows.hint("shuffle_hash") if at_most <= MAX_HASHED_ROWS * _partitions(rows) else rows
+
+
 def heavy_keys(rows: DataFrame, key: str) -> list[Any]:
     """The keys that alone would fill half of a shuffle partition, or more.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from propenso.functions.sql import literal, named, quoted
+from propenso.functions.sql import array, literal, named, quoted, struct
 from propenso.operators.slots import as_doubles, fan_out, of_slot, with_every_slot
 from propenso.runtime import aggregate
 
@@ -13,7 +13,7 @@ _QUANTILE_SKETCH_SIZE = 16_384
 # A HyperLogLog sketch with 2**15 registers has a relative standard error of 0.6%.
 _DISTINCT_SKETCH_BITS = 15
 # Tasks' sketches are merged in this many lanes first, so that no task has to merge them all.
-_LANE = "spark_partition_id() % 256 AS lane"
+_LANES = 256
 
 # Merging partial moments can leave a constant column with a variance that is not quite zero.
 _VARIANCE = "if(min(value) = max(value), 0D, var_pop(value))"
@@ -79,6 +79,18 @@ def frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.selectExpr(f"{of_slot(columns)} AS column_name", "value AS category", "frequency")
 
 
+def count_distinct_ids(rows: DataFrame, column: str, output: str) -> DataFrame:
+    """One row with the exact number of different values in an integer column.
+
+    Each run of 64 values is shuffled as one bit mask, so ids that are handed out in sequence cost
+    a small fraction of a plain distinct count, and scattered ones about the same.
+    """
+    value = quoted(column)
+    bits = rows.selectExpr(f"{value} >> 6 AS run", f"shiftleft(1L, int({value} & 63)) AS bit")
+    masks = aggregate(bits, ["run"], mask="bit_or(bit)")
+    return aggregate(masks, [], **{output: "coalesce(sum(bit_count(mask)), 0)"})
+
+
 def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -86,20 +98,12 @@ def approximate_quantiles(
 
     Estimates are values of the column, whose rank is off by well under a thousandth of `cnt`.
     """
-    cells = fan_out(rows.selectExpr("*", _LANE), as_doubles(columns), [*map(quoted, by), "lane"])
-    lanes = aggregate(
-        cells,
-        [*by, "slot", "lane"],
-        nulls="count(*) - count(value)",
-        cnt="count(value)",
-        sketch=f"kll_sketch_agg_double(value, {_QUANTILE_SKETCH_SIZE})",
-    )
-    merged = aggregate(
-        lanes,
-        [*by, "slot"],
-        nulls="sum(nulls)",
-        cnt="sum(cnt)",
-        sketch=f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE})",
+    merged = _sketch_columns(
+        rows,
+        as_doubles(columns),
+        by,
+        build=f"kll_sketch_agg_double({{}}, {_QUANTILE_SKETCH_SIZE})",
+        merge=f"kll_merge_agg_double({{}}, {_QUANTILE_SKETCH_SIZE})",
     )
     ranks = literal([percent / 100 for percent in percents])
     estimates = f"if(cnt > 0, kll_sketch_get_quantile_double(sketch, {ranks}), NULL) AS estimates"
@@ -118,15 +122,15 @@ def approximate_quantiles(
 
 def approximate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact `cnt` of values and a `distinct_estimate` for each `column_name`, of any type."""
-    hashes = (f"if({name} IS NULL, NULL, xxhash64({name}))" for name in map(quoted, columns))
-    lanes = aggregate(
-        fan_out(rows.selectExpr("*", _LANE), hashes, ["lane"]),
-        ["slot", "lane"],
-        cnt="count(value)",
-        sketch=f"hll_sketch_agg(value, {_DISTINCT_SKETCH_BITS})",
+    sketches = _sketch_columns(
+        rows,
+        [f"if({name} IS NULL, NULL, xxhash64({name}))" for name in map(quoted, columns)],
+        by=(),
+        build=f"hll_sketch_agg({{}}, {_DISTINCT_SKETCH_BITS})",
+        merge="hll_union_agg({})",
     )
-    estimate = "least(sum(cnt), hll_sketch_estimate(hll_union_agg(sketch)))"
-    merged = aggregate(lanes, ["slot"], cnt="sum(cnt)", distinct_estimate=estimate)
+    estimate = "least(cnt, hll_sketch_estimate(sketch)) AS distinct_estimate"
+    merged = sketches.selectExpr("slot", "cnt", estimate)
     complete = with_every_slot(merged, len(columns), ["cnt", "distinct_estimate"])
     return complete.selectExpr(f"{of_slot(columns)} AS column_name", "cnt", "distinct_estimate")
 
@@ -182,3 +186,24 @@ def screen_for_leakage(rows: DataFrame, columns: Sequence[str], label: str) -> D
         *measures,
         "(nonzero_positives = 0) != (nonzero_negatives = 0) AS one_sided",
     )
+
+
+def _sketch_columns(
+    rows: DataFrame, values: Sequence[str], by: Sequence[str], build: str, merge: str
+) -> DataFrame:
+    """`nulls`, `cnt` and a `sketch` per group and slot. `build` and `merge` are SQL templates.
+
+    Sketches are slow to look up by key, so only the finished ones are fanned out into slots.
+    """
+    slots = {f"value_{at}": value for at, value in enumerate(values)}
+    keys = list(map(quoted, by))
+    laned = rows.selectExpr(*keys, *named(slots), f"spark_partition_id() % {_LANES} AS lane")
+    summaries = array(struct({"cnt": f"count({n})", "sketch": build.format(n)}) for n in slots)
+    lanes = aggregate(laned, [*by, "lane"], size="count(*)", summaries=summaries)
+    return aggregate(
+        lanes.selectExpr(*keys, "size", "posexplode(summaries) AS (slot, summary)"),
+        [*by, "slot"],
+        nulls="sum(size - summary.cnt)",
+        cnt="sum(summary.cnt)",
+        sketch=merge.format("summary.sketch"),
+    )

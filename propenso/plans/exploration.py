@@ -12,6 +12,7 @@ from propenso.operators.histograms import Buckets
 from propenso.operators.statistics import (
     approximate_distinct,
     approximate_quantiles,
+    count_distinct_ids,
     describe,
     frequencies,
 )
@@ -104,7 +105,7 @@ def check_integrity(
         "customer_no_transaction": "count(customer) FILTER (WHERE transaction_rows IS NULL)",
         "transaction_repeated": "sum(transaction_rows) - sum(ledger_entries)",
     }
-    distinct = aggregate(transactions, [], ledger_entries="count(DISTINCT tran_id)")
+    distinct = count_distinct_ids(transactions, "tran_id", "ledger_entries")
     totals = aggregate(by_owner.unionByName(distinct, allowMissingColumns=True), [], **counts)
     checks = (
         {

@@ -6,7 +6,7 @@ from propenso import banking
 from propenso.banking import ACCOUNT_TYPES, KEY
 from propenso.functions.encoding import routed
 from propenso.functions.sql import named
-from propenso.operators.joins import left_join
+from propenso.operators.joins import hashed_if_small, left_join
 from propenso.operators.transforms import (
     MEDIAN,
     Bins,
@@ -107,6 +107,7 @@ def detail_rows(customers: DataFrame, accounts: DataFrame, transactions: DataFra
     owned = left_join(
         customers.select(KEY), accounts.select(KEY, "acct_nbr", "acct_type"), KEY, ("cust", "acct")
     )
+    owned = hashed_if_small(owned, at_most=customers.count() + accounts.count())
     entries = transactions.drop("posted_at", "memo")
     amounts = {
         f"{kind}_tran_amt": routed("principal_amt + interest_amt", "acct_type", code)

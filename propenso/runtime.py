@@ -1,6 +1,6 @@
 """Small conveniences for running Spark work."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
@@ -38,15 +38,17 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for one short call that copies it, such as starting a stream."""
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for one short call that copies them, such as starting a stream."""
     with _SETTINGS_LOCK:
-        earlier = spark.conf.get(name)
-        spark.conf.set(name, value)
+        earlier = {name: spark.conf.get(name) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set(name, earlier)
+            for name, value in earlier.items():
+                spark.conf.set(name, value)
 
 
 @contextmanager
@@ -57,7 +59,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
         return
     # Without this, a cache keeps every shuffle partition, however small, for all later passes.
-    with setting(rows.sparkSession, _COALESCE_CACHES, "true"):
+    with configured(rows.sparkSession, {_COALESCE_CACHES: "true"}):
         rows.persist()
     try:
         yield rows

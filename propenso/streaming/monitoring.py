@@ -7,7 +7,7 @@ from propenso import banking
 from propenso.operators.profiles import Profile
 from propenso.plans.profiling import MONTH_START
 from propenso.plans.scorer_log import daily_quality
-from propenso.runtime import aggregate, setting
+from propenso.runtime import aggregate, configured
 from propenso.sources.warehouse import Warehouse
 from propenso.streaming.feeds import first_deliveries, start
 
@@ -30,7 +30,7 @@ def track_daily_quality(warehouse: Warehouse, interval: str | None = None) -> St
     def merge(changed: DataFrame, number: int) -> None:
         table.upsert(changed, ["model_version", "score_date"])
 
-    with setting(warehouse.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+    with configured(warehouse.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
         return start(warehouse, DAILY_QUALITY, days, merge, interval, output_mode="update")
 
 

@@ -7,6 +7,7 @@ from propenso import banking
 from propenso.banking import KEY
 from propenso.operators.joins import heavy_keys, look_up
 from propenso.plans.refresh import RunningFeatures
+from propenso.runtime import configured
 from propenso.sources.warehouse import Warehouse
 from propenso.streaming.feeds import first_deliveries, start
 
@@ -15,6 +16,13 @@ ACCEPTED_VIEW = "accepted_transactions"
 QUARANTINE_VIEW = "quarantined_transactions"
 ACTIVITY_TABLE = "customer_activity"
 
+# Entries need not be sorted by account if Spark finds the accounts small enough to hash, nor by
+# status if a task may keep a file open for each.
+_WITHOUT_SORTS = {
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
 
 def ingest_transactions(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Land each ledger entry once, with its owner and a `status`.
@@ -37,7 +45,9 @@ def ingest_transactions(warehouse: Warehouse, interval: str | None = None) -> St
                 query = f"SELECT * FROM {{ledger}} WHERE status {test} 'accepted'"
                 warehouse.define_view(view, query, ledger=LEDGER)
 
-    return start(warehouse, LEDGER, warehouse.read_stream(banking.TRANSACTIONS), land, interval)
+    feed = warehouse.read_stream(banking.TRANSACTIONS)
+    with configured(warehouse.spark, _WITHOUT_SORTS):
+        return start(warehouse, LEDGER, feed, land, interval)
 
 
 def track_activity(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

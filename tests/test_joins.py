@@ -3,8 +3,8 @@
 import pytest
 
 from propenso.operators import joins
-from propenso.operators.joins import heavy_keys, left_join, look_up
-from tests.support.compare import assert_rows
+from propenso.operators.joins import hashed_if_small, heavy_keys, left_join, look_up
+from tests.support.compare import assert_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -39,8 +39,11 @@ def assert_plain_and_balanced(joined, left, right):
     assert max(size for _, size in tasks) < 0.25 * sum(size for _, size in tasks)
 
 
-def test_one_to_many(owners, entries):
-    assert_plain_and_balanced(left_join(owners, entries, "k", ("a", "b")), owners, entries)
+@pytest.mark.parametrize("bound, method", [(300, "ShuffledHashJoin"), (10**12, "SortMergeJoin")])
+def test_one_to_many(owners, entries, bound, method):
+    joined = left_join(hashed_if_small(owners, bound), entries, "k", ("a", "b"))
+    assert method in plan_of(joined)
+    assert_plain_and_balanced(joined, owners, entries)
 
 
 def test_many_to_one_also_with_a_key_wrongly_taken_for_heavy(owners, entries):

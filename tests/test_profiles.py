@@ -9,7 +9,12 @@ from propenso.banking import ACTIVITY_FEATURES, INPUTS, TARGET
 from propenso.operators import profiles as profile_operators
 from propenso.operators.histograms import Buckets, bin_edges
 from propenso.operators.profiles import Profile, Roles, stability_index
-from propenso.operators.statistics import approximate_distinct, approximate_quantiles, describe
+from propenso.operators.statistics import (
+    approximate_distinct,
+    approximate_quantiles,
+    count_distinct_ids,
+    describe,
+)
 from propenso.queries import exploration, profiles, profiles_sql
 from propenso.queries.shared_sql import TRAINING_ROWS
 from tests.support.compare import assert_rows, records
@@ -111,6 +116,12 @@ def test_equal_distributions_have_no_drift(frame):
     assert_rows(drift, [(1, "x", 12, 0.0), (2, "x", 12, 0.0)], tolerance=0)
 
 
+def test_distinct_ids_are_counted_exactly(frame):
+    ids = [*range(-130, 130), *range(60, 70), 2**63 - 1, -(2**63), 2**40]
+    counted = count_distinct_ids(frame("id bigint", zip([*ids, None])), "id", "n")
+    assert_rows(counted, [(len(set(ids)),)])
+
+
 def assert_near_rank(values, percent, count, estimate):
     values, share = sorted(float(value) for value in values if value is not None), percent / 100
     assert count == len(values)

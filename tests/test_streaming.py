@@ -93,3 +93,19 @@ def test_monthly_profiles(interrupted, awkward):
     table = monitoring.MONTHLY_PROFILES
     bank = interrupted(job, UPDATES, table)
     assert_matches_sql(bank.read(table), awkward, profiles_sql.MONTHLY_PROFILES)
+
+
+def test_a_running_stream_picks_up_new_files(spark, awkward, tmp_path):
+    feed = tmp_path / f"{SCORER_LOG}.parquet"
+    feed.mkdir()
+    answers = pq.read_table(f"{awkward}/{SCORER_LOG}.parquet")
+    bank = open_bank(spark, str(tmp_path), str(tmp_path / "warehouse"))
+    stream = monitoring.track_daily_quality(bank, interval="100 milliseconds")
+    try:
+        for number, delivery in enumerate([answers[:100], answers[100:]]):
+            pq.write_table(delivery, tmp_path / "arriving")
+            (tmp_path / "arriving").rename(feed / f"delivery-{number}.parquet")
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_matches_sql(bank.read(monitoring.DAILY_QUALITY), awkward, streams_sql.DAILY_QUALITY)
