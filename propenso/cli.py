@@ -4,15 +4,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from propenso.banking import SCORER_LOG, UPDATES, open_bank
+from propenso import banking
+from propenso.operators.linear import LinearModel
 from propenso.operators.profiles import Profile
 from propenso.plans import (
+    activity,
     boosted,
+    deployment,
+    diagnostics,
     end_to_end,
     evaluation,
     exploration,
@@ -25,73 +30,88 @@ from propenso.plans import (
     split,
     training,
 )
-from propenso.runtime import build_session
+from propenso.runtime import build_session, local_frame
 from propenso.sources.warehouse import Warehouse
 from propenso.streaming import monitoring, transactions
 from propenso.streaming import scoring as live_scoring
 
+PREVIEW_ROWS = 30
 
-def show(warehouse: Warehouse, table: str, schema: str | None = None) -> DataFrame:
-    """Show the first rows of a table or view."""
-    return warehouse.in_schema(schema).read(table)
-
-
-def check_raw(warehouse: Warehouse) -> DataFrame:
-    """Count the broken links, gaps and repeats in the raw tables."""
-    return exploration.check_integrity(*features.read_raw(warehouse))
-
-
-def merge_updates(warehouse: Warehouse, table: str = refresh.CURRENT_TABLE) -> DataFrame:
-    """Upsert the delivered updates into a stored copy of the feature snapshot."""
-    return refresh.merge_updates(warehouse, warehouse.read(UPDATES), table)
 
-
-def judge_scorers(warehouse: Warehouse) -> DataFrame:
-    """Set outside scorers' unusable answers aside and publish each model's metrics."""
-    answers = warehouse.read(SCORER_LOG)
-    scorer_log.set_rejects_aside(warehouse, answers)
-    return scorer_log.publish_metrics(warehouse, answers)
-
-
-def drift(warehouse: Warehouse, model_table: str = training.MODEL_TABLE) -> DataFrame:
-    """Compare each month's updates with a model's training profile, worst drift first."""
-    monthly = profiling.monthly_drift(warehouse.read(UPDATES), _baseline(warehouse, model_table))
-    return monthly.orderBy("psi", ascending=False)
+def show(warehouse: Warehouse, table: str) -> DataFrame:
+    """Show the first rows of a table or view."""
+    return warehouse.read(table)
 
 
-def stream_profiles(
-    warehouse: Warehouse, model_table: str = training.MODEL_TABLE, interval: str | None = None
-) -> StreamingQuery:
-    """Keep monthly counts of the arriving feature rows on a model's training bins."""
-    return monitoring.track_monthly_profiles(warehouse, _baseline(warehouse, model_table), interval)
+def compact(warehouse: Warehouse, table: str) -> DataFrame:
+    """Fold a table's appends and upserts into one version, and list the folders left unused."""
+    stored = warehouse.table(table)
+    stored.compact()
+    return local_frame(warehouse.spark, zip(stored.superseded()), "unused_folder string")
 
 
 JOBS: dict[str, Callable] = {
     "explore": exploration.describe_measures,
-    "check": check_raw,
+    "histograms": exploration.measure_histograms,
+    "frequencies": exploration.code_frequencies,
+    "estimate-medians": exploration.estimate_fill_values,
+    "estimate-distinct": exploration.estimate_distinct_values,
+    "check": exploration.check_integrity,
     "features": features.store_features,
+    "details": features.detail_rows,
+    "accounts": activity.describe_accounts,
     "refresh": refresh.refresh_by_year,
     "backfill": refresh.backfill_year_ends,
-    "merge-updates": merge_updates,
+    "merge-updates": refresh.merge_updates,
     "split": split.store_split,
     "extend-split": split.extend_split,
+    "count-split": split.count_memberships,
+    "compare-sides": split.compare_sides,
+    "leakage": diagnostics.screen_leakage,
+    "evidence": diagnostics.weigh_evidence,
+    "collinearity": diagnostics.diagnose_collinearity,
+    "dependencies": diagnostics.find_dependencies,
+    "prune-inputs": diagnostics.prune_inputs,
+    "select-inputs": diagnostics.select_inputs,
+    "cross-validate": diagnostics.cross_validate,
     "train": training.train,
+    "retrain": training.train_new_version,
+    "train-by-state": training.fit_by_state,
     "evaluate": evaluation.evaluate,
+    "evaluate-by-state": evaluation.evaluate_by_state,
+    "evaluate-versions": evaluation.compare_versions,
+    "lift": evaluation.lift_by_decile,
     "score": scoring.score,
+    "prospects": scoring.best_prospects,
+    "rank": scoring.rank_customers,
+    "reasons": scoring.explain_predictions,
+    "unscored": scoring.explain_unscored,
     "run-all": end_to_end.run_all,
     "train-boosted": boosted.train_boosted,
     "tune-boosted": boosted.tune_boosted,
     "evaluate-file": imported.evaluate_file,
+    "evaluate-uploads": imported.evaluate_uploads,
+    "challenge": imported.challenge_champion,
+    "deploy": deployment.deploy_file,
+    "promote": deployment.promote_best,
+    "inventory": imported.take_inventory,
+    "reliance": imported.champion_reliance,
     "score-imported": imported.score_with_champion,
-    "judge-scorers": judge_scorers,
-    "drift": drift,
+    "judge-scorers": scorer_log.judge_scorers,
+    "curves": scorer_log.threshold_curves,
+    "separation": scorer_log.class_separation,
+    "cut-offs": scorer_log.best_cut_offs,
+    "calibration": scorer_log.check_calibration,
+    "drift": profiling.monthly_drift,
+    "prediction-drift": profiling.prediction_drift,
     "stream-transactions": transactions.ingest_transactions,
     "stream-activity": transactions.track_activity,
     "stream-predictions": live_scoring.keep_latest_predictions,
     "stream-history": live_scoring.record_prediction_history,
     "stream-quality": monitoring.track_daily_quality,
-    "stream-profiles": stream_profiles,
+    "stream-profiles": monitoring.track_monthly_profiles,
     "show": show,
+    "compact": compact,
 }
 
 # How a parameter becomes an option, by its annotation. Other parameters keep their defaults.
@@ -100,15 +120,45 @@ _OPTION_KINDS = {
     str | None: {"type": str},
     int: {"type": int},
     float: {"type": float},
-    bool: {"action": "store_true"},
+    bool: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"type": str, "nargs": "+"},
     Sequence[int] | None: {"type": int, "nargs": "+"},
+    DataFrame: {"metavar": "TABLE"},
+    LinearModel: {"metavar": "VERSION"},
+    Profile: {"metavar": "MODEL"},
+}
+
+# Rows, models and profiles are given by name, and looked up in the warehouse.
+_LOOKUPS = {
+    DataFrame: Warehouse.read,
+    LinearModel: scoring.stored_model,
+    Profile: profiling.training_profile,
+}
+_USUAL_NAMES = {
+    "customers": banking.CUSTOMERS,
+    "accounts": banking.ACCOUNTS,
+    "transactions": banking.TRANSACTIONS,
+    "features": banking.FEATURE_TABLE,
+    "updates": banking.UPDATES,
+    "split": banking.SPLIT_TABLE,
+    "training_rows": banking.TRAIN_VIEW,
+    "test_rows": banking.TEST_VIEW,
+    "model": training.DEFAULT_VERSION,
+    "baseline": training.MODEL_TABLE,
+    "models": banking.LINEAR_MODELS,
+    "registry": banking.REGISTRY,
+    "files": banking.UPLOADS,
+    "scorer_log": banking.SCORER_LOG,
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all JOBS."""
-    parser = argparse.ArgumentParser(prog="propenso", description="Card propensity jobs on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="propenso",
+        description="Card propensity jobs on Spark. @FILE reads arguments from a file, one a line.",
+        fromfile_prefix_chars="@",
+    )
     parser.add_argument("--warehouse", required=True, help="folder for tables, views and reports")
     parser.add_argument("--sources", help="folder of input tables; by default Spark's catalog")
     parser.add_argument(
@@ -118,14 +168,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        for parameter in inspect.signature(job).parameters.values():
-            if kind := _OPTION_KINDS.get(parameter.annotation):
-                option = f"--{parameter.name.replace('_', '-')}"
-                if parameter.default is parameter.empty:
-                    command.add_argument(option, required=True, **kind)
-                else:
-                    default = {"default": parameter.default, "help": "default: %(default)s"}
-                    command.add_argument(option, **default, **kind)
+        for parameter in _settable(job):
+            _add_option(command, parameter)
+        command.add_argument("--schema", help="the part of the warehouse to work in")
+        if inspect.signature(job).return_annotation is DataFrame:
+            command.add_argument("--save-as", metavar="TABLE", help="store the whole result")
     return parser
 
 
@@ -134,26 +181,43 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("propenso").setLevel(logging.INFO)
-    settings = dict(pair.partition("=")[::2] for pair in options.pop("conf"))
-    spark = build_session(settings=settings)
-    warehouse = open_bank(spark, options.pop("sources"), options.pop("warehouse"))
+    spark = build_session(settings=dict(pair.partition("=")[::2] for pair in options["conf"]))
+    bank = banking.open_bank(spark, options["sources"], options["warehouse"])
     try:
-        result = JOBS[options.pop("job")](warehouse, **options)
+        result = _run(JOBS[options["job"]], bank.in_schema(options["schema"]), options)
     except (LookupError, ValueError, AnalysisException) as problem:
         raise SystemExit(f"propenso: {problem}") from problem
     match result:
         case StreamingQuery() as stream:
             stream.awaitTermination()
         case DataFrame() as rows:
-            rows.show(30, truncate=False)
+            rows.show(PREVIEW_ROWS, truncate=False)
         case split.StoredSplit(view_sizes=sizes):
             print(*(f"{view}: {size} rows" for view, size in sizes.items()), sep="\n")
         case boosted.Delivery(path=path):
             print(path)
 
 
-def _baseline(warehouse: Warehouse, model_table: str) -> Profile:
-    baseline = profiling.stored_profile(warehouse, model_table)
-    if baseline is None:
-        raise LookupError(f"{model_table} has no training profile; train it first")
-    return baseline
+def _settable(job: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return [p for p in parameters if p.annotation in _OPTION_KINDS and p.name != "schema"]
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option, kind = f"--{parameter.name.replace('_', '-')}", _OPTION_KINDS[parameter.annotation]
+    by_name = parameter.annotation in _LOOKUPS
+    default = _USUAL_NAMES[parameter.name] if by_name else parameter.default
+    if default is parameter.empty:
+        command.add_argument(option, required=True, **kind)
+    else:
+        command.add_argument(option, default=default, help="default: %(default)s", **kind)
+
+
+def _run(job: Callable, warehouse: Warehouse, options: dict[str, Any]) -> Any:
+    target = warehouse.table(options["save_as"]) if options.get("save_as") else None
+    arguments = {"warehouse": warehouse} if "warehouse" in inspect.signature(job).parameters else {}
+    for parameter in _settable(job):
+        value, look_up = options[parameter.name], _LOOKUPS.get(parameter.annotation)
+        arguments[parameter.name] = look_up(warehouse, value) if look_up else value
+    result = job(**arguments)
+    return target.replace(result) if target else result

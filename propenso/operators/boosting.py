@@ -81,6 +81,8 @@ def fit_boosted(
     scaling = MinMaxScaling.fit(rows, inputs)
     # Training runs a job per tree level. Each would carry, and might repeat, the rows' whole plan.
     examples = checkpoint(_with_vector(rows, scaling).select("_vector", label))
+    if examples.isEmpty():
+        raise ValueError("there are no labelled rows to train on")
 
     def fit(settings: BoostingSettings) -> BoostedModel:
         learner = GBTClassifier(

@@ -106,6 +106,35 @@ def separation(rows: DataFrame, actual: str, probability: str, by: Sequence[str]
     )
 
 
+def best_threshold(rows: DataFrame, actual: str, probability: str, by: Sequence[str]) -> DataFrame:
+    """Each group's `threshold` with the greatest F1, and its counts and metrics there.
+
+    Every distinct probability is tried. Of equally good ones the highest wins.
+    """
+    cells = {"tp": "tp", "fp": "fp", "fn": "total_positives - tp", "tn": "total_negatives - fp"}
+    keys = list(map(quoted, by))
+    steps = _curve(rows, actual, probability, by).selectExpr(*keys, "threshold", *named(cells))
+    outcome = struct({name: name for name in ("threshold", *cells)})
+    best = aggregate(steps, by, best=f"max_by({outcome}, array({QUALITY['f1_score']}, threshold))")
+    return with_quality(best.selectExpr(*keys, "best.*"))
+
+
+def calibration(
+    rows: DataFrame, actual: str, probability: str, by: Sequence[str], bands: int = 10
+) -> DataFrame:
+    """Predicted against actual rates, and the Brier score, in equal-width bands of probability."""
+    label, value = quoted(actual), quoted(probability)
+    band = f"int(least(floor({value} * {bands}) + 1, {bands})) AS band"
+    return aggregate(
+        rows.where(f"{label} IN (0, 1) AND {value} IS NOT NULL").selectExpr("*", band),
+        [*by, "band"],
+        row_count="count(*)",
+        mean_probability=f"avg({value})",
+        actual_rate=f"avg({label})",
+        brier_score=f"avg(({value} - {label}) * ({value} - {label}))",
+    )
+
+
 def lift_table(rows: DataFrame, actual: str, probability: str, key: str) -> DataFrame:
     """Rates, lift and cumulative capture for each tenth of the ranking; ties go by the key."""
     labelled = rows.where(f"{quoted(actual)} IN (0, 1)").select(key, actual, probability)

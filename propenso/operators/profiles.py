@@ -96,6 +96,19 @@ class Profile:
         )
         return cls(inputs.document | {"predictors": outputs.document["predictors"]})
 
+    @classmethod
+    def checked(cls, document: dict) -> "Profile":
+        """A document from elsewhere, once it is known to hold all that a baseline needs."""
+        profile = cls(document)
+        try:
+            counted = {column for column, _, _ in profile.bucket_counts()}
+            complete = profile.roles().categorical == profile.buckets().categorical
+        except (AttributeError, KeyError, TypeError) as error:
+            raise ValueError(f"not a profile document: {error!r}") from error
+        if not (counted and complete):
+            raise ValueError("not a profile document: it lacks counts or category labels")
+        return profile
+
     @property
     def num_rows(self) -> int:
         return self.document["num_rows"]

@@ -72,6 +72,14 @@ def ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | N
     }
 
 
+def means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The mean of each column that has values."""
+    if not columns:
+        return {}
+    found = aggregate(fan_out(rows, as_doubles(columns)), ["slot"], mean="avg(value)").collect()
+    return {columns[slot]: mean for slot, mean in found if mean is not None}
+
+
 def frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `frequency` of every non-null `category`, as text, of each `column_name`."""
     cells = fan_out(rows, (f"string({quoted(column)})" for column in columns))

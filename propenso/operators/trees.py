@@ -5,7 +5,7 @@ gets compiled. So each task scores its rows in Arrow batches, a whole column per
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from typing import NamedTuple
 
@@ -73,6 +73,18 @@ class Ensemble:
             deepest = max(deepest, *depths.values())
         return deepest
 
+    def pinned(self, feature: str, value: float) -> "Ensemble":
+        """The ensemble that scores every row as if one of its inputs held the given value."""
+
+        def pin(node: Node) -> Node:
+            if node.feature != feature:
+                return node
+            field = value * node.scale + node.shift
+            left = field <= node.threshold if node.inclusive else field < node.threshold
+            return node._replace(scale=0.0, shift=field, missing_left=left)
+
+        return replace(self, trees=[list(map(pin, tree)) for tree in self.trees])
+
     def log_odds(self, columns: Mapping[str, np.ndarray], size: int) -> np.ndarray:
         """Score one batch, in which NaN stands for null and for no prediction.
 

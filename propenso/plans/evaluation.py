@@ -6,8 +6,8 @@ from propenso import banking
 from propenso.banking import KEY, TARGET
 from propenso.functions.metrics import CELLS, PUBLISHED_NAMES, QUALITY_AS_TEXT
 from propenso.functions.sql import named
-from propenso.operators.evaluation import confusion, confusion_by_model, with_quality
-from propenso.operators.linear import classify_with_all, load_model, load_versions
+from propenso.operators.evaluation import confusion, confusion_by_model, lift_table, with_quality
+from propenso.operators.linear import LinearModel, classify_with_all, load_model, load_versions
 from propenso.operators.slots import name_slots
 from propenso.operators.splits import members
 from propenso.plans.profiling import record_run_profile
@@ -78,6 +78,16 @@ def quality_by_state(scored: DataFrame) -> DataFrame:
     return with_quality(confusion(labelled, TARGET, PREDICTED, by=["state_code"]))
 
 
+def evaluate_by_state(test_rows: DataFrame, model: LinearModel) -> DataFrame:
+    """Break a model's confusion counts and metrics down by state."""
+    return quality_by_state(model.score(test_rows, ["state_code", TARGET], PREDICTED))
+
+
+def lift_by_decile(test_rows: DataFrame, model: LinearModel) -> DataFrame:
+    """Show how many card holders each tenth of a model's ranking captures."""
+    return lift_table(model.score(test_rows, [KEY, TARGET]), TARGET, "probability", KEY)
+
+
 def compare_versions(features: DataFrame, split: DataFrame, models: DataFrame) -> DataFrame:
     """Every stored version's confusion counts and metrics on the test side of a split.
 

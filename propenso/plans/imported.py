@@ -12,7 +12,9 @@ from propenso.banking import INPUTS, KEY, TARGET
 from propenso.functions.metrics import CELLS, QUALITY, predicted_class
 from propenso.functions.sql import literal
 from propenso.operators.evaluation import compare_with_champion
+from propenso.operators.influence import reliance
 from propenso.operators.payloads import answer
+from propenso.operators.quantiles import medians
 from propenso.operators.registry import (
     Model,
     fetch_model,
@@ -30,6 +32,7 @@ from propenso.plans.evaluation import (
     SESSION_PREDICTIONS,
     publish_evaluation,
 )
+from propenso.plans.profiling import import_training_profile
 from propenso.plans.scoring import newest_linear_model
 from propenso.runtime import cached, concurrently, local_frame
 from propenso.sources.warehouse import Warehouse
@@ -69,6 +72,16 @@ def score_with_champion(
     )
 
 
+def champion_reliance(
+    warehouse: Warehouse, training_rows: DataFrame, test_rows: DataFrame
+) -> DataFrame:
+    """The test accuracy that the champion loses when an input is held at its training median."""
+    ensemble = champion(warehouse).usable()
+    spreads = medians(training_rows, sorted(ensemble.inputs))
+    typical = {name: float(s.median) for name, s in spreads.items() if s.median is not None}
+    return reliance(test_rows, ensemble, typical, TARGET)
+
+
 def score_with_all(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Score every row with every model, giving the key, the label and the answer, also as JSON."""
 
@@ -130,10 +143,18 @@ def evaluate_file(
     model_version: str,
     features: str = banking.TEST_VIEW,
     schema: str | None = None,
+    training_profile: str | None = None,
 ) -> DataFrame:
-    """Stage one model file and evaluate it, without deploying it."""
+    """Stage one model file and evaluate it, without deploying it.
+
+    `training_profile` is the path of the profile document that came with the model, if any. The
+    evaluation profile then uses its roles and edges, so that the two can be compared.
+    """
+    warehouse = warehouse.in_schema(schema)
     upload = read_model_file(warehouse.spark, path, model_id, model_version)
-    return evaluate_uploads(warehouse.in_schema(schema), upload, features)
+    if training_profile:
+        import_training_profile(warehouse, training_profile, model_version)
+    return evaluate_uploads(warehouse, upload, features)
 
 
 def evaluate_uploads(
@@ -171,22 +192,26 @@ def session_predictions(version: str) -> str:
     return f"{SESSION_PREDICTIONS}_{re.sub('[^0-9A-Za-z]', '_', version)}"
 
 
-def challenge_champion(warehouse: Warehouse, rows: DataFrame, files: DataFrame) -> DataFrame:
+def challenge_champion(
+    warehouse: Warehouse, test_rows: DataFrame, files: DataFrame, with_linear: bool = True
+) -> DataFrame:
     """Compare each usable file, and the newest logistic model, with the deployed champion.
 
     All of them score the rows in the same scan, so their predictions never have to be joined.
     """
     reigning, linear = concurrently(
-        warehouse.spark, lambda: champion(warehouse), lambda: newest_linear_model(warehouse)
+        warehouse.spark,
+        lambda: champion(warehouse),
+        lambda: newest_linear_model(warehouse) if with_linear else None,
     )
-    labelled = rows.where(banking.LABELLED)
+    labelled = test_rows.where(banking.LABELLED)
 
     def compare_portion(models: list[Model], is_first: bool) -> DataFrame:
         usable = [model for model in models if model.ensemble]
         ensembles = [model.usable() for model in (reigning, *usable)]
         scored, [to_beat, *probabilities] = with_probabilities(labelled, ensembles)
         kinds, versions = ["uploaded"] * len(usable), [model.version for model in usable]
-        if is_first:
+        if is_first and linear:
             kinds.append("linear")
             versions.append(linear.version)
             probabilities.append(linear.probability)

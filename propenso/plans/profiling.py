@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from propenso import banking
 from propenso.banking import TARGET
 from propenso.operators.latest import one_per_key
+from propenso.operators.linear import LinearModel
 from propenso.operators.profiles import Profile, Roles, stability_index
+from propenso.sources.files import Folder
 from propenso.sources.warehouse import Warehouse
 
 ROLES = Roles(
@@ -14,6 +16,7 @@ ROLES = Roles(
     categorical=[*banking.CATEGORICAL_INPUTS, TARGET],
     category_labels={TARGET: banking.TARGET_LABELS},
 )
+SCORE_ROLES = Roles(["probability", "prediction"], predictors=[], categorical=["prediction"])
 
 MONTH_START = "trunc(CAST(computed_at AS date), 'month') AS month_start"
 
@@ -27,20 +30,39 @@ def record_training_profile(
     return profile
 
 
+def import_training_profile(warehouse: Warehouse, path: str, model: str) -> Profile:
+    """Store the profile document that came with a model that was trained elsewhere."""
+    folder, separator, name = path.rpartition("/")
+    document = Folder(warehouse.spark, folder or separator or ".").read_json(name)
+    if document is None:
+        raise LookupError(f"there is no training profile at {path}")
+    profile = Profile.checked(document)
+    warehouse.reports(model).write_json("training_profile.json", profile.document)
+    return profile
+
+
 def stored_profile(warehouse: Warehouse, model: str, run: str = "training") -> Profile | None:
     """A model's training, evaluation or scoring profile, if one was recorded."""
     document = warehouse.reports(model).read_json(f"{run}_profile.json")
     return Profile(document) if document else None
 
 
+def training_profile(warehouse: Warehouse, model: str) -> Profile:
+    """A model's training profile, which must have been recorded."""
+    baseline = stored_profile(warehouse, model)
+    if baseline is None:
+        raise LookupError(f"{model} has no training profile; train it first")
+    return baseline
+
+
 def record_run_profile(
     warehouse: Warehouse, features: DataFrame, predictions: DataFrame, model: str, run: str
 ) -> Profile:
     """Store the profile of an evaluation or scoring run.
 
     `features` are the rows that got a prediction, and `predictions` hold the predicted class in the
-    target's column. Roles and edges come from the model's training profile. A model that was
-    trained elsewhere has none, and then the run's own ranges give the edges.
+    target's column. Roles and edges come from the model's training profile. If it was trained
+    elsewhere and came without one, the run's own ranges give the edges.
     """
     baseline = stored_profile(warehouse, model)
     roles = baseline.roles() if baseline else ROLES
@@ -54,3 +76,14 @@ def monthly_drift(updates: DataFrame, baseline: Profile) -> DataFrame:
     dated = updates.selectExpr("update_id", MONTH_START, *baseline.roles().features)
     drift = stability_index(one_per_key(dated, "update_id"), baseline, ["month_start"])
     return drift.withColumnRenamed("row_count", "updates")
+
+
+def prediction_drift(updates: DataFrame, training_rows: DataFrame, model: LinearModel) -> DataFrame:
+    """How far each month's probabilities and classes have moved from those of the training rows.
+
+    This tells whether drift in the inputs reaches the model's answers, long before labels could.
+    Rows that cannot be scored count as a bucket of their own.
+    """
+    baseline = Profile.of(model.score(training_rows, [], keep_unscored=True), SCORE_ROLES)
+    scored = model.score(updates, ["update_id", "computed_at"], keep_unscored=True)
+    return monthly_drift(scored, baseline)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from propenso.banking import KEY, TARGET
+from propenso.banking import KEY, LABELLED, TARGET
 from propenso.functions.metrics import PUBLISHED_NAMES, QUALITY, QUALITY_AS_TEXT, confusion_cells
 from propenso.functions.sql import named
-from propenso.operators.evaluation import confusion
+from propenso.operators import evaluation
 from propenso.operators.payloads import KEPT, with_class, with_probability
 from propenso.runtime import aggregate
 from propenso.sources.warehouse import Warehouse
@@ -13,6 +13,8 @@ from propenso.sources.warehouse import Warehouse
 REJECTS_TABLE = "scorer_rejects"
 METRICS_TABLE = "scorer_metrics"
 
+_MODEL = ["model_version"]
+
 
 def answers(scorer_log: DataFrame) -> DataFrame:
     """The log with each answer's class `y_pred` and its `outcome`."""
@@ -32,7 +34,27 @@ def legal_answers(scorer_log: DataFrame) -> DataFrame:
 
 def confusion_by_version(scorer_log: DataFrame) -> DataFrame:
     """The confusion counts of every model in the log, also of one without a usable answer."""
-    return confusion(answers(scorer_log), TARGET, "y_pred", by=["model_version"])
+    return evaluation.confusion(answers(scorer_log), TARGET, "y_pred", _MODEL)
+
+
+def threshold_curves(scorer_log: DataFrame) -> DataFrame:
+    """Each outside model's full ROC and precision-recall curves."""
+    return evaluation.threshold_curve(_judged(scorer_log), TARGET, "probability", _MODEL)
+
+
+def class_separation(scorer_log: DataFrame) -> DataFrame:
+    """How well each outside model's probabilities separate the classes, over all cut-offs."""
+    return evaluation.separation(_judged(scorer_log), TARGET, "probability", _MODEL)
+
+
+def best_cut_offs(scorer_log: DataFrame) -> DataFrame:
+    """The cut-off at which each outside model would have reached its best F1."""
+    return evaluation.best_threshold(_judged(scorer_log), TARGET, "probability", _MODEL)
+
+
+def check_calibration(scorer_log: DataFrame, bands: int = 10) -> DataFrame:
+    """Whether each outside model's probabilities come true as often as they claim."""
+    return evaluation.calibration(_judged(scorer_log), TARGET, "probability", _MODEL, bands)
 
 
 def set_rejects_aside(
@@ -63,6 +85,12 @@ def publish_metrics(
     return warehouse.table(metrics).replace(report, file_format="json")
 
 
+def judge_scorers(warehouse: Warehouse, scorer_log: DataFrame) -> DataFrame:
+    """Set outside scorers' unusable answers aside and publish each model's metrics."""
+    set_rejects_aside(warehouse, scorer_log)
+    return publish_metrics(warehouse, scorer_log)
+
+
 def daily_quality(scorer_log: DataFrame) -> DataFrame:
     """Per model and day: dropped and unlabelled answers, confusion counts and accuracy."""
     dated = answers(scorer_log).selectExpr("*", "CAST(scored_at AS date) AS score_date")
@@ -74,3 +102,7 @@ def daily_quality(scorer_log: DataFrame) -> DataFrame:
         **confusion_cells(TARGET, "y_pred"),
     )
     return counts.selectExpr("*", f"{QUALITY['accuracy']} AS accuracy")
+
+
+def _judged(scorer_log: DataFrame) -> DataFrame:
+    return probabilities(scorer_log.where(LABELLED))

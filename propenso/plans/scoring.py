@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from propenso import banking
 from propenso.banking import KEY, TARGET
+from propenso.operators.influence import strongest_reasons
 from propenso.operators.linear import LinearModel, find_model, load_model
 from propenso.operators.ordering import rank_descending, top_per_group
+from propenso.operators.statistics import means
 from propenso.plans.profiling import record_run_profile
 from propenso.plans.training import DEFAULT_VERSION, model_table_for
 from propenso.sources.warehouse import Warehouse
@@ -59,3 +61,16 @@ def rank_customers(features: DataFrame, model: LinearModel) -> DataFrame:
     ranked = rank_descending(scored, "probability", KEY, "propensity_rank")
     percent = f"int(100 * (propensity_rank - 1) DIV {max(ranked.total, 1)}) + 1"
     return ranked.rows.selectExpr("*", f"{percent} AS top_percent")
+
+
+def explain_predictions(
+    features: DataFrame, training_rows: DataFrame, model: LinearModel, reasons: int = 3
+) -> DataFrame:
+    """The inputs that raise each customer's propensity most above the average training row's."""
+    average = means(training_rows, list(model.coefficients))
+    return strongest_reasons(features, model, average, [KEY], reasons)
+
+
+def explain_unscored(features: DataFrame, model: LinearModel) -> DataFrame:
+    """The customers whom scoring leaves out, with the inputs that they lack."""
+    return model.explain_unscored(features, [KEY])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from propenso import banking
 from propenso.banking import KEY, TARGET, TEST, TRAIN
 from propenso.operators.splits import DEFAULT_SEED, assign_exact_split, assign_split, members
+from propenso.operators.statistics import compare_means
 from propenso.runtime import aggregate, concurrently, local_frame
 from propenso.sources.warehouse import Warehouse
 
@@ -116,3 +117,9 @@ def count_memberships(features: DataFrame, split: DataFrame) -> DataFrame:
         negatives=f"count_if({TARGET} = 0)",
         unlabelled=f"count({KEY}) - count_if({banking.LABELLED})",
     )
+
+
+def compare_sides(features: DataFrame, split: DataFrame) -> DataFrame:
+    """How far the train and test means of every input and of the label lie apart."""
+    sides = {"train": f"split_id = {TRAIN}", "test": f"split_id = {TEST}"}
+    return compare_means(features.join(split, KEY), [*banking.INPUTS, TARGET], sides)

@@ -16,6 +16,7 @@ from propenso.operators.design import Design
 from propenso.operators.evaluation import threshold_table
 from propenso.operators.linear import short_name
 from propenso.operators.logistic import Fit, fit_one
+from propenso.operators.selection import fit_by_group
 from propenso.plans.profiling import record_training_profile
 from propenso.runtime import cached, concurrently
 from propenso.sources.warehouse import Warehouse
@@ -39,6 +40,13 @@ def fit_propensity(rows: DataFrame, inputs: Sequence[str] = banking.INPUTS) -> F
         return fit_one(design)
 
 
+def fit_by_state(
+    training_rows: DataFrame, inputs: Sequence[str] = banking.LEAK_FREE_INPUTS, ridge: float = 1.0
+) -> DataFrame:
+    """Fit one penalised model per state, on inputs scaled to [0, 1]."""
+    return fit_by_group(training_rows, inputs, TARGET, "state_code", ridge)
+
+
 def train(
     warehouse: Warehouse,
     features: str = banking.TRAIN_VIEW,
@@ -86,7 +94,7 @@ def train(
 
 def train_new_version(
     warehouse: Warehouse,
-    rows: DataFrame,
+    training_rows: DataFrame,
     inputs: Sequence[str] = banking.LEAK_FREE_INPUTS,
     version: str | None = None,
 ) -> DataFrame:
@@ -99,7 +107,7 @@ def train_new_version(
     table = warehouse.table(model_table_for(version))
     if table.exists():
         raise ValueError(f"a version with the short name {short_name(version)} is already stored")
-    fit = fit_propensity(rows, inputs)
+    fit = fit_propensity(training_rows, inputs)
     model = fit.table(warehouse.spark).selectExpr(
         "*",
         f"bigint({fit.rows}) AS n",

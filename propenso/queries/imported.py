@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propenso.banking import INPUTS, REGISTRY, SNAPSHOT, TEST, UPLOADS, open_bank
+from propenso.banking import INPUTS, REGISTRY, SNAPSHOT, TEST, TRAIN, UPLOADS, open_bank
 from propenso.functions.sql import literal, named
 from propenso.operators.registry import fetch_model, newest_deployment, unpack_nodes
-from propenso.plans import imported
+from propenso.plans import deployment, imported
 from propenso.plans.evaluation import PREDICTED
 from propenso.plans.split import snapshot_side, snapshot_view
 
@@ -61,3 +61,15 @@ def champion_challenger(spark: SparkSession, sources: str) -> DataFrame:
     """Whether an uploaded model, or the newest logistic one, beats the deployed champion."""
     bank = open_bank(spark, sources)
     return imported.challenge_champion(bank, snapshot_side(bank, TEST), bank.read(UPLOADS))
+
+
+def model_promote(spark: SparkSession, sources: str) -> DataFrame:
+    """Test every upload against the champion, and deploy the best if it is clearly better."""
+    bank = open_bank(spark, sources)
+    return deployment.promote_best(bank, snapshot_side(bank, TEST), bank.read(UPLOADS))
+
+
+def imported_model_reliance(spark: SparkSession, sources: str) -> DataFrame:
+    """The test accuracy that the deployed champion loses without each of its inputs."""
+    bank = open_bank(spark, sources)
+    return imported.champion_reliance(bank, snapshot_side(bank, TRAIN), snapshot_side(bank, TEST))

@@ -124,5 +124,12 @@ def feature_drift(spark: SparkSession, sources: str) -> DataFrame:
     return profiling.monthly_drift(bank.read(UPDATES), snapshot_baseline(bank))
 
 
+def prediction_drift(spark: SparkSession, sources: str) -> DataFrame:
+    """How far the newest model's answers to each month's updates have moved since training."""
+    bank = open_bank(spark, sources)
+    updates, training_rows = bank.read(UPDATES), snapshot_side(bank, TRAIN)
+    return profiling.prediction_drift(updates, training_rows, newest_linear_model(bank))
+
+
 def _training_rows(spark: SparkSession, sources: str) -> DataFrame:
     return snapshot_side(open_bank(spark, sources), TRAIN)

@@ -1,5 +1,7 @@
 """The results of the profile queries in DuckDB SQL."""
 
+from collections.abc import Sequence
+
 from propenso.banking import CATEGORICAL_INPUTS, CONTINUOUS_INPUTS, TARGET
 from propenso.queries.shared_sql import (
     IN_BIN,
@@ -42,13 +44,20 @@ LABELLED_LEVELS = f"""
     FROM ({LEVEL_FREQUENCIES})"""
 
 
-def bucket_counts(rows: str, period: str = "NULL") -> str:
-    """The inputs of some rows counted on the training bins, by a `period` expression."""
+def bucket_counts(
+    rows: str,
+    period: str = "NULL",
+    training: str = TRAINING_ROWS,
+    continuous: Sequence[str] = CONTINUOUS_INPUTS,
+    categorical: Sequence[str] = CATEGORICAL_INPUTS,
+) -> str:
+    """Columns of some rows counted on the training bins, by a `period` expression."""
+    fitted = bins(f"WITH side AS {training} {cells_of('side', continuous)}", "column_name")
     select = f"SELECT {period} AS period, '{{0}}' AS column_name"
-    numbers = stacked(f"{select}, CAST({{0}} AS DOUBLE) AS x FROM counted", CONTINUOUS_INPUTS)
-    levels = stacked(f"{select}, CAST({{0}} AS VARCHAR) FROM counted", CATEGORICAL_INPUTS)
+    numbers = stacked(f"{select}, CAST({{0}} AS DOUBLE) AS x FROM counted", continuous)
+    levels = stacked(f"{select}, CAST({{0}} AS VARCHAR) FROM counted", categorical)
     return f"""(
-    WITH counted AS (FROM {rows}), training_bins AS {_BINS},
+    WITH counted AS (FROM {rows}), training_bins AS {fitted},
     buckets AS (
         SELECT period, v.column_name, CASE WHEN b.bin IS NOT NULL THEN CAST(b.bin AS VARCHAR)
             WHEN x < lowest THEN 'below' WHEN x IS NOT NULL THEN 'above' END AS bucket
@@ -73,18 +82,22 @@ def run_profile(predicted: str) -> str:
 SCORING_PROFILE = run_profile(f"(FROM {scored(NEWEST_UPDATES)} WHERE probability IS NOT NULL)")
 
 _MONTH = "CAST(date_trunc('month', computed_at) AS DATE)"
+_UPDATES = "(SELECT DISTINCT * FROM feature_updates)"
 MONTHLY_PROFILES = f"""
     SELECT period AS month_start, column_name, bucket, row_count
-    FROM {bucket_counts("(SELECT DISTINCT * FROM feature_updates)", _MONTH)}"""
+    FROM {bucket_counts(_UPDATES, _MONTH)}"""
+
 
-MONTHLY_DRIFT = f"""
-    WITH monthly AS ({MONTHLY_PROFILES}),
+def _drift(monthly: str, training: str) -> str:
+    """The stability index of monthly bucket counts against those of the training rows."""
+    return f"""
+    WITH monthly AS (SELECT period AS month_start, * EXCLUDE (period) FROM {monthly}),
     sizes AS (
         SELECT month_start, column_name, CAST(sum(row_count) AS BIGINT) AS updates
         FROM monthly GROUP BY ALL),
     expected AS (
         SELECT month_start, column_name, bucket, row_count
-        FROM sizes JOIN {bucket_counts(TRAINING_ROWS)} USING (column_name)),
+        FROM sizes JOIN {training} USING (column_name)),
     shares AS (
         SELECT month_start, column_name, updates, n,
             greatest(coalesce(m.row_count, 0) / updates, 0.0001) AS a,
@@ -93,3 +106,12 @@ MONTHLY_DRIFT = f"""
         JOIN sizes USING (month_start, column_name), (SELECT count(*) AS n FROM {TRAINING_ROWS}))
     SELECT month_start, column_name, updates, sum((a - t) * ln(a / t)) FILTER (n > 0) AS psi
     FROM shares GROUP BY ALL"""
+
+
+MONTHLY_DRIFT = _drift(bucket_counts(_UPDATES, _MONTH), bucket_counts(TRAINING_ROWS))
+
+_SCORES = (scored(TRAINING_ROWS), ["probability"], ["prediction"])
+MONTHLY_PREDICTION_DRIFT = _drift(
+    bucket_counts(scored(_UPDATES), _MONTH, *_SCORES),
+    bucket_counts(scored(TRAINING_ROWS), "NULL", *_SCORES),
+)

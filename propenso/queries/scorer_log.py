@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propenso.banking import KEY, LABELLED, SCORER_LOG, TARGET, open_bank
+from propenso.banking import KEY, SCORER_LOG, open_bank
 from propenso.functions.metrics import PUBLISHED_NAMES
 from propenso.operators import evaluation
 from propenso.plans import scorer_log
@@ -71,14 +71,22 @@ def metric_f1(spark: SparkSession, sources: str) -> DataFrame:
 
 def threshold_curve(spark: SparkSession, sources: str) -> DataFrame:
     """Each model's full ROC and precision-recall curves."""
-    answers = scorer_log.probabilities(_log(spark, sources).where(LABELLED))
-    return evaluation.threshold_curve(answers, TARGET, "probability", _MODEL)
+    return scorer_log.threshold_curves(_log(spark, sources))
 
 
 def roc_auc(spark: SparkSession, sources: str) -> DataFrame:
     """How well each model's probabilities separate card holders from others, over all cut-offs."""
-    answers = scorer_log.probabilities(_log(spark, sources).where(LABELLED))
-    return evaluation.separation(answers, TARGET, "probability", _MODEL)
+    return scorer_log.class_separation(_log(spark, sources))
+
+
+def best_thresholds(spark: SparkSession, sources: str) -> DataFrame:
+    """The cut-off that gives each model its best F1, with its counts and metrics there."""
+    return scorer_log.best_cut_offs(_log(spark, sources))
+
+
+def calibration_table(spark: SparkSession, sources: str) -> DataFrame:
+    """Each model's predicted and actual rates, and Brier score, in ten bands of probability."""
+    return scorer_log.check_calibration(_log(spark, sources))
 
 
 def _log(spark: SparkSession, sources: str) -> DataFrame:

@@ -90,3 +90,18 @@ CLASS_SEPARATION = f"""
         (rank_sum - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc,
         if(positives > 0 AND negatives > 0, gap, NULL) AS ks
     FROM sums JOIN gaps USING (model_version)"""
+
+BEST_THRESHOLDS = f"""
+    WITH steps AS (
+        SELECT model_version, threshold, tp, fp,
+            max(tp) OVER (PARTITION BY model_version) - tp AS fn,
+            max(fp) OVER (PARTITION BY model_version) - fp AS tn
+        FROM ({THRESHOLD_CURVES}))
+    FROM (SELECT *, {METRICS} FROM steps)
+    QUALIFY rank() OVER (PARTITION BY model_version ORDER BY f1_score DESC, threshold DESC) = 1"""
+
+CALIBRATION_BANDS = f"""
+    SELECT model_version, CAST(least(floor(probability * 10) + 1, 10) AS INT) AS band,
+        count(*) AS row_count, avg(probability) AS mean_probability,
+        avg(cc_acct_ind) AS actual_rate, avg((probability - cc_acct_ind) ** 2) AS brier_score
+    FROM {_RANKED} GROUP BY ALL"""

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propenso.banking import KEY, LINEAR_MODELS, SNAPSHOT, TARGET, TEST, open_bank
+from propenso.banking import KEY, LINEAR_MODELS, SNAPSHOT, TARGET, TEST, TRAIN, open_bank
 from propenso.operators.linear import short_name
 from propenso.plans import scoring
 from propenso.plans.evaluation import PREDICTED
 from propenso.plans.features import build_features, read_raw
 from propenso.plans.scoring import newest_linear_model
-from propenso.plans.split import on_side
+from propenso.plans.split import on_side, snapshot_side
 
 
 def score(spark: SparkSession, sources: str) -> DataFrame:
@@ -47,7 +47,14 @@ def score_from_raw(spark: SparkSession, sources: str) -> DataFrame:
 def unscored_rows(spark: SparkSession, sources: str) -> DataFrame:
     """The customers whom scoring leaves out, with the inputs that they lack."""
     bank = open_bank(spark, sources)
-    return newest_linear_model(bank).explain_unscored(bank.read(SNAPSHOT), [KEY])
+    return scoring.explain_unscored(bank.read(SNAPSHOT), newest_linear_model(bank))
+
+
+def prediction_reasons(spark: SparkSession, sources: str) -> DataFrame:
+    """The three inputs that raise each scored customer's propensity the most."""
+    bank = open_bank(spark, sources)
+    features, training_rows = bank.read(SNAPSHOT), snapshot_side(bank, TRAIN)
+    return scoring.explain_predictions(features, training_rows, newest_linear_model(bank))
 
 
 def top_prospects(spark: SparkSession, sources: str) -> DataFrame:

@@ -2,7 +2,14 @@
 
 from propenso.banking import INPUTS
 from propenso.queries.features_sql import CUSTOMER_FEATURES
-from propenso.queries.shared_sql import ALL_MODELS, NEWEST_MODEL, TEST_ROWS, scored, stacked
+from propenso.queries.shared_sql import (
+    ALL_MODELS,
+    NEWEST_MODEL,
+    TEST_ROWS,
+    TRAINING_ROWS,
+    scored,
+    stacked,
+)
 
 _SCORED = f"(FROM {scored('feature_snapshot')} WHERE probability IS NOT NULL)"
 
@@ -29,6 +36,22 @@ UNSCORED_CUSTOMERS = f"""
     FROM ({_GAPS}) JOIN linear_models USING (term)
     WHERE model_version = (SELECT model_version FROM {NEWEST_MODEL}) GROUP BY cust_id"""
 
+_DISTANCES = stacked(
+    """SELECT cust_id, probability, '{0}' AS term, {0} - (SELECT avg({0}) FROM training) AS distance
+    FROM customers""",
+    INPUTS,
+)
+STRONGEST_REASONS = f"""
+    WITH customers AS MATERIALIZED {_SCORED}, training AS MATERIALIZED {TRAINING_ROWS},
+    contributions AS (
+        SELECT cust_id, probability, term, coefficient * distance AS contribution
+        FROM ({_DISTANCES}) JOIN linear_models USING (term)
+        WHERE model_version = (SELECT model_version FROM {NEWEST_MODEL}))
+    SELECT cust_id, probability, CAST(row_number()
+        OVER (PARTITION BY cust_id ORDER BY contribution DESC, term) AS INT) AS place,
+        term AS "input", contribution
+    FROM contributions WHERE contribution > 0 QUALIFY place <= 3"""
+
 TOP_PROSPECTS = f"""
     SELECT cust_id, state_code, CAST(row_number()
         OVER (PARTITION BY state_code ORDER BY probability DESC, cust_id) AS INT) AS place,

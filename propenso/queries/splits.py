@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from propenso import banking
-from propenso.banking import KEY, SNAPSHOT, SNAPSHOT_SPLIT, TARGET, TEST, TRAIN, open_bank
+from propenso.banking import KEY, SNAPSHOT, SNAPSHOT_SPLIT, TEST, TRAIN, open_bank
 from propenso.operators.splits import assign_exact_split, assign_split
-from propenso.operators.statistics import compare_means
 from propenso.plans import split
 from propenso.runtime import union_all
 
@@ -60,6 +59,4 @@ def split_extend(spark: SparkSession, sources: str) -> DataFrame:
 def split_balance(spark: SparkSession, sources: str) -> DataFrame:
     """How far the train and test means of every input and of the label lie apart."""
     bank = open_bank(spark, sources)
-    rows = bank.read(SNAPSHOT).join(bank.read(SNAPSHOT_SPLIT), KEY)
-    sides = {"train": f"split_id = {TRAIN}", "test": f"split_id = {TEST}"}
-    return compare_means(rows, [*banking.INPUTS, TARGET], sides)
+    return split.compare_sides(bank.read(SNAPSHOT), bank.read(SNAPSHOT_SPLIT))

@@ -3,18 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from propenso import banking
-from propenso.banking import INPUTS, KEY, LEAK_FREE_INPUTS, TARGET, TRAIN, open_bank
-from propenso.operators import selection
-from propenso.operators.collinearity import Collinearity, component_table
+from propenso.banking import KEY, LEAK_FREE_INPUTS, TRAIN, open_bank
 from propenso.operators.splits import members
-from propenso.operators.statistics import screen_for_leakage
-from propenso.plans import training
+from propenso.plans import diagnostics, training
 from propenso.plans.end_to_end import run_all
 from propenso.plans.refresh import current_features
 from propenso.plans.split import snapshot_side, snapshot_view
 
-FOLDS = 5
-
 
 def train(spark: SparkSession, sources: str) -> DataFrame:
     """Run the training job and return the stored model, one row per term."""
@@ -39,22 +34,27 @@ def logistic_report(spark: SparkSession, sources: str) -> DataFrame:
 
 def collinearity_indices(spark: SparkSession, sources: str) -> DataFrame:
     """Condition indices and variance proportions of the training inputs."""
-    return component_table(spark, _collinearity(spark, sources).components())
+    return diagnostics.diagnose_collinearity(_training_rows(spark, sources))
 
 
 def near_dependencies(spark: SparkSession, sources: str) -> DataFrame:
     """The groups of training inputs that are nearly linearly dependent."""
-    return component_table(spark, _collinearity(spark, sources).dependencies()).drop("eigenvalue")
+    return diagnostics.find_dependencies(_training_rows(spark, sources))
 
 
 def collinearity_prune(spark: SparkSession, sources: str) -> DataFrame:
     """Which inputs to remove, and in what order, until no near dependency is left."""
-    return _collinearity(spark, sources).prune(spark)
+    return diagnostics.prune_inputs(_training_rows(spark, sources))
 
 
 def target_leakage_screen(spark: SparkSession, sources: str) -> DataFrame:
     """Check every numeric feature for giving the label away."""
-    return screen_for_leakage(_training_rows(spark, sources), banking.NUMERIC_FEATURES, TARGET)
+    return diagnostics.screen_leakage(_training_rows(spark, sources))
+
+
+def weight_of_evidence(spark: SparkSession, sources: str) -> DataFrame:
+    """Which ranges and levels of each input point to a card, and how telling the input is."""
+    return diagnostics.weigh_evidence(_training_rows(spark, sources))
 
 
 def logistic_retrain_no_leak(spark: SparkSession, sources: str) -> DataFrame:
@@ -68,24 +68,18 @@ def logistic_retrain_no_leak(spark: SparkSession, sources: str) -> DataFrame:
 
 def logistic_fit_by_state(spark: SparkSession, sources: str) -> DataFrame:
     """One penalised model per state, on inputs scaled to [0, 1]."""
-    rows = _training_rows(spark, sources)
-    return selection.fit_by_group(rows, LEAK_FREE_INPUTS, TARGET, "state_code")
+    return training.fit_by_state(_training_rows(spark, sources))
 
 
 def logistic_cross_validate(spark: SparkSession, sources: str) -> DataFrame:
     """Log loss and accuracy by five-fold cross-validation within the training rows."""
-    rows = _training_rows(spark, sources)
-    return selection.cross_validate(rows, INPUTS, TARGET, fold=f"pmod({KEY}, {FOLDS})")
+    return diagnostics.cross_validate(_training_rows(spark, sources))
 
 
 def logistic_backward_selection(spark: SparkSession, sources: str) -> DataFrame:
     """Shrink the model until every remaining input is significant at the 5% level."""
-    return selection.select_backward(_training_rows(spark, sources), LEAK_FREE_INPUTS, TARGET)
+    return diagnostics.select_inputs(_training_rows(spark, sources))
 
 
 def _training_rows(spark: SparkSession, sources: str) -> DataFrame:
     return snapshot_side(open_bank(spark, sources), TRAIN)
-
-
-def _collinearity(spark: SparkSession, sources: str) -> Collinearity:
-    return Collinearity.of(_training_rows(spark, sources), INPUTS, TARGET)

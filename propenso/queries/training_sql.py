@@ -1,6 +1,7 @@
-"""The one training diagnostic that SQL can state, in DuckDB SQL."""
+"""The training diagnostics that SQL can state, in DuckDB SQL."""
 
 from propenso.banking import NUMERIC_FEATURES
+from propenso.queries.profiles_sql import bucket_counts
 from propenso.queries.shared_sql import TRAINING_ROWS, stacked
 
 _PER_COLUMN = """SELECT '{0}' AS column_name, count(*) AS cnt,
@@ -14,3 +15,16 @@ LEAKAGE_SCREEN = f"""
     WITH labelled AS (FROM {TRAINING_ROWS} WHERE cc_acct_ind IN (0, 1))
     SELECT *, (nonzero_positives = 0) <> (nonzero_negatives = 0) AS one_sided
     FROM ({stacked(_PER_COLUMN, NUMERIC_FEATURES)})"""
+
+WEIGHTS_OF_EVIDENCE = f"""
+    WITH classes AS (
+        SELECT column_name, bucket, CAST(sum(row_count * period) AS BIGINT) AS positives,
+            CAST(sum(row_count * (1 - period)) AS BIGINT) AS negatives
+        FROM {bucket_counts(TRAINING_ROWS, "cc_acct_ind")} WHERE period IN (0, 1) GROUP BY ALL),
+    shares AS (
+        SELECT *, (2 * positives + 1) / sum(2 * positives + 1) OVER one_column AS p,
+            (2 * negatives + 1) / sum(2 * negatives + 1) OVER one_column AS q
+        FROM classes WINDOW one_column AS (PARTITION BY column_name))
+    SELECT * EXCLUDE (p, q), ln(p / q) AS weight,
+        sum((p - q) * ln(p / q)) OVER (PARTITION BY column_name) AS information_value
+    FROM shares"""

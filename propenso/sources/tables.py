@@ -127,10 +127,16 @@ class StoredTable:
         given rows are written, so the cost follows the change and not the table.
         """
         if len(self._live()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+            self.compact()
         layout = Layout(rows.schema.json(), key=key, newest_by=newest_by)
         return self._write(rows, layout, whole=False, batch=batch)
 
+    def compact(self) -> None:
+        """Fold all appends and upserts into one version. Applied batches stay on record."""
+        rows, live = self.read(), self._live()
+        if len(live) > 1:
+            self._write(rows, self._layout(live[-1]), whole=True, batch=None)
+
     def superseded(self) -> list[str]:
         """The folders whose data files are no longer read, for a retention job to clear."""
         versions = self._versions()

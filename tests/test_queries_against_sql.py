@@ -57,12 +57,14 @@ STATED_IN_SQL = {
     splits.split_counts: splits_sql.MEMBERSHIP_COUNTS,
     splits.split_balance: splits_sql.SIDE_BALANCE,
     training.target_leakage_screen: training_sql.LEAKAGE_SCREEN,
+    training.weight_of_evidence: training_sql.WEIGHTS_OF_EVIDENCE,
     scoring.score: scoring_sql.STORED_PREDICTIONS,
     scoring.logistic_score: scoring_sql.PREDICTIONS,
     scoring.logistic_score_labelled: scoring_sql.LABELLED_PREDICTIONS,
     scoring.model_by_version: scoring_sql.PREDICTIONS_OF_FIRST_MODEL,
     scoring.score_from_raw: scoring_sql.PREDICTIONS_FROM_RAW,
     scoring.unscored_rows: scoring_sql.UNSCORED_CUSTOMERS,
+    scoring.prediction_reasons: scoring_sql.STRONGEST_REASONS,
     scoring.top_prospects: scoring_sql.TOP_PROSPECTS,
     scoring.propensity_ranking: scoring_sql.PROPENSITY_RANKS,
     evaluation.evaluate: evaluation_sql.TEST_METRICS,
@@ -83,6 +85,8 @@ STATED_IN_SQL = {
     scorer_log.metric_f1: scorer_log_sql.F1_SCORE,
     scorer_log.threshold_curve: scorer_log_sql.THRESHOLD_CURVES,
     scorer_log.roc_auc: scorer_log_sql.CLASS_SEPARATION,
+    scorer_log.best_thresholds: scorer_log_sql.BEST_THRESHOLDS,
+    scorer_log.calibration_table: scorer_log_sql.CALIBRATION_BANDS,
     profiles.profile_statistics: profiles_sql.TRAINING_STATISTICS,
     profiles.profile_nulls: profiles_sql.NULL_COUNTS,
     profiles.profile_location: profiles_sql.LOCATION,
@@ -95,6 +99,7 @@ STATED_IN_SQL = {
     profiles.profile_categories: profiles_sql.LABELLED_LEVELS,
     profiles.profile_scoring: profiles_sql.SCORING_PROFILE,
     profiles.feature_drift: profiles_sql.MONTHLY_DRIFT,
+    profiles.prediction_drift: profiles_sql.MONTHLY_PREDICTION_DRIFT,
     streams.stream_transaction_ingest: streams_sql.LANDED_TRANSACTIONS,
     streams.stream_customer_activity: features_sql.ACTIVE_CUSTOMERS,
     streams.stream_score_upsert: streams_sql.LATEST_PREDICTIONS,

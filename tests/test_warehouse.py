@@ -65,6 +65,19 @@ def test_upserts(bank, frame, monkeypatch, pending, newest_by, expected):
     assert bool(table.superseded()) == (pending == 1)
 
 
+def test_compacting_keeps_rows_partitions_and_applied_batches(spark, bank):
+    table, rows = bank.table("numbers"), spark.range(0, 4, 1, 1).selectExpr("id % 2 AS odd", "id")
+    for batch in (0, 1):
+        table.append(rows, batch, partition_by=["odd"])
+    table.compact()
+    table.compact()
+    for batch in (1, 2):
+        table.append(rows, batch, partition_by=["odd"])
+    assert_rows(table.read(), rows.collect() * 3)
+    assert (table.batches(), len(table.superseded())) == ([0, 1, 2], 2)
+    assert all("/odd=" in path for path in table.read().inputFiles())
+
+
 def test_views_follow_their_tables_and_outlast_the_session(spark, bank):
     bank.table("numbers").replace(spark.range(4))
     bank.define_view("evens", "SELECT * FROM {source} WHERE id % 2 = 0", source="numbers")
