@@ -78,9 +78,10 @@ JOBS: dict[str, Callable] = {
     "retrain": training.train_new_version,
     "train-by-state": training.fit_by_state,
     "evaluate": evaluation.evaluate,
-    "evaluate-by-state": evaluation.evaluate_by_state,
+    "evaluate-segments": evaluation.evaluate_segments,
     "evaluate-versions": evaluation.compare_versions,
     "lift": evaluation.lift_by_decile,
+    "backtest": evaluation.backtest_prospects,
     "score": scoring.score,
     "prospects": scoring.best_prospects,
     "rank": scoring.rank_customers,
@@ -102,6 +103,7 @@ JOBS: dict[str, Callable] = {
     "separation": scorer_log.class_separation,
     "cut-offs": scorer_log.best_cut_offs,
     "calibration": scorer_log.check_calibration,
+    "shift": profiling.population_shift,
     "drift": profiling.monthly_drift,
     "prediction-drift": profiling.prediction_drift,
     "stream-transactions": transactions.ingest_transactions,

@@ -77,19 +77,20 @@ def strongest_reasons(
     and ties go to the first name. Each row is sorted within itself, so nothing is shuffled.
     """
     inputs = sorted(model.coefficients.keys() & means.keys())
-    negated = [
-        f"{literal(-model.coefficients[name])} * ({quoted(name)} - {literal(means[name])})"
+    pulls = [
+        f"{literal(model.coefficients[name])} * ({quoted(name)} - {literal(means[name])})"
         for name in inputs
-    ] or ["0D"]
-    entries = array(struct({"negated": value, "slot": str(at)}) for at, value in enumerate(negated))
-    kept = list(map(quoted, keep))
-    ranked = rows.where(model.scorable).selectExpr(
-        *kept,
-        f"{model.probability} AS probability",
-        f"slice(sort_array({entries}), 1, {count}) AS _reasons",
+    ]
+    # An array of doubles that cannot be null sorts several times faster than one of structs.
+    pulled = array(f"coalesce({pull}, 0D)" for pull in pulls or ["NULL"])
+    scored = rows.where(model.scorable).selectExpr(
+        *map(quoted, keep), f"{model.probability} AS probability", f"{pulled} AS _pulls"
     )
-    reasons = ranked.selectExpr(*kept, "probability", "posexplode(_reasons) AS (_at, _reason)")
-    raising = reasons.where("_reason.negated < 0").selectExpr("*", "_reason.slot")
-    return name_slots(raising, input=inputs).selectExpr(
-        *kept, "probability", "_at + 1 AS place", "input", "-_reason.negated AS contribution"
+    ranked = scored.selectExpr("*", f"slice(reverse(sort_array(_pulls)), 1, {count}) AS _top")
+    cells = ranked.selectExpr("*", "posexplode(_pulls) AS (slot, contribution)")
+    tied_before = "slot - size(array_remove(slice(_pulls, 1, slot), contribution))"
+    placed = cells.where("contribution > 0 AND array_contains(_top, contribution)").selectExpr(
+        "*", f"int(array_position(_top, contribution)) + {tied_before} AS place"
     )
+    reasons = name_slots(placed.where(f"place <= {count}"), input=inputs)
+    return reasons.selectExpr(*map(quoted, keep), "probability", "place", "input", "contribution")

@@ -21,6 +21,7 @@ MIN_HEAVY_ROWS = 100_000
 _MIN_SALTS = 256
 # A task's hash table of this many narrow rows takes about 200 MB.
 MAX_HASHED_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def left_join(
@@ -53,6 +54,11 @@ def look_up(
     return _join_salted(_dealt(many, key, heavy), _copied(one, key, heavy), key, prefixes)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether narrow rows are few enough to hand to every task, which makes salting needless."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
 def hashed_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     """Have a join hash these narrow rows, and sort neither side, if they are few enough.
 

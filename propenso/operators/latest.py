@@ -21,6 +21,18 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]
     )
 
 
+def not_outdated(
+    rows: DataFrame, rivals: DataFrame, key: Sequence[str], newest_by: Sequence[str]
+) -> DataFrame:
+    """The rows that no rival with their key exceeds in the `newest_by` columns.
+
+    Rivals must be unique by the key. None of their other columns is read.
+    """
+    order = struct({name: quoted(name) for name in newest_by})
+    met = rows.join(rivals.selectExpr(*map(quoted, key), f"{order} AS _rival"), list(key), "left")
+    return met.where(f"_rival IS NULL OR {order} >= _rival").selectExpr(*map(quoted, rows.columns))
+
+
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """One of each key's rows, which must be exact copies.
 

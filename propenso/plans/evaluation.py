@@ -1,5 +1,7 @@
 """Judging stored logistic models on labelled rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row
 
 from propenso import banking
@@ -11,6 +13,7 @@ from propenso.operators.linear import LinearModel, classify_with_all, load_model
 from propenso.operators.slots import name_slots
 from propenso.operators.splits import members
 from propenso.plans.profiling import record_run_profile
+from propenso.plans.refresh import UPDATE_ORDER, newest_updates
 from propenso.plans.training import MODEL_TABLE
 from propenso.runtime import cached, concurrently, local_frame
 from propenso.sources.scratch import in_portions
@@ -72,15 +75,16 @@ def publish_evaluation(
     return result
 
 
-def quality_by_state(scored: DataFrame) -> DataFrame:
-    """The confusion counts and metrics of scored rows in each state that has labelled ones."""
-    labelled = scored.where(banking.LABELLED)
-    return with_quality(confusion(labelled, TARGET, PREDICTED, by=["state_code"]))
+def quality_by_segment(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The confusion counts and metrics of scored rows in each segment that has labelled ones."""
+    return with_quality(confusion(scored.where(banking.LABELLED), TARGET, PREDICTED, by))
 
 
-def evaluate_by_state(test_rows: DataFrame, model: LinearModel) -> DataFrame:
-    """Break a model's confusion counts and metrics down by state."""
-    return quality_by_state(model.score(test_rows, ["state_code", TARGET], PREDICTED))
+def evaluate_segments(
+    test_rows: DataFrame, model: LinearModel, by: Sequence[str] = ("state_code",)
+) -> DataFrame:
+    """Break a model's metrics down by state or other features, to see whom it serves poorly."""
+    return quality_by_segment(model.score(test_rows, [*by, TARGET], PREDICTED), by)
 
 
 def lift_by_decile(test_rows: DataFrame, model: LinearModel) -> DataFrame:
@@ -88,6 +92,17 @@ def lift_by_decile(test_rows: DataFrame, model: LinearModel) -> DataFrame:
     return lift_table(model.score(test_rows, [KEY, TARGET]), TARGET, "probability", KEY)
 
 
+def backtest_prospects(features: DataFrame, updates: DataFrame, model: LinearModel) -> DataFrame:
+    """Show how many prospects in each tenth of a model's ranking went on to open a card.
+
+    Test rows tell only who holds a card already. Here customers are scored as they were without
+    one and judged by their newest labelled update; those without such an update do not count.
+    """
+    prospects = model.score(features.where(f"{TARGET} = 0"), [KEY])
+    outcomes = newest_updates(updates.where(banking.LABELLED).select(KEY, TARGET, *UPDATE_ORDER))
+    return lift_table(prospects.join(outcomes, KEY), TARGET, "probability", KEY)
+
+
 def compare_versions(features: DataFrame, split: DataFrame, models: DataFrame) -> DataFrame:
     """Every stored version's confusion counts and metrics on the test side of a split.
 

@@ -71,6 +71,11 @@ def record_run_profile(
     return profile
 
 
+def population_shift(features: DataFrame, baseline: Profile) -> DataFrame:
+    """Each input's stability index over a whole feature table, to see if a model suits it."""
+    return stability_index(features, baseline, by=[])
+
+
 def monthly_drift(updates: DataFrame, baseline: Profile) -> DataFrame:
     """Each input's stability index per month of updates, with repeated deliveries counted once."""
     dated = updates.selectExpr("update_id", MONTH_START, *baseline.roles().features)

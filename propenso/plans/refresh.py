@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ class RunningFeatures:
 
     Each row also keeps `last_load`, `last_posted_at` and the `running_sums` that its features
     derive from. A load is reduced to sums, which are added to those of the customers it touches,
-    so earlier loads are never read again.
+    so earlier loads are never read again. Customers and accounts stay as they were at the start.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -90,8 +90,7 @@ class RunningFeatures:
             last_posted_at="max(last_posted_at)",
         )
         current = self._features.read()
-        touched, known = concurrently(current.sparkSession, activity.count, accounts.count)
-        if touched > SWEEPING_SHARE * known:
+        if activity.count() > SWEEPING_SHARE * self._account_count:
             # Most rows change anyway, and merging in the rest now spares every reader that work.
             self._features.replace(_with_gains(current, gains, "left"), batch=load)
         else:
@@ -101,6 +100,10 @@ class RunningFeatures:
         """The current features."""
         return self._features.read().drop("running_sums")
 
+    @cached_property
+    def _account_count(self) -> int:
+        return self._accounts.read().count()
+
     def _record_activity(self, transactions: DataFrame, load: int) -> DataFrame:
         sums = sum_by_account(transactions, last_posted_at="max(posted_at)")
         if self._active.exists():

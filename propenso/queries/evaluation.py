@@ -10,10 +10,12 @@ from propenso.banking import (
     TARGET,
     TEST,
     TRAIN,
+    UPDATES,
     open_bank,
 )
 from propenso.operators import evaluation as measures
 from propenso.plans import evaluation
+from propenso.plans.scoring import newest_linear_model
 from propenso.plans.split import snapshot_view
 from propenso.queries.scoring import scored_side
 
@@ -32,7 +34,7 @@ def evaluate_linear_versions(spark: SparkSession, sources: str) -> DataFrame:
 
 def metrics_by_state(spark: SparkSession, sources: str) -> DataFrame:
     """The newest model's test metrics in each state."""
-    return evaluation.quality_by_state(scored_side(spark, sources, TEST))
+    return evaluation.quality_by_segment(scored_side(spark, sources, TEST), ["state_code"])
 
 
 def threshold_table(spark: SparkSession, sources: str) -> DataFrame:
@@ -43,3 +45,10 @@ def threshold_table(spark: SparkSession, sources: str) -> DataFrame:
 def lift_deciles(spark: SparkSession, sources: str) -> DataFrame:
     """How many card holders each tenth of the newest model's test ranking captures."""
     return measures.lift_table(scored_side(spark, sources, TEST), TARGET, "probability", KEY)
+
+
+def prospect_backtest(spark: SparkSession, sources: str) -> DataFrame:
+    """How many of the newest model's prospects, tenth by tenth, opened a card later on."""
+    bank = open_bank(spark, sources)
+    features, updates = bank.read(SNAPSHOT), bank.read(UPDATES)
+    return evaluation.backtest_prospects(features, updates, newest_linear_model(bank))

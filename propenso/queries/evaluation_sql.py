@@ -37,11 +37,13 @@ OUTCOMES_BY_THRESHOLD = f"""
             FROM range(20) steps(step) LEFT JOIN {_JUDGED_TRAINING} ON true)
         GROUP BY step)"""
 
-LIFT_BY_DECILE = f"""
+
+def _lift(judged: str) -> str:
+    return f"""
     WITH placed AS (
         SELECT *, row_number() OVER (ORDER BY probability DESC, cust_id) AS place,
             count(*) OVER () AS n
-        FROM {_JUDGED_TEST}),
+        FROM {judged}),
     deciles AS (
         SELECT CAST(10 * (place - 1) // n + 1 AS INT) AS decile, count(*) AS customers,
             count(*) FILTER (cc_acct_ind = 1) AS positives, avg(probability) AS mean_probability
@@ -51,3 +53,14 @@ LIFT_BY_DECILE = f"""
         sum(positives) OVER (ORDER BY decile) / nullif(sum(positives) OVER (), 0)
             AS cumulative_capture
     FROM deciles"""
+
+
+LIFT_BY_DECILE = _lift(_JUDGED_TEST)
+
+_LATER_LABELS = """(SELECT cust_id, cc_acct_ind FROM feature_updates WHERE cc_acct_ind IN (0, 1)
+    QUALIFY row_number() OVER (PARTITION BY cust_id ORDER BY computed_at DESC, update_id DESC) = 1)
+"""
+_FOLLOWED_PROSPECTS = f"""(SELECT cust_id, probability, later.cc_acct_ind
+    FROM {scored("feature_snapshot")} earlier JOIN {_LATER_LABELS} later USING (cust_id)
+    WHERE earlier.cc_acct_ind = 0 AND probability IS NOT NULL)"""
+OPENINGS_BY_DECILE = _lift(_FOLLOWED_PROSPECTS)

@@ -12,6 +12,7 @@ from propenso.operators.profiles import Profile, count_on_baseline
 from propenso.operators.statistics import describe, frequencies
 from propenso.plans import imported, profiling
 from propenso.plans.evaluation import PREDICTED
+from propenso.plans.features import build_features, read_raw
 from propenso.plans.refresh import newest_updates
 from propenso.plans.scoring import newest_linear_model
 from propenso.plans.split import snapshot_side
@@ -124,6 +125,15 @@ def feature_drift(spark: SparkSession, sources: str) -> DataFrame:
     return profiling.monthly_drift(bank.read(UPDATES), snapshot_baseline(bank))
 
 
+def population_shift(spark: SparkSession, sources: str) -> DataFrame:
+    """How far the customers in the raw tables differ from the snapshot's training rows."""
+    bank = open_bank(spark, sources)
+    features, baseline = concurrently(
+        spark, lambda: build_features(*read_raw(bank)), lambda: snapshot_baseline(bank)
+    )
+    return profiling.population_shift(features, baseline)
+
+
 def prediction_drift(spark: SparkSession, sources: str) -> DataFrame:
     """How far the newest model's answers to each month's updates have moved since training."""
     bank = open_bank(spark, sources)

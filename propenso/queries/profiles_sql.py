@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from propenso.banking import CATEGORICAL_INPUTS, CONTINUOUS_INPUTS, TARGET
+from propenso.queries.features_sql import CUSTOMER_FEATURES
 from propenso.queries.shared_sql import (
     IN_BIN,
     NEWEST_UPDATES,
@@ -115,3 +116,8 @@ MONTHLY_PREDICTION_DRIFT = _drift(
     bucket_counts(scored(_UPDATES), _MONTH, *_SCORES),
     bucket_counts(scored(TRAINING_ROWS), "NULL", *_SCORES),
 )
+
+_RAW_CUSTOMERS = bucket_counts(f"({CUSTOMER_FEATURES})", period="0")
+POPULATION_SHIFT = f"""
+    SELECT column_name, updates AS row_count, psi
+    FROM ({_drift(_RAW_CUSTOMERS, bucket_counts(TRAINING_ROWS))})"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from propenso.functions.sql import quoted
-from propenso.operators.latest import newest_per_key
+from propenso.operators.latest import newest_per_key, not_outdated
 from propenso.sources.files import Folder, escape_glob
 
 # Readers merge at most this many upserts; then they are folded into a whole version.
@@ -86,16 +86,17 @@ class StoredTable:
         if not live:
             raise LookupError(f"table {self.name} has not been written")
         layout = self._layout(live[-1])
-        key, newest_by = list(layout.key), layout.newest_by
+        key, order = list(layout.key), [*layout.newest_by, _VERSION]
         if not key or len(live) == 1:
             return self._scan(live, layout)
         base, changes = (self._scan(part, layout, _VERSION) for part in (live[:1], live[1:]))
-        changed = changes.select(*key)
-        if newest_by:
-            changes = changes.unionByName(base.join(changed, key, "left_semi"))
-        if newest_by or len(live) > 2:
-            changes = newest_per_key(changes, key, [*newest_by, _VERSION])
-        return changes.unionByName(base.join(changed, key, "left_anti")).drop(_VERSION)
+        newest = newest_per_key(changes, key, order) if len(live) > 2 else changes
+        if layout.newest_by:
+            kept = not_outdated(base, newest, key, order)
+            newest = not_outdated(newest, base, key, order)
+        else:
+            kept = base.join(changes.select(*key), key, "left_anti")
+        return newest.unionByName(kept).drop(_VERSION)
 
     def replace(
         self, rows: DataFrame, batch: int | None = None, file_format: str = "parquet"

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from propenso import banking
 from propenso.banking import KEY
-from propenso.operators.joins import heavy_keys, look_up
+from propenso.operators.joins import fits_broadcast, heavy_keys, look_up
 from propenso.plans.refresh import RunningFeatures
 from propenso.runtime import configured
 from propenso.sources.warehouse import Warehouse
@@ -36,8 +36,12 @@ def ingest_transactions(warehouse: Warehouse, interval: str | None = None) -> St
 
     def land(batch: DataFrame, number: int) -> None:
         owners = warehouse.read(banking.ACCOUNTS).select("acct_nbr", KEY)
+        if fits_broadcast(owners):
+            owners, heavy = owners.hint("broadcast"), []
+        else:
+            heavy = heavy_keys(batch, "acct_nbr")
         entries = first_deliveries(batch, "tran_id", ledger)
-        owned = look_up(entries, owners, "acct_nbr", heavy_keys(batch, "acct_nbr"), ("", "known"))
+        owned = look_up(entries, owners, "acct_nbr", heavy, ("", "known"))
         classified = owned.selectExpr(*batch.columns, KEY, status)
         ledger.append(classified, number, partition_by=["status"])
         if number == 0:

@@ -88,6 +88,11 @@ def test_a_file_that_scores_differently_is_refused(frame):
         model.verify_export(text.replace('coefficient="2.0"', 'coefficient="1.0"'), rows)
 
 
+def test_training_without_labels_says_so(spark, hollow):
+    with pytest.raises(ValueError, match="no labelled rows"):
+        boosted.train_boosted(spark, hollow)
+
+
 @pytest.mark.parametrize("rows", [[(1, 1), (2, 1)], [(5, 0), (5, 1)], [(None, 0)]])
 def test_one_class_or_no_signal_still_gives_a_usable_file(frame, rows):
     examples = frame("x double, y int", rows).coalesce(1)

@@ -122,7 +122,7 @@ def test_commands_build_on_each_other(spark, tiny, tmp_path, capsys):
     assert "psi" in run("drift")
     assert "mcfadden_r2" in run("show", "--table", f"{MODEL_TABLE}_rpt")
     assert "cumulative_capture" in run("lift")
-    assert "state_code" in run("evaluate-by-state")
+    assert "female_ind" in run("evaluate-segments", "--by", "state_code", "female_ind")
     run("prospects", "--features", SNAPSHOT, "--per-state", "1", "--save-as", "calls")
     assert open_bank(spark, tiny, str(tmp_path)).read("calls").where("place = 1").count() >= 7
     with pytest.raises(SystemExit, match="model version unknown is not stored"):

@@ -72,6 +72,7 @@ STATED_IN_SQL = {
     evaluation.metrics_by_state: evaluation_sql.METRICS_BY_STATE,
     evaluation.threshold_table: evaluation_sql.OUTCOMES_BY_THRESHOLD,
     evaluation.lift_deciles: evaluation_sql.LIFT_BY_DECILE,
+    evaluation.prospect_backtest: evaluation_sql.OPENINGS_BY_DECILE,
     scorer_log.score_payload_extract: scorer_log_sql.LEGAL_CLASSES,
     scorer_log.filter_valid_class: scorer_log_sql.ROWS_WITH_LEGAL_CLASS,
     scorer_log.json_extract: scorer_log_sql.EXTRACTED_FIELDS,
@@ -99,6 +100,7 @@ STATED_IN_SQL = {
     profiles.profile_categories: profiles_sql.LABELLED_LEVELS,
     profiles.profile_scoring: profiles_sql.SCORING_PROFILE,
     profiles.feature_drift: profiles_sql.MONTHLY_DRIFT,
+    profiles.population_shift: profiles_sql.POPULATION_SHIFT,
     profiles.prediction_drift: profiles_sql.MONTHLY_PREDICTION_DRIFT,
     streams.stream_transaction_ingest: streams_sql.LANDED_TRANSACTIONS,
     streams.stream_customer_activity: features_sql.ACTIVE_CUSTOMERS,

@@ -17,6 +17,7 @@ from propenso.banking import (
     UPDATES,
     open_bank,
 )
+from propenso.operators import joins
 from propenso.queries import features_sql, profiles_sql, streams_sql
 from propenso.queries.profiles import snapshot_baseline
 from propenso.streaming import monitoring, scoring, transactions
@@ -53,7 +54,10 @@ def interrupted(spark, awkward, tmp_path):
     return run
 
 
-def test_each_ledger_entry_lands_once(interrupted, awkward):
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["broadcast", "salted"])
+def test_each_ledger_entry_lands_once(interrupted, awkward, broadcast_rows, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "MIN_HEAVY_ROWS", 1)
     bank = interrupted(transactions.ingest_transactions, TRANSACTIONS, transactions.LEDGER)
     landed = streams_sql.LANDED_TRANSACTIONS
     for view, test in ((transactions.ACCEPTED_VIEW, "="), (transactions.QUARANTINE_VIEW, "<>")):
