@@ -112,6 +112,11 @@ SCHEMAS = {
 }
 
 
-def open_bank(spark: SparkSession, sources: str | None, root: str | None = None) -> Warehouse:
-    """A warehouse over the bank's input tables that stores under `root`, or in scratch space."""
-    return Warehouse(spark, root, sources, SCHEMAS)
+def open_bank(
+    spark: SparkSession, sources: str | None, root: str | None = None, buckets: int = 0
+) -> Warehouse:
+    """A warehouse over the bank's input tables that stores under `root`, or in scratch space.
+
+    With a number of `buckets`, the tables that hold one row per customer are bucketed alike.
+    """
+    return Warehouse(spark, root, sources, SCHEMAS, buckets=buckets)

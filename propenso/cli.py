@@ -44,10 +44,13 @@ def show(warehouse: Warehouse, table: str) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, table: str) -> DataFrame:
-    """Fold a table's appends and upserts into one version, and list the folders left unused."""
+    """Fold a table's appends and upserts into one version, while no other job writes to it.
+
+    Lists the folders whose data files are no longer read. Their marker files must stay.
+    """
     stored = warehouse.table(table)
     stored.compact()
-    return local_frame(warehouse.spark, zip(stored.superseded()), "unused_folder string")
+    return local_frame(warehouse.spark, zip(stored.superseded()), "superseded string")
 
 
 JOBS: dict[str, Callable] = {
@@ -103,6 +106,7 @@ JOBS: dict[str, Callable] = {
     "separation": scorer_log.class_separation,
     "cut-offs": scorer_log.best_cut_offs,
     "calibration": scorer_log.check_calibration,
+    "profile": profiling.record_training_profile,
     "shift": profiling.population_shift,
     "drift": profiling.monthly_drift,
     "prediction-drift": profiling.prediction_drift,
@@ -163,6 +167,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--warehouse", required=True, help="folder for tables, views and reports")
     parser.add_argument("--sources", help="folder of input tables; by default Spark's catalog")
+    parser.add_argument(
+        "--buckets", type=int, default=0, help="bucket the customer tables, to join them in place"
+    )
     parser.add_argument(
         "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
     )
@@ -184,7 +191,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("propenso").setLevel(logging.INFO)
     spark = build_session(settings=dict(pair.partition("=")[::2] for pair in options["conf"]))
-    bank = banking.open_bank(spark, options["sources"], options["warehouse"])
+    bank = banking.open_bank(spark, options["sources"], options["warehouse"], options["buckets"])
     try:
         result = _run(JOBS[options["job"]], bank.in_schema(options["schema"]), options)
     except (LookupError, ValueError, AnalysisException) as problem:
@@ -198,6 +205,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(*(f"{view}: {size} rows" for view, size in sizes.items()), sep="\n")
         case boosted.Delivery(path=path):
             print(path)
+        case Profile(num_rows=count):
+            print(f"{count} rows profiled")
 
 
 def _settable(job: Callable) -> list[inspect.Parameter]:

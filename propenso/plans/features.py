@@ -85,7 +85,7 @@ def store_features(
 ) -> DataFrame:
     """Build the feature table from the raw tables and store it in place of any earlier one."""
     warehouse = warehouse.in_schema(schema)
-    return warehouse.table(features).replace(build_features(*read_raw(warehouse)))
+    return warehouse.table(features).replace(build_features(*read_raw(warehouse)), bucket_by=KEY)
 
 
 def fit_customer_transform(warehouse: Warehouse, population: DataFrame, name: str) -> None:

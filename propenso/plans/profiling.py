@@ -22,10 +22,10 @@ MONTH_START = "trunc(CAST(computed_at AS date), 'month') AS month_start"
 
 
 def record_training_profile(
-    warehouse: Warehouse, rows: DataFrame, model: str, roles: Roles = ROLES
+    warehouse: Warehouse, training_rows: DataFrame, model: str, roles: Roles = ROLES
 ) -> Profile:
     """Profile a model's training rows and store the document that later runs are compared with."""
-    profile = Profile.of(rows, roles)
+    profile = Profile.of(training_rows, roles)
     warehouse.reports(model).write_json("training_profile.json", profile.document)
     return profile
 

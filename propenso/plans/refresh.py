@@ -60,18 +60,20 @@ class RunningFeatures:
                 )
             return
         warehouse = self._warehouse
-        raw_accounts = warehouse.read(banking.ACCOUNTS)
+
+        def store_accounts() -> DataFrame:
+            prepared = ACCOUNT_TRANSFORM.fit_apply(warehouse.read(banking.ACCOUNTS))
+            return self._accounts.replace(prepared, bucket_by="acct_nbr")
+
         customers, accounts = concurrently(
-            warehouse.spark,
-            lambda: describe(warehouse.read(banking.CUSTOMERS)),
-            lambda: self._accounts.replace(ACCOUNT_TRANSFORM.fit_apply(raw_accounts)),
+            warehouse.spark, lambda: describe(warehouse.read(banking.CUSTOMERS)), store_accounts
         )
         nothing = local_frame(warehouse.spark, [], banking.SCHEMAS[banking.TRANSACTIONS])
         idle = accounts.join(sum_by_account(nothing), "acct_nbr", "left")
         rows = customers.join(sum_by_customer(idle, weight="1L"), KEY, "left").selectExpr(
             "*", "int(NULL) AS last_load", "CAST(NULL AS timestamp_ntz) AS last_posted_at"
         )
-        self._features.replace(_with_features(rows, customers.columns))
+        self._features.replace(_with_features(rows, customers.columns), bucket_by=KEY)
 
     def applied_loads(self) -> list[int]:
         """The loads that the table includes."""
@@ -92,7 +94,7 @@ class RunningFeatures:
         current = self._features.read()
         if activity.count() > SWEEPING_SHARE * self._account_count:
             # Most rows change anyway, and merging in the rest now spares every reader that work.
-            self._features.replace(_with_gains(current, gains, "left"), batch=load)
+            self._features.replace(_with_gains(current, gains, "left"), batch=load, bucket_by=KEY)
         else:
             self._features.upsert(_with_gains(current, gains, "inner"), [KEY], batch=load)
 
@@ -183,7 +185,7 @@ def merge_updates(
     table = warehouse.table(features)
     if not table.exists():
         never_updated = ("bigint(NULL) AS update_id", "CAST(NULL AS timestamp_ntz) AS computed_at")
-        table.replace(warehouse.read(snapshot).selectExpr("*", *never_updated))
+        table.replace(warehouse.read(snapshot).selectExpr("*", *never_updated), bucket_by=KEY)
     newest = newest_updates(updates).selectExpr(KEY, *banking.FEATURES, "update_id", "computed_at")
     table.upsert(newest, [KEY], newest_by=UPDATE_ORDER)
     return table.read()

@@ -41,7 +41,8 @@ def score(
     """
     warehouse = warehouse.in_schema(schema)
     model, rows = stored_model(warehouse, model_version), warehouse.read(features)
-    stored = warehouse.table(predictions).replace(model.score(rows, [KEY], prediction=TARGET))
+    predicted = model.score(rows, [KEY], prediction=TARGET)
+    stored = warehouse.table(predictions).replace(predicted, bucket_by=KEY)
     scored = rows.where(model.scorable)
     record_run_profile(warehouse, scored, stored, model_table_for(model_version), "scoring")
     return stored

@@ -47,7 +47,8 @@ def store_split(
     table = warehouse.table(split)
     if not table.exists():
         draw = assign_exact_split if exact else assign_split
-        table.replace(draw(labelled(warehouse.read(features)), KEY, banking.SPLIT_SHARES, seed))
+        drawn = draw(labelled(warehouse.read(features)), KEY, banking.SPLIT_SHARES, seed)
+        table.replace(drawn, bucket_by=KEY)
     views = define_views(warehouse, features, split)
     counts = concurrently(warehouse.spark, *(view.count for view in views.values()))
     sizes = dict(zip(VIEWS.values(), counts))
@@ -98,6 +99,9 @@ def extend_split(
     earlier = table.read()
     newcomers = labelled(warehouse.read(features)).select(KEY).join(earlier, KEY, "left_anti")
     added = table.append(assign_split(newcomers, KEY, banking.SPLIT_SHARES, seed))
+    if warehouse.buckets:
+        # Rewriting the narrow split now spares every later job a shuffle.
+        table.compact()
     kept = earlier.selectExpr(KEY, "split_id AS previous_split_id", "split_id")
     return kept.unionByName(added, allowMissingColumns=True)
 

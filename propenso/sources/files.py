@@ -18,10 +18,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._new_path(path).getFileSystem(settings)
+        # Spark's catalog would look for a relative path in its own folder, not the working one.
+        if not self._new_path(path).isAbsolute():
+            path = self._fs.makeQualified(self._new_path(path)).toString()
+        self.path = path.rstrip("/")
 
     def locate(self, name: str) -> str:
         """The full path of an entry."""

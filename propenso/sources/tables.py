@@ -8,7 +8,7 @@ ever deleted. A table has one writer at a time.
 import json
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from propenso.functions.sql import quoted
 from propenso.operators.latest import newest_per_key, not_outdated
+from propenso.sources.buckets import read_bucketed, write_bucketed
 from propenso.sources.files import Folder, escape_glob
 
 # Readers merge at most this many upserts; then they are folded into a whole version.
@@ -57,6 +58,7 @@ class Layout:
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
     newest_by: Sequence[str] = ()
+    bucketing: tuple[str, int] | None = None
 
 
 class StoredTable:
@@ -66,9 +68,10 @@ class StoredTable:
     the first time, so a load or micro-batch can be replayed safely.
     """
 
-    def __init__(self, root: Folder, name: str, on_change: Callable[[], None] = lambda: None):
+    def __init__(self, root: Folder, name: str, buckets: int, on_change: Callable[[], None]):
         self.name = name
         self._root = root
+        self._buckets = buckets
         self._on_change = on_change
         self._finished: list[Version] = []
 
@@ -89,7 +92,8 @@ class StoredTable:
         key, order = list(layout.key), [*layout.newest_by, _VERSION]
         if not key or len(live) == 1:
             return self._scan(live, layout)
-        base, changes = (self._scan(part, layout, _VERSION) for part in (live[:1], live[1:]))
+        base = self._scan(live[:1], self._whole_layout(live), _VERSION)
+        changes = self._scan(live[1:], layout, _VERSION)
         newest = newest_per_key(changes, key, order) if len(live) > 2 else changes
         if layout.newest_by:
             kept = not_outdated(base, newest, key, order)
@@ -99,10 +103,19 @@ class StoredTable:
         return newest.unionByName(kept).drop(_VERSION)
 
     def replace(
-        self, rows: DataFrame, batch: int | None = None, file_format: str = "parquet"
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        file_format: str = "parquet",
+        bucket_by: str | None = None,
     ) -> DataFrame:
-        """Make these rows the whole table."""
-        return self._write(rows, Layout(rows.schema.json(), file_format), whole=True, batch=batch)
+        """Make these rows the whole table.
+
+        `bucket_by` names a unique key to bucket them by, if the warehouse uses buckets.
+        """
+        bucketing = (bucket_by, self._buckets) if bucket_by and self._buckets else None
+        layout = Layout(rows.schema.json(), file_format, bucketing=bucketing)
+        return self._write(rows, layout, whole=True, batch=batch)
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Store the rows unless the table exists, and return what the table holds."""
@@ -136,7 +149,7 @@ class StoredTable:
         """Fold all appends and upserts into one version. Applied batches stay on record."""
         rows, live = self.read(), self._live()
         if len(live) > 1:
-            self._write(rows, self._layout(live[-1]), whole=True, batch=None)
+            self._write(rows, self._whole_layout(live), whole=True, batch=None)
 
     def superseded(self) -> list[str]:
         """The folders whose data files are no longer read, for a retention job to clear."""
@@ -150,7 +163,11 @@ class StoredTable:
                     return self._scan([version], self._layout(version))
         last = max((version.number for version in self._versions()), default=0)
         version = Version(max(self._begun_after(last), default=last) + 1, whole, batch)
-        rows.write.partitionBy(*layout.partition_by).save(self._locate(version), layout.file_format)
+        path = self._locate(version)
+        if layout.bucketing:
+            write_bucketed(rows, path, *layout.bucketing)
+        else:
+            rows.write.partitionBy(*layout.partition_by).save(path, layout.file_format)
         self._root.write_json(f"{self.name}/{version.marker}", asdict(layout))
         self._on_change()
         return self._scan([version], layout)
@@ -158,9 +175,14 @@ class StoredTable:
     def _scan(self, versions: Sequence[Version], layout: Layout, *also: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(layout.schema))
         columns = [*map(quoted, schema.names), *also]
-        reader = self._root.spark.read.schema(schema.add(_VERSION, "long"))
-        paths = [escape_glob(self._locate(version)) for version in versions]
-        rows = reader.load(paths, layout.file_format, basePath=self._root.locate(self.name))
+        if layout.bucketing:
+            [version] = versions
+            rows = read_bucketed(self._root.spark, self._locate(version), schema, *layout.bucketing)
+            rows = rows.selectExpr("*", f"bigint({version.number}) AS {_VERSION}")
+        else:
+            reader = self._root.spark.read.schema(schema.add(_VERSION, "long"))
+            paths = [escape_glob(self._locate(version)) for version in versions]
+            rows = reader.load(paths, layout.file_format, basePath=self._root.locate(self.name))
         return rows.selectExpr(*columns)
 
     def _versions(self) -> list[Version]:
@@ -184,5 +206,9 @@ class StoredTable:
     def _layout(self, version: Version) -> Layout:
         return Layout(**self._root.read_json(f"{self.name}/{version.marker}"))
 
+    def _whole_layout(self, live: Sequence[Version]) -> Layout:
+        """The latest columns and key, with the buckets that only a whole version has."""
+        return replace(self._layout(live[-1]), bucketing=self._layout(live[0]).bucketing)
+
     def _locate(self, version: Version) -> str:
         return self._root.locate(f"{self.name}/{version.folder}")

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from threading import Lock
 from typing import Any
 from urllib.parse import quote
@@ -22,7 +22,8 @@ class Warehouse:
     A name is looked up among the session tables, the stored tables and views, the Parquet inputs
     in `sources` (`<name>.parquet`, a file or a folder), and last in Spark's catalog. Without a
     `root`, anything stored goes to a new folder in the shared scratch space. `declared` gives the
-    schemas of inputs, which spares inferring them and lets them be read as streams.
+    schemas of inputs, which spares inferring them and lets them be read as streams. With a number
+    of `buckets`, tables that are written with a key to bucket by can be joined without a shuffle.
     """
 
     def __init__(
@@ -32,8 +33,14 @@ class Warehouse:
         sources: str | None = None,
         declared: Mapping[str, str] | None = None,
         schema: str | None = None,
+        buckets: int = 0,
     ):
+        if buckets < 0:
+            raise ValueError(f"the number of buckets cannot be {buckets}")
+        if buckets and root and escape_glob(root) != root:
+            raise ValueError(f"Spark cannot keep buckets in a folder with wildcards: {root}")
         self.spark = spark
+        self.buckets = buckets
         self._folder = Folder(spark, root) if root else None
         self._folder_lock = Lock()
         self._sources = sources
@@ -59,7 +66,7 @@ class Warehouse:
             return self
         if schema not in self._schemas:
             root = self.folder.locate(_checked(schema))
-            part = Warehouse(self.spark, root, self._sources, self._declared, schema)
+            part = Warehouse(self.spark, root, self._sources, self._declared, schema, self.buckets)
             self._schemas[schema] = part
         return self._schemas[schema]
 
@@ -86,6 +93,7 @@ class Warehouse:
         # A pattern, unlike a plain path, may name a single file as well as a folder.
         pattern = f"{escape_glob(self._inputs.path)}/{{{_checked(name)}.parquet}}"
         reader = self.spark.readStream.schema(self._declared[name])
+        # By default Spark would skip a file that is a week older than the newest one.
         return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(pattern)
 
     def sql(self, query: str, args: dict[str, Any] | None = None, **tables: str) -> DataFrame:
@@ -95,7 +103,8 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """The handle through which a table is written."""
-        return StoredTable(self.folder, _checked(name), lambda: self._refresh_views(name))
+        on_change = partial(self._refresh_views, name)
+        return StoredTable(self.folder, _checked(name), self.buckets, on_change)
 
     def has_table(self, name: str) -> bool:
         """Whether a table of this name is stored here."""

@@ -64,10 +64,11 @@ def test_transactions_are_scanned_once_and_narrowly(bank, like_a_cluster):
     assert "memo" not in plan and "posted_at" not in plan
 
 
-@pytest.mark.parametrize("sweeping_share", [0, 9], ids=["rewritten", "upserted"])
-def test_loads_in_any_order_give_the_full_build(spark, awkward, sweeping_share, monkeypatch):
-    monkeypatch.setattr(refresh, "SWEEPING_SHARE", sweeping_share)
-    bank = open_bank(spark, awkward)
+@pytest.mark.parametrize("buckets", [0, 3])
+@pytest.mark.parametrize("sweeping", [0, 9], ids=["rewritten", "upserted"])
+def test_loads_in_any_order_give_the_full_build(spark, awkward, sweeping, buckets, monkeypatch):
+    monkeypatch.setattr(refresh, "SWEEPING_SHARE", sweeping)
+    bank = open_bank(spark, awkward, buckets=buckets)
     table = RunningFeatures(bank, FEATURE_TABLE)
     table.start()
     for load in (2, 0, 2, 1, 0):

@@ -13,6 +13,7 @@ from propenso.banking import (
     TARGET,
     TEST,
     TRAIN,
+    TRAIN_VIEW,
     open_bank,
 )
 from propenso.plans.end_to_end import run_all
@@ -24,7 +25,7 @@ from propenso.plans.training import MODEL_TABLE, model_table_for, train, train_n
 from propenso.queries import training
 from propenso.queries.features_sql import CUSTOMER_FEATURES
 from tests.support import brute_force as brute
-from tests.support.compare import assert_rows, records
+from tests.support.compare import assert_rows, plan_of, records
 from tests.support.faults import Stopped, stop_before_marking
 
 
@@ -111,6 +112,13 @@ def test_the_whole_chain_resumes_after_a_stop(spark, bank, tiny):
         assert stored_profile(restarted, MODEL_TABLE, run).num_rows > 0
 
 
+def test_with_buckets_the_chain_gives_the_same_and_joins_in_place(spark, regular, like_a_cluster):
+    bank = open_bank(spark, regular, buckets=4)
+    outcomes = run_all(bank)
+    assert "Exchange" not in plan_of(outcomes) + plan_of(bank.read(TRAIN_VIEW))
+    assert_rows(outcomes, run_all(open_bank(spark, regular)).collect())
+
+
 def test_commands_build_on_each_other(spark, tiny, tmp_path, capsys):
     def run(*command):
         cli.main(["--warehouse", str(tmp_path), "--sources", tiny, *command])

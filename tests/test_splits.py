@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from propenso.banking import FEATURE_TABLE, SNAPSHOT, SPLIT_TABLE, TEST_VIEW, TRAIN_VIEW
+from propenso.banking import FEATURE_TABLE, SNAPSHOT, SPLIT_TABLE, TEST_VIEW, TRAIN_VIEW, open_bank
 from propenso.operators.splits import assign_exact_split, assign_split
 from propenso.plans.split import extend_split, store_split
 from propenso.queries import splits
@@ -89,3 +89,12 @@ def test_extending_twice_changes_nothing(bank):
     extended = extend_split(bank, SNAPSHOT).drop("previous_split_id").collect()
     assert extend_split(bank, SNAPSHOT, seed=5).where("previous_split_id IS NULL").isEmpty()
     assert_rows(bank.read(SPLIT_TABLE), extended)
+
+
+def test_an_extended_split_keeps_its_buckets(spark, tiny, like_a_cluster):
+    bank = open_bank(spark, tiny, buckets=3)
+    bank.table(FEATURE_TABLE).replace(bank.read(SNAPSHOT), bucket_by="cust_id")
+    bank.table(SPLIT_TABLE).replace(bank.read("feature_split"), bucket_by="cust_id")
+    extended = extend_split(bank).drop("previous_split_id").collect()
+    assert_rows(store_split(bank).rows, extended)
+    assert "Exchange" not in plan_of(bank.read(TRAIN_VIEW))

@@ -8,7 +8,7 @@ import pytest
 from propenso.banking import open_bank
 from propenso.sources import tables
 from propenso.sources.scratch import checkpoint_root, materialize
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tests.support.faults import Stopped, stop_before_marking
 
 
@@ -78,6 +78,26 @@ def test_compacting_keeps_rows_partitions_and_applied_batches(spark, bank):
     assert all("/odd=" in path for path in table.read().inputFiles())
 
 
+def test_buckets_outlast_upserts_and_the_session(spark, tmp_path, like_a_cluster):
+    listed = spark.catalog.listTables()
+    table = open_bank(spark, None, str(tmp_path / "it's 100%"), buckets=3).table("squares")
+    table.replace(spark.range(20).selectExpr("id", "0L AS square"), bucket_by="id")
+    table.upsert(spark.range(10, 30).selectExpr("id", "id * id AS square"), ["id"], ["square"])
+    expected = [(n, n * n * (n >= 10)) for n in range(30)]
+    assert_rows(table.read(), expected)
+    table.compact()
+    reopened = open_bank(spark, None, str(tmp_path / "it's 100%")).read("squares")
+    assert_rows(reopened, expected)
+    assert "Exchange" not in plan_of(reopened.groupBy("id").count())
+    assert spark.catalog.listTables() == listed
+
+
+@pytest.mark.parametrize("root, buckets", [("/warehouse", -1), ("/warehouse [old]", 4)])
+def test_impossible_buckets_are_refused_before_any_work(spark, root, buckets):
+    with pytest.raises(ValueError, match="buckets"):
+        open_bank(spark, None, root, buckets)
+
+
 def test_views_follow_their_tables_and_outlast_the_session(spark, bank):
     bank.table("numbers").replace(spark.range(4))
     bank.define_view("evens", "SELECT * FROM {source} WHERE id % 2 = 0", source="numbers")
