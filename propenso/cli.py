@@ -63,6 +63,7 @@ JOBS: dict[str, Callable] = {
     "features": features.store_features,
     "details": features.detail_rows,
     "accounts": activity.describe_accounts,
+    "load": refresh.apply_load,
     "refresh": refresh.refresh_by_year,
     "backfill": refresh.backfill_year_ends,
     "merge-updates": refresh.merge_updates,
@@ -101,6 +102,7 @@ JOBS: dict[str, Callable] = {
     "inventory": imported.take_inventory,
     "reliance": imported.champion_reliance,
     "score-imported": imported.score_with_champion,
+    "score-registry": imported.score_with_all,
     "judge-scorers": scorer_log.judge_scorers,
     "curves": scorer_log.threshold_curves,
     "separation": scorer_log.class_separation,

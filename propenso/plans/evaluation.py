@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 
 from propenso import banking
 from propenso.banking import KEY, TARGET
-from propenso.functions.metrics import CELLS, PUBLISHED_NAMES, QUALITY_AS_TEXT
+from propenso.functions.metrics import CELLS, DEFAULT_THRESHOLD, PUBLISHED_NAMES, QUALITY_AS_TEXT
 from propenso.functions.sql import named
 from propenso.operators.evaluation import confusion, confusion_by_model, lift_table, with_quality
 from propenso.operators.linear import LinearModel, classify_with_all, load_model, load_versions
@@ -32,6 +32,7 @@ def evaluate(
     features: str = banking.TEST_VIEW,
     model_table: str = MODEL_TABLE,
     schema: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Evaluate the model in a table, or its newest version, and return one row of results.
 
@@ -43,7 +44,7 @@ def evaluate(
     rows = warehouse.read(features).where(model.scorable)
     columns = dict.fromkeys([KEY, TARGET, *banking.INPUTS, *model.coefficients])
     with cached(rows.selectExpr(*columns)) as scored:
-        predictions = model.score(scored, [KEY, TARGET], PREDICTED)
+        predictions = model.score(scored, [KEY, TARGET], PREDICTED, threshold)
         predictions = warehouse.keep_for_session(SESSION_PREDICTIONS, predictions)
         result = publish_evaluation(warehouse, scored, predictions, model_table)
     return local_frame(warehouse.spark, [result], f"{METRIC_FIELDS}, {CELL_FIELDS}")

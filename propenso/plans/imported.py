@@ -77,21 +77,22 @@ def champion_reliance(
 ) -> DataFrame:
     """The test accuracy that the champion loses when an input is held at its training median."""
     ensemble = champion(warehouse).usable()
-    spreads = medians(training_rows, sorted(ensemble.inputs))
+    with cached(training_rows.select(*sorted(ensemble.inputs))) as rows:
+        spreads = medians(rows, rows.columns)
     typical = {name: float(s.median) for name, s in spreads.items() if s.median is not None}
     return reliance(test_rows, ensemble, typical, TARGET)
 
 
-def score_with_all(rows: DataFrame, files: DataFrame) -> DataFrame:
+def score_with_all(features: DataFrame, registry: DataFrame) -> DataFrame:
     """Score every row with every model, giving the key, the label and the answer, also as JSON."""
 
     def score_portion(models: list[Model], _: bool) -> DataFrame:
-        scored, probabilities = with_probabilities(rows, [model.usable() for model in models])
+        scored, probabilities = with_probabilities(features, [model.usable() for model in models])
         cells = fan_out(scored, probabilities, [KEY, TARGET])
         return name_slots(cells, model_version=[model.version for model in models])
 
     probability, prediction = "double(value)", predicted_class("value")
-    return for_each_portion(files, INPUTS, score_portion).selectExpr(
+    return for_each_portion(registry, INPUTS, score_portion).selectExpr(
         "* EXCEPT (value)",
         f"{probability} AS probability",
         f"{prediction} AS prediction",

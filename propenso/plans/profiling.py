@@ -7,6 +7,7 @@ from propenso.banking import TARGET
 from propenso.operators.latest import one_per_key
 from propenso.operators.linear import LinearModel
 from propenso.operators.profiles import Profile, Roles, stability_index
+from propenso.runtime import cached
 from propenso.sources.files import Folder
 from propenso.sources.warehouse import Warehouse
 
@@ -89,6 +90,7 @@ def prediction_drift(updates: DataFrame, training_rows: DataFrame, model: Linear
     This tells whether drift in the inputs reaches the model's answers, long before labels could.
     Rows that cannot be scored count as a bucket of their own.
     """
-    baseline = Profile.of(model.score(training_rows, [], keep_unscored=True), SCORE_ROLES)
+    with cached(model.score(training_rows, [], keep_unscored=True)) as answers:
+        baseline = Profile.of(answers, SCORE_ROLES)
     scored = model.score(updates, ["update_id", "computed_at"], keep_unscored=True)
     return monthly_drift(scored, baseline)

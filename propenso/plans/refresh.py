@@ -116,6 +116,16 @@ class RunningFeatures:
         return self._active.upsert(sums, ["acct_nbr"], batch=load)
 
 
+def apply_load(
+    warehouse: Warehouse, transactions: DataFrame, load: int, features: str = banking.FEATURE_TABLE
+) -> DataFrame:
+    """Add some transactions to the feature table as one numbered load, unless it was applied."""
+    table = RunningFeatures(warehouse, features)
+    table.start()
+    table.apply(transactions, load)
+    return table.read()
+
+
 def refresh_by_year(warehouse: Warehouse, features: str = banking.FEATURE_TABLE) -> DataFrame:
     """Apply each posting year that the feature table lacks as one load, oldest first."""
     table = RunningFeatures(warehouse, features)

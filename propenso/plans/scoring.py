@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from propenso import banking
 from propenso.banking import KEY, TARGET
+from propenso.functions.metrics import DEFAULT_THRESHOLD
 from propenso.operators.influence import strongest_reasons
 from propenso.operators.linear import LinearModel, find_model, load_model
 from propenso.operators.ordering import rank_descending, top_per_group
@@ -33,15 +34,16 @@ def score(
     predictions: str = banking.PREDICTIONS,
     model_version: str = DEFAULT_VERSION,
     schema: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Score a feature table, replace the predictions table and record the scoring profile.
 
-    In the predictions the target's column holds the predicted class. Customers who lack one of the
-    model's inputs get no row and are not profiled.
+    In the predictions the target's column holds the predicted class, which is 1 from `threshold`
+    on. Customers who lack one of the model's inputs get no row and are not profiled.
     """
     warehouse = warehouse.in_schema(schema)
     model, rows = stored_model(warehouse, model_version), warehouse.read(features)
-    predicted = model.score(rows, [KEY], prediction=TARGET)
+    predicted = model.score(rows, [KEY], prediction=TARGET, threshold=threshold)
     stored = warehouse.table(predictions).replace(predicted, bucket_by=KEY)
     scored = rows.where(model.scorable)
     record_run_profile(warehouse, scored, stored, model_table_for(model_version), "scoring")

@@ -14,7 +14,7 @@ from propenso.operators.registry import Model, for_each_portion
 from propenso.operators.slots import of_slot
 from propenso.operators.trees import with_chosen_probability
 from propenso.plans.refresh import UPDATE_ORDER, newest_updates
-from propenso.plans.scoring import newest_linear_model
+from propenso.plans.scoring import newest_linear_model, stored_model
 from propenso.runtime import aggregate
 from propenso.sources.warehouse import Warehouse
 from propenso.streaming.feeds import first_deliveries, start
@@ -23,13 +23,19 @@ LATEST_PREDICTIONS = "latest_predictions"
 PREDICTION_HISTORY = "prediction_history"
 
 
-def keep_latest_predictions(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Score updates with the newest logistic model and keep each customer's newest prediction.
+def keep_latest_predictions(
+    warehouse: Warehouse, model_version: str | None = None, interval: str | None = None
+) -> StreamingQuery:
+    """Score updates with a logistic model and keep each customer's newest prediction.
 
-    An update that cannot be scored still replaces an older score, with nulls.
+    Without a version, the newest delivered model is used. An update that cannot be scored still
+    replaces an older score, with nulls.
     """
-    table = warehouse.table(LATEST_PREDICTIONS)
-    feed, model = warehouse.read_stream(banking.UPDATES), newest_linear_model(warehouse)
+    table, feed = warehouse.table(LATEST_PREDICTIONS), warehouse.read_stream(banking.UPDATES)
+    if model_version:
+        model = stored_model(warehouse, model_version)
+    else:
+        model = newest_linear_model(warehouse)
     scored = model.score(feed, [KEY, "update_id", "computed_at"], keep_unscored=True)
 
     def merge(batch: DataFrame, number: int) -> None:

@@ -7,7 +7,7 @@ import pytest
 
 from propenso.banking import open_bank
 from propenso.runtime import build_session, local_frame
-from tests.support.tables import awkward_tables, hollow_tables, write_tables
+from tests.support.tables import awkward_tables, hollow_tables, odd_model_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -48,6 +48,12 @@ def awkward(spark, tmp_path_factory, tiny) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), tiny, **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def odd_models(spark, tmp_path_factory, tiny) -> str:
+    tables = awkward_tables() | odd_model_tables()
+    return write_tables(tmp_path_factory.mktemp("odd_models"), tiny, **tables)
+
+
 @pytest.fixture(scope="session")
 def hollow(spark, tmp_path_factory, tiny) -> str:
     return write_tables(tmp_path_factory.mktemp("hollow"), tiny, **hollow_tables())

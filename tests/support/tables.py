@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from propenso import banking
+from propenso.operators.trees import Ensemble, Node
+from propenso.sources.pmml import NAMESPACE, write_model
 
 MODEL_TABLES = (banking.LINEAR_MODELS, banking.REGISTRY, banking.UPLOADS)
 
@@ -146,6 +148,37 @@ def awkward_tables() -> dict[str, list]:
     }
 
 
+def odd_model_tables() -> dict[str, list]:
+    """Model files with tied deployments, strange names, bare leaves and no default children."""
+
+    def file(*trees: list[Node]) -> bytes:
+        scaling = [("age_bins", 1.0, 0.0), ("ck_avg_bal", -0.5, 3.0)]
+        return write_model(Ensemble(trees, -0.25, 1.5), scaling, banking.TARGET).encode()
+
+    by_age = [Node(0, None, -7, 5, "age_bins", 1.0, 0.0, 3.0, True), Node(-7, 1.0), Node(5, -2.0)]
+    by_both = [Node(9, None, 4, 0, "ck_avg_bal", -0.5, 3.0, 3.0, False, False), Node(4, 0.5)]
+    by_both += by_age
+    direct = file(by_age).replace(b'field="scaled(age_bins)"', b'field="age_bins"')
+    without_namespace = file(by_both).replace(f' xmlns="{NAMESPACE}"'.encode(), b"")
+    earlier, later = datetime(2025, 1, 6), datetime(2025, 4, 2)
+    return {
+        banking.REGISTRY: [
+            ("leaf", "cards", file([Node(0, 0.25)]), earlier),
+            ("-direct", "it's other", direct, earlier),
+            ("z-1", "cards", without_namespace, later),
+            ("é-1-2", "cards", file(by_both, [Node(3, 0.0)], by_age), later),
+        ],
+        # The last three uploads are deliberately corrupted.
+        banking.UPLOADS: [
+            ("new/1", "cards", file(by_age, by_both)),
+            ("leaf only", "", file([Node(1, -3.0)])),
+            ("empty", "cards", b""),
+            ("not text", "cards", bytes(range(256))),
+            ("stranger", "cards", file(by_age).replace(b"age_bins", b"shoe_size")),
+        ],
+    }
+
+
 def hollow_tables() -> dict[str, list]:
     """Tables in which every column that may be null is null throughout."""
     moment = datetime(2025, 3, 1)

@@ -13,6 +13,7 @@ from propenso.queries.shared_sql import TEST_ROWS, TRAINING_ROWS
 from propenso.sources.pmml import read_model
 from tests.support.brute_force import ModelFile, area_under_curve
 from tests.support.compare import assert_rows, records
+from tests.support.tables import write_tables
 
 SMALL = BoostingSettings(trees=3)
 
@@ -38,6 +39,22 @@ def test_tuning_without_the_leak_still_separates(spark, regular):
     assert area_under_curve([row[1:3] for row in predictions]) >= 0.75
 
 
+@pytest.mark.parametrize("query", [boosted.train_boosted, boosted.boosted_tune_no_leak])
+def test_a_rule_with_nulls_is_learned_from_the_training_rows_alone(spark, tmp_path, query):
+    def holds(row):
+        return int(row["age_bins"] is None or (row["age_bins"] > 5 and row["ck_avg_bal"] > 0))
+
+    ages, money = (None, 1, 4, 6, 10), (-1e9, 0.0, 0.5e9)
+    rows = [{"cust_id": n, "age_bins": ages[n % 5], "ck_avg_bal": money[n % 3]} for n in range(300)]
+    # The test rows outnumber the training rows and contradict them, or have no label.
+    training = [row | {TARGET: holds(row)} for row in rows[:120]]
+    testing = [row | {TARGET: 1 - holds(row)} for row in rows[120:290]] + rows[290:]
+    split = [(n, TRAIN if n < 120 else TEST) for n in range(310)]
+    folder = write_tables(tmp_path, feature_snapshot=training + testing, feature_split=split)
+    classes = query(spark, folder).selectExpr("cust_id", "int(probability >= 0.5)")
+    assert_rows(classes, [(row["cust_id"], holds(row)) for row in testing])
+
+
 def test_the_exported_file_stands_alone(spark, regular):
     [(target, train_rows, text)] = boosted.model_export(spark, regular).collect()
     rows, file = labelled_training_rows(regular), ModelFile(text.encode())

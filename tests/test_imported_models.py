@@ -19,8 +19,9 @@ from tests.support.brute_force import ModelFile
 from tests.support.compare import assert_rows, connect, plan_of, records
 
 on_real_and_odd_rows = pytest.mark.parametrize(
-    "folder", ["tiny", "awkward", "empty"], indirect=True
+    "folder", ["tiny", "awkward", "odd_models", "empty"], indirect=True
 )
+on_real_and_odd_files = pytest.mark.parametrize("folder", ["tiny", "odd_models"], indirect=True)
 
 STUMP = Ensemble(
     [[Node(1, None, 2, 3, "age_bins", 0.5, -0.5, 1.5, False, True), Node(2, -1.0), Node(3, 0.25)]],
@@ -103,9 +104,10 @@ def test_trees_with_hundreds_of_leaves_or_only_one(frame):
     assert_rows(log_odds, [(x, x / 100, 7.0) for x in range(401)])
 
 
-def test_node_table(spark, tiny):
+@on_real_and_odd_files
+def test_node_table(spark, folder):
     expected = []
-    for model in deployed(tiny):
+    for model in deployed(folder):
         for tree_id, root in enumerate(model["file"].roots):
             for node in root.iter("Node"):
                 key = (model["model_version"], tree_id, int(node.get("id")))
@@ -117,14 +119,15 @@ def test_node_table(spark, tiny):
                 comparison = float(test.get("value")), test.get("operator") == "lessOrEqual"
                 branch = (int(left), int(right), *model["file"].field(test), *comparison)
                 expected.append((*key, None, *branch, default and default == left))
-    assert_rows(imported.imported_model_nodes(spark, tiny), expected, tolerance=0)
+    assert_rows(imported.imported_model_nodes(spark, folder), expected, tolerance=0)
 
 
-def test_inventory(spark, tiny):
+@on_real_and_odd_files
+def test_inventory(spark, folder):
     def depth(node):
         return max((1 + depth(child) for child in node.findall("Node")), default=0)
 
-    models, expected = deployed(tiny), []
+    models, expected = deployed(folder), []
     newest_of_id = {model["model_id"]: model for model in models}
     for model in models:
         file, version = model["file"], model["model_version"]
@@ -135,16 +138,17 @@ def test_inventory(spark, tiny):
             + (len(file.roots), model["model"].count(b" score="), max(map(depth, file.roots)))
             + (len({file.field(test)[0] for test in tests}),)
         )
-    assert_rows(imported.registry_inventory(spark, tiny), expected)
+    assert_rows(imported.registry_inventory(spark, folder), expected)
 
 
-def test_staging_describes_every_upload(spark, tiny):
+@on_real_and_odd_files
+def test_staging_describes_every_upload(spark, folder):
     expected = [
         (version, model_id, len(data), hashlib.sha256(data).hexdigest(), is_usable(data), False)
-        for version, model_id, data in map(dict.values, records(tiny, "FROM model_files"))
+        for version, model_id, data in map(dict.values, records(folder, "FROM model_files"))
     ]
     assert {row[4] for row in expected} == {False, True}
-    assert_rows(imported.model_stage(spark, tiny), expected)
+    assert_rows(imported.model_stage(spark, folder), expected)
     assert spark.table(STAGED_MODELS).count() == len(expected)
 
 

@@ -39,7 +39,9 @@ def test_reasons_raise_the_odds_and_ties_go_to_the_first_name(frame):
     assert strongest_reasons(rows, LinearModel(1.0, {}), {}, ["k"], 2).isEmpty()
 
 
-@pytest.mark.parametrize("folder", ["tiny", "awkward", "hollow", "empty"], indirect=True)
+@pytest.mark.parametrize(
+    "folder", ["tiny", "awkward", "odd_models", "hollow", "empty"], indirect=True
+)
 def test_reliance_equals_rescoring_with_each_input_replaced(spark, folder):
     newest = records(folder, "FROM model_registry ORDER BY deployed_at, model_version")[-1]
     file, training = ModelFile(newest["model"]), records(folder, TRAINING_ROWS)

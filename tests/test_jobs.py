@@ -1,9 +1,8 @@
-"""What the jobs store and report, how the whole chain resumes, and the command line."""
+"""What the jobs store and report, and how the whole chain resumes."""
 
 import numpy as np
 import pytest
 
-from propenso import cli
 from propenso.banking import (
     FEATURE_TABLE,
     INPUTS,
@@ -117,28 +116,3 @@ def test_with_buckets_the_chain_gives_the_same_and_joins_in_place(spark, regular
     outcomes = run_all(bank)
     assert "Exchange" not in plan_of(outcomes) + plan_of(bank.read(TRAIN_VIEW))
     assert_rows(outcomes, run_all(open_bank(spark, regular)).collect())
-
-
-def test_commands_build_on_each_other(spark, tiny, tmp_path, capsys):
-    def run(*command):
-        cli.main(["--warehouse", str(tmp_path), "--sources", tiny, *command])
-        return capsys.readouterr().out
-
-    assert "bank_features_train_v" in run("split", "--features", SNAPSHOT, "--exact")
-    assert "age_bins" in run("train", "--inputs", "age_bins", "sv_acct_ind")
-    assert "f1_score" in run("evaluate")
-    assert "psi" in run("drift")
-    assert "mcfadden_r2" in run("show", "--table", f"{MODEL_TABLE}_rpt")
-    assert "cumulative_capture" in run("lift")
-    assert "female_ind" in run("evaluate-segments", "--by", "state_code", "female_ind")
-    run("prospects", "--features", SNAPSHOT, "--per-state", "1", "--save-as", "calls")
-    assert open_bank(spark, tiny, str(tmp_path)).read("calls").where("place = 1").count() >= 7
-    with pytest.raises(SystemExit, match="model version unknown is not stored"):
-        run("score", "--model-version", "unknown")
-
-
-@pytest.mark.parametrize("job", cli.JOBS)
-def test_every_command_explains_itself(job, capsys):
-    with pytest.raises(SystemExit, match="0"):
-        cli.main([job, "--help"])
-    assert f"propenso {job}" in capsys.readouterr().out

@@ -28,6 +28,7 @@ from propenso.queries import (
 )
 from propenso.runtime import concurrently
 from tests.support.compare import assert_matches_sql
+from tests.support.faults import lose_executor_data
 
 STATED_IN_SQL = {
     features.customer_features: features_sql.CUSTOMER_FEATURES,
@@ -137,3 +138,13 @@ def test_query_matches_its_sql(spark, query, regular, awkward, hollow, empty):
         assert_matches_sql(query(spark, folder), folder, STATED_IN_SQL[query])
 
     concurrently(spark, *(partial(check, folder) for folder in (regular, awkward, hollow, empty)))
+
+
+@pytest.mark.parametrize(
+    "query", [scoring.propensity_ranking, scorer_log.threshold_curve, tables.sink_temporary]
+)
+def test_results_built_in_steps_outlive_the_executors(spark, query, awkward, like_a_cluster):
+    result = query(spark, awkward)
+    result.collect()
+    lose_executor_data(spark)
+    assert_matches_sql(result, awkward, STATED_IN_SQL[query])

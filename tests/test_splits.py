@@ -10,6 +10,7 @@ from propenso.operators.splits import assign_exact_split, assign_split
 from propenso.plans.split import extend_split, store_split
 from propenso.queries import splits
 from tests.support.compare import assert_rows, plan_of, records
+from tests.support.tables import write_tables
 
 
 def labels_of(folder):
@@ -74,10 +75,19 @@ def test_a_stored_split_outlasts_changed_features(spark, bank):
     assert sum(second.view_sizes.values()) == features.read().count()
 
 
-def test_extending_adds_only_the_new_customers(spark, regular):
-    earlier = dict(map(dict.values, records(regular, "FROM feature_split")))
-    labels = labels_of(regular)
-    rows = splits.split_extend(spark, regular).collect()
+@pytest.fixture
+def stale_split(spark, tmp_path):
+    """A made-up split that lacks most customers and lists some who left or have no label."""
+    snapshot = [{"cust_id": n, "cc_acct_ind": (0, 1, None)[n % 3]} for n in range(-200, 400)]
+    split = [(n, 1 + n % 2) for n in range(350, 420)]
+    return write_tables(tmp_path, feature_snapshot=snapshot, feature_split=split)
+
+
+@pytest.mark.parametrize("folder", ["regular", "stale_split"], indirect=True)
+def test_extending_adds_only_the_new_customers(spark, folder):
+    earlier = dict(map(dict.values, records(folder, "FROM feature_split")))
+    labels = labels_of(folder)
+    rows = splits.split_extend(spark, folder).collect()
     assert sorted(row.cust_id for row in rows) == sorted(earlier | labels)
     assert all(previous == earlier.get(key) for key, previous, _ in rows)
     assert all(previous in (None, side) for _, previous, side in rows)
