@@ -15,7 +15,7 @@ from propenso.functions.sql import array, literal, quoted
 from propenso.operators.scaling import MinMaxScaling
 from propenso.operators.splits import split_id
 from propenso.operators.trees import Ensemble, Node, with_probabilities
-from propenso.runtime import aggregate, concurrently
+from propenso.runtime import aggregate, concurrently, over_all_cores
 from propenso.sources.pmml import Field, read_model, write_model
 from propenso.sources.scratch import checkpoint
 
@@ -78,9 +78,11 @@ def fit_boosted(
     rows: DataFrame, inputs: Sequence[str], label: str, candidates: Sequence[BoostingSettings]
 ) -> list[BoostedModel]:
     """Train one model per candidate, side by side, on rows with a 0/1 label; inputs may be null."""
-    scaling = MinMaxScaling.fit(rows, inputs)
+    scaling, spread = concurrently(
+        rows.sparkSession, lambda: MinMaxScaling.fit(rows, inputs), lambda: over_all_cores(rows)
+    )
     # Training runs a job per tree level. Each would carry, and might repeat, the rows' whole plan.
-    examples = checkpoint(_with_vector(rows, scaling).select("_vector", label))
+    examples = checkpoint(_with_vector(spread, scaling).select("_vector", label))
     if examples.isEmpty():
         raise ValueError("there are no labelled rows to train on")
 
