@@ -65,6 +65,7 @@ JOBS: dict[str, Callable] = {
     "accounts": activity.describe_accounts,
     "load": refresh.apply_load,
     "refresh": refresh.refresh_by_year,
+    "restate": refresh.restate,
     "backfill": refresh.backfill_year_ends,
     "merge-updates": refresh.merge_updates,
     "split": split.store_split,

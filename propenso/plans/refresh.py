@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,51 +29,62 @@ CURRENT_TABLE = "current_features"
 HISTORY_TABLE = "bank_features_history"
 # A load that touches more than this share of the accounts is merged in by rewriting the table.
 SWEEPING_SHARE = 0.5
+# After this many loads, their stored sums are folded into one row per account.
+LOADS_PER_FOLD = 16
 
-_LATEST = ("last_load", "last_posted_at")
+_LATEST = {"last_load": "max(last_load)", "last_posted_at": "max(last_posted_at)"}
+_ACCOUNT_TOTALS = {name: f"sum({name})" for name in ACCOUNT_SUMS}
 
 
 class RunningFeatures:
     """A stored feature table that takes in transactions one numbered load at a time.
 
     Each row also keeps `last_load`, `last_posted_at` and the `running_sums` that its features
-    derive from. A load is reduced to sums, which are added to those of the customers it touches,
-    so earlier loads are never read again. Customers and accounts stay as they were at the start.
+    derive from. A load is reduced to sums per account, which are stored and added to those of the
+    customers it touches, so earlier loads are never read again.
+
+    `describe` turns the customer table into the key and any columns to carry along.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        describe: Callable[[DataFrame], DataFrame] = prepare_customers,
+    ):
         self._warehouse = warehouse
+        self._describe = describe
         self._features = warehouse.table(name)
         self._accounts = warehouse.table(f"{name}_accounts")
-        self._active = warehouse.table(f"{name}_active_accounts")
+        self._sums = warehouse.table(f"{name}_account_sums")
+        if self._features.exists() and "running_sums" not in self._features.read().columns:
+            raise ValueError(f"{name} was built in one go and cannot take loads; use another name")
+
+    def start(self) -> None:
+        """Store every customer as they are before any transaction, unless that was done before."""
+        if not self._features.exists():
+            self.restate()
 
-    def start(self, describe: Callable[[DataFrame], DataFrame] = prepare_customers) -> None:
-        """Store every customer as they are before any transaction, unless that was done before.
+    def restate(self) -> None:
+        """Rebuild all rows from today's customers and accounts and the loads applied so far.
 
-        `describe` turns the customer table into the key and any columns to carry along.
+        Until then, loads meet the customers and accounts of the last restatement. The entries of
+        an account that was not yet known are not lost: they count from here on.
         """
-        if self._features.exists():
-            if "running_sums" not in self._features.read().columns:
-                raise ValueError(
-                    f"{self._features.name} was built in one go and cannot take loads; "
-                    "choose another table name"
-                )
-            return
+        if unfinished := set(self._sums.batches()) - set(self.applied_loads()):
+            raise ValueError(f"load {min(unfinished)} was stopped halfway; apply it again first")
         warehouse = self._warehouse
 
         def store_accounts() -> DataFrame:
             prepared = ACCOUNT_TRANSFORM.fit_apply(warehouse.read(banking.ACCOUNTS))
             return self._accounts.replace(prepared, bucket_by="acct_nbr")
 
-        customers, accounts = concurrently(
-            warehouse.spark, lambda: describe(warehouse.read(banking.CUSTOMERS)), store_accounts
-        )
-        nothing = local_frame(warehouse.spark, [], banking.SCHEMAS[banking.TRANSACTIONS])
-        idle = accounts.join(sum_by_account(nothing), "acct_nbr", "left")
-        rows = customers.join(sum_by_customer(idle, weight="1L"), KEY, "left").selectExpr(
-            "*", "int(NULL) AS last_load", "CAST(NULL AS timestamp_ntz) AS last_posted_at"
-        )
-        self._features.replace(_with_features(rows, customers.columns), bucket_by=KEY)
+        describe = partial(self._describe, warehouse.read(banking.CUSTOMERS))
+        customers, accounts = concurrently(warehouse.spark, describe, store_accounts)
+        active = accounts.join(self._account_totals(), "acct_nbr", "left")
+        sums = sum_by_customer(active, weight="coalesce(tran_cnt, 1)", **_LATEST)
+        rows = _with_features(customers.join(sums, KEY, "left"), customers.columns)
+        self._features.replace(rows, bucket_by=KEY)
 
     def applied_loads(self) -> list[int]:
         """The loads that the table includes."""
@@ -85,35 +96,37 @@ class RunningFeatures:
             return
         accounts, activity = self._accounts.read(), self._record_activity(transactions, load)
         # An idle account already stands for one detail row, which its first transaction takes over.
-        gains = sum_by_customer(
-            accounts.join(activity, "acct_nbr"),
-            weight="tran_cnt - int(was_idle)",
-            last_load=f"max(int({load}))",
-            last_posted_at="max(last_posted_at)",
-        )
+        weight = "tran_cnt - int(was_idle)"
+        gains = sum_by_customer(accounts.join(activity, "acct_nbr"), weight, **_LATEST)
         current = self._features.read()
-        if activity.count() > SWEEPING_SHARE * self._account_count:
+        touched, known = concurrently(current.sparkSession, activity.count, accounts.count)
+        if touched > SWEEPING_SHARE * known:
             # Most rows change anyway, and merging in the rest now spares every reader that work.
             self._features.replace(_with_gains(current, gains, "left"), batch=load, bucket_by=KEY)
         else:
             self._features.upsert(_with_gains(current, gains, "inner"), [KEY], batch=load)
+        if len(self.applied_loads()) % LOADS_PER_FOLD == 0:
+            totals = self._account_totals().withColumn("was_idle", F.lit(True))
+            self._sums.replace(totals.to(activity.schema))
 
     def read(self) -> DataFrame:
         """The current features."""
         return self._features.read().drop("running_sums")
 
-    @cached_property
-    def _account_count(self) -> int:
-        return self._accounts.read().count()
-
     def _record_activity(self, transactions: DataFrame, load: int) -> DataFrame:
-        sums = sum_by_account(transactions, last_posted_at="max(posted_at)")
-        if self._active.exists():
-            known = self._active.read().selectExpr("acct_nbr", "false AS was_idle")
+        sums = _sums_of_load(transactions, load)
+        if self._sums.exists():
+            known = self._sums.read().selectExpr("acct_nbr", "false AS was_idle").distinct()
             sums = sums.join(known, "acct_nbr", "left").fillna(True, ["was_idle"])
         else:
             sums = sums.withColumn("was_idle", F.lit(True))
-        return self._active.upsert(sums, ["acct_nbr"], batch=load)
+        return self._sums.append(sums, batch=load)
+
+    def _account_totals(self) -> DataFrame:
+        if self._sums.exists():
+            return aggregate(self._sums.read(), ["acct_nbr"], **_ACCOUNT_TOTALS, **_LATEST)
+        nothing = local_frame(self._warehouse.spark, [], banking.SCHEMAS[banking.TRANSACTIONS])
+        return _sums_of_load(nothing, 0)
 
 
 def apply_load(
@@ -126,6 +139,13 @@ def apply_load(
     return table.read()
 
 
+def restate(warehouse: Warehouse, features: str = banking.FEATURE_TABLE) -> DataFrame:
+    """Take new and changed customers and accounts into a table that is kept up by loads."""
+    table = RunningFeatures(warehouse, features)
+    table.restate()
+    return table.read()
+
+
 def refresh_by_year(warehouse: Warehouse, features: str = banking.FEATURE_TABLE) -> DataFrame:
     """Apply each posting year that the feature table lacks as one load, oldest first."""
     table = RunningFeatures(warehouse, features)
@@ -156,8 +176,7 @@ def backfill_year_ends(
     )
 
     def as_of(year: int) -> DataFrame:
-        totals = {name: f"sum({name})" for name in ACCOUNT_SUMS}
-        known = aggregate(yearly.where(f"posted_year <= {year}"), ["acct_nbr"], **totals)
+        known = aggregate(yearly.where(f"posted_year <= {year}"), ["acct_nbr"], **_ACCOUNT_TOTALS)
         rows = roll_up(customers.select(KEY), accounts, known)
         return rows.selectExpr(f"{year} AS as_of_year", KEY, *banking.ACTIVITY_FEATURES)
 
@@ -201,6 +220,10 @@ def merge_updates(
     return table.read()
 
 
+def _sums_of_load(transactions: DataFrame, load: int) -> DataFrame:
+    return sum_by_account(transactions, last_load=f"int({load})", last_posted_at="max(posted_at)")
+
+
 def _with_gains(current: DataFrame, gains: DataFrame, join: str) -> DataFrame:
     """Stored feature rows after adding a load's sums to their running sums."""
     derived = {*features_from_sums(), *_LATEST, "running_sums"}

@@ -54,12 +54,18 @@ def ingest_transactions(warehouse: Warehouse, interval: str | None = None) -> St
         return start(warehouse, LEDGER, feed, land, interval)
 
 
-def track_activity(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def track_activity(
+    warehouse: Warehouse, interval: str | None = None, restate: bool = False
+) -> StreamingQuery:
     """Keep each customer's balances, amounts and quarter counts current in a stored table.
 
     Every micro-batch is one load of `RunningFeatures`, whose sums do not depend on the batching.
+    With `restate`, the customers and accounts that changed since the last start are taken in first.
     """
-    table = RunningFeatures(warehouse, ACTIVITY_TABLE)
-    table.start(describe=lambda customers: customers.select(KEY))
+    table = RunningFeatures(warehouse, ACTIVITY_TABLE, lambda customers: customers.select(KEY))
+    if restate:
+        table.restate()
+    else:
+        table.start()
     feed = warehouse.read_stream(banking.TRANSACTIONS).drop("tran_id", "memo")
     return start(warehouse, ACTIVITY_TABLE, feed, table.apply, interval)

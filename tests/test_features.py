@@ -78,11 +78,33 @@ def test_loads_in_any_order_give_the_full_build(spark, awkward, sweeping, bucket
     assert_matches_sql(features, awkward, features_sql.CUSTOMER_FEATURES)
 
 
+@pytest.mark.parametrize("loads_per_fold", [16, 1])
+def test_restating_takes_in_accounts_that_came_late(spark, awkward, loads_per_fold, monkeypatch):
+    monkeypatch.setattr(refresh, "LOADS_PER_FOLD", loads_per_fold)
+    bank = open_bank(spark, awkward)
+    customers, accounts, transactions = read_raw(bank)
+    bank.table(banking.CUSTOMERS).replace(customers.where("cust_id < 30"))
+    bank.table(banking.ACCOUNTS).replace(accounts.where("acct_nbr > 20").replace("CK", "SV"))
+    table = RunningFeatures(bank, FEATURE_TABLE)
+    table.start()
+    for year in (2020, 2021, 2022):
+        table.apply(transactions.where(f"year(posted_at) = {year}"), year)
+
+    bank.table(banking.CUSTOMERS).replace(customers)
+    bank.table(banking.ACCOUNTS).replace(accounts)
+    bank.table(TRANSACTIONS).replace(transactions.where("year(posted_at) > 2022"))
+    refresh.restate(bank)
+    features = refresh_by_year(bank).drop("last_posted_at")
+    assert_matches_sql(features, awkward, features_sql.FEATURES_AFTER_ALL_LOADS)
+
+
 def test_a_refresh_stopped_within_a_load_resumes(spark, bank, tiny):
     with stop_before_marking(FEATURE_TABLE, batch=2023), pytest.raises(Stopped):
         refresh_by_year(bank)
     restarted = open_bank(spark, tiny, bank.folder.path)
     assert RunningFeatures(restarted, FEATURE_TABLE).applied_loads() == [2022]
+    with pytest.raises(ValueError, match="load 2023 was stopped halfway"):
+        refresh.restate(restarted)
     features = refresh_by_year(restarted).drop("last_posted_at")
     assert_matches_sql(features, tiny, features_sql.FEATURES_AFTER_ALL_LOADS)
 
