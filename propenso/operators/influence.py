@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from propenso.functions.metrics import predicted_class
-from propenso.functions.sql import array, literal, named, quoted, struct
+from propenso.functions.sql import array, literal, named, quoted
 from propenso.operators.evaluation import compare_with_champion
 from propenso.operators.histograms import Buckets
 from propenso.operators.linear import LinearModel
@@ -81,7 +81,7 @@ def strongest_reasons(
         f"{literal(model.coefficients[name])} * ({quoted(name)} - {literal(means[name])})"
         for name in inputs
     ]
-    # An array of doubles that cannot be null sorts several times faster than one of structs.
+    # An array of doubles that cannot be null sorts faster than one of structs.
     pulled = array(f"coalesce({pull}, 0D)" for pull in pulls or ["NULL"])
     scored = rows.where(model.scorable).selectExpr(
         *map(quoted, keep), f"{model.probability} AS probability", f"{pulled} AS _pulls"

@@ -101,12 +101,13 @@ class Profile:
         """A document from elsewhere, once it is known to hold all that a baseline needs."""
         profile = cls(document)
         try:
-            counted = {column for column, _, _ in profile.bucket_counts()}
-            complete = profile.roles().categorical == profile.buckets().categorical
+            roles, buckets, counts = profile.roles(), profile.buckets(), [*profile.bucket_counts()]
         except (AttributeError, KeyError, TypeError) as error:
             raise ValueError(f"not a profile document: {error!r}") from error
-        if not (counted and complete):
-            raise ValueError("not a profile document: it lacks counts or category labels")
+        if not (roles.features and roles.predictors and counts):
+            raise ValueError("the profile lacks features, predictors or rows")
+        if roles.categorical != buckets.categorical:
+            raise ValueError("the profile lacks the labels of a categorical column")
         return profile
 
     @property

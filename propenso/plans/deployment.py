@@ -1,6 +1,6 @@
 """Putting model files into service, by hand or because they beat the champion.
 
-The first deployment copies the delivered registry into the warehouse, where all jobs read it from
+The first deployment copies any delivered registry into the warehouse, where all jobs read it from
 then on. Deployments are only ever added, so the registry also tells which model served when.
 """
 
@@ -9,10 +9,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from propenso.banking import INPUTS, REGISTRY
+from propenso.banking import INPUTS, REGISTRY, SCHEMAS
 from propenso.functions.sql import literal
 from propenso.operators.registry import inspect_models, read_model_file
 from propenso.plans.imported import challenge_champion, stage
+from propenso.runtime import local_frame
 from propenso.sources.scratch import materialize
 from propenso.sources.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ def deploy(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     Nothing is deployed if any file is unusable or its version is taken.
     """
-    staged, deployed = stage(warehouse, files), warehouse.read(REGISTRY)
+    staged, deployed = stage(warehouse, files), _deployed(warehouse)
     if broken := inspect_models(staged, INPUTS).drop("model").where("problem IS NOT NULL").first():
         raise ValueError(f"model {broken.model_version} is not usable: {broken.problem}")
     versions = staged.select("model_version").unionByName(deployed.select("model_version"))
@@ -70,3 +71,10 @@ def promote_best(
         deploy(warehouse, files.where(chosen))
         log.info("deployed %s, which gains %.4f", winner.model_version, winner.accuracy_gain)
     return verdicts.selectExpr("*", f"{chosen} AS promoted")
+
+
+def _deployed(warehouse: Warehouse) -> DataFrame:
+    if warehouse.has_table(REGISTRY) or warehouse.has_input(REGISTRY):
+        return warehouse.read(REGISTRY)
+    log.warning("there is no %s yet, so a new one is started", REGISTRY)
+    return local_frame(warehouse.spark, [], SCHEMAS[REGISTRY])

@@ -152,9 +152,10 @@ class StoredTable:
             self._write(rows, self._whole_layout(live), whole=True, batch=None)
 
     def superseded(self) -> list[str]:
-        """The folders whose data files are no longer read, for a retention job to clear."""
-        versions = self._versions()
-        return [self._locate(old) for old in versions[: len(versions) - len(self._live())]]
+        """The folders of old versions and stopped writes, whose data a retention job may clear."""
+        live = {version.number for version in self._live()}
+        unused = (number for number in range(1, max(live, default=0)) if number not in live)
+        return [self._root.locate(f"{self.name}/{_VERSION}={number}") for number in unused]
 
     def _write(self, rows: DataFrame, layout: Layout, whole: bool, batch: int | None) -> DataFrame:
         if batch is not None:

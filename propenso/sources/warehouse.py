@@ -79,12 +79,12 @@ class Warehouse:
                 return self.table(name).read()
             if view := self.folder.read_json(f"{name}/view.json"):
                 return self.sql(view["query"], **view["tables"])
-        if self._sources and self._inputs.exists(f"{name}.parquet"):
+        if self._in_sources(name):
             reader = self.spark.read
             if name in self._declared:
                 reader = reader.schema(self._declared[name])
             return reader.parquet(escape_glob(self._inputs.locate(f"{name}.parquet")))
-        return self.spark.table(f"{self._schema}.{name}" if self._schema else name)
+        return self.spark.table(self._catalog_name(name))
 
     def read_stream(self, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
         """A declared input as a stream of its files, about `batch_bytes` at a time."""
@@ -110,6 +110,10 @@ class Warehouse:
         """Whether a table of this name is stored here."""
         return bool(_NAME.fullmatch(name)) and self.table(name).exists()
 
+    def has_input(self, name: str) -> bool:
+        """Whether a table of this name is delivered, among the sources or in Spark's catalog."""
+        return self._in_sources(name) or self.spark.catalog.tableExists(self._catalog_name(name))
+
     def define_view(self, name: str, query: str, **tables: str) -> DataFrame:
         """Define or redefine a view, written as for `sql`, that follows changes to its tables.
 
@@ -133,6 +137,12 @@ class Warehouse:
     def _inputs(self) -> Folder:
         return Folder(self.spark, self._sources)
 
+    def _in_sources(self, name: str) -> bool:
+        return bool(self._sources) and self._inputs.exists(f"{name}.parquet")
+
+    def _catalog_name(self, name: str) -> str:
+        return f"{self._schema}.{name}" if self._schema else name
+
     def _publish(self, name: str, rows: DataFrame) -> DataFrame:
         rows.createOrReplaceTempView(f"{self._schema}_{name}" if self._schema else name)
         return rows

@@ -96,6 +96,12 @@ def test_a_stopped_deployment_leaves_the_champion_and_can_be_repeated(bank, tmp_
     assert champion(bank).version == "second" and versions(bank) == ["first", "old", "second"]
 
 
+def test_the_very_first_deployment_starts_the_registry(spark, bank, tmp_path):
+    fresh = open_bank(spark, None, str(tmp_path / "fresh"))
+    deploy(fresh, bank.read(UPLOADS).where("model_version = 'good'"))
+    assert versions(fresh) == ["good"] == [champion(fresh).version]
+
+
 def test_an_evaluation_uses_the_profile_that_came_with_the_model(bank, tmp_path):
     young = bank.read(SNAPSHOT).where("age_bins <= 8")
     baseline = Profile.of(young, Roles(INPUTS[:2], [TARGET], categorical=[TARGET]))
@@ -108,7 +114,9 @@ def test_an_evaluation_uses_the_profile_that_came_with_the_model(bank, tmp_path)
     assert profile.document["features"]["age_bins"]["statistics"]["histogram"]["above"] == 20
 
 
-@pytest.mark.parametrize("text", ["", "[]", '{"num_rows": 1, "features": {"x": {}}}'])
+@pytest.mark.parametrize(
+    "text", ["", "[]", '{"features": {"x": {}}}', '{"features": {}, "predictors": {}}']
+)
 def test_other_documents_are_no_training_profile(bank, tmp_path, text):
     (tmp_path / "profile.json").write_text(text)
     with pytest.raises(ValueError):

@@ -33,6 +33,7 @@ def test_a_stopped_write_is_invisible(spark, bank):
     assert not table.exists()
     table.append(spark.range(2), batch=0)
     assert table.read().count() == 2
+    assert table.superseded() == [bank.folder.locate("numbers/table_version=1")]
 
 
 def test_a_batch_is_appended_once(spark, bank):
