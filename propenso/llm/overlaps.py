@@ -67,7 +67,7 @@ def _windows(portion: pa.RecordBatch, width: int, block_words: int) -> np.ndarra
 
 
 def _settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows are the earliest of their kind, and how the later ones overlap those."""
+    """Which windows have no source yet, once per block, and how the others overlap theirs."""
     order = np.argsort(windows["hash"])
     again = np.diff(windows["hash"][order]) == 0
     places = order[np.flatnonzero(np.append(again, False) | np.append(False, again))]
@@ -76,12 +76,14 @@ def _settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places, repeated = places[order], repeated.take(order)
     heads = np.searchsorted(repeated["hash"], repeated["hash"])
 
-    earliest = np.ones(len(windows), bool)
-    earliest[places] = heads == np.arange(len(heads))
     overlaps = np.empty(len(repeated), _OVERLAP)
     for own, source in (("doc_id", "source_id"), ("block", "source_block")):
         overlaps[own], overlaps[source] = repeated[own], repeated[own][heads]
-    return earliest, _distinct(overlaps[overlaps["source_id"] < overlaps["doc_id"]])
+    later = overlaps["source_id"] < overlaps["doc_id"]
+    new_block = (heads == np.arange(len(heads))) | (np.diff(repeated["block"], prepend=-1) != 0)
+    earliest = np.ones(len(windows), bool)
+    earliest[places] = new_block & ~later
+    return earliest, _distinct(overlaps[later])
 
 
 def _distinct(overlaps: np.ndarray) -> np.ndarray:
