@@ -15,6 +15,8 @@ from propenso.sources.scratch import materialize
 
 # What a row weighs besides its text, so that many empty texts also count as much data.
 _ROW_BYTES = 64
+# 64 million bits, which take about 30 MB as a broadcast table.
+_BITMAP_WORDS = 1 << 20
 # For jobs whose result is written out: keep it small, and give their shuffle files back at once.
 FRUGAL_WRITES = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -54,8 +56,24 @@ def attach(many: DataFrame, few: DataFrame, key: str, at_most: int) -> DataFrame
 
     `at_most` bounds the rows of one key in `many`, and spares the search for them if it is low.
     """
-    heavy = joins.heavy_keys(many, key) if at_most >= joins.MIN_HEAVY_ROWS else []
-    return joins.look_up(many, few, key, heavy).drop(f"right_{key}")
+    return joins.look_up(many, few, key, heavy_keys(many, key, at_most)).drop(f"right_{key}")
+
+
+def heavy_keys(rows: DataFrame, key: str, at_most: int) -> list:
+    """The keys that would overload a task, given that none has more than `at_most` rows."""
+    return joins.heavy_keys(rows, key) if at_most >= joins.MIN_HEAVY_ROWS else []
+
+
+def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join stored rows to their documents' texts, without shuffling the texts that none wants.
+
+    Those are screened out by a bitmap of the wanted ids' hashes, whose size is fixed.
+    """
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) >>> 58))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return wanted.join(texts.join(F.broadcast(bitmap), is_set, "semi"), "doc_id")
 
 
 def runs(

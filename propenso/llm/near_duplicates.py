@@ -19,18 +19,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from propenso.functions.sql import is_in
 from propenso.llm import minhash
 from propenso.llm.components import connected_components
-from propenso.llm.frames import attach, runs, staged
+from propenso.llm.frames import attach, heavy_keys, runs, staged, with_texts
 from propenso.llm.text import in_portions
+from propenso.runtime import aggregate
 
 _SKETCHES = "doc_id long, digest binary, weight long, buckets array<long>"
 _TEXTS_PER_SIGNING = 96
 # A text takes up at least this much of a block, which bounds the number of texts in one.
 _MIN_WEIGHT = 256
+_SHARE_MEMBERS = 20_000
 
 
 @dataclass(frozen=True)
@@ -60,8 +63,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     sketches = staged(texts.mapInArrow(lambda batches: _sketch(batches, similarity), _SKETCHES))
     total = sketches.count()
     copies = staged(_exact_copies(sketches, total))
-    originals = sketches.join(copies.select("doc_id", "digest"), ["doc_id", "digest"], "anti")
-    candidates = staged(_candidates(originals, total).join(texts, "doc_id"))
+    candidates = staged(with_texts(staged(_candidates(sketches, total)), texts))
     count = candidates.count()
 
     homed = candidates.drop("text").withColumn("crowd", F.col("home"))
@@ -104,19 +106,27 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 
 def _exact_copies(sketches: DataFrame, total: int) -> DataFrame:
     """The documents with the very shingles of an `original` that has a lower id."""
-    contents = sketches.selectExpr("doc_id", "digest", "hex(digest) AS content")
-    groups = contents.groupBy("content").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    repeated = groups.where("n > 1").drop("n")
-    return attach(contents, repeated, "content", total).where("original < doc_id").drop("content")
+    contents = sketches.selectExpr("doc_id", "hex(digest) AS content")
+    groups = aggregate(contents, ["content"], original="min(doc_id)", size="count(*)")
+    copies = attach(contents, groups.where("size > 1"), "content", total)
+    return copies.where("original < doc_id").select("doc_id", "original")
 
 
 def _candidates(sketches: DataFrame, total: int) -> DataFrame:
-    """The documents that share `buckets`, with the `leaders` of those and the lowest as `home`."""
-    members = sketches.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
-    spans = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    shared = attach(members, spans.where("n > 1").drop("n"), "bucket", total)
+    """The originals that share `buckets`, with the `leaders` of those and the lowest as `home`.
+
+    A bucket that would overload a task is cut into shares, each with a leader of its own.
+    """
+    originals = aggregate(
+        sketches, ["digest"], doc_id="min(doc_id)", weight="first(weight)", buckets="first(buckets)"
+    )
+    members = originals.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
+    heavy = F.expr(is_in("bucket", heavy_keys(members, "bucket", total)))
+    salt = F.pmod(F.xxhash64("bucket", "doc_id"), F.lit(total // _SHARE_MEMBERS + 1))
+    share = Window.partitionBy("bucket", F.when(heavy, salt))
+    led = members.withColumns({"leader": F.min("doc_id").over(share), "n": F.count("*").over(share)})
     return (
-        shared.where("leader IS NOT NULL")
+        led.where(heavy | (F.col("n") > 1))
         .groupBy("doc_id")
         .agg(
             F.max("weight").alias("weight"),
