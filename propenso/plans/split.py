@@ -59,9 +59,13 @@ def store_split(
 
 def define_view(warehouse: Warehouse, side: int, features: str, split: str) -> DataFrame:
     """Define or redefine the view of one side, with all feature columns."""
-    query = f"""SELECT * FROM {{features}}
+    return warehouse.define_view(VIEWS[side], side_query(side), features=features, split=split)
+
+
+def side_query(side: int) -> str:
+    """The SQL of one side's view, over the placeholders `features` and `split`."""
+    return f"""SELECT * FROM {{features}}
         LEFT SEMI JOIN (SELECT {KEY} FROM {{split}} WHERE split_id = {side}) USING ({KEY})"""
-    return warehouse.define_view(VIEWS[side], query, features=features, split=split)
 
 
 def define_views(warehouse: Warehouse, features: str, split: str) -> dict[int, DataFrame]:
@@ -71,7 +75,8 @@ def define_views(warehouse: Warehouse, features: str, split: str) -> dict[int, D
 
 def snapshot_view(warehouse: Warehouse, side: int) -> str:
     """Point one side's view at the feature snapshot and its delivered split; return its name."""
-    define_view(warehouse, side, banking.SNAPSHOT, banking.SNAPSHOT_SPLIT)
+    tables = {"features": banking.SNAPSHOT, "split": banking.SNAPSHOT_SPLIT}
+    warehouse.store_view(VIEWS[side], side_query(side), **tables)
     return VIEWS[side]
 
 

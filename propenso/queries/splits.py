@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from propenso import banking
-from propenso.banking import KEY, SNAPSHOT, SNAPSHOT_SPLIT, TEST, TRAIN, open_bank
+from propenso.banking import KEY, SNAPSHOT, SNAPSHOT_SPLIT, open_bank
 from propenso.operators.splits import assign_exact_split, assign_split
 from propenso.plans import split
 from propenso.runtime import union_all
@@ -28,10 +28,11 @@ def split_exact_sizes(spark: SparkSession, sources: str) -> DataFrame:
 
 def split_views(spark: SparkSession, sources: str) -> DataFrame:
     """Define the train and the test view, and return the rows of both with their `split_id`."""
-    bank = open_bank(spark, sources)
-    split.define_views(bank, SNAPSHOT, SNAPSHOT_SPLIT)
-    sides = bank.read(SNAPSHOT_SPLIT).where(f"split_id IN ({TRAIN}, {TEST})")
-    return bank.read(SNAPSHOT).join(sides, KEY).selectExpr("split_id", KEY, *banking.FEATURES)
+    split.define_views(open_bank(spark, sources), SNAPSHOT, SNAPSHOT_SPLIT)
+    return union_all(
+        spark.table(view).selectExpr(f"{side} AS split_id", KEY, *banking.FEATURES)
+        for side, view in split.VIEWS.items()
+    )
 
 
 def count_view_rows(spark: SparkSession, sources: str) -> DataFrame:

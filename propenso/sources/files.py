@@ -48,15 +48,18 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a UTF-8 file. A new file appears only once it is complete."""
-        if self.exists(name):
-            self._write(name, text)
-            return
+        """Write a UTF-8 file under another name and then rename it, so that it is never cut off."""
         parent = name.rpartition("/")[0]
-        draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-        self._write(draft, text)
-        if not self._fs.rename(self._entry(draft), self._entry(name)):
-            raise OSError(f"could not create {self.locate(name)}")
+        draft, target = self._entry(f"{parent}/_draft-{uuid.uuid4().hex}"), self._entry(name)
+        stream = self._fs.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name):
+            self._rename_over(draft, target)
+        elif not self._fs.rename(draft, target):
+            raise OSError(f"could not write {self.locate(name)}")
 
     def read_json(self, name: str) -> Any:
         """The content of a JSON document, or None if there is no such file."""
@@ -69,9 +72,10 @@ class Folder:
     def _entry(self, name: str):
         return self._new_path(self.locate(name))
 
-    def _write(self, name: str, text: str) -> None:
-        stream = self._fs.create(self._entry(name), True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def _rename_over(self, draft, target) -> None:
+        """A plain rename does not replace its target."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        files.rename(draft, target, options)

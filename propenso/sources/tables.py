@@ -83,17 +83,35 @@ class StoredTable:
         """The numbered batches that were applied, in the order of their arrival."""
         return [version.batch for version in self._versions() if version.batch is not None]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those with a key that is `among` some distinct keys.
+
+        Those are picked out of the whole version and of the later additions before anything is
+        merged, so a bucketed table is neither shuffled nor sorted for them.
+        """
         live = self._live()
         if not live:
             raise LookupError(f"table {self.name} has not been written")
         layout = self._layout(live[-1])
         key, order = list(layout.key), [*layout.newest_by, _VERSION]
-        if not key or len(live) == 1:
+        if among is None and (not key or len(live) == 1):
             return self._scan(live, layout)
-        base = self._scan(live[:1], self._whole_layout(live), _VERSION)
-        changes = self._scan(live[1:], layout, _VERSION)
+
+        def scan(versions: Sequence[Version], layout: Layout) -> DataFrame:
+            rows = self._scan(versions, layout, _VERSION)
+            if among is None:
+                return rows
+            keys = among
+            if layout.bucketing:
+                keys = among.repartition(layout.bucketing[1], *among.columns).hint("shuffle_hash")
+            return rows.join(keys, among.columns, "left_semi")
+
+        base = scan(live[:1], self._whole_layout(live))
+        if len(live) == 1:
+            return base.drop(_VERSION)
+        changes = scan(live[1:], layout)
+        if not key:
+            return base.unionByName(changes).drop(_VERSION)
         newest = newest_per_key(changes, key, order) if len(live) > 2 else changes
         if layout.newest_by:
             kept = not_outdated(base, newest, key, order)
@@ -102,6 +120,26 @@ class StoredTable:
             kept = base.join(changes.select(*key), key, "left_anti")
         return newest.unionByName(kept).drop(_VERSION)
 
+    def as_sql(self) -> str:
+        """A query for the current rows that needs nothing but their files."""
+        live = self._live()
+        layout, columns = self._layout(live[-1]), self.read().dtypes
+        typed = ", ".join(f"CAST({quoted(n)} AS {kind}) AS {quoted(n)}" for n, kind in columns)
+        nulls = ", ".join(f"NULL AS {quoted(name)}" for name, _ in columns)
+        scans = [
+            f"SELECT {typed}, {version.number} AS {_VERSION} "
+            f"FROM {layout.file_format}.{quoted(escape_glob(self._locate(version)))}"
+            for version in live
+            if self._root.glob(f"{escape_glob(self.name)}/{version.folder}/[!_.]*")
+        ]
+        rows = " UNION ALL ".join(scans) or f"SELECT {nulls}, 0 AS {_VERSION} WHERE false"
+        if not layout.key or len(live) == 1:
+            return f"SELECT {typed} FROM ({rows})"
+        order = ", ".join(f"{quoted(name)} DESC" for name in (*layout.newest_by, _VERSION))
+        key = ", ".join(map(quoted, layout.key))
+        age = f"row_number() OVER (PARTITION BY {key} ORDER BY {order})"
+        return f"SELECT {typed} FROM (SELECT *, {age} AS _age FROM ({rows})) WHERE _age = 1"
+
     def replace(
         self,
         rows: DataFrame,
@@ -149,7 +187,10 @@ class StoredTable:
         """Fold all appends and upserts into one version. Applied batches stay on record."""
         rows, live = self.read(), self._live()
         if len(live) > 1:
-            self._write(rows, self._whole_layout(live), whole=True, batch=None)
+            layout = self._whole_layout(live)
+            if layout.partition_by:
+                rows = rows.hint("rebalance", *layout.partition_by)
+            self._write(rows, layout, whole=True, batch=None)
 
     def superseded(self) -> list[str]:
         """The folders of old versions and stopped writes, whose data a retention job may clear."""

@@ -1,5 +1,7 @@
 """The tables, views and reports that jobs refer to by name."""
 
+import copy
+import hashlib
 import re
 from collections.abc import Mapping
 from functools import cached_property, partial
@@ -9,11 +11,16 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from propenso.functions.sql import quoted
+from propenso.runtime import local_frame
 from propenso.sources.files import Folder, escape_glob
-from propenso.sources.scratch import checkpoint, scratch_folder
+from propenso.sources.scratch import scratch_folder
 from propenso.sources.tables import StoredTable
 
 _NAME = re.compile(r"\w[\w.=-]*(/\w[\w.=-]*)*")
+_PUBLISHED = "published.json"
+# Where the warehouse sets no number of buckets, one is made for up to this many rows.
+ROWS_PER_BUCKET = 1_000_000
 
 
 class Warehouse:
@@ -48,7 +55,6 @@ class Warehouse:
         self._schema = schema
         self._schemas: dict[str, Warehouse] = {}
         self._session_tables: dict[str, DataFrame] = {}
-        self._view_inputs: dict[str, set[str]] = {}
 
     @property
     def folder(self) -> Folder:
@@ -70,6 +76,14 @@ class Warehouse:
             self._schemas[schema] = part
         return self._schemas[schema]
 
+    def with_buckets_for(self, rows: int) -> "Warehouse":
+        """This warehouse with its own number of buckets, or else one that suits so many rows."""
+        if self.buckets or escape_glob(self.folder.path) != self.folder.path:
+            return self
+        bucketed = copy.copy(self)
+        bucketed.buckets, bucketed._schemas = 1 << (rows // ROWS_PER_BUCKET).bit_length(), {}
+        return bucketed
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
         if name in self._session_tables:
@@ -86,6 +100,12 @@ class Warehouse:
             return reader.parquet(escape_glob(self._inputs.locate(f"{name}.parquet")))
         return self.spark.table(self._catalog_name(name))
 
+    def read_or_empty(self, name: str) -> DataFrame:
+        """Like `read`, but a declared table that is neither stored nor delivered has no rows."""
+        if self.has_table(name) or self.has_input(name):
+            return self.read(name)
+        return local_frame(self.spark, [], self._declared[name])
+
     def read_stream(self, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
         """A declared input as a stream of its files, about `batch_bytes` at a time."""
         if not self._sources:
@@ -103,7 +123,7 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """The handle through which a table is written."""
-        on_change = partial(self._refresh_views, name)
+        on_change = partial(self._follow, name)
         return StoredTable(self.folder, _checked(name), self.buckets, on_change)
 
     def has_table(self, name: str) -> bool:
@@ -117,16 +137,47 @@ class Warehouse:
     def define_view(self, name: str, query: str, **tables: str) -> DataFrame:
         """Define or redefine a view, written as for `sql`, that follows changes to its tables.
 
-        The definition is stored, and the view can also be queried by name in this session's SQL.
+        The definition is stored. This session's SQL also knows the view by name, and there too it
+        shows newly delivered files and what any handle of this application writes.
         """
+        self.store_view(name, query, **tables)
+        names = {placeholder: self._live_name(table) for placeholder, table in tables.items()}
+        view = quoted(self._session_name(name))
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query.format(**names)}")
+        return self.sql(query, **tables)
+
+    def store_view(self, name: str, query: str, **tables: str) -> None:
+        """Like `define_view`, for a view that is only ever opened through a warehouse."""
         self.folder.write_json(f"{_checked(name)}/view.json", {"query": query, "tables": tables})
-        self._view_inputs[name] = set(tables.values())
-        return self._publish(name, self.sql(query, **tables))
+
+    def publish(self, name: str) -> str:
+        """Enter a stored table or view in Spark's catalog, and return its name there.
+
+        Any session that shares the catalog can then open it without this library. The entry is a
+        view, which no session caches, and every later write moves it on to the new files. The
+        tables behind a published view must be published first.
+        """
+        if view := self.folder.read_json(f"{_checked(name)}/view.json"):
+            names = {key: self._published_name(table) for key, table in view["tables"].items()}
+            query = view["query"].format(**names)
+        else:
+            query = self.table(name).as_sql()
+            self.folder.write_json(f"{name}/{_PUBLISHED}", self._published_name(name))
+        if self._schema:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self._schema)}")
+        published = self._published_name(name)
+        verb = "ALTER" if self.spark.catalog.tableExists(published) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {published} AS {query}")
+        return published
 
     def keep_for_session(self, name: str, rows: DataFrame) -> DataFrame:
-        """Fix rows as they are now under a name that only this session knows, and return them."""
-        kept = self._session_tables[name] = checkpoint(rows)
-        return self._publish(name, kept)
+        """Cache rows under a name that only this session knows, and return them.
+
+        Nothing is written. Lost partitions are computed again, so the rows' inputs must not change.
+        """
+        rows.createOrReplaceTempView(self._session_name(name))
+        self._session_tables[name] = rows.persist()
+        return rows
 
     def reports(self, subject: str) -> Folder:
         """The folder for the documents and files about one model or table."""
@@ -143,15 +194,35 @@ class Warehouse:
     def _catalog_name(self, name: str) -> str:
         return f"{self._schema}.{name}" if self._schema else name
 
-    def _publish(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.createOrReplaceTempView(f"{self._schema}_{name}" if self._schema else name)
-        return rows
+    def _published_name(self, name: str) -> str:
+        return ".".join(map(quoted, filter(None, (self._schema, name))))
+
+    def _session_name(self, name: str) -> str:
+        return f"{self._schema}_{name}" if self._schema else name
 
-    def _refresh_views(self, table: str) -> None:
-        for view, inputs in list(self._view_inputs.items()):
-            if table in inputs:
-                self._publish(view, self.read(view))
-                self._refresh_views(view)
+    def _shared_name(self, table: str) -> str:
+        return f"propenso_{hashlib.sha256(self.folder.locate(table).encode()).hexdigest()[:24]}"
+
+    def _live_name(self, name: str) -> str:
+        """What to write in SQL for a table or view as it will be whenever that SQL is run."""
+        if name in self._session_tables:
+            return quoted(self._session_name(name))
+        if self.has_table(name):
+            self.read(name).createOrReplaceGlobalTempView(self._shared_name(name))
+            return f"global_temp.{self._shared_name(name)}"
+        if view := self.folder.read_json(f"{name}/view.json"):
+            names = {key: self._live_name(table) for key, table in view["tables"].items()}
+            return f"({view['query'].format(**names)})"
+        if self._in_sources(name):
+            return f"parquet.{quoted(escape_glob(self._inputs.locate(f'{name}.parquet')))}"
+        return self._catalog_name(name)
+
+    def _follow(self, table: str) -> None:
+        """Move the names by which Spark knows a table on to its latest write."""
+        if self.spark.catalog.tableExists(f"global_temp.{self._shared_name(table)}"):
+            self._live_name(table)
+        if self.folder.exists(f"{table}/{_PUBLISHED}"):
+            self.publish(table)
 
 
 def _checked(name: str) -> str:

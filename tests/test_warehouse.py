@@ -109,6 +109,41 @@ def test_views_follow_their_tables_and_outlast_the_session(spark, bank):
     assert bank.read("evens").count() == 1
 
 
+def test_sql_sees_writes_of_other_handles_and_newly_delivered_files(spark, tmp_path):
+    delivered = str(tmp_path / "delivered.parquet")
+    spark.range(4).write.parquet(delivered)
+    bank, other = (open_bank(spark, str(tmp_path), str(tmp_path / "warehouse")) for _ in range(2))
+    bank.table("kept").replace(spark.range(6))
+    bank.define_view("both", "FROM {a} JOIN {b} USING (id) SELECT id", a="delivered", b="kept")
+    assert spark.sql("SELECT * FROM both").count() == 4
+    spark.range(4, 9).write.parquet(delivered, mode="append")
+    assert spark.sql("SELECT * FROM both").count() == 6
+    other.table("kept").append(spark.range(6, 8))
+    assert spark.sql("SELECT * FROM both").count() == 8
+
+
+def test_another_session_follows_a_published_table(spark, bank):
+    trial, reader = bank.in_schema("published"), spark.newSession()
+    trial.table("squares").replace(spark.range(3).selectExpr("id", "0L AS square"))
+    trial.store_view("large", "SELECT id FROM {source} WHERE square > 1", source="squares")
+    assert [trial.publish("squares"), trial.publish("large")][1] == "`published`.`large`"
+    assert reader.table("published.large").count() == 0
+    again = open_bank(spark, None, bank.folder.path).in_schema("published")
+    again.table("squares").upsert(spark.range(2, 4).selectExpr("id", "id * id AS square"), ["id"])
+    assert_rows(reader.table("published.squares"), [(0, 0), (1, 0), (2, 4), (3, 9)])
+    assert_rows(reader.table("published.large"), [(2,), (3,)])
+
+
+def test_a_failed_rewrite_leaves_the_earlier_file(bank):
+    reports = bank.reports("model")
+    reports.write_text("model.pmml", "first")
+    with pytest.raises(UnicodeEncodeError):
+        reports.write_text("model.pmml", "\ud800")
+    assert reports.read_text("model.pmml") == "first"
+    reports.write_text("model.pmml", "second")
+    assert reports.read_text("model.pmml") == "second"
+
+
 def test_schemas_keep_tables_apart(spark, bank):
     assert bank.in_schema("") is bank.in_schema(None) is bank
     bank.in_schema("trial").table("numbers").replace(spark.range(4))
