@@ -1,6 +1,7 @@
 """The whole chain from the raw tables to a propensity for every customer."""
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -10,17 +11,24 @@ from propenso.functions.sql import all_present
 from propenso.plans.evaluation import evaluate
 from propenso.plans.features import store_features
 from propenso.plans.scoring import score
-from propenso.plans.split import store_split
+from propenso.plans.split import extend_split, store_split
 from propenso.plans.training import train
 from propenso.runtime import concurrently
 from propenso.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+
+def _split(warehouse: Warehouse) -> None:
+    if warehouse.has_table(banking.SPLIT_TABLE):
+        extend_split(warehouse)
+    store_split(warehouse)
+
+
 # Stages in the order they run. Those in one group do not depend on each other.
 STAGES = (
     {"features": store_features},
-    {"split": store_split},
+    {"split": _split},
     {"train": train},
     {"evaluate": evaluate, "score": score},
 )
@@ -29,24 +37,29 @@ STAGES = (
 def run_all(warehouse: Warehouse, run: str = "first", schema: str | None = None) -> DataFrame:
     """Build features, split, train, evaluate and score; return each customer's outcome.
 
-    Every finished stage is recorded under the name of the `run`, so starting the same run again
-    continues where it stopped. A new name redoes all stages but keeps the stored split.
+    Every finished stage is recorded under the name of the `run`, so starting a stopped run again
+    continues where it was. A run that had finished starts anew on today's data: the stored split
+    then gains the newly labelled customers and moves nobody. Features, split and predictions are
+    bucketed alike, so the stages join them without a shuffle.
     """
     warehouse = warehouse.in_schema(schema)
+    warehouse = warehouse.with_buckets_for(warehouse.read(banking.CUSTOMERS).count())
     progress = warehouse.reports(f"run_{run}")
+    attempt = next(number for number in count(1) if not progress.exists(f"{number}/finished"))
 
     def resumable(name, stage):
         def run_once() -> None:
-            if progress.exists(f"{name}.done"):
+            if progress.exists(f"{attempt}/{name}.done"):
                 log.info("stage %s was finished before", name)
                 return
             stage(warehouse)
-            progress.write_text(f"{name}.done", "")
+            progress.write_text(f"{attempt}/{name}.done", "")
 
         return run_once
 
     for group in STAGES:
         concurrently(warehouse.spark, *(resumable(*stage) for stage in group.items()))
+    progress.write_text(f"{attempt}/finished", "")
     return outcomes(warehouse)
 
 
@@ -61,7 +74,7 @@ def outcomes(warehouse: Warehouse) -> DataFrame:
         .selectExpr(
             KEY,
             TARGET,
-            "split_id",
+            f"if({TARGET} IS NULL, NULL, split_id) AS split_id",
             "scored",
             "if(scored, probability, NULL) AS probability",
             "if(scored, class, NULL) AS prediction",

@@ -20,6 +20,7 @@ ROLES = Roles(
 SCORE_ROLES = Roles(["probability", "prediction"], predictors=[], categorical=["prediction"])
 
 MONTH_START = "trunc(CAST(computed_at AS date), 'month') AS month_start"
+COMPUTED_ON = "CAST(computed_at AS date) AS computed_on"
 
 
 def record_training_profile(

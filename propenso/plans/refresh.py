@@ -20,15 +20,13 @@ from propenso.plans.activity import (
     sum_by_customer,
 )
 from propenso.plans.features import ACCOUNT_TRANSFORM, prepare_customers, read_raw
-from propenso.runtime import aggregate, concurrently, local_frame, union_all
+from propenso.runtime import aggregate, cached, concurrently, local_frame, union_all
 from propenso.sources.scratch import materialize
 from propenso.sources.warehouse import Warehouse
 
 UPDATE_ORDER = ("computed_at", "update_id")
 CURRENT_TABLE = "current_features"
 HISTORY_TABLE = "bank_features_history"
-# A load that touches more than this share of the accounts is merged in by rewriting the table.
-SWEEPING_SHARE = 0.5
 # After this many loads, their stored sums are folded into one row per account.
 LOADS_PER_FOLD = 16
 
@@ -41,7 +39,8 @@ class RunningFeatures:
 
     Each row also keeps `last_load`, `last_posted_at` and the `running_sums` that its features
     derive from. A load is reduced to sums per account, which are stored and added to those of the
-    customers it touches, so earlier loads are never read again.
+    customers it touches, so earlier loads are never read again. Only those customers are written.
+    The stored tables are bucketed and narrowed to the load's keys, so only the load is shuffled.
 
     `describe` turns the customer table into the key and any columns to carry along.
     """
@@ -52,6 +51,7 @@ class RunningFeatures:
         name: str,
         describe: Callable[[DataFrame], DataFrame] = prepare_customers,
     ):
+        warehouse = warehouse.with_buckets_for(warehouse.read(banking.ACCOUNTS).count())
         self._warehouse = warehouse
         self._describe = describe
         self._features = warehouse.table(name)
@@ -90,37 +90,39 @@ class RunningFeatures:
         """The loads that the table includes."""
         return self._features.batches()
 
-    def apply(self, transactions: DataFrame, load: int) -> None:
-        """Take in one load. Each write is tied to the load's number, so none happens twice."""
+    def apply(self, transactions: DataFrame, load: int, last_load: int | None = None) -> None:
+        """Take in one load. Each write is tied to the load's number, so none happens twice.
+
+        The customers it touches are marked with `last_load`, by default the same number.
+        """
         if load in self.applied_loads():
             return
-        accounts, activity = self._accounts.read(), self._record_activity(transactions, load)
+        sums = _sums_of_load(transactions, load if last_load is None else last_load)
+        activity = self._record_activity(sums, load)
+        accounts = self._accounts.read(among=activity.select("acct_nbr"))
         # An idle account already stands for one detail row, which its first transaction takes over.
         weight = "tran_cnt - int(was_idle)"
         gains = sum_by_customer(accounts.join(activity, "acct_nbr"), weight, **_LATEST)
-        current = self._features.read()
-        touched, known = concurrently(current.sparkSession, activity.count, accounts.count)
-        if touched > SWEEPING_SHARE * known:
-            # Most rows change anyway, and merging in the rest now spares every reader that work.
-            self._features.replace(_with_gains(current, gains, "left"), batch=load, bucket_by=KEY)
-        else:
-            self._features.upsert(_with_gains(current, gains, "inner"), [KEY], batch=load)
+        with cached(gains):
+            touched = self._features.read(among=gains.select(KEY))
+            self._features.upsert(_with_gains(touched, gains), [KEY], batch=load)
         if len(self.applied_loads()) % LOADS_PER_FOLD == 0:
             totals = self._account_totals().withColumn("was_idle", F.lit(True))
-            self._sums.replace(totals.to(activity.schema))
+            self._sums.replace(totals.to(activity.schema), bucket_by="acct_nbr")
 
     def read(self) -> DataFrame:
         """The current features."""
         return self._features.read().drop("running_sums")
 
-    def _record_activity(self, transactions: DataFrame, load: int) -> DataFrame:
-        sums = _sums_of_load(transactions, load)
-        if self._sums.exists():
-            known = self._sums.read().selectExpr("acct_nbr", "false AS was_idle").distinct()
-            sums = sums.join(known, "acct_nbr", "left").fillna(True, ["was_idle"])
-        else:
-            sums = sums.withColumn("was_idle", F.lit(True))
-        return self._sums.append(sums, batch=load)
+    def _record_activity(self, sums: DataFrame, load: int) -> DataFrame:
+        if not self._sums.exists():
+            first = sums.withColumn("was_idle", F.lit(True))
+            return self._sums.replace(first, batch=load, bucket_by="acct_nbr")
+        with cached(sums):
+            earlier = self._sums.read(among=sums.select("acct_nbr"))
+            known = earlier.selectExpr("acct_nbr", "false AS was_idle").distinct()
+            marked = sums.join(known, "acct_nbr", "left").fillna(True, ["was_idle"])
+            return self._sums.append(marked, batch=load)
 
     def _account_totals(self) -> DataFrame:
         if self._sums.exists():
@@ -147,14 +149,34 @@ def restate(warehouse: Warehouse, features: str = banking.FEATURE_TABLE) -> Data
 
 
 def refresh_by_year(warehouse: Warehouse, features: str = banking.FEATURE_TABLE) -> DataFrame:
-    """Apply each posting year that the feature table lacks as one load, oldest first."""
-    table = RunningFeatures(warehouse, features)
+    """Apply what the feature table lacks of each posting year as one load, oldest first.
+
+    What each load held is recorded. If a year has grown since, the entries posted after its last
+    load make a further one. If it has changed before that moment, the refresh is refused.
+    """
+    table, reports = RunningFeatures(warehouse, features), warehouse.reports(features)
     transactions = warehouse.read(banking.TRANSACTIONS)
-    posted = transactions.selectExpr("year(posted_at) AS posted_year")
-    years, _ = concurrently(warehouse.spark, lambda: _years(posted), table.start)
-    for year in years:
-        first, last = (literal(end.replace(year=year)) for end in (datetime.min, datetime.max))
-        table.apply(transactions.where(f"posted_at >= {first} AND posted_at <= {last}"), year)
+    posted = transactions.selectExpr("posted_at", "year(posted_at) AS posted_year")
+    yearly = aggregate(posted, ["posted_year"], entries="count(*)", latest="max(posted_at)")
+    years, _ = concurrently(warehouse.spark, yearly.collect, table.start)
+    for year, entries, latest in sorted(years):
+        # For each load of the year: its last posting time, and the year's entries up to that.
+        held = reports.read_json(f"loads_{year}.json") or []
+        unread = f"posted_at >= {literal(datetime.min.replace(year=year))}"
+        if held[-1:] != [[latest.isoformat(), entries]]:
+            for until, count in held[-1:]:
+                if transactions.where(f"{unread} AND {_posted_by(until)}").count() != count:
+                    raise ValueError(
+                        f"the entries of {year} that were posted up to {until} have changed since "
+                        f"they were applied; build {features} anew under another name"
+                    )
+            held.append([latest.isoformat(), entries])
+            reports.write_json(f"loads_{year}.json", held)
+        for part, (until, _) in enumerate(held):
+            # Further loads have negative numbers, which no caller's own load can clash with.
+            load = -(year * 1_000_000 + part) if part else year
+            table.apply(transactions.where(f"{unread} AND {_posted_by(until)}"), load, year)
+            unread = f"NOT {_posted_by(until)}"
     return table.read()
 
 
@@ -220,16 +242,20 @@ def merge_updates(
     return table.read()
 
 
+def _posted_by(moment: str) -> str:
+    return f"(posted_at <= {literal(datetime.fromisoformat(moment))})"
+
+
 def _sums_of_load(transactions: DataFrame, load: int) -> DataFrame:
     return sum_by_account(transactions, last_load=f"int({load})", last_posted_at="max(posted_at)")
 
 
-def _with_gains(current: DataFrame, gains: DataFrame, join: str) -> DataFrame:
+def _with_gains(current: DataFrame, gains: DataFrame) -> DataFrame:
     """Stored feature rows after adding a load's sums to their running sums."""
     derived = {*features_from_sums(), *_LATEST, "running_sums"}
     carried = [name for name in current.columns if name not in derived]
     gained = gains.withColumnsRenamed({name: f"new_{name}" for name in (*CUSTOMER_SUMS, *_LATEST)})
-    both = current.selectExpr(*carried, *_LATEST, "running_sums.*").join(gained, KEY, join)
+    both = current.selectExpr(*carried, *_LATEST, "running_sums.*").join(gained, KEY)
     sums = {name: f"coalesce({name} + new_{name}, {name}, new_{name})" for name in CUSTOMER_SUMS}
     latest = {name: f"greatest({name}, new_{name})" for name in _LATEST}
     return _with_features(both.selectExpr(*carried, *named(sums | latest)), carried)

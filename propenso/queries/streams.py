@@ -11,7 +11,7 @@ def stream_transaction_ingest(spark: SparkSession, sources: str) -> DataFrame:
     """Every ledger entry once, with its owner and whether it was accepted or quarantined."""
     bank = open_bank(spark, sources)
     transactions.ingest_transactions(bank).awaitTermination()
-    return bank.read(transactions.LEDGER)
+    return bank.read(transactions.LEDGER).drop(transactions.POSTED_MONTH)
 
 
 def stream_customer_activity(spark: SparkSession, sources: str) -> DataFrame:
@@ -33,7 +33,7 @@ def stream_score_imported(spark: SparkSession, sources: str) -> DataFrame:
     """Each update's prediction by the model that was deployed at its time."""
     bank = open_bank(spark, sources)
     scoring.record_prediction_history(bank).awaitTermination()
-    return bank.read(scoring.PREDICTION_HISTORY)
+    return bank.read(scoring.PREDICTION_HISTORY).drop("computed_on")
 
 
 def stream_daily_metrics(spark: SparkSession, sources: str) -> DataFrame:

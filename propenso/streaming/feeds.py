@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from propenso.functions.sql import quoted
+from propenso.functions.sql import is_in, quoted
 from propenso.operators.latest import one_per_key
 from propenso.runtime import aggregate
 from propenso.sources.tables import StoredTable
 from propenso.sources.warehouse import Warehouse
 
+# A table that gains a folder with every micro-batch is compacted after this many.
+BATCHES_PER_COMPACTION = 64
+
 
 def start(
     warehouse: Warehouse,
@@ -40,19 +43,28 @@ def start(
     )
 
 
-def first_deliveries(batch: DataFrame, key: str, landed: StoredTable) -> DataFrame:
+def first_deliveries(batch: DataFrame, key: str, period: str, landed: StoredTable) -> DataFrame:
     """One copy of each of a batch's rows whose key is not yet in the `landed` table.
 
     Rows with one key must be exact copies. As copies may arrive any time apart, the stored table
-    serves as the memory of what was seen, and the stream has no state that grows for ever. Only
-    its key column is read, and only the row groups within the batch's range of keys.
+    serves as the memory of what was seen, and the stream has no state that grows for ever. Copies
+    share the date in the column `period`, by which that table is partitioned. So only the batch's
+    own dates are read, and of those only the key column within the batch's range of keys.
     """
     fresh = one_per_key(batch, key)
     if not landed.exists():
         return fresh
-    column = quoted(key)
-    low, high = aggregate(batch, [], low=f"min({column})", high=f"max({column})").first()
-    nearby = landed.read().select(key).where(F.col(key).between(low, high))
+    column, dates = quoted(key), f"collect_set({quoted(period)})"
+    extent = aggregate(batch, [], low=f"min({column})", high=f"max({column})", dates=dates).first()
+    dated = landed.read().where(is_in(quoted(period), extent.dates))
+    nearby = dated.select(key).where(F.col(key).between(extent.low, extent.high))
     # Narrowing to the batch's keys first spares shuffling the history when the batch is small.
     repeats = nearby.join(batch.select(key).distinct(), key, "left_semi")
     return fresh.join(repeats, key, "left_anti")
+
+
+def land(table: StoredTable, rows: DataFrame, number: int, *partition_by: str) -> None:
+    """Append a micro-batch once, and keep the number of folders that readers list bounded."""
+    table.append(rows, number, partition_by)
+    if (number + 1) % BATCHES_PER_COMPACTION == 0:
+        table.compact()

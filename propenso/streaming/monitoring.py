@@ -5,11 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from propenso import banking
 from propenso.operators.profiles import Profile
-from propenso.plans.profiling import MONTH_START
+from propenso.plans.profiling import COMPUTED_ON, MONTH_START
 from propenso.plans.scorer_log import daily_quality
 from propenso.runtime import aggregate, configured
 from propenso.sources.warehouse import Warehouse
-from propenso.streaming.feeds import first_deliveries, start
+from propenso.streaming.feeds import first_deliveries, land, start
 
 DAILY_QUALITY = "daily_model_quality"
 MONTHLY_PROFILES = "monthly_profiles"
@@ -47,12 +47,13 @@ def track_monthly_profiles(
     key = ["month_start", "column_name", "bucket"]
 
     def add(batch: DataFrame, number: int) -> None:
-        counts = buckets.count(first_deliveries(batch, "update_id", seen), by=["month_start"])
+        updates = first_deliveries(batch, "update_id", "computed_on", seen)
+        counts = buckets.count(updates, by=["month_start"])
         if profiles.exists():
             counts = aggregate(counts.unionByName(profiles.read()), key, row_count="sum(row_count)")
         profiles.replace(counts, batch=number)
-        seen.append(batch.select("update_id").distinct(), batch=number)
+        land(seen, batch.select("update_id", "computed_on").distinct(), number, "computed_on")
 
     feed = warehouse.read_stream(banking.UPDATES)
-    feed = feed.selectExpr("update_id", MONTH_START, *baseline.roles().features)
+    feed = feed.selectExpr("update_id", COMPUTED_ON, MONTH_START, *baseline.roles().features)
     return start(warehouse, MONTHLY_PROFILES, feed, add, interval)

@@ -13,11 +13,12 @@ from propenso.functions.sql import is_in, literal
 from propenso.operators.registry import Model, for_each_portion
 from propenso.operators.slots import of_slot
 from propenso.operators.trees import with_chosen_probability
+from propenso.plans.profiling import COMPUTED_ON
 from propenso.plans.refresh import UPDATE_ORDER, newest_updates
 from propenso.plans.scoring import newest_linear_model, stored_model
-from propenso.runtime import aggregate
+from propenso.runtime import aggregate, cached
 from propenso.sources.warehouse import Warehouse
-from propenso.streaming.feeds import first_deliveries, start
+from propenso.streaming.feeds import first_deliveries, land, start
 
 LATEST_PREDICTIONS = "latest_predictions"
 PREDICTION_HISTORY = "prediction_history"
@@ -49,11 +50,12 @@ def record_prediction_history(warehouse: Warehouse, interval: str | None = None)
     history = warehouse.table(PREDICTION_HISTORY)
 
     def record(batch: DataFrame, number: int) -> None:
-        updates = first_deliveries(batch, "update_id", history)
-        history.append(score_as_deployed(updates, warehouse.read(banking.REGISTRY)), number)
+        with cached(first_deliveries(batch, "update_id", "computed_on", history)) as updates:
+            scored = score_as_deployed(updates, warehouse.read(banking.REGISTRY))
+            land(history, scored, number, "computed_on")
 
     feed = warehouse.read_stream(banking.UPDATES)
-    feed = feed.selectExpr("update_id", KEY, "computed_at", *INPUTS)
+    feed = feed.selectExpr("update_id", KEY, "computed_at", COMPUTED_ON, *INPUTS)
     return start(warehouse, PREDICTION_HISTORY, feed, record, interval)
 
 
@@ -61,12 +63,18 @@ def score_as_deployed(updates: DataFrame, registry: DataFrame) -> DataFrame:
     """Score each update with the model in force at its `computed_at`, and with no other.
 
     Deployments cut time into reigns, so the model is chosen by comparing with constants and no
-    range join is needed. Updates from before the first deployment get nulls.
+    range join is needed. Only the models of reigns in which some update falls are fetched. Updates
+    from before the first deployment get nulls.
     """
     timeline = sorted(aggregate(registry, ["deployed_at"], version="max(model_version)").collect())
     spans = pairwise([None, *(since for since, _ in timeline), None])
     before_any, *periods = (_computed_between(*span) for span in spans)
     reigns = {version: period for (_, version), period in zip(timeline, periods)}
+    in_force = "".join(f" WHEN {period} THEN {literal(name)}" for name, period in reigns.items())
+    needed = updates.selectExpr(
+        f"CASE WHEN {before_any} THEN string(NULL){in_force} END"
+    ).distinct()
+    files = registry.where(is_in("model_version", (name for (name,) in needed.dropna().collect())))
 
     def score_portion(models: list[Model], is_first: bool) -> DataFrame:
         covered = [reigns[model.version] for model in models]
@@ -82,9 +90,10 @@ def score_as_deployed(updates: DataFrame, registry: DataFrame) -> DataFrame:
             f"if(slot IS NULL, NULL, {version}) AS model_version",
             "probability",
             f"{predicted_class('probability')} AS prediction",
+            COMPUTED_ON,
         )
 
-    return for_each_portion(registry.where(is_in("model_version", reigns)), INPUTS, score_portion)
+    return for_each_portion(files, INPUTS, score_portion)
 
 
 def _computed_between(since: datetime | None, until: datetime | None) -> str:

@@ -9,49 +9,50 @@ from propenso.operators.joins import fits_broadcast, heavy_keys, look_up
 from propenso.plans.refresh import RunningFeatures
 from propenso.runtime import configured
 from propenso.sources.warehouse import Warehouse
-from propenso.streaming.feeds import first_deliveries, start
+from propenso.streaming.feeds import first_deliveries, land, start
 
 LEDGER = "landed_transactions"
 ACCEPTED_VIEW = "accepted_transactions"
 QUARANTINE_VIEW = "quarantined_transactions"
 ACTIVITY_TABLE = "customer_activity"
+POSTED_MONTH = "posted_month"
 
-# Entries need not be sorted by account if Spark finds the accounts small enough to hash, nor by
-# status if a task may keep a file open for each.
-_WITHOUT_SORTS = {
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-}
+# Entries need not be sorted by account if Spark finds the accounts small enough to hash.
+_WITHOUT_SORTS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 def ingest_transactions(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Land each ledger entry once, with its owner and a `status`.
 
-    The landed table is partitioned by status, so one write both appends the accepted entries and
-    quarantines those with a null or unknown account. A view serves each of the two.
+    The landed table is partitioned by posting month and status, so one write both appends the
+    accepted entries and quarantines those with a null or unknown account. A view serves each of the
+    two. Unless a micro-batch is very large, its owners are picked out without a shuffle.
     """
     ledger = warehouse.table(LEDGER)
     status = """CASE WHEN acct_nbr IS NULL THEN 'null_account'
         WHEN known_acct_nbr IS NULL THEN 'unknown_account' ELSE 'accepted' END AS status"""
 
-    def land(batch: DataFrame, number: int) -> None:
-        owners = warehouse.read(banking.ACCOUNTS).select("acct_nbr", KEY)
-        if fits_broadcast(owners):
-            owners, heavy = owners.hint("broadcast"), []
+    def ingest(batch: DataFrame, number: int) -> None:
+        owners, named = warehouse.read(banking.ACCOUNTS), batch.select("acct_nbr")
+        if fits_broadcast(named):
+            owners = owners.join(named.hint("broadcast"), "acct_nbr", "left_semi").hint("broadcast")
+            heavy = []
         else:
             heavy = heavy_keys(batch, "acct_nbr")
-        entries = first_deliveries(batch, "tran_id", ledger)
-        owned = look_up(entries, owners, "acct_nbr", heavy, ("", "known"))
-        classified = owned.selectExpr(*batch.columns, KEY, status)
-        ledger.append(classified, number, partition_by=["status"])
+        entries = first_deliveries(batch, "tran_id", POSTED_MONTH, ledger)
+        owned = look_up(entries, owners.select("acct_nbr", KEY), "acct_nbr", heavy, ("", "known"))
+        land(ledger, owned.selectExpr(*batch.columns, KEY, status), number, POSTED_MONTH, "status")
         if number == 0:
+            entry = f"SELECT * EXCEPT ({POSTED_MONTH}) FROM {{ledger}}"
             for view, test in ((ACCEPTED_VIEW, "="), (QUARANTINE_VIEW, "!=")):
-                query = f"SELECT * FROM {{ledger}} WHERE status {test} 'accepted'"
-                warehouse.define_view(view, query, ledger=LEDGER)
+                warehouse.define_view(
+                    view, f"{entry} WHERE status {test} 'accepted'", ledger=LEDGER
+                )
 
-    feed = warehouse.read_stream(banking.TRANSACTIONS)
+    month = f"trunc(CAST(posted_at AS date), 'month') AS {POSTED_MONTH}"
+    feed = warehouse.read_stream(banking.TRANSACTIONS).selectExpr("*", month)
     with configured(warehouse.spark, _WITHOUT_SORTS):
-        return start(warehouse, LEDGER, feed, land, interval)
+        return start(warehouse, LEDGER, feed, ingest, interval)
 
 
 def track_activity(

@@ -52,6 +52,26 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute the rows, and tell how many records each shuffle of their plan has moved."""
+    rows.collect()
+    counts, pending = [], [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind == "InMemoryTableScanExec":
+            pending.append(node.relation().cachedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        else:
+            pending += [node.children().apply(at) for at in range(node.children().size())]
+    return counts
+
+
 def _same(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float | int | Decimal):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance / 100)

@@ -18,7 +18,8 @@ from propenso.plans.refresh import (
     refresh_by_year,
 )
 from propenso.queries import features_sql
-from tests.support.compare import assert_matches_sql, assert_rows, plan_of
+from propenso.sources.tables import StoredTable
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of, shuffled_rows
 from tests.support.faults import Stopped, stop_before_marking
 from tests.support.tables import write_tables
 
@@ -65,9 +66,7 @@ def test_transactions_are_scanned_once_and_narrowly(bank, like_a_cluster):
 
 
 @pytest.mark.parametrize("buckets", [0, 3])
-@pytest.mark.parametrize("sweeping", [0, 9], ids=["rewritten", "upserted"])
-def test_loads_in_any_order_give_the_full_build(spark, awkward, sweeping, buckets, monkeypatch):
-    monkeypatch.setattr(refresh, "SWEEPING_SHARE", sweeping)
+def test_loads_in_any_order_give_the_full_build(spark, awkward, buckets):
     bank = open_bank(spark, awkward, buckets=buckets)
     table = RunningFeatures(bank, FEATURE_TABLE)
     table.start()
@@ -109,6 +108,45 @@ def test_a_refresh_stopped_within_a_load_resumes(spark, bank, tiny):
     assert_matches_sql(features, tiny, features_sql.FEATURES_AFTER_ALL_LOADS)
 
 
+def test_a_load_shuffles_and_writes_only_what_it_touches(
+    spark, regular, like_a_cluster, monkeypatch
+):
+    bank = open_bank(spark, regular)
+    _, accounts, transactions = read_raw(bank)
+    table = RunningFeatures(bank, FEATURE_TABLE)
+    table.start()
+    table.apply(transactions, 1)
+    assert not bank.table(FEATURE_TABLE).superseded()
+    bank.table(FEATURE_TABLE).compact()
+    table.apply(transactions.where("tran_id % 4000 = 2"), 2)
+
+    write, written = StoredTable._write, {}
+
+    def watch(stored, rows, *given, **named):
+        written[stored.name] = rows.count(), shuffled_rows(rows)
+        return write(stored, rows, *given, **named)
+
+    monkeypatch.setattr(StoredTable, "_write", watch)
+    load = transactions.where("tran_id % 4000 = 3")
+    table.apply(load, 3)
+    owners = load.join(accounts, "acct_nbr").join(table.read(), KEY).select(KEY).distinct()
+    assert written[FEATURE_TABLE][0] == owners.count() > 0
+    assert max(max(shuffled) for _, shuffled in written.values()) < 30 < table.read().count() / 30
+
+
+def test_a_year_that_has_grown_is_taken_in_and_a_changed_one_refused(bank, tiny):
+    transactions = bank.read(TRANSACTIONS)
+    bank.table(TRANSACTIONS).replace(transactions.where("posted_at < '2024-07-01'"))
+    refresh_by_year(bank)
+    bank.table(TRANSACTIONS).replace(transactions)
+    for _ in range(2):
+        features = refresh_by_year(bank).drop("last_posted_at")
+        assert_matches_sql(features, tiny, features_sql.FEATURES_AFTER_ALL_LOADS)
+    bank.table(TRANSACTIONS).append(transactions.where("year(posted_at) = 2023").limit(1))
+    with pytest.raises(ValueError, match="entries of 2023 .* have changed"):
+        refresh_by_year(bank)
+
+
 def test_a_table_built_in_one_go_takes_no_loads(bank):
     bank.table(FEATURE_TABLE).replace(bank.read(banking.SNAPSHOT))
     with pytest.raises(ValueError, match="cannot take loads"):

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from propenso.banking import (
+    ACCOUNTS,
+    CUSTOMERS,
     FEATURE_TABLE,
     INPUTS,
     PREDICTIONS,
@@ -111,6 +113,21 @@ def test_the_whole_chain_resumes_after_a_stop(spark, bank, tiny):
         assert stored_profile(restarted, MODEL_TABLE, run).num_rows > 0
 
 
+def test_a_second_run_takes_in_new_customers_and_moves_nobody(bank, like_a_cluster):
+    customers, accounts = bank.read(CUSTOMERS), bank.read(ACCOUNTS)
+    bank.table(CUSTOMERS).replace(customers.where("cust_id % 3 > 0"))
+    before = {row.cust_id: row.split_id for row in run_all(bank).collect()}
+    leaver = next(key for key, side in before.items() if side)
+    bank.table(CUSTOMERS).replace(customers)
+    bank.table(ACCOUNTS).replace(accounts.where(f"cust_id != {leaver}"))
+    outcomes = run_all(bank)
+    assert "Exchange" not in plan_of(outcomes)
+    after = outcomes.collect()
+    assert len(after) == customers.count() > len(before)
+    assert all((row.split_id is None) == (row[TARGET] is None) for row in after)
+    assert (before | {leaver: None}).items() <= {(row.cust_id, row.split_id) for row in after}
+
+
 def test_with_buckets_the_chain_gives_the_same_and_joins_in_place(spark, regular, like_a_cluster):
     bank = open_bank(spark, regular, buckets=4)
     outcomes = run_all(bank)

@@ -1,6 +1,7 @@
 """Streams give the batch result for any batching, also when they are stopped and replayed."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,9 +21,10 @@ from propenso.banking import (
 from propenso.operators import joins
 from propenso.queries import features_sql, profiles_sql, streams_sql
 from propenso.queries.profiles import snapshot_baseline
-from propenso.streaming import monitoring, scoring, transactions
+from propenso.streaming import feeds, monitoring, scoring, transactions
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.faults import stop_after_marking, stop_before_marking
+from tests.support.tables import arrow_table
 
 
 @pytest.fixture
@@ -113,3 +115,30 @@ def test_a_running_stream_picks_up_new_files(spark, awkward, tmp_path):
     finally:
         stream.stop()
     assert_matches_sql(bank.read(monitoring.DAILY_QUALITY), awkward, streams_sql.DAILY_QUALITY)
+
+
+def test_a_batch_reads_only_its_own_dates_and_folders_stay_few(
+    spark, awkward, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(feeds, "BATCHES_PER_COMPACTION", 3)
+    feed = tmp_path / f"{UPDATES}.parquet"
+    feed.mkdir()
+    (tmp_path / f"{REGISTRY}.parquet").symlink_to(Path(awkward, f"{REGISTRY}.parquet"))
+    bank = open_bank(spark, str(tmp_path), str(tmp_path / "warehouse"))
+
+    def deliver(name, *days):
+        # Every day's ids are scattered over the whole range.
+        rows = [(10 * n + day, n, datetime(2025, 3, day)) for day in days for n in range(20)]
+        pq.write_table(arrow_table(UPDATES, rows), feed / f"{name}.parquet")
+        scoring.record_prediction_history(bank).awaitTermination()
+        return bank.read(scoring.PREDICTION_HISTORY)
+
+    for day in range(1, 8):
+        files = [Path(path.removeprefix("file://")) for path in deliver(day, day).inputFiles()]
+        assert len({path.parents[1] for path in files}) <= 3
+    # Deliberately corrupted, so that reading any other day's history would fail.
+    for path in files:
+        if "2025-03-01" not in path.parent.name:
+            path.write_bytes(b"unreadable")
+    history = deliver("late copies", 1, 8).where("day(computed_on) IN (1, 8)")
+    assert history.count() == history.select("update_id").distinct().count() == 40
