@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ByteType, IntegerType, IntegralType, ShortType
@@ -85,19 +85,28 @@ class Buckets:
         counts = aggregate(coded, [*by, "slot", "code", "level"], row_count="count(*)")
         return counts.selectExpr(*keys, f"{of_slot(columns)} AS column_name", bucket, "row_count")
 
-    def bins(self, spark: SparkSession) -> DataFrame:
-        """Every bin with its number, from 1, and its edges."""
+    def bins(self, spark: SparkSession, open_ended: bool = False) -> DataFrame:
+        """Every bin with its number, from 1, and its edges.
+
+        `open_ended` adds bin 0 for all that is below the edges and a last bin for all above them.
+        """
         listed = [
             (column, number, lower, upper)
             for column, edges in self.edges.items()
-            for number, (lower, upper) in enumerate(zip(edges, edges[1:]), 1)
+            for number, (lower, upper) in enumerate(pairwise([None, *edges, None]))
+            if open_ended or None not in (lower, upper)
         ]
         schema = "column_name string, bin int, lower_edge double, upper_edge double"
         return local_frame(spark, listed, schema)
 
-    def histograms(self, rows: DataFrame) -> DataFrame:
-        """Every bin, also an empty one, with its `row_count`."""
-        bins = self.bins(rows.sparkSession).selectExpr("*", "string(bin) AS bucket").coalesce(1)
+    def histograms(self, rows: DataFrame, open_ended: bool = False) -> DataFrame:
+        """Every bin, also an empty one, with its `row_count`.
+
+        Rows other than those that the edges were fitted to need `open_ended` bins to all count.
+        """
+        bucket = f"""CASE WHEN upper_edge IS NULL THEN '{ABOVE}'
+            WHEN lower_edge IS NULL THEN '{BELOW}' ELSE string(bin) END AS bucket"""
+        bins = self.bins(rows.sparkSession, open_ended).selectExpr("*", bucket).coalesce(1)
         # A join here would make Spark infer a filter that works out every value's bin once more.
         both = Buckets(self.edges).count(rows).unionByName(bins, allowMissingColumns=True)
         described = {name: f"max({name})" for name in ("bin", "lower_edge", "upper_edge")}

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DecimalType
 
 from propenso.functions.sql import array, literal, named, quoted, struct
 from propenso.operators.slots import as_doubles, fan_out, of_slot, with_every_slot
@@ -43,17 +44,22 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     `uss` and `css` are the sums of squares about zero and about the mean, `ste` is the standard
     error of the mean and `cv` the deviation as a percentage of it. The variance is that of the
     population. `skew` and `kurt` apply the sample-size corrections to values standardised by the
-    population deviation, so they differ from Spark's functions of similar name.
+    population deviation, so they differ from Spark's functions of similar name. Decimal columns
+    are summed exactly, so amounts that cancel out have a mean of zero and no `cv`.
     """
+    money = [name for name in columns if isinstance(rows.schema[name].dataType, DecimalType)]
+    amounts = "".join(f" WHEN {columns.index(n)} THEN _money_{at}" for at, n in enumerate(money))
+    exact = f"double(try_sum(CASE slot{amounts} END))" if money else "NULL"
+    kept = [f"{quoted(name)} AS _money_{at}" for at, name in enumerate(money)]
     moments = aggregate(
-        fan_out(rows, as_doubles(columns)),
+        fan_out(rows, as_doubles(columns), kept),
         ["slot"],
         nulls="count(*) - count(value)",
         cnt="count(value)",
         n="nullif(double(count(value)), 0)",
         min="min(value)",
         max="max(value)",
-        sum="sum(value)",
+        sum=f"coalesce({exact}, sum(value))",
         uss="sum(value * value)",
         var=_VARIANCE,
         cubes="if(min(value) < max(value), skewness(value) * count(value), NULL)",

@@ -25,18 +25,22 @@ from propenso.sources.warehouse import Warehouse
 GENDER_FLAGS = {"M": "male_ind", "F": "female_ind"}
 MARITAL_FLAGS = {1: "single_ind", 2: "married_ind", 3: "separated_ind", 4: "widower_ind"}
 
+_STATE_NAMES = {state: state for state in banking.STATES}
+_PERSONAL_STEPS = [
+    Bins("income", "income_bins", 100, fill=MEDIAN),
+    Bins("age", "age_bins", 10, fill=MEDIAN),
+    Fill("years_with_bank", "tot_cust_years"),
+    Fill("nbr_children", "tot_children"),
+    OneHot("gender", GENDER_FLAGS, fill=MEDIAN),
+    OneHot("marital_status", MARITAL_FLAGS, fill=MEDIAN),
+    OneHot("state_code", banking.RESIDENT_FLAGS, fill=MEDIAN),
+]
+# By itself the transform gives a missing state as OTHER; the feature table fills it like the rest.
 CUSTOMER_TRANSFORM = TableTransform(
-    keep=[KEY],
-    steps=[
-        Bins("income", "income_bins", 100, fill=MEDIAN),
-        Bins("age", "age_bins", 10, fill=MEDIAN),
-        Fill("years_with_bank", "tot_cust_years"),
-        Fill("nbr_children", "tot_children"),
-        OneHot("gender", GENDER_FLAGS, fill=MEDIAN),
-        OneHot("marital_status", MARITAL_FLAGS, fill=MEDIAN),
-        OneHot("state_code", banking.RESIDENT_FLAGS, fill=MEDIAN),
-        Recode("state_code", {state: state for state in banking.STATES}, "OTHER", fill=MEDIAN),
-    ],
+    keep=[KEY], steps=[*_PERSONAL_STEPS, Recode("state_code", _STATE_NAMES, "OTHER")]
+)
+_FEATURE_TRANSFORM = TableTransform(
+    keep=[KEY], steps=[*_PERSONAL_STEPS, Recode("state_code", _STATE_NAMES, "OTHER", fill=MEDIAN)]
 )
 
 # Keys are never filled: that would hand ownerless accounts to an unrelated customer.
@@ -61,7 +65,7 @@ def prepare_accounts(accounts: DataFrame) -> DataFrame:
 
 def prepare_customers(customers: DataFrame) -> DataFrame:
     """Each customer's key and personal features."""
-    return CUSTOMER_TRANSFORM.fit_apply(customers).selectExpr(KEY, *banking.PERSONAL_FEATURES)
+    return _FEATURE_TRANSFORM.fit_apply(customers).selectExpr(KEY, *banking.PERSONAL_FEATURES)
 
 
 def build_features(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -67,8 +67,17 @@ def _customers(fitting: str) -> str:
         FROM bank_customer)"""
 
 
-TRANSFORMED_CUSTOMERS = _customers("bank_customer")
-CUSTOMERS_FITTED_ON_ESTABLISHED = _customers("(FROM bank_customer WHERE years_with_bank >= 5)")
+def _with_recorded_state(transformed: str) -> str:
+    return f"""SELECT t.* EXCLUDE (state_code), r.state_code
+        FROM ({transformed}) t
+        JOIN (SELECT cust_id, {_STATE} FROM bank_customer) r USING (cust_id)"""
+
+
+_FILLED_CUSTOMERS = _customers("bank_customer")
+TRANSFORMED_CUSTOMERS = _with_recorded_state(_FILLED_CUSTOMERS)
+CUSTOMERS_FITTED_ON_ESTABLISHED = _with_recorded_state(
+    _customers("(FROM bank_customer WHERE years_with_bank >= 5)")
+)
 
 _BALANCE = "if({0}_acct_ind = 1, starting_balance + ending_balance, 0) AS {0}_bal"
 TRANSFORMED_ACCOUNTS = f"""
@@ -148,7 +157,7 @@ _ROLLED_UP = f"""(
     SELECT c.cust_id, {each("max({0}) AS {0}", PERSONAL_FEATURES)},
         {each("max(a.{0}_acct_ind) AS {0}_acct_ind", _TYPES)}, {_ACTIVITY},
         max(posted_at) AS last_posted_at
-    FROM ({TRANSFORMED_CUSTOMERS}) c
+    FROM ({_FILLED_CUSTOMERS}) c
     LEFT JOIN ({TRANSFORMED_ACCOUNTS}) a ON a.cust_id = c.cust_id
     LEFT JOIN {_FLAGGED} t ON t.acct_nbr = a.acct_nbr
     GROUP BY c.cust_id)"""

@@ -66,10 +66,10 @@ def histogram_edges(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def histogram_counts(spark: SparkSession, sources: str) -> DataFrame:
-    """The test rows counted on the bins of the training rows."""
+    """The test rows counted on the bins of the training rows, and below and above those."""
     bank = open_bank(spark, sources)
     buckets = Buckets.fit(snapshot_side(bank, TRAIN), CONTINUOUS_INPUTS)
-    return buckets.histograms(snapshot_side(bank, TEST))
+    return buckets.histograms(snapshot_side(bank, TEST), open_ended=True)
 
 
 def profile_frequency(spark: SparkSession, sources: str) -> DataFrame:

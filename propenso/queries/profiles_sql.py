@@ -29,7 +29,17 @@ SHAPE = f"SELECT column_name, skew, kurt FROM ({TRAINING_STATISTICS})"
 
 TRAINING_BINS = f"SELECT column_name, bin, lower_edge, upper_edge FROM {_BINS}"
 TRAINING_HISTOGRAMS = histograms(_TRAINING_CELLS, _TRAINING_CELLS, "column_name")
-TEST_HISTOGRAMS = histograms(_TRAINING_CELLS, _TEST_CELLS, "column_name")
+TEST_HISTOGRAMS = f"""
+    WITH placed AS (
+        FROM ({_TEST_CELLS}) LEFT JOIN (
+            SELECT column_name, max(bin) AS bins, min(lower_edge) AS low, max(upper_edge) AS high
+            FROM {_BINS} GROUP BY ALL) USING (column_name))
+    ({histograms(_TRAINING_CELLS, _TEST_CELLS, "column_name")})
+    UNION ALL SELECT column_name, 0, NULL, low, count(*) FILTER (x < low)
+    FROM placed WHERE bins > 0 GROUP BY column_name, low
+    UNION ALL SELECT column_name, coalesce(bins + 1, 0), high, NULL,
+        count(x) FILTER (x > high OR high IS NULL)
+    FROM placed GROUP BY column_name, bins, high"""
 
 LEVEL_FREQUENCIES = f"WITH side AS {TRAINING_ROWS} " + stacked(
     """SELECT '{0}' AS column_name, CAST({0} AS VARCHAR) AS category, count(*) AS frequency

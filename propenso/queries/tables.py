@@ -24,8 +24,9 @@ from propenso.functions.encoding import routed
 from propenso.functions.sql import named
 from propenso.operators.joins import left_join
 from propenso.plans.activity import flag_transactions
+from propenso.plans.scorer_log import legal_answers
 from propenso.plans.scoring import newest_linear_model
-from propenso.plans.split import labelled, snapshot_side, snapshot_view
+from propenso.plans.split import define_view, labelled, snapshot_side
 from propenso.runtime import aggregate
 
 
@@ -64,8 +65,8 @@ def sink_temporary(spark: SparkSession, sources: str) -> DataFrame:
 
 def view_replace(spark: SparkSession, sources: str) -> DataFrame:
     """Define or redefine the test view, and read it by name."""
-    bank = open_bank(spark, sources)
-    return bank.read(snapshot_view(bank, TEST))
+    define_view(open_bank(spark, sources), TEST, SNAPSHOT, SNAPSHOT_SPLIT)
+    return spark.table(banking.TEST_VIEW)
 
 
 def project_select(spark: SparkSession, sources: str) -> DataFrame:
@@ -147,9 +148,9 @@ def join_split_members(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def join_scored_rows(spark: SparkSession, sources: str) -> DataFrame:
-    """The snapshot rows of the customers for whom an outside scorer has logged an answer."""
+    """The snapshot rows of the customers to whom an outside scorer has given a legal class."""
     bank = open_bank(spark, sources)
-    answered = bank.read(banking.SCORER_LOG).select(KEY).distinct()
+    answered = legal_answers(bank.read(banking.SCORER_LOG)).select(KEY).distinct()
     return bank.read(SNAPSHOT).join(answered, KEY, "left_semi")
 
 

@@ -2,6 +2,7 @@
 
 from propenso.banking import ACCOUNT_TYPES, INPUTS, QUARTERS
 from propenso.queries.features_sql import DETAIL_ROWS, FLAGGED_TRANSACTIONS
+from propenso.queries.scorer_log_sql import ANSWERS
 from propenso.queries.shared_sql import TEST_ROWS, TRAINING_ROWS, each
 
 CUSTOMERS = "SELECT * FROM bank_customer"
@@ -40,7 +41,9 @@ CUSTOMERS_WITH_ACCOUNTS = """
     FROM bank_customer c LEFT JOIN bank_accounts a ON a.cust_id = c.cust_id"""
 
 DETAIL_KEYS = f"SELECT cust_cust_id AS cust_id, acct_nbr, tran_id FROM ({DETAIL_ROWS})"
-ANSWERED_CUSTOMERS = "SELECT * FROM feature_snapshot SEMI JOIN scorer_log USING (cust_id)"
+ANSWERED_CUSTOMERS = f"""
+    SELECT * FROM feature_snapshot
+    SEMI JOIN (FROM {ANSWERS} WHERE outcome = 'kept') USING (cust_id)"""
 
 ACCOUNTS_BY_OWNER = """
     SELECT cust_id, max(acct_type) AS max_acct_type, max(ending_balance) AS max_ending_balance,
