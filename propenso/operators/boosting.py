@@ -15,7 +15,7 @@ from propenso.functions.sql import array, literal, quoted
 from propenso.operators.scaling import MinMaxScaling
 from propenso.operators.splits import split_id
 from propenso.operators.trees import Ensemble, Node, with_probabilities
-from propenso.runtime import aggregate, concurrently, over_all_cores
+from propenso.runtime import aggregate, concurrently
 from propenso.sources.pmml import Field, read_model, write_model
 from propenso.sources.scratch import checkpoint
 
@@ -29,6 +29,7 @@ _LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 # The hold-out hashes the same key as the split that chose the rows, so it needs a seed of its own.
 _HOLD_OUT_SEED = -1
 EXPORT_TOLERANCE = 1e-6
+DEFAULT_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -74,15 +75,25 @@ class BoostedModel:
         return count
 
 
+def lay_out(rows: DataFrame, key: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+    """Fix training rows in a layout that depends only on their unique key and on `partitions`.
+
+    Spark ML draws its candidate thresholds partition by partition, so another layout gives other
+    trees. Choose about one partition per million rows, and keep the number to repeat a model.
+    Training runs a job per tree level, and the checkpoint spares each the rows' whole plan.
+    """
+    return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
+
+
 def fit_boosted(
     rows: DataFrame, inputs: Sequence[str], label: str, candidates: Sequence[BoostingSettings]
 ) -> list[BoostedModel]:
-    """Train one model per candidate, side by side, on rows with a 0/1 label; inputs may be null."""
-    scaling, spread = concurrently(
-        rows.sparkSession, lambda: MinMaxScaling.fit(rows, inputs), lambda: over_all_cores(rows)
-    )
-    # Training runs a job per tree level. Each would carry, and might repeat, the rows' whole plan.
-    examples = checkpoint(_with_vector(spread, scaling).select("_vector", label))
+    """Train one model per candidate, side by side, on rows from `lay_out` with a 0/1 label.
+
+    Inputs may be null.
+    """
+    scaling = MinMaxScaling.fit(rows, inputs)
+    examples = _with_vector(rows, scaling).select("_vector", label)
     if examples.isEmpty():
         raise ValueError("there are no labelled rows to train on")
 

@@ -11,12 +11,15 @@ from propenso import banking
 from propenso.banking import KEY, TARGET
 from propenso.functions.metrics import predicted_class
 from propenso.operators.boosting import (
+    DEFAULT_PARTITIONS,
     BoostedModel,
     BoostingSettings,
     fit_boosted,
     held_out_losses,
+    lay_out,
 )
-from propenso.runtime import cached
+from propenso.plans.profiling import record_training_profile
+from propenso.runtime import concurrently
 from propenso.sources.warehouse import Warehouse
 
 MODEL_NAME = "boosted_propensity"
@@ -47,12 +50,17 @@ def train_boosted(
     max_depth: int = BoostingSettings.max_depth,
     learning_rate: float = BoostingSettings.learning_rate,
     trees: int = BoostingSettings.trees,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> Delivery:
-    """Train on all labelled rows and write the model file to the reports of `name`."""
+    """Train on all labelled rows; write the model file and its profile to the reports of `name`.
+
+    The rows are dealt into `partitions` tasks, about one per million rows. With the same number,
+    the same rows give the same model on any cluster.
+    """
     warehouse = warehouse.in_schema(schema)
-    with cached(_training_rows(warehouse, features, inputs)) as rows:
-        settings = BoostingSettings(max_depth, learning_rate, trees)
-        return _deliver(warehouse, rows, inputs, settings, name)
+    rows = _training_rows(warehouse, features, inputs, partitions)
+    settings = BoostingSettings(max_depth, learning_rate, trees)
+    return _deliver(warehouse, rows, inputs, settings, name)
 
 
 def tune_boosted(
@@ -62,22 +70,27 @@ def tune_boosted(
     schema: str | None = None,
     inputs: Sequence[str] = banking.LEAK_FREE_INPUTS,
     candidates: Sequence[BoostingSettings] = CANDIDATES,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> Delivery:
     """Pick the settings with the lowest log loss on held-out training rows, then train with them.
 
     Every candidate's loss is recorded in `tuning.json` beside the model file.
     """
     warehouse = warehouse.in_schema(schema)
-    with cached(_training_rows(warehouse, features, inputs)) as rows:
-        losses = held_out_losses(rows, inputs, TARGET, KEY, candidates)
-        trials = [asdict(settings) | {"log_loss": loss} for settings, loss in losses.items()]
-        warehouse.reports(name).write_json("tuning.json", trials)
-        best = min(candidates, key=lambda each: math.inf if losses[each] is None else losses[each])
-        return _deliver(warehouse, rows, inputs, best, name)
+    rows = _training_rows(warehouse, features, inputs, partitions)
+    losses = held_out_losses(rows, inputs, TARGET, KEY, candidates)
+    trials = [asdict(settings) | {"log_loss": loss} for settings, loss in losses.items()]
+    warehouse.reports(name).write_json("tuning.json", trials)
+    best = min(candidates, key=lambda each: math.inf if losses[each] is None else losses[each])
+    return _deliver(warehouse, rows, inputs, best, name)
 
 
-def _training_rows(warehouse: Warehouse, features: str, inputs: Sequence[str]) -> DataFrame:
-    return warehouse.read(features).where(banking.LABELLED).selectExpr(KEY, TARGET, *inputs)
+def _training_rows(
+    warehouse: Warehouse, features: str, inputs: Sequence[str], partitions: int
+) -> DataFrame:
+    columns = dict.fromkeys([KEY, TARGET, *banking.INPUTS, *inputs])
+    labelled = warehouse.read(features).where(banking.LABELLED)
+    return lay_out(labelled.selectExpr(*columns), KEY, partitions)
 
 
 def _deliver(
@@ -88,7 +101,11 @@ def _deliver(
     name: str,
 ) -> Delivery:
     """Train, and write the file only once it has scored every training row as the model does."""
-    [model] = fit_boosted(rows, inputs, TARGET, [settings])
+    [model], _ = concurrently(
+        warehouse.spark,
+        lambda: fit_boosted(rows, inputs, TARGET, [settings]),
+        lambda: record_training_profile(warehouse, rows, name),
+    )
     text = model.to_pmml()
     count = model.verify_export(text, rows)
     reports = warehouse.reports(name)

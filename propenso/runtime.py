@@ -17,8 +17,6 @@ from pyspark.sql.types import StructType
 from propenso.functions.sql import named
 
 MAX_CONCURRENT_JOBS = 8
-# Fewer rows than this are not worth a task of their own.
-MIN_TASK_ROWS = 8_000
 
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = Lock()
@@ -26,7 +24,11 @@ _SETTINGS_LOCK = Lock()
 
 def build_session(name: str = "propenso", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts come from the deployment."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 
@@ -69,14 +71,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows that many passes will read, if each would wait for one large partition."""
-    sizes = aggregate(rows.selectExpr("spark_partition_id() AS task"), ["task"], n="count(*)")
-    total, largest = aggregate(sizes, [], total="sum(n)", largest="max(n)").fillna(0).first()
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, total // MIN_TASK_ROWS)
-    return rows.repartition(tasks) if largest * tasks > 1.5 * total else rows
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn a model-sized list of rows into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)

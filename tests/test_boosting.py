@@ -5,12 +5,11 @@ from dataclasses import replace
 import pytest
 
 from propenso.banking import INPUTS, TARGET, TEST, TRAIN, open_bank
-from propenso.operators.boosting import BoostingSettings, fit_boosted
+from propenso.operators.boosting import BoostingSettings, fit_boosted, lay_out
 from propenso.plans.boosted import CANDIDATES, MODEL_NAME, train_boosted, tune_boosted
 from propenso.plans.split import snapshot_side, snapshot_view
 from propenso.queries import boosted
 from propenso.queries.shared_sql import TEST_ROWS, TRAINING_ROWS
-from propenso.runtime import MIN_TASK_ROWS, over_all_cores
 from propenso.sources.pmml import read_model
 from tests.support.brute_force import ModelFile, area_under_curve
 from tests.support.compare import assert_rows, records
@@ -106,13 +105,14 @@ def test_a_file_that_scores_differently_is_refused(frame):
         model.verify_export(text.replace('coefficient="2.0"', 'coefficient="1.0"'), rows)
 
 
-def test_only_lopsided_training_rows_are_dealt_out(spark):
-    cores = spark.sparkContext.defaultParallelism
-    lopsided, even = (spark.range(0, MIN_TASK_ROWS * cores, 1, parts) for parts in (1, cores))
-    tasks = over_all_cores(lopsided).selectExpr("spark_partition_id() AS task").groupBy("task")
-    assert_rows(tasks.count(), [(task, MIN_TASK_ROWS) for task in range(cores)])
-    for rows in (even, spark.range(0, 50, 1, 1), spark.range(0)):
-        assert over_all_cores(rows) is rows
+def test_the_model_does_not_depend_on_how_its_rows_came(spark):
+    def file_from(rows):
+        rows = rows.selectExpr("id", "sin(id) AS x", "int(x > cos(id * 0.7)) AS y")
+        return fit_boosted(lay_out(rows, "id"), ["x"], "y", [SMALL])[0].score(rows).drop("x", "y")
+
+    # With this many rows, Spark ML samples its thresholds.
+    in_order, scattered = spark.range(0, 30_000, 1, 1), spark.range(29_999, -1, -1, 7)
+    assert_rows(file_from(in_order), file_from(scattered).collect())
 
 
 def test_training_without_labels_says_so(spark, hollow):
