@@ -84,6 +84,8 @@ SCORER_LOG = "scorer_log"
 LINEAR_MODELS = "linear_models"
 REGISTRY = "model_registry"
 UPLOADS = "model_files"
+CANDIDATES = "model_candidates"
+OPENINGS = "card_openings"
 
 # The tables and views that the jobs make, by default.
 FEATURE_TABLE = "bank_features"
@@ -109,6 +111,8 @@ SCHEMAS = {
         trained_at timestamp_ntz""",
     REGISTRY: "model_version string, model_id string, model binary, deployed_at timestamp_ntz",
     UPLOADS: "model_version string, model_id string, model binary",
+    CANDIDATES: "model_version string, model_id string, model binary",
+    OPENINGS: "opening_id bigint, cust_id bigint, opened_at timestamp_ntz",
 }
 
 

@@ -23,7 +23,10 @@ from propenso.plans import (
     exploration,
     features,
     imported,
+    journey,
+    lifecycle,
     profiling,
+    publishing,
     refresh,
     scorer_log,
     scoring,
@@ -81,18 +84,24 @@ JOBS: dict[str, Callable] = {
     "cross-validate": diagnostics.cross_validate,
     "train": training.train,
     "retrain": training.train_new_version,
+    "introduce-version": lifecycle.introduce_version,
+    "retrain-monthly": lifecycle.retrain_monthly,
     "train-by-state": training.fit_by_state,
     "evaluate": evaluation.evaluate,
     "evaluate-segments": evaluation.evaluate_segments,
     "evaluate-versions": evaluation.compare_versions,
     "lift": evaluation.lift_by_decile,
     "backtest": evaluation.backtest_prospects,
+    "backtest-openings": evaluation.backtest_openings,
     "score": scoring.score,
     "prospects": scoring.best_prospects,
     "rank": scoring.rank_customers,
     "reasons": scoring.explain_predictions,
     "unscored": scoring.explain_unscored,
     "run-all": end_to_end.run_all,
+    "publish": publishing.publish_tables,
+    "release": publishing.release_features,
+    "train-and-deploy": journey.train_and_deploy,
     "train-boosted": boosted.train_boosted,
     "tune-boosted": boosted.tune_boosted,
     "evaluate-file": imported.evaluate_file,
@@ -149,6 +158,7 @@ _USUAL_NAMES = {
     "transactions": banking.TRANSACTIONS,
     "features": banking.FEATURE_TABLE,
     "updates": banking.UPDATES,
+    "openings": banking.OPENINGS,
     "split": banking.SPLIT_TABLE,
     "training_rows": banking.TRAIN_VIEW,
     "test_rows": banking.TEST_VIEW,

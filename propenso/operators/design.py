@@ -24,9 +24,8 @@ from propenso.runtime import aggregate, cached
 MAX_PARTS = 1024
 # Up to this many partial sums are added where they are collected; more are added by Spark first.
 MAX_COLLECTED_SUMS = 1_000_000
-# A task holds back up to this many bytes of blocks until it has read its rows. Its connection to
-# the JVM can stall when large batches cross it in both directions at once.
-_HELD_BYTES = 256 << 20
+# Blocks are handed on as they are made, and kept small so that they never clog a task's connection.
+BLOCK_ROWS = 4096
 
 _MOMENT_FIELDS = "part string, moments array<double>"
 _BLOCK_FIELDS = f"{_MOMENT_FIELDS}, block binary"
@@ -35,7 +34,7 @@ Part = str | None
 
 
 class TooManyParts(ValueError):
-    """The rows have more than MAX_PARTS parts and must be taken in portions."""
+    """The rows have more parts than a design may hold, and must be taken in portions."""
 
 
 @dataclass(frozen=True)
@@ -68,10 +67,19 @@ class Design:
     """The rows that have a 0/1 label and all inputs, optionally in named parts such as folds.
 
     Use it in a `with` block, which caches the blocks and frees them again. A part may be of any
-    size: its rows stay spread over the tasks that read them.
+    size: its rows stay spread over the tasks that read them. Each part's moments are collected, so
+    more than `max_parts` of them raise `TooManyParts`.
     """
 
-    def __init__(self, rows: DataFrame, inputs: Sequence[str], label: str, part: str | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        inputs: Sequence[str],
+        label: str,
+        part: str | None = None,
+        max_parts: int = MAX_PARTS,
+    ):
+        self._max_parts = max_parts
         self.terms = [INTERCEPT, *inputs]
         self.parts: dict[Part, Moments] = {}
         self._blocks = _columns(rows, inputs, label, part).mapInArrow(_pack, _BLOCK_FIELDS)
@@ -81,7 +89,7 @@ class Design:
     def __enter__(self) -> "Design":
         with ExitStack() as stack:
             stack.enter_context(cached(self._blocks))
-            self.parts, self._tasks = _summarise(self._blocks, len(self.terms) + 1)
+            self.parts, self._tasks = _summarise(self._blocks, len(self.terms) + 1, self._max_parts)
             self._cache = stack.pop_all()
         return self
 
@@ -124,7 +132,7 @@ def design_moments(rows: DataFrame, inputs: Sequence[str], label: str) -> Moment
 
     width = len(inputs) + 2
     measured = _columns(rows, inputs, label, None).mapInArrow(measure, _MOMENT_FIELDS)
-    parts, _ = _summarise(measured, width)
+    parts, _ = _summarise(measured, width, max_parts=1)
     return _combined(parts.values(), width)
 
 
@@ -142,19 +150,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Part, np.ndarra
         runs = pc.run_end_encode(batch["_part"])
         spans = pairwise([0, *runs.run_ends.to_pylist()])
         for part, (start, end) in zip(runs.values.to_pylist(), spans):
-            yield part, matrix[:, start:end]
+            for first in range(start, end, BLOCK_ROWS):
+                yield part, matrix[:, first : min(first + BLOCK_ROWS, end)]
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
     for part, block in _blocks(batches):
         packed = pa.array([_to_bytes(block)], pa.binary())
-        held.append(pa.record_batch(_moment_fields(part, block) | {"block": packed}))
-        size += packed.nbytes
-        if size > _HELD_BYTES:
-            yield from held
-            held, size = [], 0
-    yield from held
+        yield pa.record_batch(_moment_fields(part, block) | {"block": packed})
 
 
 def _moment_fields(part: Part, block: np.ndarray) -> dict[str, pa.Array]:
@@ -181,7 +184,7 @@ def _from_bytes(packed: pa.Buffer, width: int) -> np.ndarray:
     return block
 
 
-def _summarise(blocks: DataFrame, width: int) -> tuple[dict[Part, Moments], int]:
+def _summarise(blocks: DataFrame, width: int, max_parts: int) -> tuple[dict[Part, Moments], int]:
     """Each part's moments, and the number of tasks that the blocks are spread over."""
     lows, highs, size = width * width, width * (width + 1), width * (width + 2)
     cells = blocks.selectExpr("part", "moments", "spark_partition_id() AS task").selectExpr(
@@ -189,9 +192,9 @@ def _summarise(blocks: DataFrame, width: int) -> tuple[dict[Part, Moments], int]
     )
     merge = f"CASE WHEN at < {lows} THEN sum(x) WHEN at < {highs} THEN min(x) ELSE max(x) END"
     merged = aggregate(cells, ["part", "at"], x=merge, tasks="max(task) + 1")
-    found = merged.limit(MAX_PARTS * size + 1).toArrow()
-    if len(found) > MAX_PARTS * size:
-        raise TooManyParts(f"the rows have more than {MAX_PARTS} parts")
+    found = merged.limit(max_parts * size + 1).toArrow()
+    if len(found) > max_parts * size:
+        raise TooManyParts(f"the rows have more than {max_parts} parts")
     found = found.sort_by([("part", "ascending"), ("at", "ascending")])
     names, values = found["part"][::size].to_pylist(), found["x"].to_numpy().reshape(-1, size)
     parts = {

@@ -1,6 +1,7 @@
 """Picking one row out of many: the newest, or one of several copies."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Row
 
@@ -49,3 +50,10 @@ def newest_row(rows: DataFrame, newest_by: Sequence[str]) -> Row:
     if row is None:
         raise LookupError(f"there is no row to pick by {', '.join(newest_by)}")
     return row
+
+
+def now_or_after(rows: DataFrame, column: str) -> datetime:
+    """The time in UTC for a row that has to be the newest, even if another clock ran ahead."""
+    now = datetime.now(UTC).replace(tzinfo=None)
+    [latest] = aggregate(rows, [], latest=f"max({quoted(column)})").first()
+    return max(now, latest + timedelta(microseconds=1)) if latest else now

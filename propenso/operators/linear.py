@@ -87,18 +87,21 @@ def short_name(version: str) -> str:
     return version.partition("-")[0]
 
 
-def load_model(table: DataFrame) -> LinearModel:
-    """The model in a table. Of several versions the latest trained wins, then the greatest."""
+def load_model(table: DataFrame, max_terms: int = MAX_TERMS) -> LinearModel:
+    """The model in a table. Of several versions the latest trained wins, then the greatest.
+
+    A model with more than `max_terms` terms is refused.
+    """
     versioned = "model_version" in table.columns
     if versioned:
         table = table.orderBy("trained_at", "model_version", ascending=False)
-    rows = table.limit(MAX_TERMS + 1).collect()
+    rows = table.limit(max_terms + 1).collect()
     if not rows:
         raise LookupError("the model table is empty")
     version = rows[0].model_version if versioned else None
     terms = [row for row in rows if not versioned or row.model_version == version]
-    if len(terms) > MAX_TERMS:
-        raise ValueError(f"a model can have at most {MAX_TERMS} terms")
+    if len(terms) > max_terms:
+        raise ValueError(f"the model has more than {max_terms} terms")
     return _assemble(terms, version)
 
 

@@ -139,16 +139,19 @@ class Fit:
         return local_frame(spark, [row], schema)
 
 
-def fit_one(design: Design) -> Fit:
+def fit_one(design: Design, max_passes: int = MAX_PASSES) -> Fit:
     """The maximum-likelihood fit on all rows of a design."""
-    return fit_all(design, [Problem.plain(design)])[0]
+    return fit_all(design, [Problem.plain(design)], max_passes)[0]
 
 
-def fit_all(design: Design, problems: Sequence[Problem]) -> list[Fit]:
-    """Fit several models side by side: each pass advances all that are not finished."""
+def fit_all(design: Design, problems: Sequence[Problem], max_passes: int = MAX_PASSES) -> list[Fit]:
+    """Fit several models side by side: each pass advances all that are not finished.
+
+    A model that is still moving after `max_passes` is reported as such and has not converged.
+    """
     moments = [design.moments(problem.parts) for problem in problems]
     searches = [_Search(*pair) for pair in zip(problems, moments)]
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         pending = [search for search in searches if not search.done]
         if not pending:
             break
@@ -158,7 +161,9 @@ def fit_all(design: Design, problems: Sequence[Problem]) -> list[Fit]:
 
     fits = []
     for search, counted in zip(searches, moments):
-        if not search.converged:
+        if not search.done:
+            log.warning("the fit to %d rows was cut off after %d passes", counted.rows, max_passes)
+        elif not search.converged:
             log.warning("the likelihood of %d rows has no unique finite maximum", counted.rows)
         fits.append(
             Fit(

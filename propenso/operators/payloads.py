@@ -1,6 +1,7 @@
 """The JSON answers of scorers: writing them, and reading those of outside systems."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -8,48 +9,61 @@ from propenso.functions.sql import literal, quoted, struct
 
 KEPT = "kept"
 
-# Plain decimal spellings of the two classes.
+# Plain decimal spellings of the two classes, and the digits that they have before an exponent.
 _SPELLINGS = {0: r"[+-]?(0+\.?0*|\.0+)", 1: r"\+?0*1(\.0*)?"}
+_MANTISSAS = {0: r"-?[0.]+", 1: r"[0.]*1[0.]*"}
 
 _SPACE = r"[ \t\n\r]*+"
 _PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_VALUE = rf"-?(?:0|[1-9]\d*+)(?:\.\d++)?+|{_PLAIN_TEXT}|true|false|null"
+_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_END = "__end_of_payload"
 
 
-def answer(target: str, probability: str, prediction: str) -> str:
-    """The expression for a JSON answer. It is an empty object without a prediction."""
-    fields = {
-        "probability_0": f"1 - {probability}",
-        "probability_1": probability,
-        f"predicted_{target}": prediction,
-    }
+def class_path_for(target: str) -> str:
+    """Where scorers usually put the predicted class."""
+    return f"$.predicted_{target}"
+
+
+def answer(class_path: str, probability: str, prediction: str) -> str:
+    """The expression for a JSON answer with its class at a path. Without a class it is empty."""
+    top, *nested = _keys(class_path)
+    value = prediction
+    for key in reversed(nested):
+        value = f"if({prediction} IS NULL, NULL, {struct({key: value})})"
+    fields = {"probability_0": f"1 - {probability}", "probability_1": probability, top: value}
     return f"to_json({struct(fields)})"
 
 
-def with_class(rows: DataFrame, payload: str, target: str) -> DataFrame:
+def with_class(rows: DataFrame, payload: str, class_path: str) -> DataFrame:
     """Add each answer's class `y_pred` and its `outcome`.
 
-    A class is legal if the top-level key `predicted_<target>` holds 0 or 1, as a number or spelled
-    in plain decimals. Otherwise `y_pred` is null and `outcome` says why: no_payload, malformed,
-    no_class or illegal_class.
+    A class is legal if the value at a path such as `$.result.class` is 0 or 1, as a number or
+    spelled in plain decimals. Otherwise `y_pred` is null and `outcome` says why: no_payload,
+    malformed, no_class or illegal_class. Numbers are judged by their text, so 1e-400 is not 0.
     """
     usual, spelled = [], []
     for value, spelling in _SPELLINGS.items():
-        pattern = rf'\A({spelling}|" *{spelling} *")\z'
+        plain = literal(rf'\A({spelling}|" *{spelling} *")\z')
+        scaled = literal(rf"\A{_MANTISSAS[value]}[eE][+-]?\d+\z")
         usual.append(f"""WHEN _json IN ('{value}', '{value}.0', '"{value}"') THEN {value}""")
-        spelled.append(f"WHEN _json RLIKE {literal(pattern)} THEN {value}")
+        spelled.append(f"WHEN _json RLIKE {plain} THEN {value}")
+        spelled.append(
+            f"WHEN _json RLIKE {scaled} AND try_cast(_json AS double) = {value} THEN {value}"
+        )
     outcome = f"""CASE WHEN y_pred IS NOT NULL THEN '{KEPT}'
         WHEN coalesce({quoted(payload)}, '') = '' THEN 'no_payload'
         WHEN _json IS NULL THEN 'malformed'
         WHEN _json = 'null' THEN 'no_class'
         ELSE 'illegal_class' END AS outcome"""
-    return (
-        _with_member(rows, payload, f"predicted_{target}")
-        .selectExpr("*", f"CASE {' '.join(usual + spelled)} END AS y_pred")
-        .selectExpr("* EXCEPT (_json)", outcome)
-    )
+    top, *nested = _keys(class_path)
+    found = _with_member(rows, payload, top)
+    for key in nested:
+        found = _with_member(found.withColumnRenamed("_json", "_outer"), "_outer", key).selectExpr(
+            "* EXCEPT (_outer, _json)", "if(_outer IS NULL, NULL, coalesce(_json, 'null')) AS _json"
+        )
+    classified = found.selectExpr("*", f"CASE {' '.join(usual + spelled)} END AS y_pred")
+    return classified.selectExpr("* EXCEPT (_json)", outcome)
 
 
 def with_probability(rows: DataFrame, payload: str) -> DataFrame:
@@ -64,6 +78,12 @@ def with_probability(rows: DataFrame, payload: str) -> DataFrame:
     )
 
 
+def _keys(path: str) -> list[str]:
+    if not re.fullmatch(r"\$(\.[\w-]+)+", path):
+        raise ValueError(f"a JSON path must look like $.key or $.outer.inner, not {path}")
+    return path.split(".")[1:]
+
+
 def _with_member(rows: DataFrame, payload: str, key: str) -> DataFrame:
     """Add `_json`: a top-level value as JSON text, 'null' if absent, or null if there is no object.
 
@@ -74,14 +94,19 @@ def _with_member(rows: DataFrame, payload: str, key: str) -> DataFrame:
     member = f'"{re.escape(key)}"{colon}({_PLAIN_VALUE})|{_PLAIN_TEXT}{colon}(?:{_PLAIN_VALUE})'
     flat = rf'\A\{{{_SPACE}(?:(?:{member}){_SPACE}(?:,{_SPACE}(?=")|(?=\}})))++\}}\z'
 
-    # Spark's parsers stop after the first value and ignore what follows. Inside a list, with an
-    # end mark behind it, the payload parses as two elements only if it is exactly one value.
-    listed = f"""concat('[', {text}, ',{{"{_END}":true}}]')"""
-    fields = literal(f"array<struct<{quoted(key)}: variant, {_END}: boolean>>")
+    # Spark's parsers stop after the first value and ignore what follows. Inside a list, with an end
+    # mark that no payload can know, the payload parses as two elements only if it is one value.
+    end = f"end_{uuid.uuid4().hex}"
+    listed = f"""concat('[', {text}, ',{{"{end}":true}}]')"""
+    fields = literal(f"array<struct<{quoted(key)}: variant, {end}: boolean>>")
     parsed = f"if(_picked = '', from_json({listed}, {fields}, {_STRICT_JSON}), NULL)"
+    # The parser rounds numbers, so all but texts are read again with every number put in quotes.
+    requoted = f"""regexp_replace({text}, {literal(_UP_TO_NEXT_NUMBER)}, '$1"$2"')"""
+    written = f"from_json({requoted}, {literal(f'{quoted(key)} string')}).{quoted(key)}"
+    as_json = f"to_json(_parsed[0].{quoted(key)})"
     value = f"""CASE WHEN _picked != '' THEN _picked
-        WHEN size(_parsed) = 2 AND _parsed[1].{_END} AND _parsed[0] IS NOT NULL
-        THEN coalesce(to_json(_parsed[0].{quoted(key)}), 'null') END"""
+        WHEN size(_parsed) = 2 AND _parsed[1].{end} AND _parsed[0] IS NOT NULL
+        THEN if(startswith({as_json}, '"'), {as_json}, coalesce({written}, 'null')) END"""
     return (
         rows.selectExpr("*", f"regexp_extract({text}, {literal(flat)}) AS _picked")
         .selectExpr("*", f"{parsed} AS _parsed")

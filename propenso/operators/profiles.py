@@ -47,10 +47,17 @@ class Profile:
     document: dict
 
     @classmethod
-    def of(cls, rows: DataFrame, roles: Roles, baseline: "Profile | None" = None) -> "Profile":
+    def of(
+        cls,
+        rows: DataFrame,
+        roles: Roles,
+        baseline: "Profile | None" = None,
+        max_buckets: int = MAX_DOCUMENT_BUCKETS,
+    ) -> "Profile":
         """Profile rows in two scans.
 
         With a baseline, histograms use its edges and also count the values `below` and `above`.
+        Rows that fill more than `max_buckets` bins and categories in all are refused.
         """
         categorical = [column for column in roles.columns if column in roles.categorical]
 
@@ -62,13 +69,13 @@ class Profile:
             known = baseline.buckets().edges
             buckets = Buckets({column: known[column] for column in roles.continuous}, categorical)
             measured, counts = concurrently(
-                rows.sparkSession, statistics, lambda: _collect_counts(rows, buckets)
+                rows.sparkSession, statistics, lambda: _collect_counts(rows, buckets, max_buckets)
             )
         else:
             measured = statistics()
             extremes = {c: (measured[c]["min"], measured[c]["max"]) for c in roles.continuous}
             buckets = Buckets(edges_for(rows, extremes), categorical)
-            counts = _collect_counts(rows, buckets)
+            counts = _collect_counts(rows, buckets, max_buckets)
 
         def entry(column: str) -> dict:
             if column in categorical:
@@ -193,9 +200,9 @@ def stability_index(rows: DataFrame, baseline: Profile, by: Sequence[str]) -> Da
     )
 
 
-def _collect_counts(rows: DataFrame, buckets: Buckets) -> dict[str, dict[str, int]]:
-    found = buckets.count(rows).limit(MAX_DOCUMENT_BUCKETS + 1).collect()
-    if len(found) > MAX_DOCUMENT_BUCKETS:
+def _collect_counts(rows: DataFrame, buckets: Buckets, most: int) -> dict[str, dict[str, int]]:
+    found = buckets.count(rows).limit(most + 1).collect()
+    if len(found) > most:
         raise ValueError(
             f"{', '.join(buckets.categorical)} have too many categories for a profile document; "
             "use a frequency table for such columns"

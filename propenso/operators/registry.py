@@ -57,9 +57,15 @@ def newest_deployment(registry: DataFrame) -> Row:
     return newest_row(registry.select("model_id", "model_version", "deployed_at"), DEPLOYMENT_ORDER)
 
 
-def fetch_model(files: DataFrame, model_id: str, version: str, inputs: Collection[str]) -> Model:
-    """Load one model by its id and version."""
-    found = _load(files.where(f"model_id = {literal(model_id)}"), [version], inputs)
+def fetch_model(
+    files: DataFrame,
+    model_id: str,
+    version: str,
+    inputs: Collection[str],
+    max_bytes: int = MAX_BYTES_PER_PASS,
+) -> Model:
+    """Load one model by its id and version. A file of over `max_bytes` is refused unread."""
+    found = _load(files.where(f"model_id = {literal(model_id)}"), [version], inputs, max_bytes)
     if not found:
         raise LookupError(f"there is no version {version} of model {model_id}")
     return found[0]
@@ -120,10 +126,19 @@ def unpack_nodes(files: DataFrame, inputs: Collection[str]) -> DataFrame:
     return files.select("model_version", "model").mapInArrow(unpack, schema)
 
 
-def _load(files: DataFrame, versions: Sequence[str], inputs: Collection[str]) -> list[Model]:
-    chosen = files.where(is_in("model_version", versions))
+def _load(
+    files: DataFrame,
+    versions: Sequence[str],
+    inputs: Collection[str],
+    max_bytes: int = MAX_BYTES_PER_PASS,
+) -> list[Model]:
+    chosen = files.where(is_in("model_version", versions)).selectExpr(
+        "model_version", "model_id", f"if(octet_length(model) <= {max_bytes}, model, NULL)"
+    )
     models = []
-    for version, model_id, content in chosen.select("model_version", "model_id", "model").collect():
+    for version, model_id, content in chosen.collect():
+        if content is None:
+            raise ValueError(f"the file of model {version} is larger than {max_bytes} bytes")
         try:
             models.append(Model(version, model_id, read_model(bytes(content), inputs)))
         except UnusableModel as problem:

@@ -7,19 +7,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from propenso.functions.sql import quoted
-from propenso.operators import design as designs
-from propenso.operators.design import Design, Moments, TooManyParts, design_moments
+from propenso.operators.design import MAX_PARTS, Design, Moments, TooManyParts, design_moments
 from propenso.operators.logistic import Fit, Problem, fit_all, fit_one, held_out_quality
 from propenso.runtime import local_frame
 from propenso.sources.scratch import in_portions
 
 
-def cross_validate(rows: DataFrame, inputs: Sequence[str], label: str, fold: str) -> DataFrame:
+def cross_validate(
+    rows: DataFrame, inputs: Sequence[str], label: str, fold: str, max_folds: int = MAX_PARTS
+) -> DataFrame:
     """Fit without each fold and measure on it. `fold` is an integer expression.
 
-    All folds' models are fitted in the same passes over the rows.
+    The models of all folds, up to `max_folds`, are fitted in the same passes over the rows.
     """
-    with Design(rows, inputs, label, part=fold) as design:
+    with Design(rows, inputs, label, fold, max_folds) as design:
         folds = list(design.parts)
         problems = [Problem.plain(design, [f for f in folds if f != held]) for held in folds]
         fits = dict(zip(folds, fit_all(design, problems)))
@@ -59,16 +60,22 @@ def select_backward(
 
 
 def fit_by_group(
-    rows: DataFrame, inputs: Sequence[str], label: str, group: str, ridge: float = 1.0
+    rows: DataFrame,
+    inputs: Sequence[str],
+    label: str,
+    group: str,
+    ridge: float = 1.0,
+    groups_per_pass: int = MAX_PARTS,
 ) -> DataFrame:
     """A penalised model for each value of a text column, on inputs scaled to [0, 1] over all rows.
 
     The penalty gives even a tiny or single-class group a unique fit. Rows are not shuffled by
-    group, so a large group is worked on by all tasks. Very many groups are taken in portions.
+    group, so a large group is worked on by all tasks. More than `groups_per_pass` groups are taken
+    in portions, each of which scans the rows again and gives the same fits.
     """
 
     def fit_groups(portion: DataFrame, overall: Moments | None = None) -> DataFrame:
-        with Design(portion, inputs, label, part=quoted(group)) as design:
+        with Design(portion, inputs, label, quoted(group), groups_per_pass) as design:
             overall = overall or design.moments()
             problems = []
             for part, moments in design.parts.items():
@@ -88,7 +95,7 @@ def fit_by_group(
         return fit_groups(rows)
     except TooManyParts:
         whole = design_moments(rows, inputs, label)
-        count = 2 * rows.select(group).distinct().count() // designs.MAX_PARTS + 1
+        count = 2 * rows.select(group).distinct().count() // groups_per_pass + 1
         portion_of = f"pmod(xxhash64({quoted(group)}), {count})"
         return in_portions(
             range(count), lambda number: fit_groups(rows.where(f"{portion_of} = {number}"), whole)

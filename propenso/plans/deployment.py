@@ -5,15 +5,14 @@ then on. Deployments are only ever added, so the registry also tells which model
 """
 
 import logging
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from propenso.banking import INPUTS, REGISTRY, SCHEMAS
+from propenso.banking import INPUTS, REGISTRY
 from propenso.functions.sql import literal
+from propenso.operators.latest import now_or_after
 from propenso.operators.registry import inspect_models, read_model_file
 from propenso.plans.imported import challenge_champion, stage
-from propenso.runtime import local_frame
 from propenso.sources.scratch import materialize
 from propenso.sources.warehouse import Warehouse
 
@@ -28,14 +27,14 @@ def deploy(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     Nothing is deployed if any file is unusable or its version is taken.
     """
-    staged, deployed = stage(warehouse, files), _deployed(warehouse)
+    staged, deployed = stage(warehouse, files), warehouse.read_or_empty(REGISTRY)
     if broken := inspect_models(staged, INPUTS).drop("model").where("problem IS NOT NULL").first():
         raise ValueError(f"model {broken.model_version} is not usable: {broken.problem}")
     versions = staged.select("model_version").unionByName(deployed.select("model_version"))
     if taken := versions.groupBy("model_version").count().where("count > 1").first():
         raise ValueError(f"the version {taken.model_version} is already taken")
 
-    now = literal(datetime.now(UTC).replace(tzinfo=None))
+    now = literal(now_or_after(deployed, "deployed_at"))
     registry = warehouse.table(REGISTRY)
     registry.create(deployed)
     added = registry.append(staged.selectExpr("*", f"{now} AS deployed_at"))
@@ -71,10 +70,3 @@ def promote_best(
         deploy(warehouse, files.where(chosen))
         log.info("deployed %s, which gains %.4f", winner.model_version, winner.accuracy_gain)
     return verdicts.selectExpr("*", f"{chosen} AS promoted")
-
-
-def _deployed(warehouse: Warehouse) -> DataFrame:
-    if warehouse.has_table(REGISTRY) or warehouse.has_input(REGISTRY):
-        return warehouse.read(REGISTRY)
-    log.warning("there is no %s yet, so a new one is started", REGISTRY)
-    return local_frame(warehouse.spark, [], SCHEMAS[REGISTRY])

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 
 from propenso import banking
 from propenso.banking import INPUTS, KEY, LEAK_FREE_INPUTS, TARGET
+from propenso.functions.sql import literal, named, quoted
 from propenso.operators import selection
 from propenso.operators.collinearity import Collinearity, Thresholds, component_table
 from propenso.operators.histograms import Buckets
 from propenso.operators.influence import weight_of_evidence
+from propenso.operators.quantiles import order_statistics
 from propenso.operators.statistics import screen_for_leakage
+from propenso.runtime import cached
 
 
 def screen_leakage(
@@ -20,12 +23,33 @@ def screen_leakage(
     return screen_for_leakage(training_rows, columns, TARGET)
 
 
-def weigh_evidence(training_rows: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
-    """Show which ranges and levels of each input point to a card, and how telling the input is."""
-    categorical = [name for name in inputs if name in banking.CATEGORICAL_INPUTS]
-    continuous = [name for name in inputs if name not in categorical]
-    edges = Buckets.fit(training_rows, continuous).edges if continuous else {}
-    return weight_of_evidence(training_rows, Buckets(edges, categorical), TARGET)
+def weigh_evidence(
+    training_rows: DataFrame, inputs: Sequence[str] = INPUTS, bins: int = 5
+) -> DataFrame:
+    """Show which ranges and levels of each input point to a card, and how telling the input is.
+
+    Bucket 0 holds the zeros. The other values fill up to `bins` equally large buckets from 1 on,
+    each reaching to its `upper_edge`. So a flag is counted by value, and a long tail is spread out.
+    """
+    labelled = training_rows.where(banking.LABELLED).select(TARGET, *inputs)
+
+    def ranks(count: int) -> list[int]:
+        return [-(-count * step // bins) for step in range(1, bins + 1)]
+
+    nonzero = named({name: f"nullif(double({quoted(name)}), 0)" for name in inputs})
+    with cached(labelled.selectExpr(*nonzero)) as values:
+        quantiles = order_statistics(values, inputs, ranks)
+    edges = {name: sorted(set(quantiles.get(name, []))) for name in inputs}
+
+    def bucket(name: str) -> str:
+        passed = "".join(f" + int({quoted(name)} > {literal(edge)})" for edge in edges[name][:-1])
+        return f"int({quoted(name)} != 0) * (1{passed})"
+
+    coded = labelled.selectExpr(TARGET, *named({name: bucket(name) for name in inputs}))
+    listed = ", ".join(f"{literal(name)}, {literal([0.0, *edges[name]])}" for name in inputs)
+    return weight_of_evidence(coded, Buckets({}, inputs), TARGET).selectExpr(
+        "*", f"map({listed})[column_name][try_cast(bucket AS int)] AS upper_edge"
+    )
 
 
 def diagnose_collinearity(training_rows: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
@@ -71,4 +95,4 @@ def cross_validate(
     """Estimate the model's log loss and accuracy without touching the test rows."""
     if folds < 2:
         raise ValueError(f"cross-validation needs at least 2 folds, not {folds}")
-    return selection.cross_validate(training_rows, inputs, TARGET, fold=f"pmod({KEY}, {folds})")
+    return selection.cross_validate(training_rows, inputs, TARGET, f"pmod({KEY}, {folds})", folds)

@@ -1,13 +1,14 @@
 """Judging stored logistic models on labelled rows."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 
 from propenso import banking
 from propenso.banking import KEY, TARGET
 from propenso.functions.metrics import CELLS, DEFAULT_THRESHOLD, PUBLISHED_NAMES, QUALITY_AS_TEXT
-from propenso.functions.sql import named
+from propenso.functions.sql import literal, named
 from propenso.operators.evaluation import confusion, confusion_by_model, lift_table, with_quality
 from propenso.operators.linear import LinearModel, classify_with_all, load_model, load_versions
 from propenso.operators.slots import name_slots
@@ -25,6 +26,7 @@ MAX_VERSIONS_PER_PASS = 8
 
 METRIC_FIELDS = ", ".join(f"{name} string" for name in QUALITY_AS_TEXT)
 CELL_FIELDS = ", ".join(f"{name} bigint" for name in CELLS)
+PUBLISHED_RESULTS = (*named(QUALITY_AS_TEXT), *CELLS)
 
 
 def evaluate(
@@ -36,8 +38,9 @@ def evaluate(
 ) -> DataFrame:
     """Evaluate the model in a table, or its newest version, and return one row of results.
 
-    The metrics, the confusion matrix and the evaluation profile go to the model's reports. The
-    labelled predictions stay available as the session table `evaluated_predictions`.
+    The metrics, the confusion matrix and the evaluation profile go to the reports of the model's
+    version, or of its table if it has none. The labelled predictions stay available as the session
+    table `evaluated_predictions`.
     """
     warehouse = warehouse.in_schema(schema)
     model = load_model(warehouse.read(model_table))
@@ -46,24 +49,26 @@ def evaluate(
     with cached(rows.selectExpr(*columns)) as scored:
         predictions = model.score(scored, [KEY, TARGET], PREDICTED, threshold)
         predictions = warehouse.keep_for_session(SESSION_PREDICTIONS, predictions)
-        result = publish_evaluation(warehouse, scored, predictions, model_table)
+        identity = model.version or model_table
+        result, _ = concurrently(
+            warehouse.spark,
+            confusion(predictions, TARGET, PREDICTED).selectExpr(*PUBLISHED_RESULTS).first,
+            lambda: record_evaluation_profile(warehouse, scored, predictions, identity),
+        )
+    publish_metrics(warehouse, result, identity)
     return local_frame(warehouse.spark, [result], f"{METRIC_FIELDS}, {CELL_FIELDS}")
 
 
-def publish_evaluation(
+def record_evaluation_profile(
     warehouse: Warehouse, features: DataFrame, predictions: DataFrame, model: str
-) -> Row:
-    """Write a model's metrics, confusion matrix and evaluation profile; return metrics and cells.
-
-    `predictions` hold the label and the PREDICTED class of each of the `features` rows.
-    """
-    counts = confusion(predictions, TARGET, PREDICTED).selectExpr(*named(QUALITY_AS_TEXT), *CELLS)
+) -> None:
+    """Profile the rows that a model predicted, and their PREDICTED classes."""
     classes = predictions.selectExpr(f"{PREDICTED} AS {TARGET}")
-    result, _ = concurrently(
-        warehouse.spark,
-        counts.first,
-        lambda: record_run_profile(warehouse, features, classes, model, "evaluation"),
-    )
+    record_run_profile(warehouse, features, classes, model, "evaluation")
+
+
+def publish_metrics(warehouse: Warehouse, result: Row, model: str) -> None:
+    """Write a row of PUBLISHED_RESULTS as a model's metrics and confusion matrix."""
     reports = warehouse.reports(model)
     reports.write_json("metrics.json", {key: result[name] for name, key in PUBLISHED_NAMES.items()})
     matrix = {
@@ -73,7 +78,6 @@ def publish_evaluation(
         "counts": [[result.tn, result.fp], [result.fn, result.tp]],
     }
     reports.write_json("confusion_matrix.json", matrix)
-    return result
 
 
 def quality_by_segment(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -104,6 +108,21 @@ def backtest_prospects(features: DataFrame, updates: DataFrame, model: LinearMod
     return lift_table(prospects.join(outcomes, KEY), TARGET, "probability", KEY)
 
 
+def backtest_openings(
+    features: DataFrame, openings: DataFrame, model: LinearModel, since: str
+) -> DataFrame:
+    """Show how many prospects in each tenth of a model's ranking opened a card from a date on.
+
+    Unlike `backtest_prospects`, this judges every prospect: no notice of an opening means no card.
+    Repeated notices and several cards count once, and a notice without a time does not count.
+    """
+    prospects = model.score(features.where(f"{TARGET} = 0"), [KEY])
+    later = openings.where(f"opened_at >= {literal(datetime.fromisoformat(since))}")
+    openers = later.selectExpr(KEY, f"1 AS {TARGET}").distinct()
+    outcomes = prospects.join(openers, KEY, "left").fillna(0, [TARGET])
+    return lift_table(outcomes, TARGET, "probability", KEY)
+
+
 def compare_versions(features: DataFrame, split: DataFrame, models: DataFrame) -> DataFrame:
     """Every stored version's confusion counts and metrics on the test side of a split.
 

@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from propenso import banking
 from propenso.banking import INPUTS, KEY, TARGET
 from propenso.functions.metrics import CELLS, QUALITY, predicted_class
-from propenso.functions.sql import literal
-from propenso.operators.evaluation import compare_with_champion
+from propenso.functions.sql import literal, quoted
+from propenso.operators.evaluation import compare_with_champion, confusion_by_model
 from propenso.operators.influence import reliance
-from propenso.operators.payloads import answer
+from propenso.operators.payloads import answer, class_path_for, with_class
 from propenso.operators.quantiles import medians
 from propenso.operators.registry import (
     Model,
@@ -29,17 +30,21 @@ from propenso.plans.evaluation import (
     CELL_FIELDS,
     METRIC_FIELDS,
     PREDICTED,
+    PUBLISHED_RESULTS,
     SESSION_PREDICTIONS,
-    publish_evaluation,
+    publish_metrics,
+    record_evaluation_profile,
 )
 from propenso.plans.profiling import import_training_profile
 from propenso.plans.scoring import newest_linear_model
 from propenso.runtime import cached, concurrently, local_frame
+from propenso.sources.scratch import checkpoint
 from propenso.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 STAGED_MODELS = "staged_models"
+CLASS_PATH = class_path_for(TARGET)
 _VERDICT_FIELDS = f"""model_version string, model_id string, usable boolean, dropped bigint,
     {CELL_FIELDS}, {METRIC_FIELDS}"""
 
@@ -58,6 +63,21 @@ def predict(rows: DataFrame, model: Model) -> DataFrame:
     return _legal_predictions(scored, probability, rows.columns)
 
 
+def answer_rows(
+    rows: DataFrame, model: Model, preserve: Sequence[str], class_path: str = CLASS_PATH
+) -> DataFrame:
+    """Every row's preserved columns with its `probability` and its JSON answer, `score_result`.
+
+    The answer holds the class at `class_path`, and `prediction` is what a consumer reads there.
+    """
+    scored, [probability] = with_probabilities(rows, [model.usable()])
+    scored = scored.selectExpr(*map(quoted, preserve), f"{probability} AS probability")
+    payload = answer(class_path, "probability", predicted_class("probability"))
+    answered = scored.selectExpr("*", f"{payload} AS score_result")
+    classified = with_class(answered, "score_result", class_path)
+    return classified.drop("outcome").withColumnRenamed("y_pred", "prediction")
+
+
 def score_with_champion(
     warehouse: Warehouse, features: str = banking.TEST_VIEW, schema: str | None = None
 ) -> DataFrame:
@@ -83,12 +103,17 @@ def champion_reliance(
     return reliance(test_rows, ensemble, typical, TARGET)
 
 
-def score_with_all(features: DataFrame, registry: DataFrame) -> DataFrame:
-    """Score every row with every model, giving the key, the label and the answer, also as JSON."""
+def score_with_all(
+    features: DataFrame,
+    registry: DataFrame,
+    preserve: Sequence[str] = (KEY, TARGET),
+    class_path: str = CLASS_PATH,
+) -> DataFrame:
+    """Score every row with every model, giving preserved columns and the answer, also as JSON."""
 
     def score_portion(models: list[Model], _: bool) -> DataFrame:
         scored, probabilities = with_probabilities(features, [model.usable() for model in models])
-        cells = fan_out(scored, probabilities, [KEY, TARGET])
+        cells = fan_out(scored, probabilities, list(map(quoted, preserve)))
         return name_slots(cells, model_version=[model.version for model in models])
 
     probability, prediction = "double(value)", predicted_class("value")
@@ -96,13 +121,14 @@ def score_with_all(features: DataFrame, registry: DataFrame) -> DataFrame:
         "* EXCEPT (value)",
         f"{probability} AS probability",
         f"{prediction} AS prediction",
-        f"{answer(TARGET, probability, prediction)} AS score_result",
+        f"{answer(class_path, probability, prediction)} AS score_result",
     )
 
 
 def stage(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Hold model files in the session table `staged_models`, apart from the deployed ones."""
-    staged = files.select("model_version", "model_id", "model")
+    # The files may be overwritten at any time, so their bytes are fixed and not just cached.
+    staged = checkpoint(files.select("model_version", "model_id", "model"))
     return warehouse.keep_for_session(STAGED_MODELS, staged)
 
 
@@ -169,20 +195,27 @@ def evaluate_uploads(
     """
     rows = warehouse.read(features).selectExpr(KEY, TARGET, *INPUTS)
 
-    def evaluate_one(scored: DataFrame, model: Model, probability: str) -> tuple[str, Row]:
+    def profile(scored: DataFrame, model: Model, probability: str) -> None:
         predicted = _legal_predictions(scored, probability, rows.columns)
-        kept = predicted.selectExpr(KEY, f"{PREDICTED} AS {TARGET}")
-        warehouse.keep_for_session(session_predictions(model.version), kept)
-        return model.version, publish_evaluation(warehouse, predicted, predicted, model.version)
+        classes = predicted.selectExpr(KEY, f"{PREDICTED} AS {TARGET}")
+        kept = warehouse.keep_for_session(session_predictions(model.version), classes)
+        kept = kept.withColumnRenamed(TARGET, PREDICTED)
+        record_evaluation_profile(warehouse, predicted, kept, model.version)
 
     def evaluate_portion(models: list[Model], _: bool) -> DataFrame:
         usable = [model for model in models if model.ensemble]
         scored, probabilities = with_probabilities(rows, [model.ensemble for model in usable])
         with cached(scored):
-            labelled = scored.where(banking.LABELLED).count()
-            jobs = (partial(evaluate_one, scored, *pair) for pair in zip(usable, probabilities))
-            results = dict(concurrently(warehouse.spark, *jobs))
-        verdicts = [_verdict(model, results.get(model.version), labelled) for model in models]
+            counts = confusion_by_model(scored, TARGET, list(map(predicted_class, probabilities)))
+            measured, *_ = concurrently(
+                warehouse.spark,
+                counts.selectExpr("slot", "unscored", *PUBLISHED_RESULTS).collect,
+                *(partial(profile, scored, *pair) for pair in zip(usable, probabilities)),
+            )
+        results = {usable[result.slot].version: result for result in measured}
+        for version, result in results.items():
+            publish_metrics(warehouse, result, version)
+        verdicts = [_verdict(model, results.get(model.version)) for model in models]
         return local_frame(warehouse.spark, verdicts, _VERDICT_FIELDS)
 
     return for_each_portion(stage(warehouse, files), INPUTS, evaluate_portion)
@@ -228,9 +261,9 @@ def _legal_predictions(scored: DataFrame, probability: str, keep: list[str]) ->
     return classified.where(f"{PREDICTED} IN (0, 1)")
 
 
-def _verdict(model: Model, result: Row | None, labelled: int) -> tuple:
+def _verdict(model: Model, result: Row | None) -> tuple:
     if result is None:
         log.warning("model %s is not usable: %s", model.version, model.problem)
         return model.version, model.model_id, False, None, *(None for _ in (*CELLS, *QUALITY))
     cells, metrics = [result[cell] for cell in CELLS], [result[name] for name in QUALITY]
-    return model.version, model.model_id, True, labelled - sum(cells), *cells, *metrics
+    return model.version, model.model_id, True, result.unscored, *cells, *metrics

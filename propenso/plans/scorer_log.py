@@ -6,7 +6,7 @@ from propenso.banking import KEY, LABELLED, TARGET
 from propenso.functions.metrics import PUBLISHED_NAMES, QUALITY, QUALITY_AS_TEXT, confusion_cells
 from propenso.functions.sql import named
 from propenso.operators import evaluation
-from propenso.operators.payloads import KEPT, with_class, with_probability
+from propenso.operators.payloads import KEPT, class_path_for, with_class, with_probability
 from propenso.runtime import aggregate
 from propenso.sources.warehouse import Warehouse
 
@@ -18,7 +18,7 @@ _MODEL = ["model_version"]
 
 def answers(scorer_log: DataFrame) -> DataFrame:
     """The log with each answer's class `y_pred` and its `outcome`."""
-    return with_class(scorer_log, "score_result", TARGET)
+    return with_class(scorer_log, "score_result", class_path_for(TARGET))
 
 
 def probabilities(scorer_log: DataFrame) -> DataFrame:

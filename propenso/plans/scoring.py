@@ -16,7 +16,7 @@ from propenso.sources.warehouse import Warehouse
 
 
 def newest_linear_model(warehouse: Warehouse) -> LinearModel:
-    """The most recently trained of the delivered logistic models."""
+    """The most recently trained logistic model version, delivered or stored here."""
     return load_model(warehouse.read(banking.LINEAR_MODELS))
 
 
@@ -46,7 +46,8 @@ def score(
     predicted = model.score(rows, [KEY], prediction=TARGET, threshold=threshold)
     stored = warehouse.table(predictions).replace(predicted, bucket_by=KEY)
     scored = rows.where(model.scorable)
-    record_run_profile(warehouse, scored, stored, model_table_for(model_version), "scoring")
+    identity = model.version or model_table_for(model_version)
+    record_run_profile(warehouse, scored, stored, identity, "scoring")
     return stored
 
 

@@ -3,7 +3,6 @@
 import logging
 import uuid
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,8 +11,9 @@ from propenso import banking
 from propenso.banking import TARGET
 from propenso.functions.sql import literal
 from propenso.operators.collinearity import Collinearity, Thresholds, component_table
-from propenso.operators.design import Design
+from propenso.operators.design import MAX_PARTS, Design
 from propenso.operators.evaluation import threshold_table
+from propenso.operators.latest import now_or_after
 from propenso.operators.linear import short_name
 from propenso.operators.logistic import Fit, fit_one
 from propenso.operators.selection import fit_by_group
@@ -41,10 +41,13 @@ def fit_propensity(rows: DataFrame, inputs: Sequence[str] = banking.INPUTS) -> F
 
 
 def fit_by_state(
-    training_rows: DataFrame, inputs: Sequence[str] = banking.LEAK_FREE_INPUTS, ridge: float = 1.0
+    training_rows: DataFrame,
+    inputs: Sequence[str] = banking.LEAK_FREE_INPUTS,
+    ridge: float = 1.0,
+    states_per_pass: int = MAX_PARTS,
 ) -> DataFrame:
     """Fit one penalised model per state, on inputs scaled to [0, 1]."""
-    return fit_by_group(training_rows, inputs, TARGET, "state_code", ridge)
+    return fit_by_group(training_rows, inputs, TARGET, "state_code", ridge, states_per_pass)
 
 
 def train(
@@ -98,21 +101,58 @@ def train_new_version(
     inputs: Sequence[str] = banking.LEAK_FREE_INPUTS,
     version: str | None = None,
 ) -> DataFrame:
-    """Fit a model and store it, with its report, as a version of its own.
+    """Fit a model and store it, with its report and profile, as the newest of `linear_models`.
 
-    Earlier versions stay as they are. The model table also holds the version, the time of
-    training and `n`, the number of rows used.
+    Earlier versions stay as they are. The model's own table, which is returned, also holds the
+    version, the time of training and `n`, the number of rows used.
     """
     version = version or str(uuid.uuid4())
-    table = warehouse.table(model_table_for(version))
-    if table.exists():
+    if is_stored(warehouse, version):
         raise ValueError(f"a version with the short name {short_name(version)} is already stored")
-    fit = fit_propensity(training_rows, inputs)
-    model = fit.table(warehouse.spark).selectExpr(
+    return store_version(warehouse, fit_version(warehouse, training_rows, inputs, version), version)
+
+
+def is_stored(warehouse: Warehouse, version: str) -> bool:
+    """Whether a version's short name is taken, in `linear_models` or by a model of `train`."""
+    table = model_table_for(version)
+    if warehouse.has_table(table) and "model_version" not in warehouse.read(table).columns:
+        return True
+    alike = f"substring_index(model_version, '-', 1) = {literal(short_name(version))}"
+    return not warehouse.read_or_empty(banking.LINEAR_MODELS).where(alike).isEmpty()
+
+
+def fit_version(
+    warehouse: Warehouse, training_rows: DataFrame, inputs: Sequence[str], version: str
+) -> Fit:
+    """Fit a model, and record the profile of its training rows under its version."""
+    columns = dict.fromkeys([*banking.INPUTS, *inputs, TARGET])
+    with cached(training_rows.selectExpr(*columns)) as rows:
+        fit, _ = concurrently(
+            warehouse.spark,
+            lambda: fit_propensity(rows, inputs),
+            lambda: record_training_profile(warehouse, rows, version),
+        )
+    return fit
+
+
+def store_version(warehouse: Warehouse, fit: Fit, version: str) -> DataFrame:
+    """Store a fit and its report, and then add it to the warehouse's copy of `linear_models`.
+
+    Only that last step makes the version count, so a stop before it can simply be repeated.
+    """
+    spark, earlier = warehouse.spark, warehouse.read_or_empty(banking.LINEAR_MODELS)
+    table, versions = model_table_for(version), warehouse.table(banking.LINEAR_MODELS)
+    model = fit.table(spark).selectExpr(
         "*",
         f"bigint({fit.rows}) AS n",
         f"{literal(version)} AS model_version",
-        f"{literal(datetime.now(UTC).replace(tzinfo=None))} AS trained_at",
+        f"{literal(now_or_after(earlier, 'trained_at'))} AS trained_at",
+    )
+    stored, _, _ = concurrently(
+        spark,
+        lambda: warehouse.table(table).replace(model),
+        lambda: warehouse.table(f"{table}_rpt").replace(fit.report(spark)),
+        lambda: versions.create(earlier),
     )
-    warehouse.table(f"{table.name}_rpt").replace(fit.report(warehouse.spark))
-    return table.replace(model)
+    versions.append(model.select(*earlier.columns))
+    return stored

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from propenso.banking import (
     KEY,
     LINEAR_MODELS,
+    OPENINGS,
     SNAPSHOT,
     SNAPSHOT_SPLIT,
     TARGET,
@@ -19,6 +20,9 @@ from propenso.plans.scoring import newest_linear_model
 from propenso.plans.split import snapshot_view
 from propenso.queries.scoring import scored_side
 
+# The snapshot shows the customers as they were before this day.
+AFTER_SNAPSHOT = "2025-01-01"
+
 
 def evaluate(spark: SparkSession, sources: str) -> DataFrame:
     """Run the evaluation job for the newest model on the test rows."""
@@ -52,3 +56,10 @@ def prospect_backtest(spark: SparkSession, sources: str) -> DataFrame:
     bank = open_bank(spark, sources)
     features, updates = bank.read(SNAPSHOT), bank.read(UPDATES)
     return evaluation.backtest_prospects(features, updates, newest_linear_model(bank))
+
+
+def opening_backtest(spark: SparkSession, sources: str) -> DataFrame:
+    """How many of the newest model's prospects, tenth by tenth, have a notice of a new card."""
+    bank = open_bank(spark, sources)
+    features, openings, model = bank.read(SNAPSHOT), bank.read(OPENINGS), newest_linear_model(bank)
+    return evaluation.backtest_openings(features, openings, model, AFTER_SNAPSHOT)

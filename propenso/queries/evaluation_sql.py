@@ -64,3 +64,9 @@ _FOLLOWED_PROSPECTS = f"""(SELECT cust_id, probability, later.cc_acct_ind
     FROM {scored("feature_snapshot")} earlier JOIN {_LATER_LABELS} later USING (cust_id)
     WHERE earlier.cc_acct_ind = 0 AND probability IS NOT NULL)"""
 OPENINGS_BY_DECILE = _lift(_FOLLOWED_PROSPECTS)
+
+_NOTICED_PROSPECTS = f"""(SELECT cust_id, probability, CAST(EXISTS (
+        FROM card_openings o WHERE o.cust_id = p.cust_id AND opened_at >= DATE '2025-01-01') AS INT)
+        AS cc_acct_ind
+    FROM {scored("feature_snapshot")} p WHERE p.cc_acct_ind = 0 AND probability IS NOT NULL)"""
+NOTICES_BY_DECILE = _lift(_NOTICED_PROSPECTS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propenso.banking import INPUTS, REGISTRY, SNAPSHOT, TEST, TRAIN, UPLOADS, open_bank
+from propenso.banking import CANDIDATES, INPUTS, REGISTRY, SNAPSHOT, TEST, TRAIN, UPLOADS, open_bank
 from propenso.functions.sql import literal, named
 from propenso.operators.registry import fetch_model, newest_deployment, unpack_nodes
 from propenso.plans import deployment, imported
@@ -69,6 +69,12 @@ def model_promote(spark: SparkSession, sources: str) -> DataFrame:
     return deployment.promote_best(bank, snapshot_side(bank, TEST), bank.read(UPLOADS))
 
 
+def candidate_promote(spark: SparkSession, sources: str) -> DataFrame:
+    """Hold the second batch of uploads against the champion, and deploy a clear winner."""
+    bank = open_bank(spark, sources)
+    return deployment.promote_best(bank, snapshot_side(bank, TEST), bank.read(CANDIDATES))
+
+
 def imported_model_reliance(spark: SparkSession, sources: str) -> DataFrame:
     """The test accuracy that the deployed champion loses without each of its inputs."""
     bank = open_bank(spark, sources)

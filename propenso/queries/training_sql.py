@@ -1,7 +1,6 @@
 """The training diagnostics that SQL can state, in DuckDB SQL."""
 
-from propenso.banking import NUMERIC_FEATURES
-from propenso.queries.profiles_sql import bucket_counts
+from propenso.banking import INPUTS, NUMERIC_FEATURES
 from propenso.queries.shared_sql import TRAINING_ROWS, stacked
 
 _PER_COLUMN = """SELECT '{0}' AS column_name, count(*) AS cnt,
@@ -16,15 +15,27 @@ LEAKAGE_SCREEN = f"""
     SELECT *, (nonzero_positives = 0) <> (nonzero_negatives = 0) AS one_sided
     FROM ({stacked(_PER_COLUMN, NUMERIC_FEATURES)})"""
 
+_LABELLED_CELLS = "SELECT '{0}' AS column_name, CAST({0} AS DOUBLE) AS x, cc_acct_ind FROM labelled"
 WEIGHTS_OF_EVIDENCE = f"""
-    WITH classes AS (
-        SELECT column_name, bucket, CAST(sum(row_count * period) AS BIGINT) AS positives,
-            CAST(sum(row_count * (1 - period)) AS BIGINT) AS negatives
-        FROM {bucket_counts(TRAINING_ROWS, "cc_acct_ind")} WHERE period IN (0, 1) GROUP BY ALL),
+    WITH labelled AS (FROM {TRAINING_ROWS} WHERE cc_acct_ind IN (0, 1)),
+    cells AS ({stacked(_LABELLED_CELLS, INPUTS)}),
+    fifths AS (
+        SELECT *, 5 * (rank() OVER (PARTITION BY column_name, x = 0 ORDER BY x) - 1)
+            // count(*) OVER (PARTITION BY column_name, x = 0) AS fifth
+        FROM cells),
+    numbered AS (
+        SELECT *, CAST(x <> 0 AS INT)
+            * dense_rank() OVER (PARTITION BY column_name, x = 0 ORDER BY fifth) AS number
+        FROM fifths),
+    classes AS (
+        SELECT column_name, coalesce(CAST(number AS VARCHAR), 'null') AS bucket,
+            count(*) FILTER (cc_acct_ind = 1) AS positives,
+            count(*) FILTER (cc_acct_ind = 0) AS negatives, max(x) AS upper_edge
+        FROM numbered GROUP BY ALL),
     shares AS (
         SELECT *, (2 * positives + 1) / sum(2 * positives + 1) OVER one_column AS p,
             (2 * negatives + 1) / sum(2 * negatives + 1) OVER one_column AS q
         FROM classes WINDOW one_column AS (PARTITION BY column_name))
-    SELECT * EXCLUDE (p, q), ln(p / q) AS weight,
-        sum((p - q) * ln(p / q)) OVER (PARTITION BY column_name) AS information_value
+    SELECT * EXCLUDE (p, q, upper_edge), ln(p / q) AS weight,
+        sum((p - q) * ln(p / q)) OVER (PARTITION BY column_name) AS information_value, upper_edge
     FROM shares"""

@@ -8,6 +8,7 @@ import pytest
 
 from propenso.banking import INPUTS, REGISTRY, SNAPSHOT, TARGET, UPLOADS, open_bank
 from propenso.operators.profiles import Profile, Roles
+from propenso.operators.registry import fetch_model
 from propenso.operators.trees import Ensemble, Node
 from propenso.plans.deployment import deploy, deploy_file, promote_best
 from propenso.plans.imported import champion, evaluate_file
@@ -122,3 +123,14 @@ def test_other_documents_are_no_training_profile(bank, tmp_path, text):
     with pytest.raises(ValueError):
         import_training_profile(bank, str(tmp_path / "profile.json"), "v1")
     assert stored_profile(bank, "v1") is None
+
+
+def test_an_oversized_file_is_not_fetched(bank):
+    with pytest.raises(ValueError, match="larger than 100 bytes"):
+        fetch_model(bank.read(REGISTRY), "cards", "old", INPUTS, max_bytes=100)
+
+
+def test_the_best_delivered_candidate_is_promoted(spark, regular):
+    verdicts = imported.candidate_promote(spark, regular).collect()
+    [winner] = [row for row in verdicts if row.promoted]
+    assert winner == max(verdicts, key=lambda row: (row.accuracy_gain, row.model_version))

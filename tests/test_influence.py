@@ -10,6 +10,7 @@ from propenso.banking import TARGET
 from propenso.operators.histograms import Buckets
 from propenso.operators.influence import strongest_reasons, weight_of_evidence
 from propenso.operators.linear import LinearModel
+from propenso.plans.diagnostics import weigh_evidence
 from propenso.queries import imported
 from propenso.queries.shared_sql import TEST_ROWS, TRAINING_ROWS
 from tests.support.brute_force import ModelFile
@@ -27,6 +28,16 @@ def test_weights_of_a_flag_by_hand(frame):
     )
 
 
+def test_flags_are_weighed_by_value_and_long_tails_by_quantile(frame):
+    rows = [(n % 2, 10.0**n if n < 10 else 0.0, n % 2) for n in range(30)]
+    found = weigh_evidence(frame(f"flag int, tail double, {TARGET} int", rows), ["flag", "tail"])
+    tail = [("tail", str(n), 1, 1, 10.0 ** (2 * n - 1)) for n in range(1, 6)]
+    assert_rows(
+        found.drop("weight", "information_value"),
+        [("flag", "0", 0, 15, 0.0), ("flag", "1", 15, 0, 1.0), ("tail", "0", 10, 10, 0.0), *tail],
+    )
+
+
 def test_reasons_raise_the_odds_and_ties_go_to_the_first_name(frame):
     model = LinearModel(0.0, {"a": 1.0, "b": -2.0, "c": 0.5, "d": 1.0})
     rows = frame(

@@ -8,10 +8,12 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 
-from propenso.banking import INPUTS, LEAK_FREE_INPUTS, TARGET
+from propenso.banking import INPUTS, LEAK_FREE_INPUTS, TARGET, TRAIN, open_bank
 from propenso.operators import design, selection
 from propenso.operators.collinearity import Collinearity
-from propenso.plans.training import fit_propensity
+from propenso.operators.logistic import fit_one
+from propenso.plans.split import snapshot_side
+from propenso.plans.training import fit_by_state, fit_propensity
 from propenso.queries import training
 from propenso.queries.features_sql import MERGED_FEATURES
 from propenso.queries.shared_sql import TRAINING_ROWS
@@ -163,8 +165,7 @@ def test_retraining_uses_each_customers_newest_row(spark, folder):
 @pytest.mark.parametrize(
     "folder, max_parts", [("regular", 1024), ("awkward", 1024), ("awkward", 4)], indirect=["folder"]
 )
-def test_one_penalised_model_per_state(spark, folder, max_parts, monkeypatch):
-    monkeypatch.setattr(design, "MAX_PARTS", max_parts)
+def test_one_penalised_model_per_state(spark, folder, max_parts):
     rows = training_rows(folder, LEAK_FREE_INPUTS)
     for name in LEAK_FREE_INPUTS:
         low, high = min(row[name] for row in rows), max(row[name] for row in rows)
@@ -175,6 +176,8 @@ def test_one_penalised_model_per_state(spark, folder, max_parts, monkeypatch):
         group = [row for row in rows if row["state_code"] == state]
         model = brute.regress(group, LEAK_FREE_INPUTS, ridge=1)
         expected += [(state, *term, len(group)) for term in zip(model.terms, model.coefficients)]
+    found = fit_by_state(snapshot_side(open_bank(spark, folder), TRAIN), states_per_pass=max_parts)
+    assert_rows(found, expected, TOLERANCE)
     assert_rows(training.logistic_fit_by_state(spark, folder), expected, TOLERANCE)
 
 
@@ -260,3 +263,12 @@ def test_identical_inputs_are_a_dependency_and_the_first_name_goes(spark, frame)
 )
 def test_no_usable_training_row_is_no_failure(spark, hollow, query, size):
     assert query(spark, hollow).count() == size
+
+
+def test_one_task_packs_many_batches_and_a_cut_off_fit_says_so(spark, caplog):
+    inputs = [f"sin(id * {n}) AS x{n}" for n in range(1, 21)]
+    rows = spark.range(0, 300_000, 1, 1).selectExpr(*inputs, "int(x1 > cos(id * 0.7)) AS y")
+    with design.Design(rows, rows.columns[:-1], "y") as packed:
+        fit = fit_one(packed, max_passes=1)
+    assert (fit.rows, fit.converged) == (300_000, False)
+    assert "cut off after 1 passes" in caplog.text and "finite maximum" not in caplog.text

@@ -13,7 +13,7 @@ KEY = "predicted_cc_acct_ind"
 CLASSES = (
     '0 1 1.0 0.00 -0 -0.0 1e0 10E-1 0e5 2 -1 0.5 1.0000000000000000001 01 1. +1 NaN true null [1] '
     '{"a":1} "0" "1" "1.0" "01" "+1" "1." ".0" "1e0" "0x1" "1d" "NaN" "x" "" "1\\n" "\\u0031" "１"'
-).split() + ['" 0 "']
+).split() + ['" 0 "', "1e-400", "0.1e1", "1.00000000000000000001e0", '{"a":1,"a":2}', '"null"']
 CHANCES = '0 1 0.25 1.000 2.5e-1 -0.0 1.7 -0.1 1e999 "0.5" "n/a" null true [0.5] .5'.split()
 
 
@@ -43,7 +43,7 @@ def strict_reading(payload):
 def check(frame, payloads):
     rows = frame("payload string", zip(payloads)).repartition(2)
     expected = [(payload, *strict_reading(payload)) for payload in payloads]
-    read = with_probability(with_class(rows, "payload", "cc_acct_ind"), "payload")
+    read = with_probability(with_class(rows, "payload", f"$.{KEY}"), "payload")
     assert_rows(read.select("payload", "outcome", "y_pred", "probability"), expected, tolerance=0)
 
 
@@ -64,6 +64,7 @@ def test_repeated_and_disguised_keys(frame):
             f'{{"note":"{KEY}","other":1}}',
             f'{{"note":"\\"{KEY}\\":1"}}',
             f'{{"un{KEY}":1}}',
+            f'{{"{KEY}":1}},{{"__end_of_payload":true}}]',
             '{"predicted\\u005fcc_acct_ind":1}',
         ],
     )
@@ -85,3 +86,17 @@ def test_payloads_cut_off_or_damaged_anywhere(frame):
 def test_very_long_payloads_are_read_whole(frame):
     many_keys = "".join(f'"k{n}":{n},' for n in range(20_000))
     check(frame, [f'{{"trace":"{"ñ " * 100_000}","{KEY}":1}}', f'{{{many_keys}"{KEY}":0}}'])
+
+
+def test_a_class_at_a_nested_path(frame):
+    cases = [
+        ('{"a":{"b":{"c":1.0,"d":2}}}', 1, "kept"),
+        ('{"a":{"b":{"c":"0"}},"c":1}', 0, "kept"),
+        ('{"a":{"b":{"c":2}}}', None, "illegal_class"),
+        ('{"a":{"c":1}}', None, "no_class"),
+        ('{"a":[1]}', None, "no_class"),
+        ('{"a":{"b":{"c":1}}', None, "malformed"),
+        (None, None, "no_payload"),
+    ]
+    rows = frame("payload string", [case[:1] for case in cases])
+    assert_rows(with_class(rows, "payload", "$.a.b.c"), cases)

@@ -2,11 +2,11 @@
 
 import json
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
 from propenso.banking import ACTIVITY_FEATURES, INPUTS, TARGET
-from propenso.operators import profiles as profile_operators
 from propenso.operators.histograms import Buckets, bin_edges
 from propenso.operators.profiles import Profile, Roles, stability_index
 from propenso.operators.statistics import (
@@ -16,7 +16,7 @@ from propenso.operators.statistics import (
     describe,
 )
 from propenso.queries import exploration, profiles, profiles_sql
-from propenso.queries.shared_sql import TRAINING_ROWS
+from propenso.queries.shared_sql import TEST_ROWS, TRAINING_ROWS
 from tests.support.compare import assert_rows, records
 
 on_real_and_odd_rows = pytest.mark.parametrize(
@@ -104,10 +104,9 @@ def test_a_later_profile_uses_the_roles_and_edges_of_the_first(frame):
     assert later.num_rows == 3
 
 
-def test_a_document_refuses_a_column_of_keys(spark, monkeypatch):
-    monkeypatch.setattr(profile_operators, "MAX_DOCUMENT_BUCKETS", 10)
+def test_a_document_refuses_a_column_of_keys(spark):
     with pytest.raises(ValueError, match="too many categories"):
-        Profile.of(spark.range(50), Roles(["id"], [], ["id"]))
+        Profile.of(spark.range(50), Roles(["id"], [], ["id"]), max_buckets=10)
 
 
 def test_equal_distributions_have_no_drift(frame):
@@ -169,3 +168,15 @@ def test_sketches_stay_accurate_once_they_compress(spark):
     for row in approximate_quantiles(rows, ["id"], [1, 50, 99]).collect():
         assert abs(row.estimate - size * row.pct / 100) < 0.001 * size
     assert approximate_distinct(rows, ["id"]).first().distinct_estimate == pytest.approx(size, 0.05)
+
+
+def test_money_that_nets_to_zero_has_no_relative_deviation(frame):
+    amounts = frame("x decimal(18,2)", zip(map(Decimal, ["0.10", "0.20", "-0.30"]))).coalesce(1)
+    assert_rows(describe(amounts, ["x"]).select("sum", "mean", "cv"), [(0.0, 0.0, None)], 0)
+
+
+def test_every_test_value_is_counted_on_or_beyond_the_training_bins(spark, tiny):
+    counts, rows = profiles.histogram_counts(spark, tiny), records(tiny, TEST_ROWS)
+    for name, total in counts.groupBy("column_name").sum("row_count").collect():
+        assert total == sum(row[name] is not None for row in rows)
+    assert not counts.where("upper_edge IS NULL AND row_count > 0").isEmpty()

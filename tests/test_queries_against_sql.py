@@ -11,6 +11,8 @@ from propenso.queries import (
     exploration_sql,
     features,
     features_sql,
+    lifecycle,
+    lifecycle_sql,
     profiles,
     profiles_sql,
     scorer_log,
@@ -108,6 +110,8 @@ STATED_IN_SQL = {
     streams.stream_score_upsert: streams_sql.LATEST_PREDICTIONS,
     streams.stream_daily_metrics: streams_sql.DAILY_QUALITY,
     streams.stream_scoring_profile: profiles_sql.MONTHLY_PROFILES,
+    evaluation.opening_backtest: evaluation_sql.NOTICES_BY_DECILE,
+    lifecycle.publish_tables: lifecycle_sql.PUBLISHED_RELEASES,
     tables.scan_table: tables_sql.CUSTOMERS,
     tables.scan_query: tables_sql.CARD_ACCOUNTS,
     tables.sink_replace: tables_sql.OWNED_ACCOUNTS,
@@ -135,7 +139,10 @@ STATED_IN_SQL = {
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, query, regular, awkward, hollow, empty):
     def check(folder):
-        assert_matches_sql(query(spark, folder), folder, STATED_IN_SQL[query])
+        # These queries read a view by a name that is the same for every folder.
+        by_name = query in (splits.split_views, tables.view_replace)
+        result = query(spark.newSession() if by_name else spark, folder)
+        assert_matches_sql(result, folder, STATED_IN_SQL[query])
 
     concurrently(spark, *(partial(check, folder) for folder in (regular, awkward, hollow, empty)))
 
