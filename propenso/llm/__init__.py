@@ -1,6 +1,7 @@
 """Preparing text corpora for language-model training.
 
 Documents are rows with an integer `doc_id` and a `text`. A word is a run of characters other than
-ASCII white space, and a null text counts as an empty one. Every operator reads only the columns that
-it names, so no other column can clash with its own. Nothing else in the library imports this package.
+ASCII white space, and a null text counts as an empty one. Every operator reads only the columns
+that it names, so no other column can clash with its own. Nothing else in the library imports this
+package.
 """

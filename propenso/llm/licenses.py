@@ -148,4 +148,5 @@ def _best_matches(
     matches = matches.withColumn("license", F.get(names, "template"))
     rank = (F.col("license") == ALL_RIGHTS_RESERVED).cast("int").alias("rank")
     best = F.min(F.struct(rank, -F.col("similarity"), "license", "similarity")).alias("best")
-    return matches.groupBy("file").agg(best).select("file", "best.rank", "best.license", "best.similarity")
+    chosen = matches.groupBy("file").agg(best)
+    return chosen.select("file", "best.rank", "best.license", "best.similarity")

@@ -1,12 +1,12 @@
 """Classes of near copies: ProbMinHash signatures, banding, exact verification and components.
 
-Texts whose signatures agree in a band share a bucket. Pairs are never listed, as a bucket may hold a
-third of the corpus. Candidates meet in tiles of bounded size instead, where a task verifies them and
-keeps only the links that join two classes:
+Texts whose signatures agree in a band share a bucket. Pairs are never listed, as a bucket may hold
+a third of the corpus. Candidates meet in tiles of bounded size instead, where a task verifies them
+and keeps only the links that join two classes:
 
 1. Exact copies are folded into one. Each remaining candidate goes to a tile of its home, the lowest
-   id in any of its buckets. A crowded home has many tiles, and the leaders of the buckets visit them
-   all, so a mass of near copies becomes one class at linear cost.
+   id in any of its buckets. A crowded home has many tiles, and the leaders of the buckets visit
+   them all, so a mass of near copies becomes one class at linear cost.
 2. Wherever a bucket still holds texts that are in different classes and have not met, their blocks
    meet. A large class fills blocks of its own, and those never meet one another.
 
@@ -53,11 +53,11 @@ class Similarity:
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per `doc_id`: its `class_id`, the lowest id it is linked to at any remove, and if it is `kept`.
+    """One row per `doc_id` with its `class_id`, the lowest id that a chain of links leads to.
 
-    The document that names a class is the one kept. A text shorter than a shingle matches only the
-    same words, and a null or wordless one matches nothing. Rows with one id count as one document,
-    rows without an id take no part, and no documents give no rows.
+    The document that names a class is the one `kept`. A text shorter than a shingle matches only
+    the same words, and a null or wordless one matches nothing. Rows with one id count as one
+    document, rows without an id take no part, and no documents give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     sketches = staged(texts.mapInArrow(lambda batches: _sketch(batches, similarity), _SKETCHES))
@@ -124,7 +124,9 @@ def _candidates(sketches: DataFrame, total: int) -> DataFrame:
     heavy = F.expr(is_in("bucket", heavy_keys(members, "bucket", total)))
     salt = F.pmod(F.xxhash64("bucket", "doc_id"), F.lit(total // _SHARE_MEMBERS + 1))
     share = Window.partitionBy("bucket", F.when(heavy, salt))
-    led = members.withColumns({"leader": F.min("doc_id").over(share), "n": F.count("*").over(share)})
+    led = members.withColumns(
+        {"leader": F.min("doc_id").over(share), "n": F.count("*").over(share)}
+    )
     return (
         led.where(heavy | (F.col("n") > 1))
         .groupBy("doc_id")
@@ -147,10 +149,10 @@ def _cut_into_blocks(rows: DataFrame, similarity: Similarity, count: int) -> Dat
 def _open_meetings(
     homed: DataFrame, classes: DataFrame, similarity: Similarity, count: int
 ) -> DataFrame:
-    """The `tile`s in which each `doc_id` finds the bucket mates that it has yet to be settled with."""
-    known = homed.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
-        "doc_id", "weight", "home", "buckets", "block AS met", "coalesce(component, doc_id) AS class"
-    )
+    """Each `tile` in which a `doc_id` finds bucket mates that it is not yet settled with."""
+    known = homed.selectExpr("doc_id", "weight", "home", "buckets", "block AS met")
+    known = known.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    known = known.withColumn("class", F.coalesce("component", "doc_id")).drop("component")
     large = (F.sum("weight") > similarity.block_shingles).alias("large")
     known = attach(known, known.groupBy("class").agg(large), "class", count)
     crowded = known.withColumn("crowd", F.expr("xxhash64(large, if(large, class, home))"))
@@ -158,14 +160,16 @@ def _open_meetings(
     members = members.withColumn("bucket", F.explode("buckets"))
 
     # Null where the crowd's members in the bucket differ.
-    sole = [F.expr(f"if(min({c}) = max({c}), min({c}), NULL) AS sole_{c}") for c in ("class", "met")]
-    present = members.groupBy("bucket", "crowd", "parts").agg(*sole)
-    mates = attach(members.select("doc_id", "block", "class", "met", "bucket"), present, "bucket", count)
+    sole = {f"sole_{c}": f"if(min({c}) = max({c}), min({c}), NULL)" for c in ("class", "met")}
+    present = aggregate(members, ["bucket", "crowd", "parts"], **sole)
+    seeking = members.select("doc_id", "block", "class", "met", "bucket")
+    mates = attach(seeking, present, "bucket", count)
     unsettled = mates.where("NOT (class <=> sole_class OR met <=> sole_met)")
     crowds = unsettled.select("doc_id", "block", "crowd", "parts").distinct()
     others = crowds.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
     others = others.withColumn("other", F.xxhash64("crowd", "part"))
-    return others.selectExpr("doc_id", "xxhash64(least(block, other), greatest(block, other)) AS tile")
+    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
+    return others.select("doc_id", tile.alias("tile"))
 
 
 def _verify(visits: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,8 +1,9 @@
 """Which block of which earlier document to read for the repeated windows of each block.
 
 Every window is fingerprinted, and the fingerprints meet in buckets. Each portion of text first
-settles the repeats within itself, so a passage in a third of all documents arrives once per portion.
-Records travel in packed arrays, since a row per window would be several times the size of the text.
+settles the repeats within itself, so a passage in a third of all documents arrives once per
+portion. Records travel in packed arrays, since a row per window would be several times the size of
+the text.
 """
 
 from collections.abc import Iterator

@@ -61,8 +61,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Spans refer to the original text and are ordered as in `KINDS`, then by start. Those of one kind
     never overlap; overlapping ones of several kinds are masked together, under the first. A null or
-    empty text has no spans and comes back empty. Rows are independent, so repeated rows and null ids
-    pass through, and no documents give no rows.
+    empty text has no spans and comes back empty. Rows are independent, so repeated rows and null
+    ids pass through, and no documents give no rows.
     """
     return docs.select("doc_id", personal_data().alias("found")).select("doc_id", "found.*")
 
@@ -171,7 +171,8 @@ def _secret(text: str, start: int, end: int, stop: int) -> tuple[list[Span], int
     value = text[first : _skip(text, first, _SECRET)].rstrip(".")
     # After a colon, a plain word is more likely prose than a secret.
     valid = len(value) >= _MIN_SECRET and (text[sign] == "=" or not value.isalpha())
-    return ([Span("secret", first, first + len(value))], first + len(value)) if valid else ([], stop)
+    last = first + len(value)
+    return ([Span("secret", first, last)], last) if valid else ([], stop)
 
 
 def _iban(text: str, start: int, end: int, stop: int) -> tuple[list[Span], int]:

@@ -21,7 +21,6 @@ from propenso.llm.text import (
     code_points,
     hash_strings,
     map_texts,
-    mix,
     split_words,
     window_hashes,
 )
@@ -64,8 +63,7 @@ def train_quality(
     fitting = sizes.where(F.col("size") <= max_bytes).select("draw", so_far)
     chosen = sample.join(F.broadcast(fitting.where(F.col("so_far") <= max_bytes)), "draw", "semi")
     vector = map_texts(_vectors, "struct<slots: array<int>, values: array<float>>")
-    rows = chosen.select("draw", "label", vector.alias("vector")).select("*", "vector.*")
-    rows = rows.drop("vector").toArrow()
+    rows = chosen.withColumn("vector", vector).select("draw", "label", "vector.*").toArrow()
     order = pc.sort_indices(rows["draw"]).to_pylist()
     examples = [
         (rows["slots"][at].values.to_numpy(), rows["values"][at].values.to_numpy()) for at in order
@@ -168,8 +166,8 @@ def _margins(words: Words, weights: np.ndarray) -> np.ndarray:
     holders, slots = _word_features(words.vocabulary)
     by_word = np.bincount(holders, weights[slots], len(words.vocabulary))
     owners, slots = _pair_features(words)
-    sums = words.total(by_word[words.ids]) + np.bincount(owners, weights[slots], len(words.counts()))
-    return sums / np.maximum(words.counts(), MIN_WORDS)
+    by_pairs = np.bincount(owners, weights[slots], len(words.counts()))
+    return (words.total(by_word[words.ids]) + by_pairs) / np.maximum(words.counts(), MIN_WORDS)
 
 
 def _vectors(texts: pa.Array) -> pa.Array:

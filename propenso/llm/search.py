@@ -1,10 +1,10 @@
 """Exact search for the highest inner products, with a pivot-distance index (Jagadish et al., 2005).
 
 One more coordinate lifts all vectors onto a sphere, where a higher inner product means a smaller
-distance. Vectors are keyed by their nearest pivot and their distance to it, and stored in that order
-as annuli. By the triangle inequality, nothing in an annulus is nearer to a query than the gap between
-its radii and the query's own distance to the pivot. A query expands through the annuli from the
-smallest gap on and stops when the gap rules out a better score.
+distance. Vectors are keyed by their nearest pivot and their distance to it, and stored in that
+order as annuli. By the triangle inequality, nothing in an annulus is nearer to a query than the gap
+between its radii and the query's own distance to the pivot. A query expands through the annuli from
+the smallest gap on and stops when the gap rules out a better score.
 
 Runs of annuli form slabs of one task each. A query first searches the slab of its own key, and then
 only the slabs that can still beat what it found there. How much that spares depends on the data:

@@ -1,8 +1,8 @@
 """Writing packed sequences to binary shards in the order in which they will be trained on.
 
 A keyed Feistel permutation with cycle-walking (Black and Rogaway, 2002) gives every sequence its
-slot, so the shuffle needs neither a sort nor a table. Each shard holds one range of slots as records
-of a fixed size. A trainer reads front to back and resumes at any slot with a single seek.
+slot, so the shuffle needs neither a sort nor a table. Each shard holds one range of slots as
+records of a fixed size. A trainer reads front to back and resumes at any slot with a single seek.
 """
 
 import json

@@ -1,8 +1,9 @@
 """Scoring toxicity on text whose disguised words have been restored.
 
 One slur makes a long text toxic, so the classifier is a noisy-or and not an average: each distinct
-word may set the label off, through the word itself or one of its stems. Every such cue has a hazard,
-and a text's score is 1 - exp(-the sum of its hazards). Cues are learnt from labels, in any language.
+word may set the label off, through the word itself or one of its stems. Every such cue has a
+hazard, and a text's score is 1 - exp(-the sum of its hazards). Cues are learnt from labels, in any
+language.
 """
 
 from collections.abc import Iterator
