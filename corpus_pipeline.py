@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by labels and recount `n_chars`. All rows stay, and so do null texts."""
+    """Replace personal data by labels and recount `n_chars`. All rows and null texts stay."""
     masked = F.when(F.col("text").isNotNull(), pii.personal_data()["text"])
     return docs.withColumn("text", masked).withColumn("n_chars", F.length("text").cast("long"))
 
