@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from propenso.llm.text import map_texts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "embedded_card", "login", "secret", "iban", "account", "street")
+_EMBEDDED_KINDS = ("embedded_card", "embedded_phone")
+KINDS = (*BASE_KINDS, *_EMBEDDED_KINDS, "login", "secret", "iban", "account", "street")
 
 _DIGITS = frozenset(string.digits)
 _ALPHANUMERIC = _DIGITS | frozenset(string.ascii_letters)
@@ -40,6 +41,7 @@ _MIN_SECRET = 6
 _STREET_REACH = 64
 _HOUSE_AND_NAME = re.compile(r"(?<![\w.])[0-9]{1,5}[A-Za-z]?(?: [A-Z][a-z]+){1,3}\Z")
 _PRINTED_CARD = re.compile(r"(?<![0-9])(?=([0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9]))")
+_LEADING_PHONE = re.compile(r"[0-9](?:[ ().-]*[0-9]){9,14}?(?= )")
 
 _FOUND = "struct<text: string, spans: array<struct<kind: string, start: long, end: long>>>"
 
@@ -147,9 +149,13 @@ def _card(text: str, start: int, end: int, stop: int) -> tuple[list[Span], int]:
 
 
 def _phone(text: str, start: int, end: int, stop: int) -> tuple[list[Span], int]:
+    """A whole chain of digits that is a phone number, or else one that other numbers follow."""
     number = text[end : _skip(text, end, _PHONE)].rstrip(" ().-")
-    valid = number[:1] in _DIGITS and 9 <= len(_digits(number)) <= 15
-    return [Span("phone", start, end + len(number))] * valid, end + len(number)
+    last = end + len(number)
+    if number[:1] in _DIGITS and 9 <= len(_digits(number)) <= 15:
+        return [Span("phone", start, last)], last
+    leading = _LEADING_PHONE.match(text, end, last)
+    return [Span("embedded_phone", start, leading.end())] if leading else [], last
 
 
 def _login(text: str, start: int, end: int, stop: int) -> tuple[list[Span], int]:
