@@ -18,13 +18,11 @@ from propenso.plans import evaluation, training
 from propenso.plans.evaluation import PREDICTED
 from propenso.plans.profiling import MONTH_START, training_profile
 from propenso.plans.refresh import UPDATE_ORDER, current_features, newest_updates
-from propenso.plans.scoring import newest_linear_model, score
+from propenso.plans.scoring import newest_linear_model, score_rows
 from propenso.runtime import aggregate, cached, concurrently, local_frame
 from propenso.sources.scratch import materialize
 from propenso.sources.warehouse import Warehouse
 
-NEWEST_UPDATES = "newest_updates"
-
 
 def introduce_version(
     warehouse: Warehouse,
@@ -135,22 +133,22 @@ def _score_updates(
     warehouse: Warehouse, updates: DataFrame, model: LinearModel, predictions: str
 ) -> dict[str, str]:
     """Store and profile the predictions, and sum them up as named constants."""
-    newest = warehouse.keep_for_session(NEWEST_UPDATES, newest_updates(updates))
-    score(warehouse, NEWEST_UPDATES, predictions, model.version)
     outside = " OR ".join(
         f"{quoted(name)} NOT BETWEEN {literal(edges[0])} AND {literal(edges[-1])}"
         if edges
         else f"{quoted(name)} IS NOT NULL"
         for name, edges in training_profile(warehouse, model.version).buckets().edges.items()
     )
-    summary = aggregate(
-        newest.where(model.scorable),
-        [],
-        scored="count(*)",
-        mean_probability=f"avg({model.probability})",
-        out_of_range=f"count_if({outside})",
-    )
-    values = zip(summary.dtypes, summary.first())
+    with cached(newest_updates(updates)) as newest:
+        score_rows(warehouse, newest, predictions, model.version)
+        summary = aggregate(
+            newest.where(model.scorable),
+            [],
+            scored="count(*)",
+            mean_probability=f"avg({model.probability})",
+            out_of_range=f"count_if({outside})",
+        )
+        values = zip(summary.dtypes, summary.first())
     return {name: f"CAST({literal(value)} AS {kind})" for (name, kind), value in values}
 
 

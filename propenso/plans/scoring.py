@@ -42,7 +42,18 @@ def score(
     on. Customers who lack one of the model's inputs get no row and are not profiled.
     """
     warehouse = warehouse.in_schema(schema)
-    model, rows = stored_model(warehouse, model_version), warehouse.read(features)
+    return score_rows(warehouse, warehouse.read(features), predictions, model_version, threshold)
+
+
+def score_rows(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    predictions: str,
+    model_version: str,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Do what `score` does for feature rows that have no name."""
+    model = stored_model(warehouse, model_version)
     predicted = model.score(rows, [KEY], prediction=TARGET, threshold=threshold)
     stored = warehouse.table(predictions).replace(predicted, bucket_by=KEY)
     scored = rows.where(model.scorable)

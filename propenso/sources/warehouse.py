@@ -176,7 +176,8 @@ class Warehouse:
         Nothing is written. Lost partitions are computed again, so the rows' inputs must not change.
         """
         rows.createOrReplaceTempView(self._session_name(name))
-        self._session_tables[name] = rows.persist()
+        # An earlier cache of the same plan would not show the files that have been delivered since.
+        self._session_tables[name] = rows.unpersist().persist()
         return rows
 
     def reports(self, subject: str) -> Folder:

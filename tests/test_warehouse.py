@@ -164,6 +164,13 @@ def test_session_tables_are_not_stored(spark, bank):
     assert not Path(bank.folder.path).exists()
 
 
+def test_a_session_table_that_is_kept_again_shows_new_files(spark, tmp_path):
+    bank = open_bank(spark, str(tmp_path))
+    for deliveries in (1, 2):
+        spark.range(3).write.parquet(str(tmp_path / "feed.parquet"), mode="append")
+        assert bank.keep_for_session("passing", bank.read("feed")).count() == 3 * deliveries
+
+
 @pytest.mark.parametrize("name", ["../outside", "/absolute", "a/../b", "*", ""])
 def test_names_cannot_leave_the_warehouse(bank, name):
     with pytest.raises(ValueError):
