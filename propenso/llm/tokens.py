@@ -2,7 +2,9 @@
 
 import json
 import os
-from itertools import chain, pairwise
+import re
+import string
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +14,21 @@ from tokenizers import Tokenizer
 TOKEN = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A task remembers the ids of this many short words, which takes about 100 MB.
-_REMEMBERED_WORDS = 690_000
-_REMEMBERED_BYTES = 48
-_WORDS_PER_CALL = 2_000
-_SPACE = 0x20
+# A task remembers the ids of words of this many bytes in all, which takes about 100 MB.
+_REMEMBERED_BYTES = 8 << 20
+_WORDS_PER_CALL = 256
+_MARKS = ".,;:!?"
 # In UTF-8, every white space beyond ASCII has one of these as its last byte but one.
-_BEFORE_WIDE_SPACE = (0xC2, 0x80, 0x81, 0x9A, 0xA0)
+_BEFORE_WIDE_SPACE = bytes([0xC2, 0x80, 0x81, 0x9A, 0xA0])
+
+# Byte-level vocabularies write the bytes that do not print as the characters from 256 on.
+_UNPRINTED = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_SYMBOLS = np.arange(256, dtype="<u2")
+_SYMBOLS[list(_UNPRINTED)] = 256 + np.arange(len(_UNPRINTED))
+# A control character that no token merges across, put between words that are encoded together.
+_WORD_END = "\x01"
+# Latin letters after at most one space, which a byte-level tokenizer hands to its model unsplit.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -30,7 +40,8 @@ class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens around them.
 
     A byte-level tokenizer never merges across the end of a word, so there each distinct word is
-    encoded once, which is several times faster. Any other tokenizer gets whole texts.
+    encoded once, and many of them in one call of its model. That is several times faster. Any other
+    tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -39,52 +50,57 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = _stops_at_word_ends(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known_bytes = 0
+        self._model = Tokenizer(self._tokenizer.model)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers. A null text has none."""
         texts = texts.fill_null("")
         if not self._by_word:
-            encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            return [np.array(text.ids, TOKEN).tobytes() for text in encoded]
+            return self._encode_whole(texts.to_pylist())
         words, firsts = _cut_at_word_ends(texts)
         distinct = words.dictionary_encode()
-        ids = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        spelled = pa.array(ids, pa.large_binary()).take(distinct.indices)
-        offsets, data = _buffers(spelled)
+        ids = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False))
+        offsets, data = _buffers(pa.array(ids, pa.large_binary()).take(distinct.indices))
         return [data[start:end].tobytes() for start, end in pairwise(offsets[firsts].tolist())]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            room = len(self._known) < _REMEMBERED_WORDS
-            for at, ids in zip(places, self._encode_words([words[at] for at in places])):
-                found[at] = ids
-                if room and len(words[at]) <= _REMEMBERED_BYTES:
-                    self._known[words[at]] = ids
+    def _look_up(self, words: np.ndarray) -> np.ndarray:
+        found = np.fromiter(map(self._known.get, words), object, len(words))
+        missing = np.flatnonzero(~found.astype(bool))
+        texts = np.fromiter(map(bytes.decode, words[missing]), object, len(missing))
+        plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, texts)), bool, len(texts))
+        for chosen, encode in ((plain, self._encode_plain), (~plain, self._encode_whole)):
+            places, own = missing[chosen], texts[chosen]
+            for first in range(0, len(own), _WORDS_PER_CALL):
+                some = slice(first, first + _WORDS_PER_CALL)
+                found[places[some]] = np.fromiter(encode(own[some].tolist()), object)
+        if self._known_bytes < _REMEMBERED_BYTES:
+            self._known.update(zip(words[missing], found[missing]))
+            self._known_bytes += sum(map(len, texts))
         return found
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        (encoded,) = self._tokenizer.encode_batch_fast(
-            [list(map(bytes.decode, words))], is_pretokenized=True, add_special_tokens=False
-        )
+    def _encode_plain(self, words: list[str]) -> list[bytes]:
+        [encoded] = self._model.encode_batch_fast([_spelled(_WORD_END.join(words) + _WORD_END)])
         ids = np.array(encoded.ids, TOKEN)
-        spelled = np.cumsum(self._token_bytes[ids])
-        ends = np.searchsorted(spelled, np.cumsum(list(map(len, words))), "right") * TOKEN.itemsize
-        data = ids.tobytes()
-        return [data[start:end] for start, end in pairwise(chain([0], ends.tolist()))]
+        real = ids != self._model.token_to_id(_spelled(_WORD_END))
+        data, ends = ids[real].tobytes(), np.cumsum(real)[~real] * TOKEN.itemsize
+        return [data[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(text.ids, TOKEN).tobytes() for text in encoded]
+
+
+def _spelled(text: str) -> str:
+    """A text with one byte-level symbol for each of its bytes."""
+    return _SYMBOLS[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-16-le")
 
 
 def _stops_at_word_ends(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    variations = ("end_of_word_suffix", "continuing_subword_prefix", "ignore_merges", "dropout")
     plain_additions = all(
-        token["content"].isascii()
-        and " " not in token["content"]
-        and not (token["lstrip"] or token["rstrip"])
+        set(token["content"]).isdisjoint(f" \n{_MARKS}") and not (token["lstrip"] or token["rstrip"])
         for token in definition.get("added_tokens", [])
     )
     return (
@@ -92,20 +108,32 @@ def _stops_at_word_ends(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("end_of_word_suffix")
-        and not definition["model"].get("continuing_subword_prefix")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, variations))
         and plain_additions
+        and "".join(model["vocab"]).count(_spelled(_WORD_END)) == 1
     )
 
 
 def _cut_at_word_ends(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before each space that follows no white space, and each text's first cut."""
+    """Texts cut where the tokenizer is sure to split them too, and each text's first cut.
+
+    That is before a space that follows no white space, before a mark that follows a letter, and
+    between a lone line break and a letter.
+    """
     offsets, data = _buffers(texts.cast(pa.large_binary()))
-    spaces = np.flatnonzero(data[2:] == _SPACE) + 2
-    last, before = data[spaces - 1], data[spaces - 2]
-    after_word = (last > _SPACE) & ((last < 0x80) | ~np.isin(before, _BEFORE_WIDE_SPACE))
+
+    def holds(places: np.ndarray, choices: bytes) -> np.ndarray:
+        return np.isin(np.arange(256), list(choices))[data[places]]
+
+    letters = string.ascii_letters.encode()
+    at = np.flatnonzero(data[2:-1] < ord("A")) + 2
+    last = data[at - 1]
+    after_word = (last > ord(" ")) & ((last < 0x80) | ~holds(at - 2, _BEFORE_WIDE_SPACE))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[offsets] = True
+    is_cut[offsets] = is_cut[at[after_word & holds(at, b" ")]] = True
+    is_cut[at[holds(at, _MARKS.encode()) & holds(at - 1, letters)]] = True
+    is_cut[at[after_word & holds(at, b"\n") & holds(at + 1, letters)] + 1] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
