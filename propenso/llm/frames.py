@@ -17,8 +17,9 @@ from propenso.sources.scratch import materialize
 _ROW_BYTES = 64
 # 64 million bits, which take about 30 MB as a broadcast table.
 _BITMAP_WORDS = 1 << 20
-# For jobs whose result is written out: keep it small, and give their shuffle files back at once.
+# For jobs whose result is written out: small batches, small files, and no shuffle files left over.
 FRUGAL_WRITES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }

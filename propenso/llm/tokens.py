@@ -2,20 +2,20 @@
 
 import json
 import os
-import re
 import string
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 TOKEN = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A task remembers the ids of words of this many bytes in all, which takes about 100 MB.
-_REMEMBERED_BYTES = 8 << 20
+# A task remembers words and their ids until they take up this much.
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _MARKS = ".,;:!?"
 # In UTF-8, every white space beyond ASCII has one of these as its last byte but one.
@@ -28,7 +28,7 @@ _SYMBOLS[list(_UNPRINTED)] = 256 + np.arange(len(_UNPRINTED))
 # A control character that no token merges across, put between words that are encoded together.
 _WORD_END = "\x01"
 # Latin letters after at most one space, which a byte-level tokenizer hands to its model unsplit.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -45,12 +45,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark gives a task one core, so the tokenizer is not to start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _stops_at_word_ends(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         self._model = Tokenizer(self._tokenizer.model)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -60,24 +61,26 @@ class Encoder:
             return self._encode_whole(texts.to_pylist())
         words, firsts = _cut_at_word_ends(texts)
         distinct = words.dictionary_encode()
-        ids = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False))
-        offsets, data = _buffers(pa.array(ids, pa.large_binary()).take(distinct.indices))
+        offsets, data = _buffers(self._look_up(distinct.dictionary).take(distinct.indices))
         return [data[start:end].tobytes() for start, end in pairwise(offsets[firsts].tolist())]
 
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        missing = np.flatnonzero(~found.astype(bool))
-        texts = np.fromiter(map(bytes.decode, words[missing]), object, len(missing))
-        plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, texts)), bool, len(texts))
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        missing = np.flatnonzero(places < 0)
+        texts = words.take(missing).cast(pa.large_string())
+        plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = [self._known_ids]
         for chosen, encode in ((plain, self._encode_plain), (~plain, self._encode_whole)):
-            places, own = missing[chosen], texts[chosen]
+            own = texts.filter(chosen)
             for first in range(0, len(own), _WORDS_PER_CALL):
-                some = slice(first, first + _WORDS_PER_CALL)
-                found[places[some]] = np.fromiter(encode(own[some].tolist()), object)
-        if self._known_bytes < _REMEMBERED_BYTES:
-            self._known.update(zip(words[missing], found[missing]))
-            self._known_bytes += sum(map(len, texts))
-        return found
+                some = own[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+                parts.append(pa.array(encode(some.tolist()), pa.large_binary()))
+        added, ids = np.append(missing[plain], missing[~plain]), pa.concat_arrays(parts)
+        places[added] = len(self._known_ids) + np.arange(len(added))
+        if ids.nbytes + self._known_words.nbytes + texts.nbytes <= _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, words.take(added)])
+            self._known_ids = ids
+        return ids.take(places)
 
     def _encode_plain(self, words: list[str]) -> list[bytes]:
         [encoded] = self._model.encode_batch_fast([_spelled(_WORD_END.join(words) + _WORD_END)])
@@ -100,7 +103,8 @@ def _stops_at_word_ends(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     variations = ("end_of_word_suffix", "continuing_subword_prefix", "ignore_merges", "dropout")
     plain_additions = all(
-        set(token["content"]).isdisjoint(f" \n{_MARKS}") and not (token["lstrip"] or token["rstrip"])
+        set(token["content"]).isdisjoint(f" \n{_MARKS}")
+        and not (token["lstrip"] or token["rstrip"])
         for token in definition.get("added_tokens", [])
     )
     return (
