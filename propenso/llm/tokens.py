@@ -104,7 +104,7 @@ def _stops_at_word_ends(definition: dict) -> bool:
     variations = ("end_of_word_suffix", "continuing_subword_prefix", "ignore_merges", "dropout")
     plain_additions = all(
         set(token["content"]).isdisjoint(f" \n{_MARKS}")
-        and not (token["lstrip"] or token["rstrip"])
+        and not (token["content"].isalpha() or token["lstrip"] or token["rstrip"])
         for token in definition.get("added_tokens", [])
     )
     return (

@@ -57,6 +57,13 @@ def test_ids_of_latin_words_that_share_a_call_are_the_tokenizers(both_encoders,
     assert ours.encode(pa.array(texts, pa.string())) == expected
 
 
+def test_a_word_that_was_added_to_the_vocabulary_keeps_its_id():
+    extended = Tokenizer.from_str(read_tokenizer())
+    extended.add_tokens(["badefigo"])
+    [ids] = Encoder(extended.to_str()).encode(pa.array(["one badefigo more"]))
+    assert list(np.frombuffer(ids, TOKEN)) == ids_of(extended, "one badefigo more")
+
+
 @given(st.lists(st.integers(1, 16)))
 def test_every_item_takes_the_tightest_room(sizes):
     places, rooms = best_fit_decreasing(sizes, 16), {}
