@@ -3,7 +3,7 @@
 import pytest
 
 from propenso import cli
-from propenso.banking import PREDICTIONS, SNAPSHOT, TARGET, UPDATES, open_bank
+from propenso.banking import PREDICTIONS, SNAPSHOT, SNAPSHOT_SPLIT, TARGET, UPDATES, open_bank
 from propenso.plans.refresh import newest_updates
 from propenso.plans.scoring import stored_model
 from propenso.plans.training import DEFAULT_VERSION, MODEL_TABLE
@@ -79,6 +79,20 @@ def test_commands_build_on_each_other(spark, tiny, tmp_path, capsys):
         run("score", "--model-version", "unknown")
 
 
+def test_published_tables_serve_later_commands(spark, tiny, tmp_path, capsys):
+    def run(*command):
+        cli.main(["--warehouse", str(tmp_path), "--sources", tiny, *command, "--schema", "shared"])
+        return capsys.readouterr().out
+
+    assert "`shared`.`bank_predictions`" in run(
+        "publish", "--features", SNAPSHOT, "--split", SNAPSHOT_SPLIT
+    )
+    assert "v2-trial" in run("introduce-version", "--version", "v2-trial", "--inputs", "age_bins")
+    assert "lift" in run("backtest-openings", "--since", "2025-01-01", "--model", "v2")
+    stored = open_bank(spark, tiny, str(tmp_path)).in_schema("shared").read(PREDICTIONS)
+    assert_rows(spark.newSession().table(f"shared.{PREDICTIONS}"), stored.collect())
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_command_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -3,11 +3,13 @@
 import json
 import random
 import re
+from datetime import datetime
 from decimal import Decimal
 
 from propenso.operators.payloads import with_class, with_probability
+from propenso.queries import tables
 from tests.support.compare import assert_rows
-from tests.support.tables import PAYLOADS
+from tests.support.tables import PAYLOADS, write_tables
 
 KEY = "predicted_cc_acct_ind"
 CLASSES = (
@@ -100,3 +102,10 @@ def test_a_class_at_a_nested_path(frame):
     ]
     rows = frame("payload string", [case[:1] for case in cases])
     assert_rows(with_class(rows, "payload", "$.a.b.c"), cases)
+
+
+def test_a_customer_with_only_illegal_answers_was_not_scored(spark, tmp_path):
+    answers = [(1, "2"), (1, "1"), (2, "0.5"), (2, "null")]
+    log = [(n, "v", datetime(2024, 10, 1), 1, f'{{"{KEY}":{value}}}') for n, value in answers]
+    folder = write_tables(tmp_path, feature_snapshot=zip([1, 2, 3]), scorer_log=log)
+    assert_rows(tables.join_scored_rows(spark, folder).select("cust_id"), [(1,)])
