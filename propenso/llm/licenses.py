@@ -94,7 +94,9 @@ def _passages(rows: DataFrame, cues: Sequence[str]) -> DataFrame:
     text = F.col("text")
     # Looking through a one-element array lowers the text once, and not once per cue.
     speaking = rows.where(F.col("governs") | F.exists(F.array(F.lower(text)), has_cue))
-    speaking = speaking.withColumn("text", F.lower(text)).repartition("file")
+    # Texts grow many times over as terms, so Spark must not merge partitions that look small now.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    speaking = speaking.withColumn("text", F.lower(text)).repartition(partitions, "file")
     # A paragraph ends at a line that holds at most comment marks.
     pieces = F.concat(F.split(text, r"\n"), F.split(text, r"\n[ \t\r#*/;-]*\n"))
     whole = F.filter(F.array(text), lambda _: F.col("governs"))
