@@ -5,6 +5,7 @@ their features are recomputed.
 """
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,8 +50,11 @@ def store_split(
         draw = assign_exact_split if exact else assign_split
         drawn = draw(labelled(warehouse.read(features)), KEY, banking.SPLIT_SHARES, seed)
         table.replace(drawn, bucket_by=KEY)
-    views = define_views(warehouse, features, split)
-    counts = concurrently(warehouse.spark, *(view.count for view in views.values()))
+
+    def define_and_count(side: int) -> int:
+        return define_view(warehouse, side, features, split).count()
+
+    counts = concurrently(warehouse.spark, *(partial(define_and_count, side) for side in VIEWS))
     sizes = dict(zip(VIEWS.values(), counts))
     log.info("rows in the split views: %s", sizes)
     warehouse.reports(split).write_json("view_sizes.json", sizes)
