@@ -80,7 +80,6 @@ def lay_out(rows: DataFrame, key: str, partitions: int = DEFAULT_PARTITIONS) ->
 
     Spark ML draws its candidate thresholds partition by partition, so another layout gives other
     trees. Choose about one partition per million rows, and keep the number to repeat a model.
-    Training runs a job per tree level, and the checkpoint spares each the rows' whole plan.
     """
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
 
@@ -93,7 +92,8 @@ def fit_boosted(
     Inputs may be null.
     """
     scaling = MinMaxScaling.fit(rows, inputs)
-    examples = _with_vector(rows, scaling).select("_vector", label)
+    # Training runs a job per tree level, and each would otherwise carry the whole scaling code.
+    examples = checkpoint(_with_vector(rows, scaling).select("_vector", label))
     if examples.isEmpty():
         raise ValueError("there are no labelled rows to train on")
 
