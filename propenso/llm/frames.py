@@ -13,6 +13,9 @@ from propenso.operators import joins
 from propenso.runtime import configured
 from propenso.sources.scratch import materialize
 
+# The session setting that bounds the tasks of a shuffle, whose bookkeeping grows with their square.
+MAX_TASKS = "spark.propenso.corpus.maxTasks"
+_DEFAULT_MAX_TASKS = "32768"
 # What a row weighs besides its text, so that many empty texts also count as much data.
 _ROW_BYTES = 64
 # 64 million bits, which take about 30 MB as a broadcast table.
@@ -38,6 +41,23 @@ def count_shares(docs: DataFrame, share_bytes: int) -> int:
     return -(-total // share_bytes)
 
 
+def count_tasks(rows: DataFrame, groups: int) -> int:
+    """One task per group, as far as the setting `MAX_TASKS` allows."""
+    return min(groups, int(rows.sparkSession.conf.get(MAX_TASKS, _DEFAULT_MAX_TASKS)))
+
+
+def in_runs(rows: DataFrame, key: str, groups: int, *order: str) -> DataFrame:
+    """Shuffle rows so that each of `groups` consecutive values of `key` is one run, in `order`.
+
+    Groups are sized to fit in memory, so a large corpus has millions. A task then gets several, and
+    takes them one after the other with `runs`.
+    """
+    tasks = count_tasks(rows, groups)
+    dealt = rows.repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int"))
+    order = order if tasks == groups else (key, *order)
+    return dealt.sortWithinPartitions(*order) if order else dealt
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, total: int) -> DataFrame:
     """At most `max_rows` of `total` rows, chosen by a hash of the key and so by no layout."""
     draw = F.xxhash64(key, F.lit("sample"))

@@ -6,13 +6,13 @@ portion. Records travel in packed arrays, since a row per window would be severa
 the text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from propenso.llm.frames import count_shares, run_bounds
+from propenso.llm.frames import count_shares, count_tasks, run_bounds, runs
 from propenso.llm.text import in_portions, mix, split_words, window_hashes
 
 _WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("block", "<i4")])
@@ -32,30 +32,47 @@ def find_overlaps(texts: DataFrame, width: int, block_words: int) -> DataFrame:
     """
     parallelism = texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(count_shares(texts, _BUCKET_TEXT_BYTES), parallelism)
-
-    def by_document(overlaps: np.ndarray) -> Iterator[pa.RecordBatch]:
-        return _parcels(overlaps, mix(overlaps["doc_id"].astype(np.uint64)), buckets)
+    tasks = count_tasks(texts, buckets)
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(batches):
             windows = _windows(portion, width, block_words)
             earliest, overlaps = _settle(windows)
-            yield from _parcels(windows[earliest], windows["hash"][earliest], buckets)
-            yield from by_document(overlaps)
+            yield from _parcels(windows[earliest], tasks)
+            yield from _parcels(overlaps, tasks)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, settled = _unpack(batches)
-        yield from by_document(np.concatenate([settled, _settle(windows)[1]]))
+        for _, parcels in runs(batches, "bucket"):
+            windows, settled = _unpack(parcels)
+            yield from _parcels(np.concatenate([settled, _settle(windows)[1]]), tasks)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        overlaps = _distinct(_unpack(batches)[1])
-        yield pa.record_batch({name: overlaps[name].copy() for name in _OVERLAP.names})
+        for _, parcels in runs(batches, "bucket"):
+            overlaps = _distinct(_unpack(parcels)[1])
+            yield pa.record_batch({name: overlaps[name].copy() for name in _OVERLAP.names})
 
-    sent = texts.mapInArrow(fingerprint, _PARCELS).repartitionById(buckets, "bucket")
-    returned = sent.mapInArrow(meet, _PARCELS).repartitionById(buckets, "bucket")
+    sent = _deliver(texts.mapInArrow(fingerprint, _PARCELS), tasks, buckets)
+    returned = _deliver(sent.mapInArrow(meet, _PARCELS), tasks, buckets)
     return returned.mapInArrow(gather, "doc_id long, block int, source_id long, source_block int")
 
 
+def _deliver(parcels: DataFrame, tasks: int, buckets: int) -> DataFrame:
+    """Shuffle parcels that are addressed to `tasks`, into runs of at least so many `buckets`.
+
+    A task with several buckets tells them apart only on arrival, which keeps the parcels large.
+    """
+    arrived = parcels.repartitionById(tasks, "bucket")
+    if tasks == buckets:
+        return arrived
+
+    def subdivide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for records in _unpack([batch]):
+                yield from _parcels(records, -(-buckets // tasks) * tasks)
+
+    return arrived.mapInArrow(subdivide, _PARCELS).sortWithinPartitions("bucket")
+
+
 def _windows(portion: pa.RecordBatch, width: int, block_words: int) -> np.ndarray:
     words = split_words(portion["text"])
     firsts, hashes = window_hashes(words, width)
@@ -93,8 +110,10 @@ def _distinct(overlaps: np.ndarray) -> np.ndarray:
     return np.frombuffer(values.buffers()[1] or b"", _OVERLAP, len(values))
 
 
-def _parcels(records: np.ndarray, keys: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def _parcels(records: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """One row per bucket. Bytes are laid out by their place in a record, so that ids compress."""
+    settled = records.dtype == _OVERLAP
+    keys = mix(records["doc_id"].astype(np.uint64)) if settled else records["hash"]
     targets = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     targets = targets[order]
@@ -103,13 +122,13 @@ def _parcels(records: np.ndarray, keys: np.ndarray, buckets: int) -> Iterator[pa
         yield pa.record_batch(
             {
                 "bucket": targets[[start for start, _ in bounds]].astype(np.int32),
-                "settled": [records.dtype == _OVERLAP] * len(bounds),
+                "settled": [settled] * len(bounds),
                 "records": [grid[start:end].T.copy().tobytes() for start, end in bounds],
             }
         )
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The windows and the overlaps that were sent to a bucket."""
     windows, overlaps = bytearray(), bytearray()
     for batch in batches:

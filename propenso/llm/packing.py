@@ -11,14 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propenso.llm.frames import count_shares, staged
+from propenso.llm.frames import count_shares, in_runs, runs, staged
 from propenso.llm.text import in_portions
 from propenso.llm.tokens import TOKEN, Encoder, read_tokenizer
 from propenso.operators.joins import MAX_BROADCAST_ROWS
 
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
-    "sequence_id long, offset long"
+    "sequence_id long, offset long, pool long"
 )
 _PIECES_PER_BATCH = 512
 
@@ -36,7 +36,7 @@ def pack_documents(
     `doc_tokens` ids, its `ids` as little-endian 32-bit numbers, and its `offset` in sequence
     `sequence_id`. Sequences are numbered from 0, and both they and their offsets leave no gaps.
 
-    Documents are hashed into pools of about `pool_bytes` of text, and a task packs one pool, so the
+    Documents are hashed into pools of about `pool_bytes` of text, and each is packed by itself, so the
     result depends on no layout or cluster size. A null or empty text is one piece of just `end_id`.
     Equally long pieces go in the order of `doc_id`. Repeated rows and null ids are packed like any
     others, and no documents give no pieces.
@@ -44,20 +44,20 @@ def pack_documents(
     definition = read_tokenizer(tokenizer_file)
     ending = np.array([end_id], TOKEN).tobytes()
 
-    def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, doc_ids, encoded = Encoder(definition), [], []
-        for portion in in_portions(batches):
-            doc_ids += portion["doc_id"].to_pylist()
-            encoded += [ids + ending for ids in encoder.encode(portion["text"])]
-        yield from _place_pieces(doc_ids, encoded, capacity)
+    def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(definition)
+        for pool, rows in runs(batches, "pool"):
+            doc_ids, encoded = [], []
+            for portion in in_portions(rows):
+                doc_ids += portion["doc_id"].to_pylist()
+                encoded += [ids + ending for ids in encoder.encode(portion["text"])]
+            yield from _place_pieces(pool, doc_ids, encoded, capacity)
 
     pools = count_shares(docs, pool_bytes)
     draw = F.coalesce("doc_id", F.xxhash64("text"))
-    pooled = docs.select("doc_id", "text").repartitionById(
-        pools, F.pmod(F.xxhash64(draw), F.lit(pools)).cast("int")
-    )
-    packed = pooled.sortWithinPartitions("doc_id", "text").mapInArrow(pack_pool, _PIECES)
-    return _number_across_pools(staged(packed.withColumn("pool", F.spark_partition_id())), pools)
+    pooled = docs.select("doc_id", "text", F.pmod(F.xxhash64(draw), F.lit(pools)).alias("pool"))
+    packed = in_runs(pooled, "pool", pools, "doc_id", "text").mapInArrow(pack_pools, _PIECES)
+    return _number_across_pools(staged(packed), pools)
 
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[tuple[int, int]]:
@@ -106,7 +106,7 @@ class _OpenSequences:
 
 
 def _place_pieces(
-    doc_ids: list[int], encoded: list[bytes], capacity: int
+    pool: int, doc_ids: list[int], encoded: list[bytes], capacity: int
 ) -> Iterator[pa.RecordBatch]:
     width = TOKEN.itemsize
     totals = [len(ids) // width for ids in encoded]
@@ -129,6 +129,7 @@ def _place_pieces(
                 "doc_tokens": [totals[doc] for doc in owners],
                 "sequence_id": sequences,
                 "offset": offsets,
+                "pool": np.full(len(some), pool),
             }
         )
 

@@ -6,7 +6,7 @@ order as annuli. By the triangle inequality, nothing in an annulus is nearer to
 between its radii and the query's own distance to the pivot. A query expands through the annuli from
 the smallest gap on and stops when the gap rules out a better score.
 
-Runs of annuli form slabs of one task each. A query first searches the slab of its own key, and then
+Runs of annuli form slabs that fit a task. A query first searches the slab of its own key, and then
 only the slabs that can still beat what it found there. How much that spares depends on the data:
 clustered vectors are mostly skipped, whereas evenly spread ones in many dimensions are all read.
 """
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propenso.llm.frames import bounded_sample, run_bounds, runs, staged
+from propenso.llm.frames import bounded_sample, in_runs, run_bounds, runs, staged
 from propenso.llm.text import mix
 
 _ANNULI = "slab int, pivot long, inner double, outer double, rows binary"
@@ -113,7 +113,7 @@ def build_index(
         for rows in _pack(batches, space):
             yield _deal(rows, space.slabs(space.keys(space.lift(rows["vector"]), rows["id"])))
 
-    keyed = usable.mapInArrow(key, _VISITS).repartitionById(_count_slabs(space), "slab")
+    keyed = in_runs(usable.mapInArrow(key, _VISITS), "slab", _count_slabs(space))
     annuli = staged(keyed.mapInArrow(lambda batches: _cut_annuli(batches, space), _ANNULI))
     rings = annuli.groupBy(F.expr(f"slab div {space.parts}").alias("range"), "pivot")
     rings = rings.agg(F.min("inner").alias("inner"), F.max("outer").alias("outer"))
@@ -149,6 +149,10 @@ def top_inner_products(
 
     def visit(visits: DataFrame, then: Callable, schema: str) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, rows in runs(batches, "slab"):
+                yield from search_slab(rows)
+
+        def search_slab(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slab = None
             for are_queries, rows in runs(batches, "query"):
                 if not are_queries:
@@ -158,9 +162,8 @@ def top_inner_products(
                     yield from then(asking, _expand(space, slab, asking, k, skip_own))
 
         both = index.annuli.unionByName(visits, allowMissingColumns=True)
-        dealt = both.withColumn("query", F.isnull("pivot"))
-        dealt = dealt.repartitionById(_count_slabs(space), "slab")
-        return dealt.sortWithinPartitions("query").mapInArrow(search, schema)
+        both = both.withColumn("query", F.isnull("pivot"))
+        return in_runs(both, "slab", _count_slabs(space), "query").mapInArrow(search, schema)
 
     bounded = visit(_usable(queries).mapInArrow(send_home, _VISITS), send_on, _VISITS)
     found = visit(bounded, report, "query_id long, vec_id long, score double")

@@ -20,7 +20,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propenso.llm.frames import FRUGAL_WRITES, runs
+from propenso.llm.frames import FRUGAL_WRITES, in_runs, runs
 from propenso.llm.text import mix
 from propenso.llm.tokens import TOKEN
 from propenso.runtime import configured, local_frame
@@ -146,7 +146,7 @@ def permute(numbers: np.ndarray, count: int, key: str) -> np.ndarray:
 
 
 def _write_pass(slotted: DataFrame, shards: range, target: Folder, layout: Layout) -> str:
-    """Write a range of shards, one per task, and return the name of their index."""
+    """Write a range of shards, each within one task, and return the name of their index."""
     folder, index = target.path, f"index/{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +154,7 @@ def _write_pass(slotted: DataFrame, shards: range, target: Folder, layout: Layou
             yield _write_shard(folder, shard, pieces, layout)
 
     chosen = slotted.where(F.col("shard").between(shards[0], shards[-1]))
-    ranged = chosen.repartitionById(len(shards), (F.col("shard") - shards[0]).cast("int"))
+    ranged = in_runs(chosen, "shard", len(shards))
     with configured(slotted.sparkSession, FRUGAL_WRITES):
         ranged.mapInArrow(write, _INDEX).write.parquet(target.locate(index))
     return index

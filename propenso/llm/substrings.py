@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propenso.llm.frames import runs, staged
+from propenso.llm.frames import in_runs, runs, staged
 from propenso.llm.overlaps import find_overlaps
 from propenso.llm.suffix_automaton import Automaton, build_automaton, matched_spans
 from propenso.llm.text import in_portions, split_words
@@ -146,9 +146,13 @@ def _match_broadcast(blocks: DataFrame, min_words: int, sharding: Sharding) -> D
 
 
 def _match_routed(blocks: DataFrame, min_words: int, shards: int) -> DataFrame:
-    """Give each shard a task, which reads its references first and then streams its readers."""
+    """Send each shard to a task, which reads its references and then streams its readers."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in runs(batches, "shard"):
+            yield from match_shard(rows)
+
+    def match_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = None
         for are_readers, rows in runs(batches, "reader"):
             if are_readers:
@@ -160,8 +164,7 @@ def _match_routed(blocks: DataFrame, min_words: int, shards: int) -> DataFrame:
 
 
 def _by_shard(blocks: DataFrame, shards: int) -> DataFrame:
-    dealt = blocks.repartitionById(shards, F.pmod("shard", F.lit(shards)))
-    return dealt.sortWithinPartitions("shard", "reader", "doc_id")
+    return in_runs(blocks, "shard", shards, "reader", "doc_id")
 
 
 def _index(references: Iterable[pa.RecordBatch]) -> Automaton:
