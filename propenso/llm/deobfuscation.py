@@ -1,4 +1,4 @@
-"""Restoring words that were disguised by leetspeak, spacing or repeated letters.
+"""Restoring words that were disguised by leetspeak, look-alike letters, spacing or repetition.
 
 The writer is taken as a noisy channel. Each suspicious stretch becomes a lattice of what its
 characters may stand for, and Viterbi decoding finds the reading that is likeliest under the channel
@@ -7,6 +7,7 @@ and a character language model of the corpus. A plain word has one reading and n
 
 import math
 import re
+import unicodedata
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -46,12 +47,41 @@ LEETSPEAK = {
     "€": "e",
     "*": "aeiou",
 }
+# Cyrillic and Greek letters that pass for a Latin one, in either case.
+LOOK_ALIKES = {
+    "a": "аα",
+    "b": "вβ",
+    "c": "с",
+    "e": "еε",
+    "h": "нη",
+    "i": "іι",
+    "j": "ј",
+    "k": "кκ",
+    "m": "мμ",
+    "o": "оο",
+    "p": "рρ",
+    "s": "ѕ",
+    "t": "тτ",
+    "u": "υ",
+    "v": "ν",
+    "x": "хχ",
+    "y": "у",
+}
+_LATIN_FOR = {other: latin for latin, others in LOOK_ALIKES.items() for other in others}
+_ALIKE = "".join(_LATIN_FOR)
+# A look-alike beside a Latin letter, or a circled, full-width or mathematical letter anywhere.
+_BORROWED = f"[a-z][{_ALIKE}]|[{_ALIKE}][a-z]|[ⓐ-ⓩａ-ｚ𝐀-𝚣]"
+# A letter three times running, or three doubled ones in a row. One doubled letter is just spelling.
+_REPEATED = r"(.)\1\1|(.)\2(.)\3(.)\4"
+_DISGUISED_LETTERS = re.compile(f"{_REPEATED}|{_BORROWED}")
 # What each move of the channel costs, as a negative log-probability.
 _SUBSTITUTED, _INSERTED, _STRETCHED, _DOUBLED, _VERBATIM = 1.5, 0.5, 0.5, 3.0, 9.0
 # So many single characters in a row may be a word that was spaced out.
 _MIN_SPACED = 3
 
 _PUNCTUATION = "!\"#%&'()*,-./:;<=>?[\\]^_`{|}~¡¿«»‘’“”–—…"
+# These two may also stand for the first letter of a word.
+_OPENING_PUNCTUATION = _PUNCTUATION.replace("!", "").replace("|", "")
 _TRAILING_DOLLARS = re.compile(r"(?<!\$)\${3,}\Z")
 
 
@@ -102,7 +132,7 @@ class Decoder:
         written = _TRAILING_DOLLARS.sub("", written).rstrip(_PUNCTUATION) or written
         if not any(map(str.isalpha, written)):
             return written
-        if written.isalpha() and not re.search(r"(.)\1\1", written):
+        if written.isalpha() and not _DISGUISED_LETTERS.search(written):
             return written
         # The cheapest path into each context, as its cost and a chain of what it has read.
         paths: dict[str, tuple[float, tuple | None]] = {_WORD_START: (0.0, None)}
@@ -145,9 +175,13 @@ class Decoder:
 
 def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of one character, what it may stand for and at which cost."""
-    for char, run in groupby(written):
+    for char, run in groupby(map(_plain_form, written)):
         length = len(list(run))
-        if char.isalpha():
+        if char in _LATIN_FOR:
+            letters, cost = _LATIN_FOR[char], _SUBSTITUTED
+            choices = [(char * length, 0.0), (letters * length, cost)]
+            choices += [(char * n, _STRETCHED) for n in (1, 2) if length > 2]
+        elif char.isalpha():
             letters, cost, choices = char, 0.0, [(char * length, 0.0)]
         else:
             letters, cost = LEETSPEAK.get(char, ""), _SUBSTITUTED
@@ -164,17 +198,27 @@ def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
         yield choices
 
 
+def _plain_form(char: str) -> str:
+    """The ordinary character that a circled, full-width or mathematical one shows."""
+    plain = char if char.isascii() else unicodedata.normalize("NFKC", char).lower()
+    return plain if len(plain) == 1 else char
+
+
 def _bare_words(texts: pa.Array) -> Words:
     """Words in lower case without the punctuation around them. Some are then empty or alike."""
     words = split_words(texts)
-    return words._replace(vocabulary=pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION))
+    bare = pc.utf8_rtrim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
+    return words._replace(vocabulary=pc.utf8_ltrim(bare, _OPENING_PUNCTUATION))
 
 
 def _suspicious(vocabulary: pa.Array) -> np.ndarray:
-    """Which words hold anything but letters, or one character three times running."""
+    """Which words hold anything but letters, or letters that are borrowed or repeated."""
     suspicious = ~pc.utf8_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
+    suspicious |= pc.match_substring_regex(vocabulary, _BORROWED).to_numpy(zero_copy_only=False)
     points, owners = code_points(vocabulary, "", " ")
-    suspicious[owners[2:][(points[2:] == points[1:-1]) & (points[2:] == points[:-2])]] = True
+    doubled = points[1:] == points[:-1]
+    suspicious[owners[np.flatnonzero(doubled[:-1] & doubled[1:])]] = True
+    suspicious[owners[np.flatnonzero(doubled[:-4] & doubled[2:-2] & doubled[4:])]] = True
     return suspicious
 
 

@@ -26,6 +26,14 @@ DISGUISES = {
     "l-0-s-e-r": "loser",
     "st*pid": "stupid",
     "stupid-loser": "stupid loser",
+    "!diot": "idiot",
+    "(|oser)": "loser",
+    "iiddiioott": "idiot",
+    "stu\N{ZERO WIDTH SPACE}pid": "stupid",
+    "l\N{CYRILLIC SMALL LETTER O}s\N{CYRILLIC SMALL LETTER IE}r": "loser",
+    "ID\N{GREEK CAPITAL LETTER IOTA}\N{GREEK CAPITAL LETTER OMICRON}T": "idiot",
+    "ｓｔｕｐ１ｄ": "stupid",
+    "𝐋𝐨𝐬𝐞𝐫": "loser",
 }
 
 
@@ -44,6 +52,12 @@ def test_disguised_words_are_restored_and_others_left(model):
     assert restore(pa.array(texts), model.characters).to_pylist() == expected
 
 
+def test_other_scripts_and_ordinary_doubling_are_no_disguise(model):
+    texts = ["сорока ест", "και το", "looser balloon", "日本語"]
+    assert restore(pa.array(texts), model.characters).to_pylist() == texts
+    assert restore(pa.array(["|bade| !mino"]), model.characters).to_pylist() == ["bade mino"]
+
+
 def test_spaced_letters_do_not_join_across_texts(model):
     assert restore(
         pa.array(["i d", "i o", "t"]), model.characters
