@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propenso.llm.frames import FRUGAL_WRITES, in_runs, runs
+from propenso.llm.progress import begin, once
 from propenso.llm.text import mix
 from propenso.llm.tokens import TOKEN
 from propenso.runtime import configured, local_frame
 from propenso.sources.files import Folder, escape_glob
 
 MANIFEST = "manifest.json"
-_PLAN = "plan.json"
 _ROUNDS = 8
 _INDEX = (
     "slot long, sequence_id long, shard long, byte_offset long, n_tokens long, "
@@ -82,11 +82,7 @@ def write_shards(
     plan["layout"] = asdict(layout)
 
     spark = pieces.sparkSession
-    target = Folder(spark, folder)
-    if not target.exists(_PLAN):
-        target.write_json(_PLAN, plan)
-    if target.read_json(_PLAN) != plan:
-        raise ValueError(f"{folder} holds shards of other pieces or settings")
+    target = begin(spark, folder, plan, "pieces or settings")
 
     @F.arrow_udf("long")
     def slot_of(sequence_ids: pa.Array) -> pa.Array:
@@ -96,13 +92,10 @@ def write_shards(
     slotted = slotted.withColumn("shard", F.expr(f"slot div {layout.shard_records}"))
     step, indexes = max(-(-shards // passes), 1), []
     for first in range(0, shards, step):
-        marker = f"index/from-{first}.json"
-        if not target.exists(marker):
-            index = _write_pass(slotted, range(first, min(first + step, shards)), target, layout)
-            target.write_json(marker, index)
-        indexes.append(escape_glob(target.locate(target.read_json(marker))))
-    if not target.exists(MANIFEST):
-        target.write_json(MANIFEST, plan)
+        own = range(first, min(first + step, shards))
+        index = once(target, f"index/from-{first}.json", _write_pass, slotted, own, target, layout)
+        indexes.append(escape_glob(target.locate(index)))
+    once(target, MANIFEST, lambda: plan)
     return spark.read.parquet(*indexes) if indexes else local_frame(spark, [], _INDEX)
 
 
