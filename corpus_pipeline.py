@@ -3,18 +3,25 @@
 Each stage takes a session, its predecessor's documents and the folder of input tables. All but the
 last return the columns that they were given, whatever those are called. No documents give no rows.
 
-    spark-submit corpus_pipeline.py TABLES OUTPUT
+    spark-submit corpus_pipeline.py TABLES OUTPUT [--work FOLDER]
 """
 
 import argparse
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propenso.llm import mixing, near_duplicates, packing, pii, toxicity
-from propenso.llm.frames import staged
+from propenso.llm.frames import FRUGAL_WRITES
+from propenso.llm.progress import begin, once
 from propenso.llm.queries import read_table, toxicity_model
-from propenso.runtime import build_session
+from propenso.runtime import build_session, configured
+from propenso.sources.files import escape_glob
+from propenso.sources.scratch import scratch_folder
+
+_INPUTS = ("documents", "labels")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,17 +69,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a folder, storing each result for the next to read."""
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of a folder, storing each result for the next to read.
+
+    The results go to `work`, by default a new scratch folder, where `<stage>.json` gives each one's
+    folder and number of rows. A run with the same `work` continues after the last finished stage,
+    and is refused if the input files or the list of stages have changed.
+    """
+    inputs = {name: _fingerprint(read_table(spark, sf_dir, name)) for name in _INPUTS}
+    plan = {"inputs": inputs, "stages": [name for name, _ in STAGES]}
+    folder = begin(spark, work or scratch_folder(spark), plan, "inputs or stages")
+
+    def store(name: str, stage: Callable, docs: DataFrame) -> dict:
+        result, attempt = stage(spark, docs, sf_dir), f"{name}-{uuid.uuid4().hex}"
+        with configured(spark, FRUGAL_WRITES):
+            result.write.parquet(folder.locate(attempt))
+        return {"folder": attempt, "rows": reopen(attempt).count()}
+
+    def reopen(attempt: str) -> DataFrame:
+        return spark.read.parquet(escape_glob(folder.locate(attempt)))
+
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = reopen(once(folder, f"{name}.json", store, name, stage, docs)["folder"])
     return docs
 
 
+def _fingerprint(table: DataFrame) -> int | None:
+    """A hash of the paths, sizes and times of a table's files. None of their columns is read."""
+    files = table.selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS id"
+    )
+    return files.distinct().selectExpr("bit_xor(id)").first()[0]
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus for training.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("--work", help="shared folder for the stages; name it again to resume")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.output)
+    pieces = run(build_session("corpus-pipeline"), options.tables, options.work)
+    pieces.write.parquet(options.output)
