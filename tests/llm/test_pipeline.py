@@ -1,5 +1,6 @@
 """Every stage's decisions take effect. The insult and the address are made up."""
 
+import json
 from collections import Counter
 
 import numpy as np
@@ -11,6 +12,7 @@ from propenso.llm.frames import staged
 from propenso.llm.queries import read_table
 from propenso.llm.tokens import TOKEN, read_tokenizer
 from tests.llm.corpus import ODD_ROWS, prose, with_clashing_columns
+from tests.support.faults import Stopped
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -63,5 +65,33 @@ def test_each_stage_does_its_part_and_keeps_the_columns(spark, tables):
     assert tokenizer.decode(np.frombuffer(own, TOKEN)[:-1].tolist()) == chosen.text
 
 
+def test_a_stopped_run_continues_unless_its_input_has_changed(
+    spark, frame, tables, tmp_path, monkeypatch
+):
+    begun = []
+
+    def without(doc_id):
+        def stage(_, docs, __):
+            begun.append(doc_id)
+            if begun == [1, 2]:
+                raise Stopped
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(1), without(2)])
+    folder, work = tables([(n, "text", "en", "a", 4) for n in range(4)], []), tmp_path / "work"
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, folder, str(work))
+    resumed = corpus_pipeline.run(spark, folder, str(work))
+    assert sorted(row.doc_id for row in resumed.collect()) == [0, 3] and begun == [1, 2, 2]
+    assert [json.loads((work / f"without_{n}.json").read_text())["rows"] for n in (1, 2)] == [3, 2]
+
+    late = with_clashing_columns(frame(SCHEMA, [(9, "late", "en", "a", 4)]))
+    late.write.mode("append").parquet(f"{folder}/documents.parquet")
+    with pytest.raises(ValueError, match="other inputs or stages"):
+        corpus_pipeline.run(spark, folder, str(work))
+
+
 def test_no_documents(spark, tables):
     assert corpus_pipeline.run(spark, tables([], [])).collect() == []
