@@ -13,6 +13,7 @@ and keeps only the links that join two classes:
 So any two texts of a bucket are either compared or known to be in one class already.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +35,7 @@ _TEXTS_PER_SIGNING = 96
 # A text takes up at least this much of a block, which bounds the number of texts in one.
 _MIN_WEIGHT = 256
 _SHARE_MEMBERS = 20_000
+_MAX_BAND_ROWS = 16
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,17 @@ class Similarity:
     rows: int = 7
     block_shingles: int = 150_000
 
+    @classmethod
+    def reaching(cls, threshold: float, width: int = 5, missed: float = 1e-4) -> "Similarity":
+        """Banding that misses at most the share `missed` of the pairs at exactly `threshold`.
+
+        Bands are as long as still lets such a pair agree in one in five, which needs about 40.
+        """
+        if not (0 < threshold < 1 and 0 < missed < 1):
+            raise ValueError("the threshold and the missed share must lie between 0 and 1")
+        rows = min(max(int(math.log(0.2, threshold)), 1), _MAX_BAND_ROWS)
+        return cls(width, threshold, math.ceil(math.log(missed, 1 - threshold**rows)), rows)
+
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per `doc_id` with its `class_id`, the lowest id that a chain of links leads to.
