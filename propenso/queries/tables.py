@@ -22,7 +22,7 @@ from propenso.banking import (
 )
 from propenso.functions.encoding import routed
 from propenso.functions.sql import named
-from propenso.operators.joins import left_join
+from propenso.operators.joins import heavy_keys, left_join, look_up
 from propenso.plans.activity import flag_transactions
 from propenso.plans.scorer_log import legal_answers
 from propenso.plans.scoring import newest_linear_model
@@ -37,10 +37,12 @@ def scan_table(spark: SparkSession, sources: str) -> DataFrame:
 
 def scan_query(spark: SparkSession, sources: str) -> DataFrame:
     """Card accounts with their owners' states, from SQL with named tables and a bound value."""
-    query = """SELECT a.acct_nbr, a.cust_id, c.state_code, a.ending_balance
-        FROM {accounts} a JOIN {customers} c ON a.cust_id = c.cust_id WHERE a.acct_type = :kind"""
     bank = open_bank(spark, sources)
-    return bank.sql(query, {"kind": "CC"}, accounts=ACCOUNTS, customers=CUSTOMERS)
+    query = "SELECT acct_nbr, cust_id, ending_balance FROM {accounts} WHERE acct_type = :kind"
+    cards = bank.sql(query, {"kind": "CC"}, accounts=ACCOUNTS)
+    owners = bank.sql("SELECT cust_id, state_code FROM {customers}", customers=CUSTOMERS)
+    owned = look_up(cards, owners, KEY, heavy_keys(cards, KEY)).where(f"right_{KEY} IS NOT NULL")
+    return owned.select("acct_nbr", KEY, "state_code", "ending_balance")
 
 
 def sink_replace(spark: SparkSession, sources: str) -> DataFrame:
