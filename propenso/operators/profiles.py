@@ -1,21 +1,26 @@
 """Dataset profiles: the JSON document of one run, and how later rows compare with it."""
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from propenso.functions.sql import literal, quoted
+from propenso.functions.sql import is_in, literal, quoted
 from propenso.operators.histograms import ABOVE, BELOW, MISSING, Buckets, edges_for
 from propenso.operators.statistics import STATISTICS, describe
-from propenso.runtime import aggregate, concurrently, local_frame
+from propenso.runtime import aggregate, concurrently, keys_by_value, local_frame
 
 SECTIONS = ("features", "predictors")
 # A document lists every category, so columns with more belong in a frequency table instead.
 MAX_DOCUMENT_BUCKETS = 100_000
 # Shares are raised to this before comparing them, which keeps the logarithm finite.
 MIN_SHARE = 0.0001
+_NO_VALUES = dict.fromkeys(STATISTICS) | {"nulls": 0, "cnt": 0}
+
+# The number of rows by column and bucket.
+Counts = dict[str, dict[str, int]]
 
 
 @dataclass(frozen=True)
@@ -59,37 +64,51 @@ class Profile:
         With a baseline, histograms use its edges and also count the values `below` and `above`.
         Rows that fill more than `max_buckets` bins and categories in all are refused.
         """
-        categorical = [column for column in roles.columns if column in roles.categorical]
 
         def statistics() -> dict[str, dict]:
             found = describe(rows, roles.continuous).collect() if roles.continuous else []
             return {row.column_name: {name: row[name] for name in STATISTICS} for row in found}
 
         if baseline:
-            known = baseline.buckets().edges
-            buckets = Buckets({column: known[column] for column in roles.continuous}, categorical)
-            measured, counts = concurrently(
+            buckets = _buckets_for(rows, roles, baseline, {})
+            measured, [counts] = concurrently(
                 rows.sparkSession, statistics, lambda: _collect_counts(rows, buckets, max_buckets)
             )
         else:
             measured = statistics()
-            extremes = {c: (measured[c]["min"], measured[c]["max"]) for c in roles.continuous}
-            buckets = Buckets(edges_for(rows, extremes), categorical)
-            counts = _collect_counts(rows, buckets, max_buckets)
-
-        def entry(column: str) -> dict:
-            if column in categorical:
-                return _categorical_entry(column, counts[column], roles)
-            edges = buckets.edges[column]
-            return _continuous_entry(measured[column], edges, counts[column], bool(baseline))
-
-        return cls(
-            {
-                "num_rows": sum(counts[roles.columns[0]].values()),
-                "features": {column: entry(column) for column in roles.features},
-                "predictors": {column: entry(column) for column in roles.predictors},
+            buckets = _buckets_for(rows, roles, baseline, measured)
+            [counts] = _collect_counts(rows, buckets, max_buckets)
+        return cls(_document(roles, buckets, measured, counts, bool(baseline)))
+
+    @classmethod
+    def of_groups(
+        cls,
+        rows: DataFrame,
+        group: str,
+        roles: Roles,
+        baselines: Mapping[int, "Profile | None"],
+        max_buckets: int = MAX_DOCUMENT_BUCKETS,
+    ) -> dict[int, "Profile"]:
+        """What `of` gives for each number in `baselines`, of the rows that have it in `group`.
+
+        One scan measures all groups, and those with the same edges are also counted together.
+        """
+        measured = {number: dict.fromkeys(roles.continuous, _NO_VALUES) for number in baselines}
+        rows = rows.where(is_in(quoted(group), list(baselines)))
+        for row in describe(rows, roles.continuous, [group]).collect() if roles.continuous else []:
+            measured[row[group]][row.column_name] = {name: row[name] for name in STATISTICS}
+        bins = {n: _buckets_for(rows, roles, baselines[n], measured[n]) for n in baselines}
+
+        def count(buckets: Buckets, numbers: list[int]) -> dict[int, "Profile"]:
+            own = rows.where(is_in(quoted(group), numbers))
+            counted = zip(numbers, _collect_counts(own, buckets, max_buckets, group, numbers))
+            return {
+                n: cls(_document(roles, buckets, measured[n], counts, bool(baselines[n])))
+                for n, counts in counted
             }
-        )
+
+        jobs = (partial(count, *alike) for alike in keys_by_value(bins))
+        return dict(ChainMap(*concurrently(rows.sparkSession, *jobs)))
 
     @classmethod
     def of_run(
@@ -200,17 +219,48 @@ def stability_index(rows: DataFrame, baseline: Profile, by: Sequence[str]) -> Da
     )
 
 
-def _collect_counts(rows: DataFrame, buckets: Buckets, most: int) -> dict[str, dict[str, int]]:
-    found = buckets.count(rows).limit(most + 1).collect()
-    if len(found) > most:
+def _buckets_for(
+    rows: DataFrame, roles: Roles, baseline: Profile | None, measured: Mapping[str, dict]
+) -> Buckets:
+    """The baseline's bins, or without one those that span the measured values."""
+    categorical = [column for column in roles.columns if column in roles.categorical]
+    if baseline:
+        known = baseline.buckets().edges
+        return Buckets({column: known[column] for column in roles.continuous}, categorical)
+    extremes = {c: (measured[c]["min"], measured[c]["max"]) for c in roles.continuous}
+    return Buckets(edges_for(rows, extremes), categorical)
+
+
+def _collect_counts(
+    rows: DataFrame, buckets: Buckets, most: int, group: str = "", numbers: Sequence[int] = (0,)
+) -> list[Counts]:
+    """The counts for each of the `numbers` in `group`, or without a group those of all rows."""
+    found = buckets.count(rows, [group] if group else []).limit(most * len(numbers) + 1).collect()
+    counts = {number: defaultdict(dict) for number in numbers}
+    for row in sorted(found):
+        counts[row[group] if group else 0][row.column_name][row.bucket] = row.row_count
+    if any(sum(map(len, own.values())) > most for own in counts.values()):
         raise ValueError(
             f"{', '.join(buckets.categorical)} have too many categories for a profile document; "
             "use a frequency table for such columns"
         )
-    counts = defaultdict(dict)
-    for column, bucket, count in sorted(found):
-        counts[column][bucket] = count
-    return counts
+    return list(counts.values())
+
+
+def _document(
+    roles: Roles, buckets: Buckets, measured: Mapping[str, dict], counts: Counts, open_ended: bool
+) -> dict:
+    def entry(column: str) -> dict:
+        if column in buckets.categorical:
+            return _categorical_entry(column, counts[column], roles)
+        edges = buckets.edges[column]
+        return _continuous_entry(measured[column], edges, counts[column], open_ended)
+
+    return {
+        "num_rows": sum(counts[roles.columns[0]].values()),
+        "features": {column: entry(column) for column in roles.features},
+        "predictors": {column: entry(column) for column in roles.predictors},
+    }
 
 
 def _continuous_entry(

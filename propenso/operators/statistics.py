@@ -38,8 +38,8 @@ STATISTICS = {
 }
 
 
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row of STATISTICS per `column_name`; an undefined statistic is null.
+def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row of STATISTICS per group and `column_name`; an undefined statistic is null.
 
     `uss` and `css` are the sums of squares about zero and about the mean, `ste` is the standard
     error of the mean and `cv` the deviation as a percentage of it. The variance is that of the
@@ -52,8 +52,8 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     exact = f"double(try_sum(CASE slot{amounts} END))" if money else "NULL"
     kept = [f"{quoted(name)} AS _money_{at}" for at, name in enumerate(money)]
     moments = aggregate(
-        fan_out(rows, as_doubles(columns), kept),
-        ["slot"],
+        fan_out(rows, as_doubles(columns), [*map(quoted, by), *kept]),
+        [*by, "slot"],
         nulls="count(*) - count(value)",
         cnt="count(value)",
         n="nullif(double(count(value)), 0)",
@@ -65,8 +65,10 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         cubes="if(min(value) < max(value), skewness(value) * count(value), NULL)",
         fourths="if(min(value) < max(value), (kurtosis(value) + 3) * count(value), NULL)",
     )
-    complete = with_every_slot(moments, len(columns), ["nulls", "cnt"])
-    return complete.selectExpr(f"{of_slot(columns)} AS column_name", *named(STATISTICS))
+    if not by:
+        moments = with_every_slot(moments, len(columns), ["nulls", "cnt"])
+    column_name = f"{of_slot(columns)} AS column_name"
+    return moments.selectExpr(*map(quoted, by), column_name, *named(STATISTICS))
 
 
 def ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:

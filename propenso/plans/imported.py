@@ -33,9 +33,8 @@ from propenso.plans.evaluation import (
     PUBLISHED_RESULTS,
     SESSION_PREDICTIONS,
     publish_metrics,
-    record_evaluation_profile,
 )
-from propenso.plans.profiling import import_training_profile
+from propenso.plans.profiling import import_training_profile, record_run_profiles
 from propenso.plans.scoring import newest_linear_model
 from propenso.runtime import cached, concurrently, local_frame
 from propenso.sources.scratch import checkpoint
@@ -195,22 +194,28 @@ def evaluate_uploads(
     """
     rows = warehouse.read(features).selectExpr(KEY, TARGET, *INPUTS)
 
-    def profile(scored: DataFrame, model: Model, probability: str) -> None:
-        predicted = _legal_predictions(scored, probability, rows.columns)
-        classes = predicted.selectExpr(KEY, f"{PREDICTED} AS {TARGET}")
-        kept = warehouse.keep_for_session(session_predictions(model.version), classes)
-        kept = kept.withColumnRenamed(TARGET, PREDICTED)
-        record_evaluation_profile(warehouse, predicted, kept, model.version)
+    def keep_predictions(scored: DataFrame, model: Model, probability: str) -> None:
+        classes = _legal_predictions(scored, probability, [KEY]).toDF(KEY, TARGET)
+        # Counting fills the session table while the scores are still cached.
+        warehouse.keep_for_session(session_predictions(model.version), classes).count()
+
+    def profile(scored: DataFrame, models: list[Model], classes: list[str]) -> None:
+        if models:
+            legal = fan_out(scored, classes, [KEY, *INPUTS]).where("value IN (0, 1)")
+            predicted = legal.withColumnsRenamed({"slot": "model", "value": TARGET})
+            record_run_profiles(warehouse, predicted, [m.version for m in models], "evaluation")
 
     def evaluate_portion(models: list[Model], _: bool) -> DataFrame:
         usable = [model for model in models if model.ensemble]
         scored, probabilities = with_probabilities(rows, [model.ensemble for model in usable])
+        classes = list(map(predicted_class, probabilities))
         with cached(scored):
-            counts = confusion_by_model(scored, TARGET, list(map(predicted_class, probabilities)))
+            counts = confusion_by_model(scored, TARGET, classes)
             measured, *_ = concurrently(
                 warehouse.spark,
                 counts.selectExpr("slot", "unscored", *PUBLISHED_RESULTS).collect,
-                *(partial(profile, scored, *pair) for pair in zip(usable, probabilities)),
+                partial(profile, scored, usable, classes),
+                *(partial(keep_predictions, scored, *pair) for pair in zip(usable, probabilities)),
             )
         results = {usable[result.slot].version: result for result in measured}
         for version, result in results.items():

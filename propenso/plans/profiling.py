@@ -1,5 +1,7 @@
 """Profiles of the data at training, evaluation and scoring, and drift between them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from propenso import banking
@@ -7,7 +9,7 @@ from propenso.banking import TARGET
 from propenso.operators.latest import one_per_key
 from propenso.operators.linear import LinearModel
 from propenso.operators.profiles import Profile, Roles, stability_index
-from propenso.runtime import cached
+from propenso.runtime import cached, keys_by_value
 from propenso.sources.files import Folder
 from propenso.sources.warehouse import Warehouse
 
@@ -73,6 +75,22 @@ def record_run_profile(
     return profile
 
 
+def record_run_profiles(
+    warehouse: Warehouse, predicted: DataFrame, models: Sequence[str], run: str
+) -> None:
+    """Like `record_run_profile`, for several models that share their scans.
+
+    `predicted` has a row for each prediction: the features, the class in the target's column, and
+    in `model` the position of the model that made it.
+    """
+    baselines = [stored_profile(warehouse, model) for model in models]
+    wanted = {at: baseline.roles() if baseline else ROLES for at, baseline in enumerate(baselines)}
+    for roles, places in keys_by_value(wanted):
+        profiles = Profile.of_groups(predicted, "model", roles, {n: baselines[n] for n in places})
+        for at, profile in profiles.items():
+            warehouse.reports(models[at]).write_json(f"{run}_profile.json", profile.document)
+
+
 def population_shift(features: DataFrame, baseline: Profile) -> DataFrame:
     """Each input's stability index over a whole feature table, to see if a model suits it."""
     return stability_index(features, baseline, by=[])

@@ -41,6 +41,13 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def keys_by_value(values: Mapping[Any, Any]) -> list[tuple[Any, list[Any]]]:
+    """Each distinct value, which need not be hashable, with the keys that can share its job."""
+    listed = list(values.values())
+    distinct = [value for at, value in enumerate(listed) if listed.index(value) == at]
+    return [(value, [key for key in values if values[key] == value]) for value in distinct]
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for one short call that copies them, such as starting a stream."""

@@ -180,3 +180,17 @@ def test_every_test_value_is_counted_on_or_beyond_the_training_bins(spark, tiny)
     for name, total in counts.groupBy("column_name").sum("row_count").collect():
         assert total == sum(row[name] is not None for row in rows)
     assert not counts.where("upper_edge IS NULL AND row_count > 0").isEmpty()
+
+
+def test_groups_that_share_scans_get_the_profiles_they_would_get_alone(frame):
+    """Groups 0 and 1 have the same edges, 2 has others, 3 has a baseline and 4 has no rows."""
+    values = {0: [1.0, 2.0, 9.0, None], 1: [1.0, 9.0], 2: [5.0, 50.0], 3: [-4.0, 3.0], 7: [0.0]}
+    listed = [(group, x, at % 2 or None) for group in values for at, x in enumerate(values[group])]
+    rows = frame("model int, x double, flag int", listed).coalesce(1)
+    roles = Roles(["x"], ["flag"], ["flag"])
+    baselines = dict.fromkeys(range(5)) | {3: Profile.of(rows.where("model = 0"), roles)}
+    alone = {n: Profile.of(rows.where(rows.model == n), roles, baselines[n]) for n in baselines}
+    assert Profile.of_groups(rows, "model", roles, baselines) == alone
+    assert [profile.num_rows for profile in alone.values()] == [4, 2, 2, 2, 0]
+    with pytest.raises(ValueError, match="too many categories"):
+        Profile.of_groups(rows, "model", roles, baselines, max_buckets=5)
