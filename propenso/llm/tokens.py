@@ -3,7 +3,7 @@
 import json
 import os
 import string
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +16,13 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A task remembers words and their ids until they take up this much.
 _REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 256
-_MARKS = ".,;:!?"
+_WORDS_PER_CALL = 2_048
+# Merging slows down as a string grows, so only so many words are joined into one.
+_WORDS_PER_STRING = 32
+_MARKS = ".,;:!?#$%&*"
+# In UTF-8, the letters from À to ÿ are this byte and then one of these.
+_BEFORE_ACCENTED = b"\xc3"
+_ACCENTED = bytes(chr(code).encode()[1] for code in range(0xC0, 0x100) if chr(code).isalpha())
 # In UTF-8, every white space beyond ASCII has one of these as its last byte but one.
 _BEFORE_WIDE_SPACE = bytes([0xC2, 0x80, 0x81, 0x9A, 0xA0])
 
@@ -58,14 +63,17 @@ class Encoder:
         """The ids of each text as little-endian 32-bit numbers. A null text has none."""
         texts = texts.fill_null("")
         if not self._by_word:
-            return self._encode_whole(texts.to_pylist())
+            return self._encode_whole(texts.to_pylist()).to_pylist()
         words, firsts = _cut_at_word_ends(texts)
         distinct = words.dictionary_encode()
         offsets, data = _buffers(self._look_up(distinct.dictionary).take(distinct.indices))
         return [data[start:end].tobytes() for start, end in pairwise(offsets[firsts].tolist())]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        # This way round, the hash table is built of the few words at hand and not of all known.
+        met = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
         missing = np.flatnonzero(places < 0)
         texts = words.take(missing).cast(pa.large_string())
         plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
@@ -74,7 +82,7 @@ class Encoder:
             own = texts.filter(chosen)
             for first in range(0, len(own), _WORDS_PER_CALL):
                 some = own[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-                parts.append(pa.array(encode(some.tolist()), pa.large_binary()))
+                parts.append(encode(some.tolist()))
         added, ids = np.append(missing[plain], missing[~plain]), pa.concat_arrays(parts)
         places[added] = len(self._known_ids) + np.arange(len(added))
         if ids.nbytes + self._known_words.nbytes + texts.nbytes <= _REMEMBERED_BYTES:
@@ -82,16 +90,19 @@ class Encoder:
             self._known_ids = ids
         return ids.take(places)
 
-    def _encode_plain(self, words: list[str]) -> list[bytes]:
-        [encoded] = self._model.encode_batch_fast([_spelled(_WORD_END.join(words) + _WORD_END)])
-        ids = np.array(encoded.ids, TOKEN)
+    def _encode_plain(self, words: list[str]) -> pa.Array:
+        strings = [
+            _spelled(_WORD_END.join(words[first : first + _WORDS_PER_STRING]) + _WORD_END)
+            for first in range(0, len(words), _WORDS_PER_STRING)
+        ]
+        encoded = self._model.encode_batch_fast(strings)
+        ids = np.fromiter(chain.from_iterable(part.ids for part in encoded), TOKEN)
         real = ids != self._model.token_to_id(_spelled(_WORD_END))
-        data, ends = ids[real].tobytes(), np.cumsum(real)[~real] * TOKEN.itemsize
-        return [data[start:end] for start, end in pairwise([0, *ends.tolist()])]
+        return _from_buffers(np.append(0, np.cumsum(real)[~real]) * TOKEN.itemsize, ids[real])
 
-    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+    def _encode_whole(self, texts: list[str]) -> pa.Array:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(text.ids, TOKEN).tobytes() for text in encoded]
+        return pa.array((np.array(own.ids, TOKEN).tobytes() for own in encoded), pa.large_binary())
 
 
 def _spelled(text: str) -> str:
@@ -128,20 +139,24 @@ def _cut_at_word_ends(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     offsets, data = _buffers(texts.cast(pa.large_binary()))
 
     def holds(places: np.ndarray, choices: bytes) -> np.ndarray:
-        return np.isin(np.arange(256), list(choices))[data[places]]
+        return np.isin(np.arange(256), list(choices)).take(data.take(places))
 
     letters = string.ascii_letters.encode()
     at = np.flatnonzero(data[2:-1] < ord("A")) + 2
     last = data[at - 1]
     after_word = (last > ord(" ")) & ((last < 0x80) | ~holds(at - 2, _BEFORE_WIDE_SPACE))
+    accented = holds(at - 2, _BEFORE_ACCENTED) & holds(at - 1, _ACCENTED)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = is_cut[at[after_word & holds(at, b" ")]] = True
-    is_cut[at[holds(at, _MARKS.encode()) & holds(at - 1, letters)]] = True
+    is_cut[at[holds(at, _MARKS.encode()) & (holds(at - 1, letters) | accented)]] = True
     is_cut[at[after_word & holds(at, b"\n") & holds(at + 1, letters)] + 1] = True
     cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return words, np.searchsorted(cuts, offsets)
+    return _from_buffers(cuts, data), np.searchsorted(cuts, offsets)
+
+
+def _from_buffers(offsets: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
