@@ -42,7 +42,8 @@ def score(
     on. Customers who lack one of the model's inputs get no row and are not profiled.
     """
     warehouse = warehouse.in_schema(schema)
-    return score_rows(warehouse, warehouse.read(features), predictions, model_version, threshold)
+    model = stored_model(warehouse, model_version)
+    return _score(warehouse, warehouse.read(features), predictions, model, model_version, threshold)
 
 
 def score_rows(
@@ -54,6 +55,17 @@ def score_rows(
 ) -> DataFrame:
     """Do what `score` does for feature rows that have no name."""
     model = stored_model(warehouse, model_version)
+    return _score(warehouse, rows, predictions, model, model_version, threshold)
+
+
+def _score(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    predictions: str,
+    model: LinearModel,
+    model_version: str,
+    threshold: float,
+) -> DataFrame:
     predicted = model.score(rows, [KEY], prediction=TARGET, threshold=threshold)
     stored = warehouse.table(predictions).replace(predicted, bucket_by=KEY)
     scored = rows.where(model.scorable)
