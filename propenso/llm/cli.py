@@ -64,7 +64,7 @@ def _licenses(files: DataFrame, options: Namespace) -> DataFrame:
 
 def _mix(docs: DataFrame, options: Namespace) -> DataFrame:
     """Interleave the sources, for as long as their weights can be held."""
-    weights = dict(options.weight or mixing.temperature_weights(docs, options.temperature))
+    weights = dict(options.weight or ()) or mixing.temperature_weights(docs, options.temperature)
     scheduled = mixing.schedule_sources(docs, weights, seed=options.seed)
     return scheduled.where("in_mix").orderBy("slot", "start").select("document.*")
 

@@ -4,6 +4,10 @@ Each source's documents are lined up in a seeded order and cut into blocks of eq
 w, block i is released at slot floor(i / w) and due before slot ceil((i + 1) / w). Serving the
 earliest deadline first meets all of these, so after any t slots a source has had w * t blocks, give
 or take less than one. The schedule repeats, so one period is worked out and the rest is arithmetic.
+
+Sources of equal share can take turns in one line of that period: block i of member m of n is the
+line's block i * n + m, whose window lies within the member's own. So the period does not grow with
+the number of sources, and each of them still meets all of its own deadlines.
 """
 
 import heapq
@@ -13,42 +17,48 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from propenso.llm.frames import staged
 from propenso.runtime import local_frame
 
 # One period is broadcast, so the weights in their lowest terms may add up to no more than this.
 MAX_PERIOD = 1_000_000
 _WEIGHT_RESOLUTION = 10_000
+# Real weights are rounded in steps of a thousandth of their own size.
+_WEIGHT_STEP = 0.001
+# The period is made long enough to give the lightest line so many slots, if that fits.
+_LIGHTEST_QUOTA = 100
 # One task lines up about this many documents of a source at a time.
 _LANE_DOCUMENTS = 256
+# The end of the mix is found so many bits at a time.
+_HORIZON_BITS = 16
+# A source's place in the schedule. Line -1 holds the sources without a weight.
+_SEAT = ("line", "member")
 
 
 def temperature_weights(
-    docs: DataFrame, temperature: float = 2.0, size: str = "n_chars", max_sources: int = 1_000
-) -> dict[str | None, int]:
-    """Weights in proportion to each source's size to the power of 1 / `temperature`.
+    docs: DataFrame, temperature: float = 2.0, size: str = "n_chars"
+) -> DataFrame:
+    """Every `source` with its `weight`, which is its size to the power of 1 / `temperature`.
 
-    1 keeps the natural shares, and higher values even them out. The `max_sources` largest sources
-    get a weight each. All others, and the null source, share the one under the key None.
+    1 keeps the natural shares, and higher values even them out. Null sources count as one source.
     """
-    amount = F.sum(F.greatest(F.col(size).cast("long"), F.lit(1))).alias("amount")
-    sizes = docs.rollup("source").agg(amount, F.grouping("source").alias("overall"))
-    named = sizes.where("source IS NOT NULL OR overall = 1").orderBy(F.desc("amount"), "source")
-    amounts = {row.source: row.amount for row in named.limit(max_sources + 1).collect()}
-    amounts[None] = amounts.pop(None, 0) - sum(amounts.values())
-    heated = {source: total ** (1 / temperature) for source, total in amounts.items() if total}
-    unit = sum(heated.values()) / _WEIGHT_RESOLUTION
-    return {source: max(round(weight / unit), 1) for source, weight in heated.items()}
+    amount = F.sum(F.greatest(F.col(size).cast("long"), F.lit(1)))
+    return docs.groupBy("source").agg(F.pow(amount, 1 / temperature).alias("weight"))
 
 
 def schedule_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, int],
+    weights: Mapping[str | None, int] | DataFrame,
     size: str = "n_chars",
     block_size: int = 8_192,
     dry_share: float = 0.02,
     seed: int = 0,
 ) -> DataFrame:
-    """Give every document its place in a stream that holds each `source` at its integer weight.
+    """Give every document its place in a stream that holds each `source` at its weight.
+
+    `weights` maps sources to integers, which are held exactly, or is a table of any number of
+    distinct `source`s with a real `weight`. A real weight's share is rounded by about a thousandth
+    of itself, and by at most one slot a period for all sources of that weight together.
 
     Returns each input row whole as the struct `document`, with its source's target `share`, its
     `start` in the line of its source as measured by the column `size`, the `block` in which it
@@ -56,47 +66,58 @@ def schedule_sources(
     `start`. A source that has run dry leaves its slots idle, while the others keep their ratios.
     `in_mix` marks the stream up to where the dry sources hold more than `dry_share` of the weight.
 
-    Null and unlisted sources together take the weight under the key None. Sources without a
+    Null and unlisted sources together take the weight of the null source. Sources without a
     positive weight get no slot and are not in the mix. A size that is null or below 1 counts as 1,
-    and a long document uses up several blocks. Equal deadlines go to the source that sorts first.
-    Repeated rows and null ids are scheduled like any others, and no documents give no rows.
+    and a long document uses up several blocks. Equal deadlines go to the line whose first source
+    sorts first. Repeated rows and null ids are scheduled like any others, and no documents give no
+    rows.
     """
     spark = docs.sparkSession
-    sources = sorted((s for s in weights if weights[s] > 0), key=lambda s: (s is None, s))
-    divisor = math.gcd(*(weights[source] for source in sources))
-    quotas = [weights[source] // divisor for source in sources]
-    period = sum(quotas)
-    if period > MAX_PERIOD:
-        raise ValueError(f"in their lowest terms the weights must add up to at most {MAX_PERIOD}")
-    turns = pfair_period(quotas)
+    if isinstance(weights, DataFrame):
+        seats, quotas, members = _shared_lines(weights)
+    else:
+        seats, quotas, members = _own_lines(docs, weights)
+    period, turns = sum(quotas), pfair_period(quotas)
+    lines = [(line, *sizes) for line, sizes in enumerate(zip(quotas, members))]
+    lines = F.broadcast(local_frame(spark, lines, "line int, quota long, members long"))
+    table = [(line, *turn) for line, slots in enumerate(turns) for turn in enumerate(slots)]
+    table = F.broadcast(local_frame(spark, table, "line int, turn long, within long"))
+
+    def timed(blocks: DataFrame) -> DataFrame:
+        place = "(block * members + member)"
+        placed = blocks.join(lines, "line", "left").withColumn("turn", F.expr(f"{place} % quota"))
+        return placed.join(table, ["line", "turn"], "left").selectExpr(
+            "*",
+            f"try_divide(quota, members * {period}) AS share",
+            f"block * members * {period} div quota AS release",
+            f"((block + 1) * members * {period} + quota - 1) div quota AS deadline",
+            f"{place} div quota * {period} + within AS slot",
+        )
 
-    lines = dict.fromkeys(weights, -1) | {source: line for line, source in enumerate(sources)}
-    listed = F.broadcast(local_frame(spark, lines.items(), "source string, line int"))
     rows = docs.select(
         F.struct("*").alias("document"),
         "source",
         F.greatest(F.col(size).cast("long"), F.lit(1)).alias("amount"),
         F.xxhash64("doc_id", size, F.lit(seed)).alias("draw"),
     )
-    rows = rows.join(listed, "source", "left").fillna({"line": lines.get(None, -1)})
-    totals = rows.groupBy("line").agg(F.count("*"), F.sum("amount")).collect()
-    blocks = {line: -(-amount // block_size) for line, _, amount in totals}
-    horizon = _horizon(turns, blocks, dry_share)
-
-    lined = _line_up(rows, max((count for _, count, _ in totals), default=0))
-    quota = F.get(F.lit(quotas).cast("array<long>"), "line")
-    blocked = lined.withColumns({"quota": quota, "block": F.expr(f"start div {block_size}")})
-    table = [(line, *turn) for line, slots in enumerate(turns) for turn in enumerate(slots)]
-    table = F.broadcast(local_frame(spark, table, "line int, turn long, within long"))
-    timed = blocked.withColumn("turn", F.expr("block % quota"))
-    return timed.join(table, ["line", "turn"], "left").selectExpr(
+    unlisted = seats.where("source IS NULL").select(*_SEAT).first() or (-1, 0)
+    rows = rows.join(seats, "source", "left").fillna(dict(zip(_SEAT, unlisted)))
+    totals = rows.groupBy(*_SEAT).agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
+    ends = staged(timed(totals.withColumn("block", F.expr(f"(amount - 1) div {block_size} + 1"))))
+    longest = ends.agg(F.max("rows")).first()[0] or 0
+    absent = seats.where("line >= 0").join(ends, list(_SEAT), "anti")
+    absent = timed(absent.withColumn("block", F.lit(0)))
+    horizon = _horizon(ends.unionByName(absent, allowMissingColumns=True), dry_share)
+
+    lined = _line_up(rows, longest, *_SEAT)
+    return timed(lined.withColumn("block", F.expr(f"start div {block_size}"))).selectExpr(
         "document",
-        f"try_divide(quota, {period}) AS share",
+        "share",
         "start",
         "block",
-        f"block * {period} div quota AS release",
-        f"((block + 1) * {period} + quota - 1) div quota AS deadline",
-        f"block div quota * {period} + within AS slot",
+        "release",
+        "deadline",
+        "slot",
         f"coalesce(slot < {horizon}, false) AS in_mix",
     )
 
@@ -117,31 +138,82 @@ def pfair_period(quotas: Sequence[int]) -> list[list[int]]:
     return turns
 
 
-def _horizon(turns: list[list[int]], blocks: Mapping[int, int], dry_share: float) -> int:
-    """The first slot at which the sources without a block left hold over `dry_share` of all."""
-    period, first_idle = sum(map(len, turns)), []
-    for line, slots in enumerate(turns):
-        periods, turn = divmod(blocks.get(line, 0), len(slots))
-        first_idle.append((periods * period + slots[turn], len(slots)))
-    horizon = dry = 0
-    for horizon, quota in sorted(first_idle):
-        dry += quota
-        if dry > dry_share * period:
-            break
+def _own_lines(
+    docs: DataFrame, weights: Mapping[str | None, int]
+) -> tuple[DataFrame, list[int], list[int]]:
+    """Each source's seat, and each line's quota and number of members, with a line per source."""
+    sources = sorted((s for s in weights if weights[s] > 0), key=lambda s: (s is None, s))
+    divisor = math.gcd(*(weights[source] for source in sources))
+    quotas = [weights[source] // divisor for source in sources]
+    if sum(quotas) > MAX_PERIOD:
+        raise ValueError(f"in their lowest terms the weights must add up to at most {MAX_PERIOD}")
+    lines = dict.fromkeys(weights, -1) | {source: line for line, source in enumerate(sources)}
+    seats = [(source, line, 0) for source, line in lines.items()]
+    seats = local_frame(docs.sparkSession, seats, "source string, line int, member long")
+    return F.broadcast(seats), quotas, [1] * len(quotas)
+
+
+def _shared_lines(weights: DataFrame) -> tuple[DataFrame, list[int], list[int]]:
+    """Like `_own_lines`, with a line per rounded weight that gets the sum of its members' weights.
+
+    Only the lines are collected, and the range of the weights bounds their number.
+    """
+    grade = F.when(F.col("weight") > 0, F.round(F.log("weight") / _WEIGHT_STEP).cast("long"))
+    graded = staged(weights.select("source", F.col("weight").cast("double"), grade.alias("grade")))
+    grades = graded.where("weight > 0").groupBy("grade")
+    grades = grades.agg(
+        F.count("*").alias("members"), F.sum("weight").alias("total"), F.min("source").alias("head")
+    )
+    grades = sorted(grades.collect(), key=lambda row: (row.head is None, row.head))
+    members, totals = [row.members for row in grades], [row.total for row in grades]
+
+    total = math.fsum(totals)
+    slots = min(_LIGHTEST_QUOTA * total / min(totals, default=1), MAX_PERIOD - len(totals))
+    unit = total / max(slots, _WEIGHT_RESOLUTION)
+    quotas = [max(round(weight / unit), 1) for weight in totals]
+    divisor = math.gcd(*quotas)
+
+    lines = [(row.grade, line) for line, row in enumerate(grades)]
+    lines = F.broadcast(local_frame(weights.sparkSession, lines, "grade long, line int"))
+    sources = graded.join(lines, "grade", "left").selectExpr(
+        "source", "coalesce(line, -1) AS line", "1L AS amount", "xxhash64(source) AS draw"
+    )
+    seats = _line_up(sources, max(members, default=0), "line")
+    seats = staged(seats.selectExpr("source", "line", "start AS member"))
+    return seats, [quota // divisor for quota in quotas], members
+
+
+def _horizon(ends: DataFrame, dry_share: float) -> int:
+    """The first slot at which the sources without a block left hold over `dry_share` of all.
+
+    `ends` has each source's `share` and first idle `slot`. Sums over ever narrower ranges of slots
+    lead to the answer, so the sources are neither collected nor sorted.
+    """
+    last = ends.agg(F.max("slot")).first()[0] or 0
+    horizon, dry = 0, 0.0
+    for shift in reversed(range(0, last.bit_length(), _HORIZON_BITS)):
+        cells = ends.select(F.shiftright("slot", shift).alias("cell"), "share")
+        cells = cells.where(F.shiftright("cell", _HORIZON_BITS) == horizon)
+        *earlier, (horizon, _) = sorted(cells.groupBy("cell").agg(F.sum("share")).collect())
+        for cell, share in earlier:
+            if round(dry + share, 12) > dry_share:
+                horizon = cell
+                break
+            dry += share
     return horizon
 
 
-def _line_up(rows: DataFrame, longest: int) -> DataFrame:
-    """Add `start`, the amount of the rows with a lower draw in the same line.
+def _line_up(rows: DataFrame, longest: int, *keys: str) -> DataFrame:
+    """Add `start`, the amount of the rows with a lower draw and the same keys.
 
-    The leading bits of the draw cut a line into lanes, which are summed apart and then shifted, so
-    no task sees a whole source.
+    The leading bits of the draw cut such a group into lanes, which are summed apart and then
+    shifted, so no task sees a whole one.
     """
     bits = min(max((longest // _LANE_DOCUMENTS).bit_length(), 1), 20)
     laned = rows.withColumn("lane", F.shiftright("draw", 64 - bits))
-    lanes = laned.groupBy("line", "lane").agg(F.sum("amount").alias("amount"))
-    earlier = F.sum("amount").over(Window.partitionBy("line").orderBy("lane")) - F.col("amount")
-    shifted = laned.join(lanes.select("line", "lane", earlier.alias("shift")), ["line", "lane"])
-    within = Window.partitionBy("line", "lane").orderBy("draw")
+    lanes = laned.groupBy(*keys, "lane").agg(F.sum("amount").alias("amount"))
+    earlier = F.sum("amount").over(Window.partitionBy(*keys).orderBy("lane")) - F.col("amount")
+    shifted = laned.join(lanes.select(*keys, "lane", earlier.alias("shift")), [*keys, "lane"])
+    within = Window.partitionBy(*keys, "lane").orderBy("draw")
     within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return shifted.withColumn("start", F.sum("amount").over(within) + F.expr("shift - amount"))

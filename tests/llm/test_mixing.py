@@ -74,10 +74,43 @@ def test_a_tiny_source_does_not_end_the_mix(sized):
     assert found.where("in_mix").count() == 500
 
 
-def test_temperature_evens_out_and_small_sources_are_pooled(sized):
+def test_temperature_evens_out(sized):
     docs = sized([(0, "a", 900), (1, "b", 400), (2, "c", 60), (3, None, 40)])
-    assert temperature_weights(docs, max_sources=2) == {"a": 5000, "b": 3333, None: 1667}
-    assert temperature_weights(docs, 1.0) == {"a": 6429, "b": 2857, "c": 429, None: 286}
+    roots = {"a": 30, "b": 20, "c": 60**0.5, None: 40**0.5}
+    assert dict(temperature_weights(docs).collect()) == pytest.approx(roots)
+    found = schedule_sources(docs, temperature_weights(docs, 1.0))
+    quotas = found.selectExpr("document.source", "round(share * 10001)")
+    assert dict(quotas.collect()) == {"a": 6429, "b": 2857, "c": 429, None: 286}
+
+
+def test_thousands_of_equal_sources_get_equal_shares_and_all_stay(sized):
+    docs = sized([(n, f"s{n % 5000}", 10) for n in range(10_000)])
+    rows = schedule_sources(docs, temperature_weights(docs), block_size=10).collect()
+    assert sum(row.in_mix for row in rows) == 10_000
+    assert {row.share for row in rows} == {1 / 5000}
+    assert sorted(row.slot for row in rows) == list(range(10_000))
+    assert all(row.release == row.block * 5000 <= row.slot < row.deadline for row in rows)
+
+
+def test_each_of_many_unequal_sources_holds_its_own_weight(sized):
+    counts = {f"s{n}": n % 7 + 1 for n in range(1500)} | {"large": 900, None: 3}
+    docs = sized([(n, source, 10) for n, source in enumerate(Counter(counts).elements())])
+    found = schedule_sources(docs, temperature_weights(docs), block_size=10)
+    rows, served = found.orderBy("slot").collect(), Counter()
+    total = sum(count**0.5 for count in counts.values())
+    for row in rows:
+        source = row.document.source
+        assert row.share == pytest.approx(counts[source] ** 0.5 / total, rel=0.005)
+        assert row.release <= row.slot < row.deadline
+        assert row.share * row.slot - 1 < served[source] < row.share * (row.slot + 1)
+        served[source] += 1
+    assert served == counts and len({row.slot for row in rows}) == len(rows)
+
+
+def test_a_long_mix_ends_at_the_first_idle_slot(sized):
+    docs = sized([(0, "a", 100_000), *((n, "b", 1_000) for n in range(1, 300))])
+    found = schedule_sources(docs, {"a": 1, "b": 1}, block_size=1)
+    assert found.where("in_mix").count() == 101
 
 
 def test_no_documents(sized):
