@@ -47,12 +47,15 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square root of their sizes, for as long as those weights hold.
+    """Interleave the sources by the square root of their sizes, each up to its share of a budget.
 
-    What an oversized source has left after that is not used. Null sources count as one source.
+    The budget is the size of all the documents. A source loses only those that start beyond its own
+    share. One that runs dry before stays whole, and the others close up. Null sources count as one.
     """
+    budget = docs.agg(F.sum(F.greatest(F.col("n_chars").cast("long"), F.lit(1)))).first()[0] or 0
     scheduled = mixing.schedule_sources(docs, mixing.temperature_weights(docs))
-    return scheduled.where("in_mix").orderBy("slot", "start").select("document.*")
+    kept = scheduled.where(F.col("start") < F.col("share") * budget)
+    return kept.orderBy("slot", "start").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

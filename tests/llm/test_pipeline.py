@@ -53,9 +53,17 @@ def test_each_stage_does_its_part_and_keeps_the_columns(spark, tables):
     assert sum((row.text or "").endswith(" [EMAIL]") for row in masked) == len(clean)
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in masked)
 
-    # Source a has four times the text of source b, and so twice its weight.
+    # A source stays whole, or ends with the document that fills its share of the budget.
+    sizes = Counter()
+    for row in masked:
+        sizes[row.source] += row.n_chars or 1
+    unit = sizes.total() / sum(size**0.5 for size in sizes.values())
+    for source, size in sizes.items():
+        kept = [row.n_chars or 1 for row in mixed if row.source == source]
+        assert sum(kept) - max(kept) < min(size, unit * size**0.5) <= sum(kept)
     sources = Counter(row.source for row in mixed)
-    assert sources["b"] == 40 and sources["a"] == pytest.approx(80, abs=8)
+    assert sources["b"] == 40
+    assert sources["a"] == pytest.approx(160 * unit / sizes["a"] ** 0.5, abs=2)
 
     assert set(ids(pieces)) == set(ids(mixed))
     tokenizer, chosen = Tokenizer.from_str(read_tokenizer()), max(
@@ -65,6 +73,13 @@ def test_each_stage_does_its_part_and_keeps_the_columns(spark, tables):
     assert tokenizer.decode(np.frombuffer(own, TOKEN)[:-1].tolist()) == chosen.text
 
 
+def test_a_small_source_that_runs_dry_does_not_end_the_others(spark, frame):
+    rows = [(n, "text", "en", f"s{n % 10}" if n < 500 else None, 8_192) for n in range(505)]
+    mixed = corpus_pipeline.mix_sources(spark, frame(SCHEMA, rows), "").collect()
+    # Each large source may fill 505 * sqrt(50) / (10 * sqrt(50) + sqrt(5)) = 48.95 blocks.
+    assert Counter(row.source for row in mixed) == {f"s{n}": 49 for n in range(10)} | {None: 5}
+
+
 def test_a_stopped_run_continues_unless_its_input_has_changed(
     spark, frame, tables, tmp_path, monkeypatch
 ):
