@@ -38,6 +38,9 @@ def scan_licenses(
     the first name, and a bare reservation of rights yields to any licence. A licence file that
     matches nothing is `NOASSERTION`, and that is inherited too.
 
+    Where none of these names a licence, each template is also laid over the words around every cue
+    that it shares with the text, so a notice is found however much text surrounds it.
+
     A null or empty text can only inherit, and a null path cannot. Rows with the same id and path
     count as one file and each get its result. No files give no rows.
     """
@@ -45,7 +48,7 @@ def scan_licenses(
     rows = rows.withColumn("governs", F.col("file.path").rlike(LICENSE_FILE).eqNullSafe(True))
     listed = staged(rows.select("file", "governs", _directory("file.path").alias("directory")))
     count = listed.count()
-    stated = staged(_best_matches(_passages(rows, cues), templates, threshold))
+    stated = staged(_stated(rows, templates, cues, threshold))
     own = listed.join(stated, "file", "left")
 
     terms = F.struct(
@@ -85,43 +88,97 @@ def _nearest(listed: DataFrame, governed: DataFrame, count: int) -> DataFrame:
     return found.groupBy("directory").agg(F.max_by("terms", "depth").alias("terms"))
 
 
-def _passages(rows: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """The numbered passages worth comparing, dealt by file so that no later step shuffles."""
-
-    def has_cue(lowered: Column) -> Column:
-        return reduce(or_, (lowered.contains(cue.lower()) for cue in cues))
+def _stated(
+    rows: DataFrame, templates: Sequence[tuple[str, str]], cues: Sequence[str], threshold: float
+) -> DataFrame:
+    """The `license`, `similarity` and `rank` (lower wins) of each `file` that states one."""
+    numbered = [(at, name, text.lower()) for at, (name, text) in enumerate(templates)]
+    table = local_frame(rows.sparkSession, numbered, "template int, license string, text string")
+    table = table.coalesce(1).withColumn("width", F.size(_words()))
+    postings = _postings(table, templates)
 
-    text = F.col("text")
     # Looking through a one-element array lowers the text once, and not once per cue.
-    speaking = rows.where(F.col("governs") | F.exists(F.array(F.lower(text)), has_cue))
+    cued = F.exists(F.array(F.lower("text")), lambda text: _has_cue(text, cues))
+    speaking = rows.where(F.col("governs") | cued).withColumn("text", F.lower("text"))
     # Texts grow many times over as terms, so Spark must not merge partitions that look small now.
+    # They are dealt by file, so that no later step shuffles.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    speaking = speaking.withColumn("text", F.lower(text)).repartition(partitions, "file")
+    passages = _passages(speaking.repartition(partitions, "file"), cues)
+    plain = staged(_best(_matches(passages, postings, templates, threshold), -F.col("similarity")))
+
+    unnamed = speaking.join(plain.where("rank = 0"), "file", "anti").repartition(partitions, "file")
+    buried = _matches(_windows(unnamed, table, cues), postings, templates, threshold)
+    # A window is cut to fit, so it must also hold most of its template: "all rights of" is no
+    # notice. And as one template may be part of another, the match with the most evidence wins.
+    buried = _best(buried.where(F.col("coverage") >= threshold), -F.col("evidence"))
+    both = plain.withColumn("cut", F.lit(False)).unionByName(buried.withColumn("cut", F.lit(True)))
+    return _best(both, F.col("cut"))
+
+
+def _has_cue(lowered: Column, cues: Sequence[str]) -> Column:
+    return reduce(or_, (lowered.contains(cue.lower()) for cue in cues))
+
+
+def _words() -> Column:
+    return F.regexp_extract_all("text", F.lit(_WORD), 0)
+
+
+def _passages(rows: DataFrame, cues: Sequence[str]) -> DataFrame:
+    """The numbered lines, paragraphs and licence files to compare with templates of any `width`."""
+    text = F.col("text")
     # A paragraph ends at a line that holds at most comment marks.
     pieces = F.concat(F.split(text, r"\n"), F.split(text, r"\n[ \t\r#*/;-]*\n"))
     whole = F.filter(F.array(text), lambda _: F.col("governs"))
-    passages = F.array_union(F.filter(pieces, has_cue), whole)
-    return speaking.select("file", F.posexplode(passages).alias("passage", "text"))
+    passages = F.array_union(F.filter(pieces, lambda piece: _has_cue(piece, cues)), whole)
+    numbered = rows.select("file", F.posexplode(passages).alias("passage", "text"))
+    return numbered.withColumn("width", F.lit(None).cast("int"))
+
+
+def _windows(rows: DataFrame, templates: DataFrame, cues: Sequence[str]) -> DataFrame:
+    """The `width` words that each template covers when one of its cues lies on one of the text."""
+    # A cue of several words is placed by each of them.
+    stems = F.array_distinct(F.regexp_extract_all(F.lit(" ".join(cues).lower()), F.lit(_WORD), 0))
+    places = templates.select("width", F.posexplode(_words()).alias("lead", "word"))
+    places = places.withColumn("stem", F.explode(stems)).where("contains(word, stem)")
+    shapes = places.select("stem", "lead", "width").distinct()
+    reach = templates.agg(F.max("width")).first()[0] or 0
+
+    def surroundings(word: Column, at: Column) -> Column:
+        before = F.least(at, F.lit(reach))
+        near = F.slice("words", at - before + 1, before + reach)
+        found = F.struct(word.alias("word"), before.alias("before"), near.alias("near"))
+        return F.when(F.exists(stems, lambda stem: word.contains(stem)), found)
+
+    found = F.array_compact(F.transform("words", surroundings))
+    sites = rows.select("file", _words().alias("words"))
+    sites = sites.select("file", F.posexplode(found).alias("site", "found"))
+    fits = F.expr("contains(found.word, stem)")
+    first = "greatest(found.before - lead, 0)"
+    return sites.join(F.broadcast(shapes), fits).selectExpr(
+        "file",
+        "struct(site, stem, lead, width) AS passage",
+        "width",
+        f"array_join(slice(found.near, {first} + 1, width), ' ') AS text",
+    )
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency `tf` of each word and word pair, the `term`, in each lower-case text."""
-    words = passages.select(*keys, F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
+    words = passages.select(*keys, _words().alias("words"))
     pairs = "transform(words, (word, at) -> concat(word, ' ', get(words, at + 1)))"
     terms = words.selectExpr(*keys, f"explode(array_compact(concat(words, {pairs}))) AS term")
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _postings(rows: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _postings(table: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Each template `term` with its `idf`, and its weights in the templates' unit vectors."""
-    numbered = [(at, name, text.lower()) for at, (name, text) in enumerate(templates)]
-    table = local_frame(rows.sparkSession, numbered, "template int, license string, text string")
-    terms = _term_frequencies(table.coalesce(1), "template", "license")
+    terms = _term_frequencies(table, "template", "license", "width")
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weighed = terms.withColumn("idf", _idf(users, templates))
     weight = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    posted = weighed.withColumn("posting", F.struct("template", (weight / length).alias("weight")))
+    posting = F.struct("template", (weight / length).alias("weight"), F.col("width").alias("fits"))
+    posted = weighed.withColumn("posting", posting)
     return posted.groupBy("term", "idf").agg(F.collect_list("posting").alias("postings"))
 
 
@@ -129,26 +186,39 @@ def _idf(users: Column, templates: Sequence[tuple[str, str]]) -> Column:
     return F.log(1 + len(dict(templates)) / users)
 
 
-def _best_matches(
-    passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float
+def _matches(
+    passages: DataFrame, postings: DataFrame, templates: Sequence[tuple[str, str]], threshold: float
 ) -> DataFrame:
-    """The `license`, `similarity` and `rank` (lower wins) of each `file` that states one."""
-    terms = _term_frequencies(passages, "file", "passage")
-    terms = terms.join(F.broadcast(_postings(passages, templates)), "term", "left")
+    """The `license` and `rank` of each template whose `similarity` to a passage is high enough.
+
+    `evidence` is the passage's length along the template's vector, and `coverage` the part of the
+    template's squared length whose terms the passage holds.
+    """
+    terms = _term_frequencies(passages, "file", "passage", "width")
+    terms = terms.join(F.broadcast(postings), "term", "left")
     # A term outside the templates only lengthens the vector, as one that half the licences use.
     unknown = _idf(F.lit(max(len(dict(templates)) / 2, 1)), templates)
     terms = terms.withColumn("own", F.col("tf") * F.coalesce("idf", unknown))
     # The passage itself is template -1, so its squared length is one more of the dot products.
-    itself = "array(named_struct('template', -1, 'weight', own))"
-    products = terms.selectExpr("*", f"inline(coalesce(concat({itself}, postings), {itself}))")
-    dots = products.groupBy("file", "passage", "template").agg(F.expr("sum(own * weight) AS dot"))
+    itself = "array(named_struct('template', -1, 'weight', own, 'fits', width))"
+    fitting = "if(width IS NULL, postings, filter(postings, posting -> posting.fits = width))"
+    products = terms.selectExpr("*", f"inline(coalesce(concat({itself}, {fitting}), {itself}))")
+    dots = products.groupBy("file", "passage", "template").agg(
+        F.expr("sum(own * weight) AS dot"), F.expr("round(sum(weight * weight), 9) AS coverage")
+    )
     square = "max(if(template < 0, dot, 0)) OVER (PARTITION BY file, passage)"
-    scored = dots.selectExpr("file", "template", f"round(dot / sqrt({square}), 9) AS similarity")
+    scored = dots.selectExpr(
+        "*", f"round(dot / sqrt({square}), 9) AS similarity", "round(dot, 9) AS evidence"
+    )
 
     names = F.lit([name for name, _ in templates])
     matches = scored.where((F.col("template") >= 0) & (F.col("similarity") >= threshold))
     matches = matches.withColumn("license", F.get(names, "template"))
-    rank = (F.col("license") == ALL_RIGHTS_RESERVED).cast("int").alias("rank")
-    best = F.min(F.struct(rank, -F.col("similarity"), "license", "similarity")).alias("best")
+    return matches.withColumn("rank", (F.col("license") == ALL_RIGHTS_RESERVED).cast("int"))
+
+
+def _best(matches: DataFrame, order: Column) -> DataFrame:
+    """Each file's first match by `rank`, `order` and name."""
+    best = F.min(F.struct("rank", order, "license", "similarity")).alias("best")
     chosen = matches.groupBy("file").agg(best)
     return chosen.select("file", "best.rank", "best.license", "best.similarity")

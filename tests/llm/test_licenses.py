@@ -7,7 +7,7 @@ from itertools import pairwise
 
 from propenso.llm.license_templates import ALL_RIGHTS_RESERVED, CUES, TEMPLATES
 from propenso.llm.licenses import UNRECOGNISED, scan_licenses
-from tests.llm.corpus import VERY_LONG, with_clashing_columns
+from tests.llm.corpus import VERY_LONG, prose, with_clashing_columns
 from tests.support.compare import assert_rows
 
 SCHEMA = "doc_id long, path string, text string"
@@ -53,6 +53,23 @@ def test_files_state_or_inherit_their_licence(frame):
     assert_rows(scan_licenses(files).drop("similarity"), expected)
 
 
+def test_a_notice_is_found_inside_running_text(frame):
+    filler = " ".join(prose(1, 600).replace(".", " ").split())
+    notices = {
+        "Released under the MIT License": "MIT",
+        "released under the\nMIT License": "MIT",
+        "\nAll rights reserved.\nLicensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "all rights of way need a dog licence": None,
+        "he was released under the terms of the deal": None,
+        **{text: name for name, text in GRANTS.items()},
+    }
+    rows = [(n, "a", f"{filler} {notice} {filler}") for n, notice in enumerate(notices)]
+    rows += [(-1, "a", f"Licensed under the GPLv3 {filler}")]
+    rows += [(-2, "a", f"{filler} Licensed under the GPLv2")]
+    found = scan_licenses(frame(SCHEMA, rows)).select("doc_id", "license")
+    assert_rows(found, [*enumerate(notices.values()), (-1, "GPL-3.0"), (-2, "GPL-2.0")])
+
+
 def test_a_licence_at_the_top_reaches_every_path(frame):
     files = frame(SCHEMA, [(0, "LICENSE", GRANTS["ISC"]), (1, "a", ""), (2, "a/b/c", "")])
     assert_rows(scan_licenses(files).select("license"), [("ISC",)] * 3)
