@@ -2,7 +2,8 @@
 
 The writer is taken as a noisy channel. Each suspicious stretch becomes a lattice of what its
 characters may stand for, and Viterbi decoding finds the reading that is likeliest under the channel
-and a character language model of the corpus. A plain word has one reading and needs no decoding.
+and a character language model of the corpus. A doubled letter or a space between plain words may
+be either spelling or disguise, so there the likelier reading is added to the written one.
 """
 
 import math
@@ -71,13 +72,17 @@ _LATIN_FOR = {other: latin for latin, others in LOOK_ALIKES.items() for other in
 _ALIKE = "".join(_LATIN_FOR)
 # A look-alike beside a Latin letter, or a circled, full-width or mathematical letter anywhere.
 _BORROWED = f"[a-z][{_ALIKE}]|[{_ALIKE}][a-z]|[ⓐ-ⓩａ-ｚ𝐀-𝚣]"
-# A letter three times running, or three doubled ones in a row. One doubled letter is just spelling.
+# A letter three times running, or three doubled ones in a row. One doubled letter may be spelling.
 _REPEATED = r"(.)\1\1|(.)\2(.)\3(.)\4"
 _DISGUISED_LETTERS = re.compile(f"{_REPEATED}|{_BORROWED}")
+_DOUBLING = re.compile(r"(.)(?=\1)")
 # What each move of the channel costs, as a negative log-probability.
 _SUBSTITUTED, _INSERTED, _STRETCHED, _DOUBLED, _VERBATIM = 1.5, 0.5, 0.5, 3.0, 9.0
 # So many single characters in a row may be a word that was spaced out.
 _MIN_SPACED = 3
+# What it costs to take plain words for the pieces of one, and how many letters that may then have.
+_BROKEN = 6.0
+_LONGEST_WORD = 64
 
 _PUNCTUATION = "!\"#%&'()*,-./:;<=>?[\\]^_`{|}~¡¿«»‘’“”–—…"
 # These two may also stand for the first letter of a word.
@@ -120,6 +125,28 @@ def restore(texts: pa.Array, counts: np.ndarray) -> pa.Array:
     return pc.binary_join(lists, pa.scalar(" ", texts.type))
 
 
+def with_second_readings(restored: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Restored texts, each followed by the likelier words behind its doubled letters and pieces."""
+    words, decoder = split_words(restored), Decoder(counts)
+    plain = pc.utf8_is_alpha(words.vocabulary).to_numpy(zero_copy_only=False)
+    doubled = plain & _oddly_doubled(words.vocabulary, counts)
+    decoded = [decoder.search(word) for word in words.vocabulary.filter(doubled).to_pylist()]
+    readings = pc.replace_with_mask(words.vocabulary, doubled, pa.array(decoded, restored.type))
+    changed = pc.not_equal(readings, words.vocabulary).to_numpy(zero_copy_only=False)[words.ids]
+
+    found = [
+        (np.arange(len(restored)), restored),
+        (words.owners[changed], readings.take(words.ids[changed])),
+        *_rejoined(words, plain, counts),
+    ]
+    owners = np.concatenate([owners for owners, _ in found])
+    order = np.argsort(owners, kind="stable")
+    starts = np.searchsorted(owners[order], np.arange(len(restored) + 1))
+    parts = pa.concat_arrays([parts for _, parts in found]).take(order)
+    lists = pa.LargeListArray.from_arrays(starts, parts)
+    return pc.binary_join(lists, pa.scalar(" ", restored.type))
+
+
 class Decoder:
     """Viterbi decoding under the counts of `count_characters`."""
 
@@ -134,6 +161,10 @@ class Decoder:
             return written
         if written.isalpha() and not _DISGUISED_LETTERS.search(written):
             return written
+        return self.search(written)
+
+    def search(self, written: str) -> str:
+        """The reading along the cheapest path through the lattice."""
         # The cheapest path into each context, as its cost and a chain of what it has read.
         paths: dict[str, tuple[float, tuple | None]] = {_WORD_START: (0.0, None)}
         for choices in (*lattice(written), [(" ", 0.0)]):
@@ -230,6 +261,72 @@ def _spaced_out(words: Words) -> list[list[int]]:
     return bounds[bounds[:, 1] - bounds[:, 0] >= _MIN_SPACED].tolist()
 
 
+def _oddly_doubled(vocabulary: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """Which words may be likelier without a doubling. With just one, both readings are costed."""
+    points, owners = code_points(vocabulary, "", " ")
+    repeats = np.flatnonzero(points[1:] == points[:-1])
+    doublings = np.bincount(owners[repeats], minlength=len(vocabulary))
+    odd, once = doublings > 1, doublings == 1
+    written = vocabulary.filter(once)
+    single = pa.array([_DOUBLING.sub("", word) for word in written.to_pylist()], written.type)
+    odd[once] = _spellings(single, counts)[0] + _DOUBLED <= _spellings(written, counts)[0]
+    return odd
+
+
+def _rejoined(
+    words: Words, plain: np.ndarray, counts: np.ndarray
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The runs of plain words that are likelier as one word: their texts, and those words.
+
+    A run starts at every word, and grows while the model would rather go on than start a new word.
+    """
+    costs, contexts, heads = _spellings(words.vocabulary, counts)
+    openings = _surprises(np.full_like(contexts, ord(" ")), heads, counts)
+    usable = plain[words.ids]
+    followed = np.append(usable[:-1] & usable[1:] & (np.diff(words.owners) == 0), False)
+    ends = np.flatnonzero(followed)
+    readings, ids = words.vocabulary, words.ids[ends]
+    apart, nothing = costs[ids] - _BROKEN, pa.scalar("", readings.type)
+    while len(ends):
+        nexts = words.ids[ends + 1]
+        stopping = _surprises(contexts, ord(" "), counts)[ids] + openings[nexts]
+        going = _surprises(contexts[:, ids], heads[nexts], counts) + _INSERTED < stopping
+        ends, nexts = ends[going] + 1, nexts[going]
+        apart = apart[going] + costs[nexts] - _INSERTED
+        pieces = readings.take(ids[going]), words.vocabulary.take(nexts)
+        joined = pc.binary_join_element_wise(*pieces, nothing).dictionary_encode()
+        readings, ids = joined.dictionary, joined.indices.to_numpy()
+        together, contexts, _ = _spellings(readings, counts)
+        likelier = together[ids] < apart
+        yield words.owners[ends[likelier]], readings.take(ids[likelier])
+        growing = followed[ends] & (pc.utf8_length(readings).to_numpy()[ids] < _LONGEST_WORD)
+        ends, ids, apart = ends[growing], ids[growing], apart[growing]
+
+
+def _spellings(words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The model's cost of each word, the context at its end, and its first character."""
+    points, owners = code_points(words, _WORD_START, " ")
+    predicted = np.flatnonzero(owners[_CONTEXT:] == owners[:-_CONTEXT]) + _CONTEXT
+    contexts = points[predicted - np.arange(1, _CONTEXT + 1)[:, None]]
+    chars, owners = points[predicted], owners[predicted]
+    costs = np.bincount(owners, _surprises(contexts, chars, counts), len(words))
+    bounds = np.searchsorted(owners, np.arange(len(words) + 1))
+    return costs, contexts[:, bounds[1:] - 1], chars[bounds[:-1]]
+
+
+def _surprises(contexts: np.ndarray, chars: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+    """The model's cost of a character after each column of `contexts`, latest character first."""
+    keys = [np.ones(contexts.shape[1], np.uint64)]
+    for earlier in contexts:
+        keys.append(_extend(keys[-1], earlier))
+    probability = np.full(contexts.shape[1], _UNSEEN)
+    for key in keys:
+        seen = counts[_slot(key, 0).view(np.int64)]
+        hits = np.minimum(counts[_slot(key, chars).view(np.int64)], seen)
+        probability = (hits + _SMOOTHING * probability) / (seen + _SMOOTHING)
+    return -np.log(probability)
+
+
 def _add_counts(table: np.ndarray, words: Words) -> None:
     plain = pc.utf8_is_alpha(words.vocabulary).to_numpy(zero_copy_only=False)
     points, owners = code_points(words.vocabulary.filter(plain), _WORD_START, " ")

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propenso.llm.deobfuscation import count_characters, restore
+from propenso.llm.deobfuscation import count_characters, restore, with_second_readings
 from propenso.llm.frames import labelled_sample, staged
 from propenso.llm.text import Words, in_portions, map_texts, split_words
 
@@ -51,7 +51,7 @@ def train_toxicity(
     Without any toxic example every text scores 0.
     """
     characters = count_characters(docs)
-    restored = map_texts(lambda texts: restore(texts, characters), "string")
+    restored = map_texts(lambda texts: _readings(texts, characters), "string")
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     examples = staged(sample.select("label", restored.alias("text")))
     candidates = _telling_cues(examples, max_cues)
@@ -84,7 +84,7 @@ def toxicity(model: ToxicityModel) -> Column:
     hazards = np.array(list(model.hazards.values()))
 
     def score(texts: pa.Array) -> pa.Array:
-        owners, found = _find_cues(split_words(restore(texts, model.characters)), cues)
+        owners, found = _find_cues(split_words(_readings(texts, model.characters)), cues)
         total = model.base_hazard + np.bincount(owners, hazards[found], len(texts))
         owners, found = np.unique([owners, found], axis=1)
         starts = np.searchsorted(owners, np.arange(len(texts) + 1))
@@ -94,6 +94,11 @@ def toxicity(model: ToxicityModel) -> Column:
     return map_texts(score, "struct<score: double, cues: array<string>>")
 
 
+def _readings(texts: pa.Array, characters: np.ndarray) -> pa.Array:
+    """The words in which cues are looked for."""
+    return with_second_readings(restore(texts, characters), characters)
+
+
 def _cue_forms(vocabulary: pa.Array) -> list[pa.Array]:
     """The cue of each word as a whole, and of its stems; null where it is too short for one."""
     vocabulary = vocabulary.cast(pa.string())

@@ -87,6 +87,23 @@ def test_one_disguised_insult_anywhere_makes_a_text_toxic(documents, model):
     assert "idiot " in found[0].cues
 
 
+def test_a_doubled_letter_or_a_stray_space_hides_no_insult(documents, model):
+    # These misspellings are made up for the test.
+    hidden = ["stuupid", "idioot", "stu pid", "id i ot", "wor th less", "ba stu pid de", "l oser"]
+    texts = [f"{prose(n, 50)} {written} bade" for n, written in enumerate(hidden, 3000)]
+    texts += ["bade stu", "pid bade"]
+    found = sorted(score_toxicity(documents(enumerate(texts)), model).collect())
+    assert [row.score >= THRESHOLD for row in found] == [True] * len(hidden) + [False] * 2
+
+
+def test_spellings_that_the_corpus_uses_get_no_second_reading(documents, frame):
+    endings = ["loser", "looser", "lo ser", ""]
+    docs = documents((n, prose(n, 60) + endings[n % 4]) for n in range(200))
+    labels = frame("doc_id long, toxic int", [(n, int(n % 4 == 0)) for n in range(200)])
+    found = score_toxicity(docs, train_toxicity(docs, labels)).collect()
+    assert all((row.score >= THRESHOLD) == (row.doc_id % 4 == 0) for row in found)
+
+
 def test_odd_rows_score_like_texts_without_cues(documents, model):
     found = score_toxicity(documents(ODD_ROWS), model)
     assert_rows(found.select("doc_id"), [row[:1] for row in ODD_ROWS])
