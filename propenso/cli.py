@@ -137,6 +137,7 @@ _OPTION_KINDS = {
     str: {"type": str},
     str | None: {"type": str},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"type": str, "nargs": "+"},

@@ -1,5 +1,6 @@
 """Min-max scaling and gradient-boosted trees, trained by Spark ML and exportable as one file."""
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -29,7 +30,9 @@ _LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 # The hold-out hashes the same key as the split that chose the rows, so it needs a seed of its own.
 _HOLD_OUT_SEED = -1
 EXPORT_TOLERANCE = 1e-6
-DEFAULT_PARTITIONS = 4
+MIN_PARTITIONS = 4
+# With two dozen inputs, every training pass reads about 100 MB for this many rows.
+PARTITION_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -75,12 +78,15 @@ class BoostedModel:
         return count
 
 
-def lay_out(rows: DataFrame, key: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+def lay_out(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Fix training rows in a layout that depends only on their unique key and on `partitions`.
 
     Spark ML draws its candidate thresholds partition by partition, so another layout gives other
-    trees. Choose about one partition per million rows, and keep the number to repeat a model.
+    trees. By default the rows are counted and get a partition per `PARTITION_ROWS`, so more rows
+    make more tasks and not larger ones, and the cluster has no say in the model.
     """
+    if partitions is None:
+        partitions = max(math.ceil(rows.count() / PARTITION_ROWS), MIN_PARTITIONS)
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 

@@ -11,7 +11,6 @@ from propenso import banking
 from propenso.banking import KEY, TARGET
 from propenso.functions.metrics import predicted_class
 from propenso.operators.boosting import (
-    DEFAULT_PARTITIONS,
     BoostedModel,
     BoostingSettings,
     fit_boosted,
@@ -50,12 +49,12 @@ def train_boosted(
     max_depth: int = BoostingSettings.max_depth,
     learning_rate: float = BoostingSettings.learning_rate,
     trees: int = BoostingSettings.trees,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
 ) -> Delivery:
     """Train on all labelled rows; write the model file and its profile to the reports of `name`.
 
-    The rows are dealt into `partitions` tasks, about one per million rows. With the same number,
-    the same rows give the same model on any cluster.
+    The rows are dealt into `partitions` tasks, by default one per 200,000 rows and at least four.
+    With the same setting, the same rows give the same model on any cluster.
     """
     warehouse = warehouse.in_schema(schema)
     rows = _training_rows(warehouse, features, inputs, partitions)
@@ -70,7 +69,7 @@ def tune_boosted(
     schema: str | None = None,
     inputs: Sequence[str] = banking.LEAK_FREE_INPUTS,
     candidates: Sequence[BoostingSettings] = CANDIDATES,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
 ) -> Delivery:
     """Pick the settings with the lowest log loss on held-out training rows, then train with them.
 
@@ -86,7 +85,7 @@ def tune_boosted(
 
 
 def _training_rows(
-    warehouse: Warehouse, features: str, inputs: Sequence[str], partitions: int
+    warehouse: Warehouse, features: str, inputs: Sequence[str], partitions: int | None
 ) -> DataFrame:
     columns = dict.fromkeys([KEY, TARGET, *banking.INPUTS, *inputs])
     labelled = warehouse.read(features).where(banking.LABELLED)

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from propenso.banking import INPUTS, TARGET, TEST, TRAIN, open_bank
 from propenso.operators.boosting import BoostingSettings, fit_boosted, lay_out
@@ -22,6 +23,10 @@ def labelled_training_rows(folder):
     return records(folder, f"FROM {TRAINING_ROWS} WHERE cc_acct_ind IN (0, 1)")
 
 
+def task_sizes(rows):
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_every_test_row_is_predicted_well(spark, regular):
     predictions = boosted.train_boosted(spark, regular).collect()
     expected = {(row["cust_id"], row[TARGET]) for row in records(regular, TEST_ROWS)}
@@ -115,6 +120,17 @@ def test_the_model_does_not_depend_on_how_its_rows_came(spark):
     assert_rows(file_from(in_order), file_from(scattered).collect())
 
 
+@pytest.mark.parametrize(("count", "tasks"), [(1_000, 4), (1_000_001, 6), (2_100_000, 11)])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, count, tasks):
+    sizes = task_sizes(lay_out(spark.range(count), "id"))
+    assert (len(sizes), sum(sizes)) == (tasks, count)
+    assert max(sizes) <= 200_000
+
+
+def test_a_given_number_of_partitions_is_kept(spark):
+    assert len(task_sizes(lay_out(spark.range(1_000), "id", 2))) == 2
+
+
 def test_training_without_labels_says_so(spark, hollow):
     with pytest.raises(ValueError, match="no labelled rows"):
         boosted.train_boosted(spark, hollow)

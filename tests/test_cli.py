@@ -98,3 +98,10 @@ def test_every_command_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([job, "--help"])
     assert f"propenso {job}" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", ["train-boosted", "tune-boosted"])
+def test_boosting_chooses_its_partitions_unless_told(job):
+    parser, command = cli.build_parser(), ["--warehouse", "unused", job]
+    assert parser.parse_args(command).partitions is None
+    assert parser.parse_args([*command, "--partitions", "7"]).partitions == 7
