@@ -1,11 +1,14 @@
 """Boosted trees: held-out accuracy, and files that score as the trained model does."""
 
+import math
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from propenso.banking import INPUTS, TARGET, TEST, TRAIN, open_bank
+from propenso.operators import boosting
 from propenso.operators.boosting import BoostingSettings, fit_boosted, lay_out
 from propenso.plans.boosted import CANDIDATES, MODEL_NAME, train_boosted, tune_boosted
 from propenso.plans.split import snapshot_side, snapshot_view
@@ -17,6 +20,7 @@ from tests.support.compare import assert_rows, records
 from tests.support.tables import write_tables
 
 SMALL = BoostingSettings(trees=3)
+FEW_ROWS = 50
 
 
 def labelled_training_rows(folder):
@@ -27,6 +31,26 @@ def task_sizes(rows):
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def tasks_needed(folder):
+    tasks = math.ceil(len(labelled_training_rows(folder)) / FEW_ROWS)
+    assert tasks > boosting.MIN_PARTITIONS
+    return tasks
+
+
+@pytest.fixture
+def tasks_per_fit(monkeypatch):
+    """Lets a partition hold only `FEW_ROWS`, and lists the partitions that each fit is given."""
+    counts, fit = [], GBTClassifier.fit
+
+    def counting(learner, examples):
+        counts.append(examples.rdd.getNumPartitions())
+        return fit(learner, examples)
+
+    monkeypatch.setattr(boosting, "PARTITION_ROWS", FEW_ROWS)
+    monkeypatch.setattr(GBTClassifier, "fit", counting)
+    return counts
+
+
 def test_every_test_row_is_predicted_well(spark, regular):
     predictions = boosted.train_boosted(spark, regular).collect()
     expected = {(row["cust_id"], row[TARGET]) for row in records(regular, TEST_ROWS)}
@@ -131,6 +155,12 @@ def test_a_given_number_of_partitions_is_kept(spark):
     assert len(task_sizes(lay_out(spark.range(1_000), "id", 2))) == 2
 
 
+def test_an_export_from_many_tasks_is_verified_on_every_row(spark, tiny, tasks_per_fit):
+    [exported] = boosted.model_export(spark, tiny).collect()
+    assert tasks_per_fit == [tasks_needed(tiny)]
+    assert exported.train_rows == len(labelled_training_rows(tiny))
+
+
 def test_training_without_labels_says_so(spark, hollow):
     with pytest.raises(ValueError, match="no labelled rows"):
         boosted.train_boosted(spark, hollow)
