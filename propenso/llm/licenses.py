@@ -12,6 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from propenso.functions.sql import literal
 from propenso.llm.frames import attach, staged
 from propenso.llm.license_templates import ALL_RIGHTS_RESERVED, CUES, TEMPLATES
 from propenso.runtime import local_frame
@@ -20,6 +21,8 @@ UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[a-z0-9-]+(\.[0-9]+)*)?(\.(txt|md|rst))?$"
 
 _WORD = r"[\p{L}\p{N}]+(?:\.[0-9]+)*"
+# More than rounding, or summing in another order, can move a coverage.
+_ROUNDING_SLACK = 1e-6
 
 
 def scan_licenses(
@@ -107,7 +110,8 @@ def _stated(
     plain = staged(_best(_matches(passages, postings, templates, threshold), -F.col("similarity")))
 
     unnamed = speaking.join(plain.where("rank = 0"), "file", "anti").repartition(partitions, "file")
-    buried = _matches(_windows(unnamed, table, cues), postings, templates, threshold)
+    windows = _covering(_windows(unnamed, table, cues), postings, threshold)
+    buried = _matches(windows, postings, templates, threshold)
     # A window is cut to fit, so it must also hold most of its template: "all rights of" is no
     # notice. And as one template may be part of another, the match with the most evidence wins.
     buried = _best(buried.where(F.col("coverage") >= threshold), -F.col("evidence"))
@@ -162,6 +166,22 @@ def _windows(rows: DataFrame, templates: DataFrame, cues: Sequence[str]) -> Data
     )
 
 
+def _covering(windows: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
+    """The windows whose coverage of some template of their `width` reaches the threshold.
+
+    No other window can be a notice, and scoring one would take a row per term and template.
+    """
+    parts = postings.selectExpr("term", "inline(postings)")
+    part = "struct(concat(' ', term, ' ') AS term, weight * weight AS share)"
+    vectors = parts.groupBy("fits", "template").agg(F.expr(f"collect_list({part}) AS vector"))
+    by_width = vectors.groupBy("fits").agg(F.collect_list("vector").alias("vectors"))
+    held = "aggregate(vector, 0D, (sum, part) -> sum + if(contains(own, part.term), part.share, 0))"
+    enough = f"exists(vectors, vector -> {held} >= {literal(threshold - _ROUNDING_SLACK)})"
+    # The one-element array builds the window's text once, and not once per term.
+    covers = f"width = fits AND exists(array(concat(' ', text, ' ')), own -> {enough})"
+    return windows.join(F.broadcast(by_width), F.expr(covers), "semi")
+
+
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency `tf` of each word and word pair, the `term`, in each lower-case text."""
     words = passages.select(*keys, _words().alias("words"))

@@ -5,6 +5,9 @@ import re
 from collections import Counter
 from itertools import pairwise
 
+import pytest
+
+from propenso.llm import licenses
 from propenso.llm.license_templates import ALL_RIGHTS_RESERVED, CUES, TEMPLATES
 from propenso.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.corpus import VERY_LONG, prose, with_clashing_columns
@@ -70,6 +73,38 @@ def test_a_notice_is_found_inside_running_text(frame):
     assert_rows(found, [*enumerate(notices.values()), (-1, "GPL-3.0"), (-2, "GPL-2.0")])
 
 
+def test_cues_in_ordinary_sentences_give_no_windows_to_score(frame, monkeypatch):
+    scored, matches = set(), licenses._matches
+
+    def recording(passages, *settings):
+        scored.update(row.file.doc_id for row in passages.where("width IS NOT NULL").collect())
+        return matches(passages, *settings)
+
+    monkeypatch.setattr(licenses, "_matches", recording)
+    filler = " ".join(prose(1, 100).replace(".", " ").split())
+    middles = ["Released under the MIT License", *["the licensed vet released the dog"] * 20]
+    rows = [(n, "a", f"{filler} {middle} {filler}") for n, middle in enumerate(middles)]
+    found = scan_licenses(frame(SCHEMA, rows)).where("license IS NOT NULL")
+    assert_rows(found.select("doc_id", "license"), [(0, "MIT")])
+    assert scored == {0}
+
+
+@pytest.mark.parametrize("threshold", [0.6, 1.0])
+def test_results_are_those_of_scoring_every_window(frame, monkeypatch, threshold):
+    filler = " ".join(prose(1, 100).replace(".", " ").split())
+    # Made up for the test: notices that are whole, or have lost their start or their end.
+    notices = [
+        part
+        for _, text in TEMPLATES[::5]
+        for part in (text, text[len(text) // 3 :], text[: -len(text) // 3])
+    ]
+    files = frame(SCHEMA, [(n, "a", f"{filler} {t} {filler}") for n, t in enumerate(notices)])
+    found = scan_licenses(files, threshold).collect()
+    assert any(row.license for row in found)
+    monkeypatch.setattr(licenses, "_covering", lambda windows, *_: windows)
+    assert_rows(scan_licenses(files, threshold), found)
+
+
 def test_a_licence_at_the_top_reaches_every_path(frame):
     files = frame(SCHEMA, [(0, "LICENSE", GRANTS["ISC"]), (1, "a", ""), (2, "a/b/c", "")])
     assert_rows(scan_licenses(files).select("license"), [("ISC",)] * 3)
