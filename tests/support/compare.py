@@ -12,9 +12,9 @@ from propenso.banking import SCHEMAS
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of every banking table in the folder."""
+    """An in-process DuckDB with a view of every banking and corpus table in the folder."""
     database = duckdb.connect()
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, "documents", "embeddings"):
         path = Path(folder, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
