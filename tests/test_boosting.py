@@ -161,6 +161,13 @@ def test_an_export_from_many_tasks_is_verified_on_every_row(spark, tiny, tasks_p
     assert exported.train_rows == len(labelled_training_rows(tiny))
 
 
+def test_a_model_from_many_tasks_predicts_every_test_row(spark, tiny, tasks_per_fit):
+    predictions = boosted.train_boosted(spark, tiny).where("probability BETWEEN 0 AND 1")
+    assert tasks_per_fit == [tasks_needed(tiny)]
+    expected = [(row["cust_id"], row[TARGET]) for row in records(tiny, TEST_ROWS)]
+    assert_rows(predictions.select("cust_id", TARGET), expected)
+
+
 def test_training_without_labels_says_so(spark, hollow):
     with pytest.raises(ValueError, match="no labelled rows"):
         boosted.train_boosted(spark, hollow)
