@@ -12,7 +12,7 @@ from propenso.operators import boosting
 from propenso.operators.boosting import BoostingSettings, fit_boosted, lay_out
 from propenso.plans.boosted import CANDIDATES, MODEL_NAME, train_boosted, tune_boosted
 from propenso.plans.split import snapshot_side, snapshot_view
-from propenso.queries import boosted
+from propenso.queries import boosted, lifecycle
 from propenso.queries.shared_sql import TEST_ROWS, TRAINING_ROWS
 from propenso.sources.pmml import read_model
 from tests.support.brute_force import ModelFile, area_under_curve
@@ -161,6 +161,14 @@ def test_an_export_from_many_tasks_is_verified_on_every_row(spark, tiny, tasks_p
     assert exported.train_rows == len(labelled_training_rows(tiny))
 
 
+def test_a_model_from_many_tasks_scores_alike_once_deployed(spark, tiny, tasks_per_fit):
+    scored = lifecycle.imported_journey(spark, tiny).collect()
+    assert tasks_per_fit == [tasks_needed(tiny)]
+    assert len(scored) == len(records(tiny, "FROM feature_snapshot"))
+    answered = [row for row in scored if row.probability is not None]
+    assert max(abs(row.probability - row.trained_probability) for row in answered) <= 1e-6
+
+
 def test_a_model_from_many_tasks_predicts_every_test_row(spark, tiny, tasks_per_fit):
     predictions = boosted.train_boosted(spark, tiny).where("probability BETWEEN 0 AND 1")
     assert tasks_per_fit == [tasks_needed(tiny)]
