@@ -176,6 +176,13 @@ def test_a_model_from_many_tasks_predicts_every_test_row(spark, tiny, tasks_per_
     assert_rows(predictions.select("cust_id", TARGET), expected)
 
 
+def test_tuning_spreads_every_candidate_and_the_final_fit(bank, tiny, tasks_per_fit):
+    candidates = [replace(SMALL, max_depth=1), replace(SMALL, max_depth=2)]
+    delivery = tune_boosted(bank, snapshot_view(bank, TRAIN), candidates=candidates)
+    assert tasks_per_fit == [tasks_needed(tiny)] * 3
+    assert delivery.train_rows == len(labelled_training_rows(tiny))
+
+
 def test_training_without_labels_says_so(spark, hollow):
     with pytest.raises(ValueError, match="no labelled rows"):
         boosted.train_boosted(spark, hollow)
